@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripflow.functions.names import as_column
+from tripflow.functions.names import as_column, quote_name, quote_value
 from tripflow.functions.predicates import is_finite, wall_clock
 
 # Cell texts that stand for a missing value: the defaults of pandas' CSV reader.
@@ -47,10 +47,10 @@ ISO_TIME = (
 _MAX_BIGINT_DIGITS = 19
 
 
-def null_if_missing(cell: Column | str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    """Null if the whole cell is one of ``tokens``; case and spaces count."""
-    text = as_column(cell)
-    return F.when(~text.isin(list(tokens)), text)
+def null_if_missing(column: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    """A text column with null where the whole cell is one of ``tokens``; case and spaces count."""
+    cell = quote_name(column)
+    return F.expr(f"IF({cell} IN ({', '.join(map(quote_value, tokens))}), NULL, {cell})")
 
 
 def parse_timestamp(cell: Column | str, extra_formats: Sequence[str] = ()) -> Column:

@@ -37,7 +37,7 @@ class UnreadableFile(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """The lower-case names and the SQL types of a file's fields, in order."""
+    """The names and the SQL types of a file's fields, in order."""
 
     columns: tuple[str, ...]
     types: tuple[str, ...]
@@ -72,7 +72,7 @@ class CsvFile:
 
 
 def open_csv_file(spark: SparkSession, file_id: int, path: AnyPath) -> CsvFile:
-    """Read a file's header, and give its columns the types that the feeds declare."""
+    """Read a file's header, and give its columns lower-case names and the declared types."""
     location = Location.of(spark, path)
     part = next(location.glob("*"), None) if location.is_folder() else location
     if part is None or not part.name.endswith(".gz"):
@@ -81,9 +81,10 @@ def open_csv_file(spark: SparkSession, file_id: int, path: AnyPath) -> CsvFile:
         header_line = part.first_gzip_line().removeprefix("\N{BYTE ORDER MARK}")
     except Py4JJavaError as error:
         raise UnreadableFile(f"Cannot read {part}: {error.java_exception}") from error
-    header = tuple(next(csv.reader([header_line])))
+    names = next(csv.reader([header_line]))
+    header = tuple(name or f"_c{position}" for position, name in enumerate(names))
     columns = tuple(name.lower() for name in header)
-    if not columns or "" in columns or len(set(columns)) < len(columns):
+    if not columns or len(set(columns)) < len(columns):
         raise UnreadableFile(f"{location} does not start with distinct column names")
     layout = Layout(columns, tuple(map(declared_type, columns)))
     return CsvFile(file_id, location, header_line, header, layout, part.size())
@@ -108,6 +109,17 @@ def read_records(
     return records.select("file_id", F.col("record").cast("string"))
 
 
+def read_cells(spark: SparkSession, file: CsvFile) -> DataFrame:
+    """All fields as text, under the names in the header, spelled as there.
+
+    A record with too many fields or a stray quote fails the job, for its cells are not known.
+    """
+    layout = Layout(file.header, ("string",) * len(file.header))
+    error = F.raise_error(F.concat(F.lit(f"Malformed record in {file.location}: "), "record"))
+    checked = F.when(layout.is_good(), split_fields("record")).otherwise(error)
+    return read_records(spark, [file]).select(checked.alias("fields")).selectExpr(*layout.values())
+
+
 def with_fields(records: DataFrame) -> DataFrame:
     """Add ``fields``, the record split once for all expressions that need its parts."""
     return records.withColumn("fields", split_fields("record"))

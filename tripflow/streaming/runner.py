@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -41,14 +42,23 @@ def catch_up_with(
 
     A batch that was under way when a run stopped is passed again, under the same number. For an
     aggregation, a batch holds the rows that changed, and ``state_partitions`` is fixed by the
-    first run.
+    first run. An error in ``write_batch`` is raised as it is.
     """
     spark = stream.sparkSession
+    errors: list[Exception] = []
+
+    def write_or_note_error(batch: DataFrame, batch_id: int) -> None:
+        try:
+            write_batch(batch, batch_id)
+        except Exception as error:
+            errors.append(error)
+            raise
+
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", str(Location.of(spark, checkpoint)))
         .trigger(availableNow=True)
-        .foreachBatch(write_batch)
+        .foreachBatch(write_or_note_error)
     )
     # A query copies the session's settings as it starts.
     usual = spark.conf.get(_SHUFFLE_PARTITIONS)
@@ -59,5 +69,9 @@ def catch_up_with(
         spark.conf.set(_SHUFFLE_PARTITIONS, usual)
     try:
         query.awaitTermination()
+    except StreamingQueryException:
+        if errors:
+            raise errors[0] from None
+        raise
     finally:
         query.stop()
