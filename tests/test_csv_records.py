@@ -167,9 +167,8 @@ def test_the_time_form_accepts_exactly_the_days_of_the_calendar(spark):
 
 def test_short_records_are_filled_by_their_own_header(spark, opened):
     files = opened("VendorID,total_amount,x\n1\n2,3,\nbad", "total_amount,vendorid,y,z\n4.5,6")
-    short = csv_checks.short_records(spark, files)
-    expected = [(0, 2, 1, None), (1, 2, 6, 4.5)]
-    assert_same_rows(short.select("file_id", "missing_fields", "vendorid", "total_amount"), expected)
+    short = csv_checks.short_records(spark, files, ["vendorid", "total_amount", "absent"])
+    assert_same_rows(short, [(0, 2, 1, None, None), (1, 2, 6, 4.5, None)])
 
 
 def test_quoted_values_are_found_wherever_the_column_is(spark, opened):
@@ -233,8 +232,9 @@ def test_only_a_large_file_is_spread_over_tasks(spark, opened):
 
 
 def test_no_files_give_no_rows(spark):
-    for report in (csv_checks.check_budget, csv_checks.bad_records, csv_checks.short_records, infer_schemas):
+    for report in (csv_checks.check_budget, csv_checks.bad_records, infer_schemas):
         assert report(spark, []).isEmpty()
+    assert csv_checks.short_records(spark, [], ["vendorid"]).isEmpty()
 
 
 def test_uncompressed_sizes_count_every_byte(spark, tmp_path):

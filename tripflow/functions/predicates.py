@@ -33,7 +33,7 @@ def in_closed_range(column: Column | str, start: Moment, end: Moment) -> Column:
 def is_one_of(column: Column | str, values: Collection) -> Column:
     """Like ``isin``, but a None among ``values`` matches null."""
     value = as_column(column)
-    listed = value.isin([item for item in values if item is not None])
+    listed = value.isin([_literal(item) for item in values if item is not None])
     return listed | value.isNull() if None in values else listed
 
 
@@ -48,3 +48,8 @@ def is_zero(column: Column | str) -> Column:
     Parquet tells -0.0 from 0.0 when it skips row groups, so ``= 0`` can miss the former.
     """
     return as_column(column).between(-0.0, 0.0)
+
+
+def _literal(value: object) -> Column:
+    # F.lit passes a date through Java's old calendar, which lacks some days before 1583.
+    return F.expr(f"DATE '{value}'") if type(value) is date else F.lit(value)

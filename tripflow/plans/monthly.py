@@ -140,7 +140,7 @@ def _stage_all(
     files = []
     for file_id, delivery in enumerate(deliveries):
         try:
-            files.append(open_csv_file(spark, file_id, delivery.location))
+            files.append(_open(spark, file_id, delivery))
         except UnreadableFile as error:
             log.error("%s", error)
     stage = partial(_stage_readable, spark, folder, rules)
@@ -148,6 +148,13 @@ def _stage_all(
     return {deliveries[staged.file.file_id]: staged for staged in chain.from_iterable(groups)}
 
 
+def _open(spark: SparkSession, file_id: int, delivery: Delivery) -> CsvFile:
+    file = open_csv_file(spark, file_id, delivery.location)
+    if reserved := set(file.layout.columns).intersection(MONTH_KEY):
+        raise UnreadableFile(f"{file.location} has columns that the warehouse adds: {reserved}")
+    return file
+
+
 def _stage_readable(
     spark: SparkSession, folder: Location, rules: LoadRules, files: list[CsvFile]
 ) -> list[_StagedFile]:

@@ -11,18 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.feeds import declared_type
 from tripflow.functions.csv_fields import FORMS, field_pattern, is_well_quoted, value_sql
 from tripflow.functions.names import quote_value
-from tripflow.operators.stacking import stack
 from tripflow.session import small_frame
-from tripflow.sources.csv_records import (
-    CsvFile,
-    Layout,
-    for_own_layout,
-    group_by_layout,
-    read_records,
-    with_fields,
-)
+from tripflow.sources.csv_records import CsvFile, Layout, for_own_layout, read_records, with_fields
 
 MAX_BAD_RECORDS = 1000
 
@@ -47,36 +40,32 @@ def bad_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     The reason is ``bad_quoting``, ``too_many_fields`` or ``bad_value``. Only the last names a
     column: the leftmost one whose form is broken.
     """
-    names = for_own_layout(files, lambda layout: _text_array(layout.columns))
-    types = for_own_layout(files, lambda layout: _text_array(layout.types))
+    types = for_own_layout(files, lambda own: _text_array(own.types))
     reason = (
         F.when(~is_well_quoted("record"), "bad_quoting")
-        .when(F.size("fields") > F.size(names), "too_many_fields")
+        .when(F.size("fields") > F.size("names"), "too_many_fields")
         .otherwise("bad_value")
     )
     first_broken = F.array_position(F.zip_with("fields", types, _has_form), False)
+    column_name = F.when(F.col("reason") == "bad_value", F.get("names", first_broken - 1))
     bad = read_records(spark, files).where(~for_own_layout(files, Layout.is_good))
     return (
-        with_fields(bad)
-        .withColumn("reason", reason)
-        .select(
-            "file_id",
-            "reason",
-            F.when(F.col("reason") == "bad_value", F.get(names, first_broken - 1)).alias("column_name"),
-            F.col("record").alias("record_text"),
-        )
+        _with_names(with_fields(bad), files)
+        .withColumns({"reason": reason, "record_text": F.col("record")})
+        .select("file_id", "reason", column_name.alias("column_name"), "record_text")
     )
 
 
-def short_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """The good records that end early: ``file_id``, ``missing_fields`` and all typed columns."""
-    frames = [small_frame(spark, [], "file_id bigint, missing_fields bigint")]
-    for layout, group in group_by_layout(files).items():
-        missing = f"CAST({len(layout.columns)} - size(fields) AS bigint)"
-        records = with_fields(read_records(spark, group))
-        short = records.where((F.expr(missing) > 0) & layout.is_good())
-        frames.append(short.selectExpr("file_id", f"{missing} AS missing_fields", *layout.values()))
-    return stack(frames)
+def short_records(spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str]) -> DataFrame:
+    """The good records that end early: ``file_id``, ``missing_fields`` and the given columns.
+
+    The columns have their declared types, and are null where a record or its header lacks them.
+    """
+    missing = (F.size("names") - F.size("fields")).cast("bigint")
+    records = _with_names(with_fields(read_records(spark, files)), files)
+    short = records.where((missing > 0) & for_own_layout(files, Layout.is_good))
+    values = (_value_of(name, declared_type(name)).alias(name) for name in columns)
+    return short.select("file_id", missing.alias("missing_fields"), *values)
 
 
 def quoted_values(spark: SparkSession, files: Sequence[CsvFile], column: str) -> DataFrame:
@@ -85,22 +74,26 @@ def quoted_values(spark: SparkSession, files: Sequence[CsvFile], column: str) ->
     One row per value with a comma, quote or line feed: ``file_id``, the column and ``line_count``.
     Records with too many fields are left out, since their fields cannot be assigned.
     """
-    names = for_own_layout(files, lambda layout: _text_array(layout.columns))
-    field = F.get("fields", F.array_position(names, column.lower()) - 1)
-    value = F.col("value")
+    with_quotes = read_records(spark, files).where(F.col("record").contains('"'))
+    value = _value_of(column, "string")
+    line_count = (F.regexp_count(value, F.lit("\n")) + 1).cast("bigint")
     return (
-        with_fields(read_records(spark, files).where(F.col("record").contains('"')))
-        .withColumn("field", F.when(F.size("fields") <= F.size(names), field))
-        .withColumn("value", F.expr(value_sql("field")))
-        .where(value.rlike('[,"\n]'))
-        .select(
-            "file_id",
-            value.alias(column),
-            (F.regexp_count(value, F.lit("\n")) + 1).cast("bigint").alias("line_count"),
-        )
+        _with_names(with_fields(with_quotes), files)
+        .where((F.size("fields") <= F.size("names")) & value.rlike('[,"\n]'))
+        .select("file_id", value.alias(column), line_count.alias("line_count"))
     )
 
 
+def _with_names(records: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
+    """Add ``names``, the columns in the header of each record's file."""
+    return records.withColumn("names", for_own_layout(files, lambda own: _text_array(own.columns)))
+
+
+def _value_of(column: str, sql_type: str) -> Column:
+    field = f"get(fields, int(array_position(names, {quote_value(column.lower())})) - 1)"
+    return F.expr(value_sql(field, sql_type))
+
+
 def _count_per_file(spark: SparkSession, files: Sequence[CsvFile], **counted: Column) -> DataFrame:
     counts = [F.count_if(condition).alias(name) for name, condition in counted.items()]
     found = read_records(spark, files).groupBy("file_id").agg(*counts)
