@@ -33,15 +33,14 @@ MISSING_TOKENS = (
     "null",
 )
 
-WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
+WHOLE_NUMBER = r"\A *[+-]?\d+ *\z"
 # Groups: sign, digits before the point, digits after it, exponent.
-DECIMAL_NUMBER = r"\A *([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *\z"
+DECIMAL_NUMBER = r"\A *([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))? *\z"
 INFINITY = r"\A *[+-]?(?i:inf|infinity) *\z"
 # Group 1 is the time without its zone offset.
 ISO_TIME = (
-    r"\A *((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:(?= *\z)|[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?))"
-    r"(?:Z|[+-][0-9]{2}:[0-9]{2})? *\z"
+    r"\A *((?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?|(?= *\z)))"
+    r"(?:Z|[+-]\d\d:\d\d)? *\z"
 )
 
 _MAX_BIGINT_DIGITS = 19
@@ -59,7 +58,8 @@ def parse_timestamp(cell: Column | str, extra_formats: Sequence[str] = ()) -> Co
     A zone offset is dropped without shifting the time, and the session's zone plays no part.
     """
     text = as_column(cell)
-    iso = F.regexp_extract(text, ISO_TIME, 1).try_cast("timestamp_ntz")
+    # A cast that fails costs many times more than one that is never tried.
+    iso = F.nullif(F.regexp_extract(text, ISO_TIME, 1), F.lit("")).try_cast("timestamp_ntz")
     return F.coalesce(iso, *(_parse_format(text, pattern) for pattern in extra_formats))
 
 

@@ -1,4 +1,4 @@
-"""The strict CSV dialect of the monthly feeds, as expressions over a record's original text.
+"""The strict CSV dialect of the monthly feeds: how records and their values must be written.
 
 Commas separate fields. A field that starts with a double quote is quoted: it ends at its closing
 quote, doubles inner quotes, and may hold commas and line breaks. Spaces and backslashes are data.
@@ -15,71 +15,80 @@ from pyspark.sql import functions as F
 from tripflow.functions.names import as_column
 
 _DAY_OF_ANY_YEAR = (
-    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 )
-_LEAP_YEAR = r"[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
-_DATE = rf"(?!0000)(?:[0-9]{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29)"
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_DATE = rf"(?!0000)(?:\d\d\d\d-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29)"
+_DIGITS = r"-?\d{1,18}+"
 
-# How a value of each SQL type must be written, narrowest type first. Text has no form.
+# How a value of each SQL type must be written. Text has no form.
 FORMS = {
-    "bigint": r"-?[0-9]{1,18}+(?:\.0)?",
-    "double": r"-?(?:[0-9]++(?:\.[0-9]++)?|\.[0-9]++)",
-    "timestamp_ntz": rf"{_DATE} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
+    "bigint": rf"{_DIGITS}(?:|\.0)",
+    "double": r"-?(?:\d+(?:\.\d+|)|\.\d+)",
+    "timestamp_ntz": rf"{_DATE} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
 }
+VALUE_TYPES = (*FORMS, "string")
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-_TEXT_FIELD = rf'(?:{_QUOTED_FIELD}|(?!")[^,]*+)'
+_TEXT_FIELD = rf'(?:(?!")[^,]*|{_QUOTED_FIELD})'
 
 
-def split_fields(record: Column | str) -> Column:
-    """The record's fields as an array, each still in its quotes."""
+def field_count(record: Column | str) -> Column:
+    """The number of fields in a record's text, empty ones included."""
     text = as_column(record)
-    next_field = F.lit(rf",({_QUOTED_FIELD}(?=,|\z)|[^,]*+)")
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), text), next_field, 1)
-    return F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ","))
-
-
-def value_sql(field: str, sql_type: str = "string") -> str:
-    """SQL for the typed value of ``field``, which is SQL for an item of ``split_fields``.
-
-    This is text and not a Column because loads build it for every column of every header.
-    """
-    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    text = f"""CASE WHEN {field} IN ('', '""') THEN NULL
-        WHEN startswith({field}, '"') THEN {unquoted} ELSE {field} END"""
-    if sql_type == "bigint":
-        text = f"substring_index({text}, '.', 1)"
-    return f"try_cast({text} AS {sql_type})"
-
-
-def field_pattern(sql_type: str) -> str:
-    """A regular expression for a field, quoted or not, that is empty or has the type's form."""
-    if sql_type not in FORMS:
-        return _TEXT_FIELD
-    return f'(?:{FORMS[sql_type]}|"(?:{FORMS[sql_type]})?"|)'
+    next_field = F.lit(rf",(?:{_QUOTED_FIELD}(?=,|\z))?")
+    with_quotes = F.regexp_count(F.concat(F.lit(","), text), next_field)
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    return F.when(text.contains('"'), with_quotes).otherwise(commas + 1)
 
 
 def is_well_quoted(record: Column | str) -> Column:
-    """Whether every quoted field closes, and does so at its end."""
-    return as_column(record).rlike(rf"\A{_TEXT_FIELD}(?:,{_TEXT_FIELD})*+\z")
+    """Whether every quoted field in a record's text closes, and does so at its end."""
+    text = as_column(record)
+    return ~text.contains('"') | text.rlike(rf"\A{_TEXT_FIELD}(?:,{_TEXT_FIELD})*+\z")
 
 
 def conforms(record: Column | str, sql_types: Sequence[str]) -> Column:
-    """Whether a record has no more fields than there are types, each in its type's form.
+    """Whether a record's text has no more fields than there are types, each in its type's form.
 
-    One match over the whole text decides, so a record need not be split to be checked.
+    One match over the whole text decides, which keeps the plan small however wide the file is.
     """
-    first, *others = (field_pattern(sql_type) for sql_type in sql_types)
+    first, *others = map(_field_pattern, sql_types)
     rest = "".join(rf"(?:,{pattern}|\z)" for pattern in others)
     return as_column(record).rlike(rf"\A{first}{rest}\z")
 
 
-def narrowest_type(value: Column | str) -> Column:
-    """The name of the narrowest SQL type that an unquoted value spells; ``1.0`` is a double."""
-    text = as_column(value)
+def has_form(value: Column, sql_type: Column) -> Column:
+    """Whether a field's value is null or written in the form of ``sql_type``."""
+    checks = (F.when(sql_type == name, _matches(value, form)) for name, form in FORMS.items())
+    return F.coalesce(*checks, F.lit(True))
+
+
+def narrowest_type(value: Column) -> Column:
+    """The position in ``VALUE_TYPES`` of the first type that a value spells; ``1.0`` is a double."""
+    whole, decimal, time, text = range(len(VALUE_TYPES))
     return (
-        F.when(text.rlike(r"\A-?[0-9]{1,18}\z"), "bigint")
-        .when(text.rlike(rf"\A{FORMS['double']}\z"), "double")
-        .when(text.rlike(rf"\A{FORMS['timestamp_ntz']}\z"), "timestamp_ntz")
-        .when(text.isNotNull(), "string")
+        F.when(~value.contains(".") & _matches(value, _DIGITS), whole)
+        .when(_matches(value, FORMS["double"]), decimal)
+        .when(_matches(value, FORMS["timestamp_ntz"]), time)
+        .otherwise(text)
     )
+
+
+def cast_sql(value: str, sql_type: str) -> str:
+    """SQL that gives ``value``, which is SQL for text in the type's form, that type.
+
+    This is text and not a Column because loads build it for every column of every header.
+    """
+    digits = f"substring_index({value}, '.', 1)" if sql_type == "bigint" else value
+    return f"CAST({digits} AS {sql_type})"
+
+
+def _field_pattern(sql_type: str) -> str:
+    if sql_type not in FORMS:
+        return _TEXT_FIELD
+    return f'(?:{FORMS[sql_type]}||"(?:{FORMS[sql_type]})?")'
+
+
+def _matches(value: Column, form: str) -> Column:
+    return value.rlike(rf"\A{form}\z")

@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.session import estimated_bytes
+
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 SALT_BUCKETS = 32
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The planner's size estimate, from file sizes; it is huge when the size is not known."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,

@@ -18,20 +18,22 @@ from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.feeds import months_between
+from tripflow.functions.csv_fields import is_well_quoted
 from tripflow.plans.outcomes import Outcome, Status, require_loaded
 from tripflow.session import run_concurrently, small_frame
 from tripflow.sources.csv_checks import MAX_BAD_RECORDS
 from tripflow.sources.csv_inference import detect_layouts
 from tripflow.sources.csv_records import (
     CsvFile,
+    Layout,
     UnreadableFile,
     group_by_layout,
     open_csv_file,
     read_records,
-    with_fields,
 )
 from tripflow.sources.deliveries import Delivery, newest, newest_deliveries
 from tripflow.storage import AnyPath, Location, staging_under
@@ -172,10 +174,11 @@ def _stage_readable(
 
 
 def _stage(spark: SparkSession, folder: Location, files: list[CsvFile]) -> list[_StagedFile]:
-    """Write the records of files with one layout, apart by file and by good or bad, and count them."""
+    """Write the records of files with one layout, apart by file and verdict, and count them."""
     layout, target = files[0].layout, folder / uuid.uuid4().hex
-    records = with_fields(read_records(spark, files)).withColumn("verdict", layout.is_good())
-    rows = records.selectExpr(*layout.values(), "file_id AS staged_file", "verdict AS is_good")
+    records = read_records(spark, files).withColumn("verdict", _verdict(layout))
+    values = layout.values(only_if="verdict")
+    rows = records.selectExpr(*values, "file_id AS staged_file", "verdict AS is_good")
     rows.write.partitionBy("staged_file", "is_good").parquet(str(target))
 
     written = spark.read.schema("staged_file bigint, is_good boolean").parquet(target.pattern)
@@ -192,6 +195,20 @@ def _stage(spark: SparkSession, folder: Location, files: list[CsvFile]) -> list[
     ]
 
 
+def _verdict(layout: Layout) -> Column:
+    """Whether a record is good.
+
+    A stray quote that runs on into further lines has swallowed their records. Skipping them as
+    one bad record would lose any number of trips within the budget, so it fails the file.
+    """
+    runs_on = F.col("record").contains("\n") & ~is_well_quoted("record")
+    return (
+        F.when(layout.is_good(), True)
+        .when(runs_on, F.raise_error("A stray quote runs on into the following records"))
+        .otherwise(False)
+    )
+
+
 def _logged(outcome: Outcome) -> Outcome:
     level = logging.INFO if outcome.status == Status.LOADED else logging.WARNING
     counts = "" if outcome.record_count is None else f", {outcome.bad_records} of {outcome.record_count} records bad"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+MAX_TASKS_PER_CORE = 32
 
 
 def build_session(
@@ -48,6 +51,18 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's size estimate, from file sizes; it is huge when the size is not known."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def task_count(frame: DataFrame) -> int:
+    """How many tasks should write a frame: enough for every core and for files of a good size."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    by_size = math.ceil(estimated_bytes(frame) / TARGET_FILE_BYTES)
+    return max(cores, min(by_size, MAX_TASKS_PER_CORE * cores))
+
+
 @contextmanager
 def persisted(frame: DataFrame) -> Iterator[DataFrame]:
     """Compute a frame once for several actions, and free its storage afterwards."""

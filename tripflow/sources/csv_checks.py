@@ -1,7 +1,7 @@
 """Telling good CSV records from bad ones.
 
 A record is bad if it has more fields than its file's header, or a field that is not written in
-its column's form. Short records are good. Every function reads all its files in one pass.
+its column's form. Short records are good. Files with different headers are read together.
 """
 
 from __future__ import annotations
@@ -12,10 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.feeds import declared_type
-from tripflow.functions.csv_fields import FORMS, field_pattern, is_well_quoted, value_sql
-from tripflow.functions.names import quote_value
+from tripflow.functions.csv_fields import cast_sql, field_count, has_form, is_well_quoted
+from tripflow.functions.names import quote_name, quote_value
 from tripflow.session import small_frame
-from tripflow.sources.csv_records import CsvFile, Layout, for_own_layout, read_records, with_fields
+from tripflow.sources.csv_records import (
+    CsvFile,
+    Layout,
+    all_fields,
+    for_own_layout,
+    missing_fields,
+    read_records,
+)
 
 MAX_BAD_RECORDS = 1000
 
@@ -28,7 +35,7 @@ def count_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
 def check_budget(
     spark: SparkSession, files: Sequence[CsvFile], max_bad_records: int = MAX_BAD_RECORDS
 ) -> DataFrame:
-    """Per ``file_id``: ``record_count``, ``bad_records`` and whether a load would accept it."""
+    """Per ``file_id``: ``record_count``, ``bad_records`` and whether that many are ``accepted``."""
     is_bad = ~for_own_layout(files, Layout.is_good)
     counts = _count_per_file(spark, files, record_count=F.lit(True), bad_records=is_bad)
     return counts.withColumn("accepted", F.col("bad_records") <= max_bad_records)
@@ -40,32 +47,45 @@ def bad_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     The reason is ``bad_quoting``, ``too_many_fields`` or ``bad_value``. Only the last names a
     column: the leftmost one whose form is broken.
     """
-    types = for_own_layout(files, lambda own: _text_array(own.types))
+    fields = all_fields(files)
+    # No one scan gives the text of every record; a second one fetches those that the first lacks.
+    most = read_records(spark, files, spare_fields=1).where(
+        F.col("record").isNotNull() & ~for_own_layout(files, Layout.is_good)
+    )
+    others = read_records(spark, files, spare_fields=2).where(
+        field_count("record") == len(fields) + 1
+    )
     reason = (
         F.when(~is_well_quoted("record"), "bad_quoting")
-        .when(F.size("fields") > F.size("names"), "too_many_fields")
+        .when(missing_fields(files) < 0, "too_many_fields")
         .otherwise("bad_value")
     )
-    first_broken = F.array_position(F.zip_with("fields", types, _has_form), False)
-    column_name = F.when(F.col("reason") == "bad_value", F.get("names", first_broken - 1))
-    bad = read_records(spark, files).where(~for_own_layout(files, Layout.is_good))
-    return (
-        _with_names(with_fields(bad), files)
-        .withColumns({"reason": reason, "record_text": F.col("record")})
-        .select("file_id", "reason", column_name.alias("column_name"), "record_text")
+    names = for_own_layout(files, lambda layout: _text_array(layout.columns))
+    types = for_own_layout(files, lambda layout: _text_array(layout.types))
+    first_broken = F.array_position(F.zip_with(F.array(*fields), types, has_form), False)
+    column_name = F.when(F.col("reason") == "bad_value", F.get(names, first_broken - 1))
+    explained = most.union(others).withColumn("reason", reason)
+    return explained.select(
+        "file_id", "reason", column_name.alias("column_name"), F.col("record").alias("record_text")
     )
 
 
-def short_records(spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str]) -> DataFrame:
+def short_records(
+    spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str]
+) -> DataFrame:
     """The good records that end early: ``file_id``, ``missing_fields`` and the given columns.
 
     The columns have their declared types, and are null where a record or its header lacks them.
     """
-    missing = (F.size("names") - F.size("fields")).cast("bigint")
-    records = _with_names(with_fields(read_records(spark, files)), files)
-    short = records.where((missing > 0) & for_own_layout(files, Layout.is_good))
-    values = (_value_of(name, declared_type(name)).alias(name) for name in columns)
-    return short.select("file_id", missing.alias("missing_fields"), *values)
+    missing = missing_fields(files).cast("bigint")
+    texts = (_text_of(files, name).alias(name) for name in columns)
+    values = {name: F.expr(cast_sql(quote_name(name), declared_type(name))) for name in columns}
+    return (
+        read_records(spark, files)
+        .where((missing > 0) & for_own_layout(files, Layout.is_good))
+        .select("file_id", missing.alias("missing_fields"), *texts)
+        .withColumns(values)
+    )
 
 
 def quoted_values(spark: SparkSession, files: Sequence[CsvFile], column: str) -> DataFrame:
@@ -74,24 +94,19 @@ def quoted_values(spark: SparkSession, files: Sequence[CsvFile], column: str) ->
     One row per value with a comma, quote or line feed: ``file_id``, the column and ``line_count``.
     Records with too many fields are left out, since their fields cannot be assigned.
     """
-    with_quotes = read_records(spark, files).where(F.col("record").contains('"'))
-    value = _value_of(column, "string")
+    value = _text_of(files, column)
     line_count = (F.regexp_count(value, F.lit("\n")) + 1).cast("bigint")
     return (
-        _with_names(with_fields(with_quotes), files)
-        .where((F.size("fields") <= F.size("names")) & value.rlike('[,"\n]'))
+        read_records(spark, files)
+        .where(value.rlike('[,"\n]') & (missing_fields(files) >= 0))
         .select("file_id", value.alias(column), line_count.alias("line_count"))
     )
 
 
-def _with_names(records: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
-    """Add ``names``, the columns in the header of each record's file."""
-    return records.withColumn("names", for_own_layout(files, lambda own: _text_array(own.columns)))
-
-
-def _value_of(column: str, sql_type: str) -> Column:
-    field = f"get(fields, int(array_position(names, {quote_value(column.lower())})) - 1)"
-    return F.expr(value_sql(field, sql_type))
+def _text_of(files: Sequence[CsvFile], column: str) -> Column:
+    """A column's field, wherever the record's own header has it."""
+    absent = "CAST(NULL AS string)"
+    return for_own_layout(files, lambda layout: F.expr(layout.fields.get(column.lower(), absent)))
 
 
 def _count_per_file(spark: SparkSession, files: Sequence[CsvFile], **counted: Column) -> DataFrame:
@@ -101,10 +116,5 @@ def _count_per_file(spark: SparkSession, files: Sequence[CsvFile], **counted: Co
     return every_file.join(found, "file_id", "left").fillna(0, list(counted))
 
 
-def _has_form(field: Column, sql_type: Column) -> Column:
-    checks = (F.when(sql_type == kind, field.rlike(rf"\A{field_pattern(kind)}\z")) for kind in FORMS)
-    return F.coalesce(*checks, F.lit(True))
-
-
 def _text_array(values: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(map(quote_value, values))})")

@@ -1,4 +1,4 @@
-"""Column types from the values of gzip CSV files. Every value of every file takes part."""
+"""Column types from the values of CSV files. Every value of every file takes part."""
 
 from __future__ import annotations
 
@@ -8,9 +8,16 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.csv_fields import narrowest_type, value_sql
+from tripflow.functions.csv_fields import VALUE_TYPES, narrowest_type
 from tripflow.session import small_frame
-from tripflow.sources.csv_records import CsvFile, Layout, for_own_layout, read_records, with_fields
+from tripflow.sources.csv_records import (
+    CsvFile,
+    Layout,
+    all_fields,
+    for_own_layout,
+    missing_fields,
+    read_records,
+)
 
 # The share of a column's values that may be broken before detection calls the column text.
 BROKEN_VALUE_SHARE = 0.1
@@ -25,9 +32,12 @@ def infer_schemas(
     odd value widens its column; a column without values is a string. Records with too many fields
     are left out, and with ``good_records_only`` so are all others that a load would skip.
     """
-    takes_part = Layout.is_good if good_records_only else _fits_header
-    inferred = F.replace(_fitting_type(0), F.lit("_ntz"), F.lit("")).alias("inferred_type")
-    counts = _count_value_types(spark, files, for_own_layout(files, takes_part))
+    if good_records_only:
+        takes_part = for_own_layout(files, Layout.is_good)
+    else:
+        takes_part = missing_fields(files) >= 0
+    inferred = F.replace(_fitting_type(0), F.lit("_ntz")).alias("inferred_type")
+    counts = _count_value_types(spark, files, takes_part)
     return counts.select("file_id", "ordinal", "column_name", inferred, "filled_values")
 
 
@@ -40,11 +50,9 @@ def detect_layouts(
     the type, and a load then counts their records as bad. A fraction among whole numbers is not
     broken; it makes the column a double. Repeats of the header line have no say.
     """
-
-    def takes_part(layout: Layout) -> Column:
-        return _fits_header(layout) & (F.lower("record") != ",".join(layout.columns))
-
-    counts = _count_value_types(spark, files, for_own_layout(files, takes_part))
+    header_line = for_own_layout(files, lambda layout: F.lit(",".join(layout.columns)))
+    takes_part = (missing_fields(files) >= 0) & (F.lower("record") != header_line)
+    counts = _count_value_types(spark, files, takes_part)
     detected = counts.select("file_id", "column_name", _fitting_type(broken_share)).collect()
     types = {(file_id, name): sql_type for file_id, name, sql_type in detected}
 
@@ -54,28 +62,27 @@ def detect_layouts(
     return [replace(file, layout=detected_layout(file)) for file in files]
 
 
-def _fits_header(layout: Layout) -> Column:
-    return F.size("fields") <= len(layout.columns)
-
-
-def _count_value_types(spark: SparkSession, files: Sequence[CsvFile], takes_part: Column) -> DataFrame:
+def _count_value_types(
+    spark: SparkSession, files: Sequence[CsvFile], takes_part: Column
+) -> DataFrame:
     """One row per column of each file, with the number of its values of each narrowest type."""
-    per_type = (
-        with_fields(read_records(spark, files))
-        .select("file_id", F.posexplode(F.when(takes_part, F.col("fields"))))
-        .selectExpr("file_id", "pos + 1 AS ordinal", f"{value_sql('col')} AS value")
-        .groupBy("file_id", "ordinal", narrowest_type("value").alias("type"))
-        .agg(F.count("value").alias("values"))
-    )
 
     def values_of(sql_type: str) -> Column:
-        return F.sum(F.when(F.col("type") == sql_type, F.col("values")))
-
-    counts = per_type.groupBy("file_id", "ordinal").agg(
-        F.sum("values").alias("filled_values"),
-        values_of("bigint").alias("wholes"),
-        values_of("double").alias("fractions"),
-        values_of("timestamp_ntz").alias("times"),
+        return F.count_if(F.col("type") == VALUE_TYPES.index(sql_type))
+
+    counts = (
+        read_records(spark, files)
+        .where(takes_part)
+        .select("file_id", F.posexplode(F.array(*all_fields(files))).alias("position", "value"))
+        .where(F.col("value").isNotNull())
+        .withColumn("type", narrowest_type(F.col("value")))
+        .groupBy("file_id", (F.col("position") + 1).alias("ordinal"))
+        .agg(
+            F.count("*").alias("filled_values"),
+            values_of("bigint").alias("wholes"),
+            values_of("double").alias("fractions"),
+            values_of("timestamp_ntz").alias("times"),
+        )
     )
     headers = small_frame(
         spark,

@@ -1,9 +1,8 @@
-"""Gzip CSV files as DataFrames of unparsed records, each file with its own header.
+"""CSV files as DataFrames of text fields, each file understood by its own header.
 
-Spark's CSV reader cannot serve the monthly loads: it applies one header to all files, treats a
-short record like a corrupt one, and gives up a record's original text only when parsing fails.
-So Spark's text reader supplies the lines, a small Arrow step joins those that a quoted field
-spans, and all splitting, checking and typing happens in ordinary column expressions.
+Spark's CSV reader does the splitting. Left to itself it applies one header to all files and
+treats a short record like a corrupt one. So the fields are read by position and as text, beside
+the record's original text, and each file's ``Layout`` says what they mean.
 """
 
 from __future__ import annotations
@@ -13,26 +12,37 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.feeds import declared_type
-from tripflow.functions.csv_fields import conforms, split_fields, value_sql
+from tripflow.functions.csv_fields import cast_sql, conforms, field_count, is_well_quoted
 from tripflow.functions.names import quote_name
+from tripflow.operators.joins import join_lookup
 from tripflow.session import small_frame
-from tripflow.sources import tasks
 from tripflow.storage import AnyPath, Location
 
-# Gzip can only be read from its start. The records of a file larger than this are handed on to
-# further tasks, one per this many compressed bytes, so that only decompressing is serial.
-GZIP_BYTES_PER_TASK = 32 * 1024 * 1024
+# A gzip file, like any file with quoted line breaks, can only be read from its start. Beyond this
+# size, one that would leave the cluster idle hands its records on to further tasks.
+BYTES_PER_TASK = 32 * 1024 * 1024
+_RECORDS_PER_BLOCK = 4096
+
+# With any less, Spark's reader garbles doubled quotes, backslashes or NUL characters.
+_EXACT_READING = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "columnNameOfCorruptRecord": "original",
+    "recursiveFileLookup": True,
+}
 
 
 class UnreadableFile(ValueError):
-    """A file is not gzip, or lacks a header of distinct names."""
+    """A file cannot be opened, or lacks a header of distinct names."""
 
 
 @dataclass(frozen=True)
@@ -47,47 +57,53 @@ class Layout:
         pairs = zip(self.columns, self.types, strict=True)
         return ", ".join(f"{quote_name(name)} {sql_type}" for name, sql_type in pairs)
 
+    @property
+    def fields(self) -> dict[str, str]:
+        """For each column, the name under which ``read_records`` gives its text."""
+        return dict(zip(self.columns, _field_names(len(self.columns)), strict=True))
+
     def is_good(self) -> Column:
-        """Whether the ``record`` column fits this layout; being short is no fault."""
-        return conforms("record", self.types)
+        """Whether a record fits this layout; being short is no fault."""
+        return F.coalesce(conforms("record", self.types), F.lit(False))
 
-    def values(self) -> list[str]:
-        """SQL for each typed column, from the ``fields`` that ``with_fields`` adds."""
+    def values(self, only_if: str = "true") -> list[str]:
+        """SQL for the typed columns of a good record; null where ``only_if`` is false."""
         return [
-            f"{value_sql(f'get(fields, {position})', self.types[position])} AS {quote_name(name)}"
-            for position, name in enumerate(self.columns)
+            f"{cast_sql(f'IF({only_if}, {field}, NULL)', sql_type)} AS {quote_name(name)}"
+            for (name, field), sql_type in zip(self.fields.items(), self.types, strict=True)
         ]
 
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A gzip CSV file, or a folder of parts that each start with the same header."""
+    """A CSV file, or a folder of parts that each start with the same header."""
 
     file_id: int
     location: Location
-    header_line: str
     header: tuple[str, ...]
+    line_end: str
     layout: Layout
     part_bytes: int
 
 
 def open_csv_file(spark: SparkSession, file_id: int, path: AnyPath) -> CsvFile:
-    """Read a file's header, and give its columns lower-case names and the declared types."""
+    """Read a file's header, and give its columns lower-case names and the declared types.
+
+    A name that ends in ``.gz`` means gzip. Of a folder, the first and the last part are opened.
+    """
     location = Location.of(spark, path)
-    part = next(location.glob("*"), None) if location.is_folder() else location
-    if part is None or not part.name.endswith(".gz"):
-        raise UnreadableFile(f"{location} is neither a .gz file nor a folder of such files")
-    try:
-        header_line = part.first_gzip_line().removeprefix("\N{BYTE ORDER MARK}")
-    except Py4JJavaError as error:
-        raise UnreadableFile(f"Cannot read {part}: {error.java_exception}") from error
-    names = next(csv.reader([header_line]))
+    parts = location.first_and_last_entry() if location.is_folder() else [location]
+    lines = [_header_line(part) for part in parts]
+    if len({line.rstrip("\r\n") for line in lines}) != 1:
+        raise UnreadableFile(f"{location} does not hold parts with one header")
+    names = next(csv.reader(lines))
     header = tuple(name or f"_c{position}" for position, name in enumerate(names))
     columns = tuple(name.lower() for name in header)
     if not columns or len(set(columns)) < len(columns):
         raise UnreadableFile(f"{location} does not start with distinct column names")
+    line_end = "\r\n" if any(line.endswith("\r\n") for line in lines) else "\n"
     layout = Layout(columns, tuple(map(declared_type, columns)))
-    return CsvFile(file_id, location, header_line, header, layout, part.size())
+    return CsvFile(file_id, location, header, line_end, layout, max(map(Location.size, parts)))
 
 
 def open_csv_files(spark: SparkSession, paths: Mapping[int, AnyPath]) -> list[CsvFile]:
@@ -95,18 +111,43 @@ def open_csv_files(spark: SparkSession, paths: Mapping[int, AnyPath]) -> list[Cs
     return [open_csv_file(spark, file_id, path) for file_id, path in paths.items()]
 
 
+def all_fields(files: Sequence[CsvFile]) -> list[str]:
+    """The names of the fields that ``read_records`` gives: as many as the widest header has."""
+    return _field_names(max((len(file.header) for file in files), default=1))
+
+
 def read_records(
-    spark: SparkSession, files: Sequence[CsvFile], bytes_per_task: int = GZIP_BYTES_PER_TASK
+    spark: SparkSession,
+    files: Sequence[CsvFile],
+    spare_fields: int = 1,
+    bytes_per_task: int = BYTES_PER_TASK,
 ) -> DataFrame:
-    """``file_id`` and the exact text of each ``record``, without header lines and blank lines."""
-    small = [file for file in files if file.part_bytes <= bytes_per_task]
-    large = [file for file in files if file.part_bytes > bytes_per_task]
-    records = _scan(spark, small)
-    if large:
-        total_bytes = sum(file.location.size() for file in large)
-        task_count = max(math.ceil(total_bytes / bytes_per_task), spark.sparkContext.defaultParallelism)
-        records = records.union(_scan(spark, large).repartition(task_count, "file_id", "block"))
-    return records.select("file_id", F.col("record").cast("string"))
+    """Each record's ``file_id``, its exact text as ``record``, and ``all_fields``.
+
+    Header lines and blank lines are no records. Spark gives up the text only of a record that
+    does not fill its schema exactly, so the schema has ``spare_fields`` more than any header.
+    ``record`` is null for the over-long records that have just that many fields.
+    """
+    fields = all_fields(files)
+    if not files:
+        texts = ", ".join(f"{name} string" for name in ("record", *fields))
+        return small_frame(spark, [], f"file_id bigint, {texts}")
+    parallelism = spark.sparkContext.defaultParallelism
+    share = _fair_share(files, parallelism, bytes_per_task)
+    groups = defaultdict(list)
+    for file in files:
+        groups[file.line_end, file.location.depth, file.part_bytes > share].append(file)
+
+    def scan(group: list[CsvFile]) -> DataFrame:
+        records = _scan(spark, group, len(fields) + spare_fields)
+        if group[0].part_bytes > share:
+            task_count = math.ceil(_total_bytes(group) / bytes_per_task)
+            # Blocks are numbered the same way when a task is retried, and equal records spread.
+            block = F.floor(F.monotonically_increasing_id() / _RECORDS_PER_BLOCK)
+            records = records.repartition(max(task_count, parallelism), block)
+        return records.select("file_id", "record", *fields)
+
+    return reduce(DataFrame.union, map(scan, groups.values()))
 
 
 def read_cells(spark: SparkSession, file: CsvFile) -> DataFrame:
@@ -114,15 +155,10 @@ def read_cells(spark: SparkSession, file: CsvFile) -> DataFrame:
 
     A record with too many fields or a stray quote fails the job, for its cells are not known.
     """
-    layout = Layout(file.header, ("string",) * len(file.header))
-    error = F.raise_error(F.concat(F.lit(f"Malformed record in {file.location}: "), "record"))
-    checked = F.when(layout.is_good(), split_fields("record")).otherwise(error)
-    return read_records(spark, [file]).select(checked.alias("fields")).selectExpr(*layout.values())
-
-
-def with_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields``, the record split once for all expressions that need its parts."""
-    return records.withColumn("fields", split_fields("record"))
+    is_clear = (field_count("record") <= len(file.header)) & is_well_quoted("record")
+    error = F.concat_ws(": ", F.lit(f"Malformed record in {file.location}"), "record")
+    checked = read_records(spark, [file]).where(F.assert_true(is_clear, error).isNull())
+    return checked.select(all_fields([file])).toDF(*file.header)
 
 
 def group_by_layout(files: Sequence[CsvFile]) -> dict[Layout, list[CsvFile]]:
@@ -135,6 +171,7 @@ def group_by_layout(files: Sequence[CsvFile]) -> dict[Layout, list[CsvFile]]:
 
 def for_own_layout(files: Sequence[CsvFile], expression: Callable[[Layout], Column]) -> Column:
     """For each record, the value of ``expression`` for the layout of the record's file."""
+    # The branch that is never taken gives the result its type even if there are no files.
     chosen = F.when(F.lit(False), expression(Layout(("none",), ("string",))))
     for layout, group in group_by_layout(files).items():
         file_ids = ", ".join(str(file.file_id) for file in group)
@@ -142,12 +179,45 @@ def for_own_layout(files: Sequence[CsvFile], expression: Callable[[Layout], Colu
     return chosen
 
 
-def _scan(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    schema = "file_id bigint, block bigint, record binary"
-    if not files:
-        return small_frame(spark, [], schema)
-    paths = [file.location.pattern for file in files]
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    lines = text.selectExpr("_metadata.file_path", "CAST(value AS binary) AS line")
-    headers = {file.location.uri: (file.file_id, file.header_line) for file in files}
-    return lines.mapInArrow(partial(tasks.assemble_records, files=headers), schema)
+def missing_fields(files: Sequence[CsvFile]) -> Column:
+    """How many fields a record lacks; negative or null if it has more than its header."""
+    return for_own_layout(files, lambda layout: F.lit(len(layout.columns))) - field_count("record")
+
+
+def _field_names(count: int) -> list[str]:
+    return [f"field_{position}" for position in range(count)]
+
+
+def _header_line(part: Location) -> str:
+    try:
+        return part.first_line().decode("utf-8-sig", errors="replace")
+    except Py4JJavaError as error:
+        raise UnreadableFile(f"Cannot read {part}: {error.java_exception}") from error
+
+
+def _total_bytes(files: Sequence[CsvFile]) -> int:
+    return sum(file.location.size() for file in files)
+
+
+def _fair_share(files: Sequence[CsvFile], parallelism: int, at_least: int) -> float:
+    """The size up to which a part keeps its task no longer than the other tasks are kept."""
+    if all(file.part_bytes <= at_least for file in files):
+        return at_least
+    return max(at_least, 2 * _total_bytes(files) / parallelism)
+
+
+def _scan(spark: SparkSession, files: Sequence[CsvFile], width: int) -> DataFrame:
+    """One scan of files that have the same line end and paths of the same depth."""
+    schema = ", ".join(f"{name} string" for name in (*_field_names(width), "original"))
+    # Given the line end, the reader leaves the line breaks inside quotes as they are.
+    reader = spark.read.schema(schema).options(lineSep=files[0].line_end, **_EXACT_READING)
+    records = reader.csv(sorted({file.location.pattern for file in files})).selectExpr(
+        f"substring_index(_metadata.file_path, '/', {files[0].location.depth}) AS url",
+        # Spark refuses to read the original text alone, so it is tied to the first field.
+        "coalesce(original, nullif(field_0, field_0)) AS record",
+        "*",
+    )
+    if len(files) == 1:
+        return records.withColumn("file_id", F.lit(files[0].file_id).cast("bigint"))
+    urls = [(file.location.url, file.file_id) for file in files]
+    return join_lookup(records, small_frame(spark, urls, "url string, file_id bigint"), "url")

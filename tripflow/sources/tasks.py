@@ -1,8 +1,8 @@
 """The few steps that run as Python inside Spark tasks, on Arrow batches.
 
-They do what Spark's readers cannot: stream a file's bytes, and hand over CSV records as they were
-written. The module travels with the tasks, so executors need not have the package installed;
-for that reason it imports nothing else from the package.
+They do what Spark's readers cannot: stream a file's bytes and look into its footer. The module
+travels with the tasks, so executors need not have the package installed; for that reason it
+imports nothing else from the package.
 """
 
 from __future__ import annotations
@@ -11,14 +11,11 @@ import posixpath
 import shutil
 import sys
 import uuid
-from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from datetime import datetime
-from itertools import groupby
 from urllib.parse import quote, unquote
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.fs as arrow_fs
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
@@ -26,11 +23,6 @@ from pyspark import cloudpickle
 Batches = Iterator[pa.RecordBatch]
 
 CHUNK_BYTES = 8 * 1024 * 1024
-# A quote that is still open after this many bytes is taken for a stray one.
-MAX_RECORD_BYTES = 100 * 1024 * 1024
-
-_FIELD = r'(?:"(?:[^"]|"")*"(?:[^",][^,]*)?|[^",][^,]*|)'
-_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*"(?:[^"]|"")*\z'
 
 
 def arrow_path(hadoop_path: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -62,7 +54,8 @@ def measure_gzip_files(listing: Batches, file_ids: Mapping[str, int]) -> Batches
             file_system, name = arrow_path(path)
             with file_system.open_input_stream(name, compression="gzip") as content:
                 size = sum(map(len, iter(lambda: content.read(CHUNK_BYTES), b"")))
-            yield pa.record_batch({"file_id": [file_ids[_enclosing(path, file_ids)]], "size": [size]})
+            file_id = file_ids[_enclosing(path, file_ids)]
+            yield pa.record_batch({"file_id": [file_id], "size": [size]})
 
 
 def measure_column_chunks(
@@ -83,70 +76,6 @@ def measure_column_chunks(
         yield pa.record_batch({"size": [size]})
 
 
-def assemble_records(lines: Batches, files: Mapping[str, tuple[int, str]]) -> Batches:
-    """Turn the lines of whole files, in order, into ``file_id``, ``block`` and ``record``.
-
-    ``files`` gives the id and the header line of each file, or of each folder of parts.
-    ``block`` numbers runs of a part's records, the same way on every attempt.
-    """
-    for url, runs in groupby(_runs_of_one_file(lines), key=lambda run: run[0]):
-        path = unquote(url)
-        file_id, header_line = files[_enclosing(path, files)]
-        for block, records in enumerate(join_quoted_lines(run[1] for run in runs)):
-            if block == 0:
-                if records[0].as_py().decode(errors="replace") != header_line:
-                    raise ValueError(f"{path} does not start with the header {header_line!r}")
-                records = records[1:]
-            ids = [pa.repeat(pa.scalar(n, pa.int64()), len(records)) for n in (file_id, block)]
-            yield pa.record_batch([*ids, records], ["file_id", "block", "record"])
-
-
-def join_quoted_lines(chunks: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """Join lines that a quoted field spans; drop line ends, blank lines and empty chunks.
-
-    After a quote that never closes, each line is a record of its own, so that one stray quote
-    costs one bad record and not the rest of the file.
-    """
-    unfinished = None
-    for chunk in chunks:
-        in_quotes = _in_quotes_after(chunk, starts_in_quotes=bool(unfinished))
-        lines = pa.concat_arrays([unfinished, chunk]) if unfinished else chunk
-        bounds = np.append(0, np.flatnonzero(~in_quotes) + 1 + len(lines) - len(chunk))
-        if lines[bounds[-1] :].nbytes > MAX_RECORD_BYTES:
-            bounds = np.append(bounds, np.arange(bounds[-1], len(lines)) + 1)
-        unfinished = lines[bounds[-1] :]
-        grouped = pa.ListArray.from_arrays(bounds.astype(np.int32), lines)
-        yield from _without_blanks(pc.binary_join(grouped, pa.scalar(b"\n", lines.type)))
-    if unfinished:
-        yield from _without_blanks(unfinished)
-
-
-def _in_quotes_after(lines: pa.Array, starts_in_quotes: bool) -> np.ndarray:
-    # Only a line with a quote can change the state, and most lines have none.
-    has_quote = pc.match_substring(lines, '"')
-    quoted = lines.filter(has_quote)
-    opens = pc.match_substring_regex(quoted, _ENDS_IN_QUOTES)
-    stays_open = pc.match_substring_regex(pc.binary_replace_slice(quoted, 0, 0, '"'), _ENDS_IN_QUOTES)
-    states = [starts_in_quotes]
-    for from_outside, from_inside in zip(opens.to_pylist(), stays_open.to_pylist(), strict=True):
-        states.append(from_inside if states[-1] else from_outside)
-    return np.array(states)[np.cumsum(has_quote.to_numpy(zero_copy_only=False))]
-
-
-def _without_blanks(records: pa.Array) -> Iterator[pa.Array]:
-    trimmed = pc.if_else(pc.ends_with(records, "\r"), pc.binary_slice(records, 0, -1), records)
-    if filled := trimmed.filter(pc.greater(pc.binary_length(trimmed), 0)):
-        yield filled
-
-
-def _runs_of_one_file(lines: Batches) -> Iterator[tuple[str, pa.Array]]:
-    for batch in lines:
-        runs = pc.run_end_encode(batch["file_path"])
-        ends = runs.run_ends.to_pylist()
-        for url, start, end in zip(runs.values.to_pylist(), [0, *ends], ends, strict=False):
-            yield url, batch["line"][start:end]
-
-
 def _copy_file(source: str, target: str) -> int:
     source_system, source_name = arrow_path(source)
     target_system, target_name = arrow_path(target)

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from functools import cached_property
 from os import PathLike
 from typing import Any
 
@@ -55,33 +56,45 @@ class Location:
         """The path for Spark's readers, which would take ``*`` or ``[`` in it as a wildcard."""
         return re.sub(r"([{}\[\]*?\\])", r"\\\1", self.uri)
 
+    @property
+    def url(self) -> str:
+        """The path as Spark's ``_metadata.file_path`` column spells it."""
+        return self._path.toUri().toString()
+
+    @property
+    def depth(self) -> int:
+        """The number of pieces that slashes divide the path into."""
+        return self.uri.count("/") + 1
+
     def exists(self) -> bool:
-        return self._file_system.exists(self._path())
+        return self._file_system.exists(self._path)
 
     def is_folder(self) -> bool:
-        return self._file_system.isDirectory(self._path())
+        return self._file_system.isDirectory(self._path)
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
-        return self._file_system.getContentSummary(self._path()).getLength()
+        return self._file_system.getContentSummary(self._path).getLength()
 
     def glob(self, pattern: str) -> Iterator[Location]:
         """Yield what matches ``pattern`` below this folder, but no name that Spark hides."""
-        wildcard = self._new("org.apache.hadoop.fs.Path", f"{self.pattern}/{pattern}")
-        for status in self._file_system.globStatus(wildcard) or ():
-            match = replace(self, uri=status.getPath().toString())
-            if not match.name.startswith(("_", ".")):
-                yield match
+        return self._visible(self._matches(pattern))
+
+    def first_and_last_entry(self) -> list[Location]:
+        """The first and the last by name of this folder's entries, however many lie between."""
+        entries = self._matches("*")
+        ends = (next(self._visible(order), None) for order in (entries, reversed(entries)))
+        return [entry for entry in dict.fromkeys(ends) if entry]
 
     def make_folder(self) -> None:
-        if not self._file_system.mkdirs(self._path()):
+        if not self._file_system.mkdirs(self._path):
             raise OSError(f"Cannot create {self}")
 
     def make_scratch_folder(self, prefix: str) -> Location:
         """Create a folder of a new name in this one, to be removed when the application ends."""
         scratch = self / f"{prefix}_{uuid.uuid4().hex}"
         scratch.make_folder()
-        self._file_system.deleteOnExit(scratch._path())
+        self._file_system.deleteOnExit(scratch._path)
         return scratch
 
     def move_to(self, target: Location) -> None:
@@ -89,30 +102,43 @@ class Location:
         if target.exists():
             raise FileExistsError(target.uri)
         target.parent.make_folder()
-        if not self._file_system.rename(self._path(), target._path()):
+        if not self._file_system.rename(self._path, target._path):
             raise OSError(f"Cannot move {self} to {target}")
 
     def read_text(self) -> str:
-        with closing(self._file_system.open(self._path())) as stream:
+        with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
         """Create a small file, which appears whole or not at all; it must not exist yet."""
         draft = self.parent / f".draft_{uuid.uuid4().hex}"
-        with closing(self._file_system.create(draft._path(), False)) as stream:
+        with closing(self._file_system.create(draft._path, False)) as stream:
             stream.write(text.encode())
         draft.move_to(self)
 
-    def first_gzip_line(self) -> str:
-        """The first line of this gzip file, without its line end; empty if there is none."""
-        with closing(self._file_system.open(self._path())) as stream:
-            content = self._new("java.util.zip.GZIPInputStream", stream)
-            characters = self._new("java.io.InputStreamReader", content, "UTF-8")
-            return self._new("java.io.BufferedReader", characters).readLine() or ""
-
+    def first_line(self) -> bytes:
+        """The first line of this file, with its line end; a ``.gz`` file is decompressed."""
+        with closing(self._file_system.open(self._path)) as stream:
+            is_gzip = self.name.endswith(".gz")
+            content = self._new("java.util.zip.GZIPInputStream", stream) if is_gzip else stream
+            start = b""
+            while b"\n" not in start and (more := content.readNBytes(1024)):
+                start += more
+        line, line_end, _ = start.partition(b"\n")
+        return line + line_end
+
+    @cached_property
     def _path(self) -> Any:
         return self._new("org.apache.hadoop.fs.Path", self.uri)
 
+    def _matches(self, pattern: str) -> Sequence[Any]:
+        wildcard = self._new("org.apache.hadoop.fs.Path", f"{self.pattern}/{pattern}")
+        return self._file_system.globStatus(wildcard) or ()
+
+    def _visible(self, statuses: Iterable[Any]) -> Iterator[Location]:
+        found = (replace(self, uri=status.getPath().toString()) for status in statuses)
+        return (location for location in found if not location.name.startswith(("_", ".")))
+
     def _new(self, java_class: str, *arguments: Any) -> Any:
         return getattr(self._jvm, java_class)(*arguments)
 
@@ -157,4 +183,4 @@ def staging_under(root: Location, keep_on_error: bool = False) -> Iterator[Stagi
         discard = True
     finally:
         if discard:
-            folder._file_system.delete(folder._path(), True)
+            folder._file_system.delete(folder._path, True)

@@ -13,8 +13,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from tripflow.functions.periods import day_of
 from tripflow.functions.predicates import Moment, in_closed_range, is_one_of, wall_clock
-from tripflow.operators.joins import estimated_bytes
 from tripflow.operators.keys import KeySet
+from tripflow.session import estimated_bytes, task_count
 from tripflow.storage import Location, staging_under
 from tripflow.tables import catalog, partitions
 
@@ -131,7 +131,7 @@ class DayTable:
             spread = rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
         else:
             # With the input partition as the last key, one busy day and value can span many tasks.
-            spread = rows.repartitionByRange(*self._order, F.spark_partition_id())
+            spread = rows.repartitionByRange(task_count(rows), *self._order, F.spark_partition_id())
         return spread.sortWithinPartitions(*self._order)
 
     def _days_to_change(self, old: DataFrame, kept: DataFrame, new: DataFrame) -> dict[Day, bool]:
