@@ -6,14 +6,10 @@ import io
 import random
 from datetime import date
 
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, plan_of, setting, write_gzip
+from tests.support import assert_same_rows, at, plan_of, write_gzip
 from tripflow.functions.csv_fields import conforms
 from tripflow.sources import csv_checks, tasks
 from tripflow.sources.csv_inference import detect_layouts, infer_schemas
@@ -65,42 +61,42 @@ def as_record(fields):
     return line.getvalue().removesuffix("\r\n")
 
 
-def joined(content, chunk_lines):
-    lines = content.encode().split(b"\n")
-    chunks = (pa.array(lines[n : n + chunk_lines]) for n in range(0, len(lines), chunk_lines))
-    return [record.decode() for chunk in tasks.join_quoted_lines(chunks) for record in chunk.to_pylist()]
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_are_read_as_they_were_written(spark, opened, line_end):
+    generator = random.Random(2)
 
+    def record():
+        sizes = generator.choices(range(6), k=generator.randint(1, 4))
+        return as_record("".join(generator.choices('a ,"\\\n\r\0é', k=size)) for size in sizes)
 
-@settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(
-    rows=st.lists(st.lists(st.text('a ,"\\\n\r\0é', max_size=5), min_size=1, max_size=4), max_size=8),
-    line_end=st.sampled_from(["\n", "\r\n"]),
-    chunk_lines=st.integers(1, 6),
-)
-def test_lines_join_into_the_records_that_were_written(rows, line_end, chunk_lines):
-    records = list(map(as_record, rows))
-    assert joined(line_end.join(records), chunk_lines) == records
+    written = [[record() for _ in range(generator.randint(0, 8))] for _ in range(150)]
+    files = opened(*(line_end.join(["a,b,c,d", *records]) for records in written))
+    expected = [(file_id, record) for file_id, records in enumerate(written) for record in records]
+    assert_same_rows(read_records(spark, files), expected)
+
+
+def test_line_ends_may_change_within_a_file(spark, opened):
+    files = opened('id,remarks\r\n' + '1,a\n\r\n2,"b\r"\r\n\n3\r\n' * 50)
+    assert_same_rows(read_records(spark, files), [(0, "1,a"), (0, '2,"b\r"'), (0, "3")] * 50)
 
 
-def test_a_quote_that_never_closes_costs_one_record(monkeypatch):
-    records = ["1,a", '2,"b', "3,c", "4,d", "5,e"]
-    assert joined("\n".join(records), 2) == records
-    monkeypatch.setattr(tasks, "MAX_RECORD_BYTES", 16)
-    assert joined("\n".join([*records, '6,"f"']), 2) == [*records, '6,"f"']
+def test_a_quote_that_never_closes_is_set_aside_with_all_that_it_swallowed(spark, opened):
+    files = opened('id,remarks\n1,a\n2,"b\n3,c\n4,d')
+    expected = [(0, "bad_quoting", None, '2,"b\n3,c\n4,d')]
+    assert_same_rows(csv_checks.bad_records(spark, files), expected)
 
 
-def test_fields_survive_a_round_trip_across_batches(spark, opened):
+def test_fields_survive_a_round_trip_across_read_buffers(spark, opened):
     generator = random.Random(5)
 
     def text():
         return "".join(generator.choices('ab ,"\\\n\r 🚕', k=generator.choice([0, 1, 3, 9])))
 
-    rows = [(text(), text(), text()) for _ in range(2000)] + [("long", '""a,\n' * 30_000, "")]
+    rows = [(text(), text(), text()) for _ in range(2000)] + [("long", '""a,\n' * 300_000, "")]
     (file,) = opened("\r\n".join(["a,b,c", *map(as_record, rows)]))
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 97):
-        good = with_fields(read_records(spark, [file])).where(file.layout.is_good())
-        expected = [tuple(field or None for field in row) for row in rows]
-        assert_same_rows(good.selectExpr(*file.layout.values()), expected)
+    good = with_fields(read_records(spark, [file])).where(file.layout.is_good())
+    expected = [tuple(field or None for field in row) for row in rows]
+    assert_same_rows(good.selectExpr(*file.layout.values()), expected)
 
 
 def test_records_keep_their_exact_text(spark, mixed_files):
@@ -208,7 +204,7 @@ def test_a_folder_of_parts_is_one_file_whatever_its_path(spark, tmp_path):
 def test_parts_must_share_their_header(spark, tmp_path):
     write_gzip(tmp_path / "a.csv.gz", "a,b\n1,2")
     write_gzip(tmp_path / "b.csv.gz", "b,a\n2,1")
-    with pytest.raises(PythonException, match="does not start with the header"):
+    with pytest.raises(UnreadableFile, match="one header"):
         read_records(spark, open_csv_files(spark, {0: tmp_path})).count()
 
 

@@ -14,7 +14,7 @@ from tripflow.plans.outcomes import IncompleteLoad
 from tripflow.plans.reporting import load_unified_feed
 from tripflow.plans.warehouse import build_warehouse, land_parquet_months, verify_parquet_months
 from tripflow.storage import Location
-from tripflow.tables import catalog, partitions
+from tripflow.tables import catalog, changes
 from tripflow.tables.day_table import DayTable
 from tripflow.tables.lake import land
 
@@ -102,10 +102,10 @@ def test_an_upsert_rewrites_only_changed_partitions_and_matches_null_keys(spark,
     catalog.replace_table(spark.createDataFrame(stored, schema), table, ["year"])
     untouched = catalog.describe(spark, table).location / "year=2023"
     files = data_files(untouched)
-    changes = [(None, 5, 2024), ("b", 6, 2024), ("a", 7, None)]
+    updates = [(None, 5, 2024), ("b", 6, 2024), ("a", 7, None)]
     for _ in range(2):
-        partitions.upsert(spark.createDataFrame(changes, schema), table, ["zone", "year"], "year")
-    assert_same_rows(spark.table(table), stored[:2] + changes)
+        changes.upsert(spark.createDataFrame(updates, schema), table, ["zone", "year"], "year")
+    assert_same_rows(spark.table(table), stored[:2] + updates)
     assert data_files(untouched) == files
 
 

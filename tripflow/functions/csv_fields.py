@@ -33,13 +33,26 @@ _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _TEXT_FIELD = rf'(?:(?!")[^,]*|{_QUOTED_FIELD})'
 
 
-def field_count(record: Column | str) -> Column:
-    """The number of fields in a record's text, empty ones included."""
+def split_fields(record: Column | str) -> Column:
+    """A record's fields as an array, empty ones included, each still in its quotes."""
     text = as_column(record)
-    next_field = F.lit(rf",(?:{_QUOTED_FIELD}(?=,|\z))?")
-    with_quotes = F.regexp_count(F.concat(F.lit(","), text), next_field)
-    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-    return F.when(text.contains('"'), with_quotes).otherwise(commas + 1)
+    next_field = F.lit(rf",({_QUOTED_FIELD}(?=,|\z)|[^,]*+)")
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), text), next_field, 1)
+    return F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ","))
+
+
+def value_sql(field: str, sql_type: str = "string") -> str:
+    """SQL for the value of ``field``: an item of ``split_fields`` that has the type's form.
+
+    This is text and not a Column because loads build it for every column of every header.
+    """
+    if sql_type not in FORMS:
+        unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+        return f"""nullif(IF(startswith({field}, '"'), {unquoted}, {field}), '')"""
+    text = f"""nullif(replace({field}, '"'), '')"""
+    if sql_type == "bigint":
+        text = f"substring_index({text}, '.', 1)"
+    return f"CAST({text} AS {sql_type})"
 
 
 def is_well_quoted(record: Column | str) -> Column:
@@ -65,7 +78,7 @@ def has_form(value: Column, sql_type: Column) -> Column:
 
 
 def narrowest_type(value: Column) -> Column:
-    """The position in ``VALUE_TYPES`` of the first type that a value spells; ``1.0`` is a double."""
+    """The place in ``VALUE_TYPES`` of the first type that a value spells; ``1.0`` is a double."""
     whole, decimal, time, text = range(len(VALUE_TYPES))
     return (
         F.when(~value.contains(".") & _matches(value, _DIGITS), whole)
@@ -75,15 +88,6 @@ def narrowest_type(value: Column) -> Column:
     )
 
 
-def cast_sql(value: str, sql_type: str) -> str:
-    """SQL that gives ``value``, which is SQL for text in the type's form, that type.
-
-    This is text and not a Column because loads build it for every column of every header.
-    """
-    digits = f"substring_index({value}, '.', 1)" if sql_type == "bigint" else value
-    return f"CAST({digits} AS {sql_type})"
-
-
 def _field_pattern(sql_type: str) -> str:
     if sql_type not in FORMS:
         return _TEXT_FIELD

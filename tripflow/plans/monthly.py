@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.feeds import months_between
-from tripflow.functions.csv_fields import is_well_quoted
+from tripflow.functions.csv_fields import is_well_quoted, split_fields
 from tripflow.plans.outcomes import Outcome, Status, require_loaded
 from tripflow.session import run_concurrently, small_frame
 from tripflow.sources.csv_checks import MAX_BAD_RECORDS
@@ -177,8 +177,8 @@ def _stage(spark: SparkSession, folder: Location, files: list[CsvFile]) -> list[
     """Write the records of files with one layout, apart by file and verdict, and count them."""
     layout, target = files[0].layout, folder / uuid.uuid4().hex
     records = read_records(spark, files).withColumn("verdict", _verdict(layout))
-    values = layout.values(only_if="verdict")
-    rows = records.selectExpr(*values, "file_id AS staged_file", "verdict AS is_good")
+    split = records.withColumn("fields", F.when(F.col("verdict"), split_fields("record")))
+    rows = split.selectExpr(*layout.values(), "file_id AS staged_file", "verdict AS is_good")
     rows.write.partitionBy("staged_file", "is_good").parquet(str(target))
 
     written = spark.read.schema("staged_file bigint, is_good boolean").parquet(target.pattern)

@@ -10,7 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,8 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 MAX_TASKS_PER_CORE = 32
+# The planner's estimate for a frame of unknown size is near 2**63.
+_UNKNOWN_SIZE = 2**56
 
 
 def build_session(
@@ -56,11 +58,22 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def task_count(frame: DataFrame) -> int:
-    """How many tasks should write a frame: enough for every core and for files of a good size."""
+def task_count(frame: DataFrame) -> int | None:
+    """How many tasks should write a frame: enough for every core and for files of a good size.
+
+    None if the frame's size is not known.
+    """
+    size = estimated_bytes(frame)
+    if size >= _UNKNOWN_SIZE:
+        return None
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    by_size = math.ceil(estimated_bytes(frame) / TARGET_FILE_BYTES)
-    return max(cores, min(by_size, MAX_TASKS_PER_CORE * cores))
+    return max(cores, min(math.ceil(size / TARGET_FILE_BYTES), MAX_TASKS_PER_CORE * cores))
+
+
+def spread_by_range(frame: DataFrame, *keys: Column | str) -> DataFrame:
+    """Give each of ``task_count`` tasks one range of the keys; without a count, Spark chooses."""
+    tasks = task_count(frame)
+    return frame.repartitionByRange(tasks, *keys) if tasks else frame.repartitionByRange(*keys)
 
 
 @contextmanager

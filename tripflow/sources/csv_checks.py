@@ -12,16 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.feeds import declared_type
-from tripflow.functions.csv_fields import cast_sql, field_count, has_form, is_well_quoted
+from tripflow.functions.csv_fields import has_form, is_well_quoted, value_sql
 from tripflow.functions.names import quote_name, quote_value
 from tripflow.session import small_frame
 from tripflow.sources.csv_records import (
     CsvFile,
     Layout,
-    all_fields,
     for_own_layout,
     missing_fields,
     read_records,
+    with_fields,
 )
 
 MAX_BAD_RECORDS = 1000
@@ -47,14 +47,6 @@ def bad_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     The reason is ``bad_quoting``, ``too_many_fields`` or ``bad_value``. Only the last names a
     column: the leftmost one whose form is broken.
     """
-    fields = all_fields(files)
-    # No one scan gives the text of every record; a second one fetches those that the first lacks.
-    most = read_records(spark, files, spare_fields=1).where(
-        F.col("record").isNotNull() & ~for_own_layout(files, Layout.is_good)
-    )
-    others = read_records(spark, files, spare_fields=2).where(
-        field_count("record") == len(fields) + 1
-    )
     reason = (
         F.when(~is_well_quoted("record"), "bad_quoting")
         .when(missing_fields(files) < 0, "too_many_fields")
@@ -62,11 +54,14 @@ def bad_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     )
     names = for_own_layout(files, lambda layout: _text_array(layout.columns))
     types = for_own_layout(files, lambda layout: _text_array(layout.types))
-    first_broken = F.array_position(F.zip_with(F.array(*fields), types, has_form), False)
+    values = F.expr(f"transform(fields, field -> {value_sql('field')})")
+    first_broken = F.array_position(F.zip_with(values, types, has_form), False)
     column_name = F.when(F.col("reason") == "bad_value", F.get(names, first_broken - 1))
-    explained = most.union(others).withColumn("reason", reason)
-    return explained.select(
-        "file_id", "reason", column_name.alias("column_name"), F.col("record").alias("record_text")
+    return (
+        with_fields(read_records(spark, files).where(~for_own_layout(files, Layout.is_good)))
+        .withColumn("reason", reason)
+        .withColumn("column_name", column_name)
+        .selectExpr("file_id", "reason", "column_name", "record AS record_text")
     )
 
 
@@ -78,12 +73,12 @@ def short_records(
     The columns have their declared types, and are null where a record or its header lacks them.
     """
     missing = missing_fields(files).cast("bigint")
-    texts = (_text_of(files, name).alias(name) for name in columns)
-    values = {name: F.expr(cast_sql(quote_name(name), declared_type(name))) for name in columns}
+    fields = (_field_of(files, name).alias(name) for name in columns)
+    values = {name: F.expr(value_sql(quote_name(name), declared_type(name))) for name in columns}
     return (
-        read_records(spark, files)
+        with_fields(read_records(spark, files))
         .where((missing > 0) & for_own_layout(files, Layout.is_good))
-        .select("file_id", missing.alias("missing_fields"), *texts)
+        .select("file_id", missing.alias("missing_fields"), *fields)
         .withColumns(values)
     )
 
@@ -94,19 +89,19 @@ def quoted_values(spark: SparkSession, files: Sequence[CsvFile], column: str) ->
     One row per value with a comma, quote or line feed: ``file_id``, the column and ``line_count``.
     Records with too many fields are left out, since their fields cannot be assigned.
     """
-    value = _text_of(files, column)
+    value = F.expr(value_sql("field"))
     line_count = (F.regexp_count(value, F.lit("\n")) + 1).cast("bigint")
     return (
-        read_records(spark, files)
+        with_fields(read_records(spark, files).where(F.col("record").contains('"')))
+        .withColumn("field", _field_of(files, column))
         .where(value.rlike('[,"\n]') & (missing_fields(files) >= 0))
         .select("file_id", value.alias(column), line_count.alias("line_count"))
     )
 
 
-def _text_of(files: Sequence[CsvFile], column: str) -> Column:
+def _field_of(files: Sequence[CsvFile], column: str) -> Column:
     """A column's field, wherever the record's own header has it."""
-    absent = "CAST(NULL AS string)"
-    return for_own_layout(files, lambda layout: F.expr(layout.fields.get(column.lower(), absent)))
+    return for_own_layout(files, lambda layout: F.expr(layout.field(column.lower())))
 
 
 def _count_per_file(spark: SparkSession, files: Sequence[CsvFile], **counted: Column) -> DataFrame:

@@ -8,15 +8,15 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.csv_fields import VALUE_TYPES, narrowest_type
+from tripflow.functions.csv_fields import VALUE_TYPES, narrowest_type, value_sql
 from tripflow.session import small_frame
 from tripflow.sources.csv_records import (
     CsvFile,
     Layout,
-    all_fields,
     for_own_layout,
     missing_fields,
     read_records,
+    with_fields,
 )
 
 # The share of a column's values that may be broken before detection calls the column text.
@@ -71,10 +71,11 @@ def _count_value_types(
         return F.count_if(F.col("type") == VALUE_TYPES.index(sql_type))
 
     counts = (
-        read_records(spark, files)
+        with_fields(read_records(spark, files))
         .where(takes_part)
-        .select("file_id", F.posexplode(F.array(*all_fields(files))).alias("position", "value"))
-        .where(F.col("value").isNotNull())
+        .select("file_id", F.posexplode("fields").alias("position", "field"))
+        .where(~F.col("field").isin("", '""'))
+        .withColumn("value", F.expr(value_sql("field")))
         .withColumn("type", narrowest_type(F.col("value")))
         .groupBy("file_id", (F.col("position") + 1).alias("ordinal"))
         .agg(

@@ -1,8 +1,8 @@
-"""CSV files as DataFrames of text fields, each file understood by its own header.
+"""CSV files as DataFrames of records, each file understood by its own header.
 
-Spark's CSV reader does the splitting. Left to itself it applies one header to all files and
-treats a short record like a corrupt one. So the fields are read by position and as text, beside
-the record's original text, and each file's ``Layout`` says what they mean.
+Spark's CSV reader finds where records end. Left to itself it would apply one header to all files
+and treat a short record like a corrupt one. So it is asked only for each record's original text,
+and each file's ``Layout`` says what the fields in that text mean.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.feeds import declared_type
-from tripflow.functions.csv_fields import cast_sql, conforms, field_count, is_well_quoted
+from tripflow.functions.csv_fields import conforms, is_well_quoted, split_fields, value_sql
 from tripflow.functions.names import quote_name
 from tripflow.operators.joins import join_lookup
 from tripflow.session import small_frame
@@ -30,19 +30,25 @@ from tripflow.storage import AnyPath, Location
 BYTES_PER_TASK = 32 * 1024 * 1024
 _RECORDS_PER_BLOCK = 4096
 
-# With any less, Spark's reader garbles doubled quotes, backslashes or NUL characters.
-_EXACT_READING = {
+# Spark hands over the text only of a record that it cannot parse, so it is given a schema that no
+# record fits: a single date, in a format that no date is written in.
+_UNFIT_SCHEMA = "unfit date, original string"
+_READER_OPTIONS = {
+    "dateFormat": "'no record consists of just this text'",
+    "enableDateTimeParsingFallback": False,
+    "emptyValue": "empty",
+    "columnNameOfCorruptRecord": "original",
     "header": True,
     "multiLine": True,
+    "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "columnNameOfCorruptRecord": "original",
     "recursiveFileLookup": True,
 }
 
 
 class UnreadableFile(ValueError):
-    """A file cannot be opened, or lacks a header of distinct names."""
+    """A file cannot be decoded, or lacks a header of distinct names."""
 
 
 @dataclass(frozen=True)
@@ -57,20 +63,20 @@ class Layout:
         pairs = zip(self.columns, self.types, strict=True)
         return ", ".join(f"{quote_name(name)} {sql_type}" for name, sql_type in pairs)
 
-    @property
-    def fields(self) -> dict[str, str]:
-        """For each column, the name under which ``read_records`` gives its text."""
-        return dict(zip(self.columns, _field_names(len(self.columns)), strict=True))
-
     def is_good(self) -> Column:
-        """Whether a record fits this layout; being short is no fault."""
-        return F.coalesce(conforms("record", self.types), F.lit(False))
+        """Whether ``record`` fits this layout; being short is no fault."""
+        return conforms("record", self.types)
 
-    def values(self, only_if: str = "true") -> list[str]:
-        """SQL for the typed columns of a good record; null where ``only_if`` is false."""
+    def field(self, column: str) -> str:
+        """SQL for a column's item of ``fields``; null if the record or the layout lacks it."""
+        position = self.columns.index(column) if column in self.columns else -1
+        return f"get(fields, {position})"
+
+    def values(self) -> list[str]:
+        """SQL for the typed columns of a good record, from its ``fields``."""
         return [
-            f"{cast_sql(f'IF({only_if}, {field}, NULL)', sql_type)} AS {quote_name(name)}"
-            for (name, field), sql_type in zip(self.fields.items(), self.types, strict=True)
+            f"{value_sql(self.field(name), sql_type)} AS {quote_name(name)}"
+            for name, sql_type in zip(self.columns, self.types, strict=True)
         ]
 
 
@@ -81,7 +87,6 @@ class CsvFile:
     file_id: int
     location: Location
     header: tuple[str, ...]
-    line_end: str
     layout: Layout
     part_bytes: int
 
@@ -93,17 +98,16 @@ def open_csv_file(spark: SparkSession, file_id: int, path: AnyPath) -> CsvFile:
     """
     location = Location.of(spark, path)
     parts = location.first_and_last_entry() if location.is_folder() else [location]
-    lines = [_header_line(part) for part in parts]
-    if len({line.rstrip("\r\n") for line in lines}) != 1:
+    lines = set(map(_header_line, parts))
+    if len(lines) != 1:
         raise UnreadableFile(f"{location} does not hold parts with one header")
     names = next(csv.reader(lines))
     header = tuple(name or f"_c{position}" for position, name in enumerate(names))
     columns = tuple(name.lower() for name in header)
     if not columns or len(set(columns)) < len(columns):
         raise UnreadableFile(f"{location} does not start with distinct column names")
-    line_end = "\r\n" if any(line.endswith("\r\n") for line in lines) else "\n"
     layout = Layout(columns, tuple(map(declared_type, columns)))
-    return CsvFile(file_id, location, header, line_end, layout, max(map(Location.size, parts)))
+    return CsvFile(file_id, location, header, layout, max(map(Location.size, parts)))
 
 
 def open_csv_files(spark: SparkSession, paths: Mapping[int, AnyPath]) -> list[CsvFile]:
@@ -111,54 +115,45 @@ def open_csv_files(spark: SparkSession, paths: Mapping[int, AnyPath]) -> list[Cs
     return [open_csv_file(spark, file_id, path) for file_id, path in paths.items()]
 
 
-def all_fields(files: Sequence[CsvFile]) -> list[str]:
-    """The names of the fields that ``read_records`` gives: as many as the widest header has."""
-    return _field_names(max((len(file.header) for file in files), default=1))
-
-
 def read_records(
-    spark: SparkSession,
-    files: Sequence[CsvFile],
-    spare_fields: int = 1,
-    bytes_per_task: int = BYTES_PER_TASK,
+    spark: SparkSession, files: Sequence[CsvFile], bytes_per_task: int = BYTES_PER_TASK
 ) -> DataFrame:
-    """Each record's ``file_id``, its exact text as ``record``, and ``all_fields``.
-
-    Header lines and blank lines are no records. Spark gives up the text only of a record that
-    does not fill its schema exactly, so the schema has ``spare_fields`` more than any header.
-    ``record`` is null for the over-long records that have just that many fields.
-    """
-    fields = all_fields(files)
+    """``file_id`` and the exact text of each ``record``; header lines and blank lines are none."""
     if not files:
-        texts = ", ".join(f"{name} string" for name in ("record", *fields))
-        return small_frame(spark, [], f"file_id bigint, {texts}")
+        return small_frame(spark, [], "file_id bigint, record string")
     parallelism = spark.sparkContext.defaultParallelism
     share = _fair_share(files, parallelism, bytes_per_task)
     groups = defaultdict(list)
     for file in files:
-        groups[file.line_end, file.location.depth, file.part_bytes > share].append(file)
+        groups[file.location.depth, file.part_bytes > share].append(file)
 
     def scan(group: list[CsvFile]) -> DataFrame:
-        records = _scan(spark, group, len(fields) + spare_fields)
-        if group[0].part_bytes > share:
-            task_count = math.ceil(_total_bytes(group) / bytes_per_task)
-            # Blocks are numbered the same way when a task is retried, and equal records spread.
-            block = F.floor(F.monotonically_increasing_id() / _RECORDS_PER_BLOCK)
-            records = records.repartition(max(task_count, parallelism), block)
-        return records.select("file_id", "record", *fields)
+        records = _scan(spark, group)
+        if group[0].part_bytes <= share:
+            return records
+        task_count = math.ceil(_total_bytes(group) / bytes_per_task)
+        # Blocks are numbered the same way when a task is retried, and equal records spread.
+        block = F.floor(F.monotonically_increasing_id() / _RECORDS_PER_BLOCK)
+        return records.repartition(max(task_count, parallelism), block)
 
     return reduce(DataFrame.union, map(scan, groups.values()))
 
 
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add ``fields``: the record, split once for all expressions that need its parts."""
+    return records.withColumn("fields", split_fields("record"))
+
+
 def read_cells(spark: SparkSession, file: CsvFile) -> DataFrame:
     """All fields as text, under the names in the header, spelled as there.
 
     A record with too many fields or a stray quote fails the job, for its cells are not known.
     """
-    is_clear = (field_count("record") <= len(file.header)) & is_well_quoted("record")
-    error = F.concat_ws(": ", F.lit(f"Malformed record in {file.location}"), "record")
-    checked = read_records(spark, [file]).where(F.assert_true(is_clear, error).isNull())
-    return checked.select(all_fields([file])).toDF(*file.header)
+    as_text = Layout(file.header, ("string",) * len(file.header))
+    is_clear = (F.size("fields") <= len(file.header)) & is_well_quoted("record")
+    error = F.raise_error(F.concat(F.lit(f"Malformed record in {file.location}: "), "record"))
+    checked = F.when(is_clear, F.col("fields")).otherwise(error).alias("fields")
+    return with_fields(read_records(spark, [file])).select(checked).selectExpr(*as_text.values())
 
 
 def group_by_layout(files: Sequence[CsvFile]) -> dict[Layout, list[CsvFile]]:
@@ -180,18 +175,16 @@ def for_own_layout(files: Sequence[CsvFile], expression: Callable[[Layout], Colu
 
 
 def missing_fields(files: Sequence[CsvFile]) -> Column:
-    """How many fields a record lacks; negative or null if it has more than its header."""
-    return for_own_layout(files, lambda layout: F.lit(len(layout.columns))) - field_count("record")
-
-
-def _field_names(count: int) -> list[str]:
-    return [f"field_{position}" for position in range(count)]
+    """How many ``fields`` a record lacks; negative if it has more than its header."""
+    return for_own_layout(files, lambda layout: F.lit(len(layout.columns))) - F.size("fields")
 
 
 def _header_line(part: Location) -> str:
     try:
-        return part.first_line().decode("utf-8-sig", errors="replace")
+        return part.first_line().decode("utf-8-sig", errors="replace").rstrip("\r\n")
     except Py4JJavaError as error:
+        if not part.exists():
+            raise FileNotFoundError(part.uri) from error
         raise UnreadableFile(f"Cannot read {part}: {error.java_exception}") from error
 
 
@@ -206,18 +199,17 @@ def _fair_share(files: Sequence[CsvFile], parallelism: int, at_least: int) -> fl
     return max(at_least, 2 * _total_bytes(files) / parallelism)
 
 
-def _scan(spark: SparkSession, files: Sequence[CsvFile], width: int) -> DataFrame:
-    """One scan of files that have the same line end and paths of the same depth."""
-    schema = ", ".join(f"{name} string" for name in (*_field_names(width), "original"))
-    # Given the line end, the reader leaves the line breaks inside quotes as they are.
-    reader = spark.read.schema(schema).options(lineSep=files[0].line_end, **_EXACT_READING)
-    records = reader.csv(sorted({file.location.pattern for file in files})).selectExpr(
+def _scan(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """One scan of files whose paths have the same depth."""
+    reader = spark.read.schema(_UNFIT_SCHEMA).options(**_READER_OPTIONS)
+    texts = reader.csv(sorted({file.location.pattern for file in files})).selectExpr(
         f"substring_index(_metadata.file_path, '/', {files[0].location.depth}) AS url",
-        # Spark refuses to read the original text alone, so it is tied to the first field.
-        "coalesce(original, nullif(field_0, field_0)) AS record",
-        "*",
+        # Spark refuses to read the original text alone.
+        "coalesce(original, string(unfit)) AS record",
     )
+    records = texts.where("record <> ''")
     if len(files) == 1:
-        return records.withColumn("file_id", F.lit(files[0].file_id).cast("bigint"))
+        return records.selectExpr(f"bigint({files[0].file_id}) AS file_id", "record")
     urls = [(file.location.url, file.file_id) for file in files]
-    return join_lookup(records, small_frame(spark, urls, "url string, file_id bigint"), "url")
+    file_ids = small_frame(spark, urls, "url string, file_id bigint")
+    return join_lookup(records, file_ids, "url").select("file_id", "record")

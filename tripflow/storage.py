@@ -172,15 +172,18 @@ class Staging:
 
 
 @contextmanager
-def staging_under(root: Location, keep_on_error: bool = False) -> Iterator[Staging]:
-    """Open a new staging folder under ``root``; what is not published from it is discarded."""
+def staging_under(root: Location, keep_if_noted: str | None = None) -> Iterator[Staging]:
+    """Open a new staging folder under ``root``; what is not published from it is discarded.
+
+    After an error, a folder that holds the file ``keep_if_noted`` stays for the next job to finish.
+    """
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid.uuid4().hex}"
     folder = root / STAGING_FOLDER / run
     folder.make_folder()
-    discard = not keep_on_error
+    finished = False
     try:
         yield Staging(folder, root / HISTORY_FOLDER / run)
-        discard = True
+        finished = True
     finally:
-        if discard:
+        if finished or not (keep_if_noted and (folder / keep_if_noted).exists()):
             folder._file_system.delete(folder._path, True)

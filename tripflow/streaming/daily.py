@@ -19,7 +19,7 @@ from tripflow.session import persisted
 from tripflow.storage import AnyPath
 from tripflow.streaming.runner import catch_up_with
 from tripflow.tables.catalog import create_table
-from tripflow.tables.partitions import upsert
+from tripflow.tables.changes import upsert
 
 PARTITION_COLUMN = "pickup_year"
 # Tasks total their own trips first, so the state sees a few rows per key and task. Every state

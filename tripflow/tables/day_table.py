@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +13,13 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tripflow.functions.periods import day_of
 from tripflow.functions.predicates import Moment, in_closed_range, is_one_of, wall_clock
 from tripflow.operators.keys import KeySet
-from tripflow.session import estimated_bytes, task_count
-from tripflow.storage import Location, staging_under
-from tripflow.tables import catalog, partitions
+from tripflow.session import estimated_bytes, spread_by_range
+from tripflow.tables import catalog, changes, partitions
 
 Day = date | None
 
 # In a write of at most this size no day needs splitting, which saves the pass that samples ranges.
 ONE_FILE_PER_DAY_BYTES = 16 * 1024 * 1024
-BATCH_NOTES_FOLDER = "_batches"
-# The folder name that Spark gives a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -63,42 +58,26 @@ class DayTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Create or replace the whole table; a failed write leaves the old one."""
-        self._finish_rewrite()
         catalog.replace_table(self._clustered(self._with_day(rows)), self.name, [self.day_column])
 
     def append(self, rows: DataFrame) -> set[Day]:
         """Add rows as they are, without a shuffle. Returns the days to ``recluster`` later."""
-        self._finish_rewrite()
+        changes.finish_changes(self.spark, self.name)
         dated = self._with_day(rows)
-        days = {row[0] for row in dated.select(self.day_column).distinct().collect()}
+        days = partitions.values_of(dated, self.day_column)
         catalog.append_rows(dated, self.name)
         return days
 
     def append_once(self, rows: DataFrame, batch_name: str) -> None:
-        """Add a batch, sorted within each file, unless a batch of that name was added before.
-
-        The files are written aside, noted, and then moved in one by one. A second call finds the
-        note and only moves what a stop has left behind, so no row is lost or doubled.
-        """
-        self._finish_rewrite()
-        location = catalog.describe(self.spark, self.name).location
-        note = location / BATCH_NOTES_FOLDER / batch_name
-        if note.exists():
-            self._move_in(location / note.read_text(), location)
-            return
-        with staging_under(location, keep_on_error=True) as staging:
-            staged = staging.folder / "rows"
-            by_day = self._with_day(rows).hint("rebalance", self.day_column)
-            ordered = catalog.in_table_order(by_day, self.name).sortWithinPartitions(*self._order)
-            ordered.write.partitionBy(self.day_column).parquet(str(staged))
-            note.write_text(staged.uri.removeprefix(f"{location}/"))
-            self._move_in(staged, location)
+        """Add a batch, sorted within each file, unless a batch of that name was added before."""
+        by_day = self._spread_by_day(self._with_day(rows))
+        changes.append_once(by_day.sortWithinPartitions(*self._order), self.name, batch_name)
 
     def recluster(self, days: Collection[Day]) -> None:
         """Rewrite these days clustered and in few files; their rows do not change."""
-        self._finish_rewrite()
+        changes.finish_changes(self.spark, self.name)
         if days:
-            self._rewrite(self.read(with_day=True).where(is_one_of(self.day_column, days)))
+            changes.rewrite_partitions(self._clustered(self._rows_of(days)), self.name, days)
 
     def replace_by_key(self, rows: DataFrame, key_column: str) -> set[Day]:
         """For each value of ``key_column`` in ``rows``, swap all its stored rows for the new ones.
@@ -106,16 +85,14 @@ class DayTable:
         Only the days that hold old or new rows of those keys are rewritten, and a day left without
         rows disappears. Returns those days. Running it again, also after a stop, changes nothing.
         """
-        self._finish_rewrite()
+        changes.finish_changes(self.spark, self.name)
         keys = KeySet(rows, key_column)
-        stored, new = self.read(with_day=True), self._with_day(rows)
-        has_rows = self._days_to_change(keys.rows_in(stored), keys.rows_not_in(stored), new)
-        if has_rows:
-            kept = keys.rows_not_in(stored.where(is_one_of(self.day_column, has_rows)))
-            self._rewrite(kept.union(catalog.in_table_order(new, self.name)))
-            emptied = [{self.day_column: day} for day in has_rows if not has_rows[day]]
-            partitions.drop_partitions(self.spark, self.name, emptied)
-        return set(has_rows)
+        new = catalog.in_table_order(self._with_day(rows), self.name)
+        old = keys.rows_in(self.read(with_day=True))
+        if days := partitions.values_of(old.union(new), self.day_column):
+            merged = keys.rows_not_in(self._rows_of(days)).union(new)
+            changes.rewrite_partitions(self._clustered(merged), self.name, days)
+        return days
 
     @property
     def _order(self) -> list[str]:
@@ -126,37 +103,19 @@ class DayTable:
             raise ValueError(f"The rows have a column {self.day_column}; choose another day_column")
         return rows.withColumn(self.day_column, day_of(self.time_column))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _rows_of(self, days: Collection[Day]) -> DataFrame:
+        return self.read(with_day=True).where(is_one_of(self.day_column, days))
+
+    def _spread_by_day(self, rows: DataFrame) -> DataFrame:
+        """Bring each day's rows together; a day that is too large for one file is split."""
         if estimated_bytes(rows) <= ONE_FILE_PER_DAY_BYTES:
-            spread = rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
+        return rows.hint("rebalance", self.day_column)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        if self.cluster_column is None or estimated_bytes(rows) <= ONE_FILE_PER_DAY_BYTES:
+            spread = self._spread_by_day(rows)
         else:
             # With the input partition as the last key, one busy day and value can span many tasks.
-            spread = rows.repartitionByRange(task_count(rows), *self._order, F.spark_partition_id())
+            spread = spread_by_range(rows, *self._order, F.spark_partition_id())
         return spread.sortWithinPartitions(*self._order)
-
-    def _days_to_change(self, old: DataFrame, kept: DataFrame, new: DataFrame) -> dict[Day, bool]:
-        """The days with old or new rows, and whether each has rows afterwards."""
-
-        def marked(rows: DataFrame, changes: bool, remains: bool) -> DataFrame:
-            return rows.selectExpr(self.day_column, f"{changes} AS changes", f"{remains} AS remains")
-
-        marks = marked(old, True, False).union(marked(kept, False, True)).union(marked(new, True, True))
-        days = marks.groupBy(self.day_column).agg(
-            F.bool_or("changes").alias("changes"), F.bool_or("remains").alias("remains")
-        )
-        return dict(days.where("changes").select(self.day_column, "remains").collect())
-
-    def _rewrite(self, rows: DataFrame) -> None:
-        partitions.rewrite_partitions(rows, self.name, self._clustered)
-
-    def _finish_rewrite(self) -> None:
-        partitions.finish_rewrite(self.spark, self.name, self._clustered)
-
-    def _move_in(self, staged: Location, location: Location) -> None:
-        files = list(staged.glob(f"{self.day_column}=*/*"))
-        values = {unquote(file.parent.name.partition("=")[2]) for file in files}
-        days = [{self.day_column: None if value == NULL_PARTITION else value} for value in values]
-        partitions.add_partitions(self.spark, self.name, days)
-        for file in files:
-            file.move_to(location / file.parent.name / file.name)
-        self.spark.catalog.refreshTable(self.name)

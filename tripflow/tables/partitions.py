@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripflow.functions.names import quote_name, quote_value
-from tripflow.operators.keys import KeySet
 from tripflow.session import persisted
-from tripflow.tables.catalog import (
-    checked_name,
-    drop_table,
-    in_table_order,
-    read_current,
-    replace_table,
-)
+from tripflow.tables.catalog import checked_name, in_table_order
 
 Partition = Mapping[str, object]
-Arrange = Callable[[DataFrame], DataFrame]
+
+
+def values_of(rows: DataFrame, partition_column: str) -> set:
+    """The partitions that rows belong in: one value for each folder that writing them makes."""
+    return {value for (value,) in rows.select(partition_column).distinct().collect()}
 
 
 def overwrite_partitions(rows: DataFrame, table: str) -> None:
@@ -53,45 +49,6 @@ def drop_partitions(spark: SparkSession, table: str, partitions: Iterable[Partit
         spark.sql(f"ALTER TABLE {checked_name(table)} DROP IF EXISTS {clauses}")
 
 
-def rewrite_partitions(rows: DataFrame, table: str, arrange: Arrange) -> None:
-    """Overwrite partitions with ``rows`` that derive from those very partitions.
-
-    An overwrite that stops halfway may have cleared a partition that was the only copy of its
-    rows. So the new content is first saved as a pending table, from which ``finish_rewrite``
-    can start over. ``arrange`` distributes and sorts the rows for the table's files.
-    """
-    replace_table(rows, _pending(table))
-    finish_rewrite(rows.sparkSession, table, arrange)
-
-
-def finish_rewrite(spark: SparkSession, table: str, arrange: Arrange) -> None:
-    """Complete a pending rewrite, if there is one. Call it before any other change to the table."""
-    if spark.catalog.tableExists(_pending(table)):
-        overwrite_partitions(arrange(spark.table(_pending(table))), table)
-        drop_table(spark, _pending(table))
-
-
-def upsert(changes: DataFrame, table: str, keys: Sequence[str], partition_column: str) -> None:
-    """Store ``changes``, one row per key, over any rows with the same keys; null is a key too.
-
-    The keys must determine the partition. Only partitions with a change are read and rewritten.
-    """
-    spark = changes.sparkSession
-
-    def arrange(rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", partition_column)
-
-    finish_rewrite(spark, table, arrange)
-    touched = KeySet(changes, partition_column).rows_in(read_current(spark, table))
-    same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changes.{key}")) for key in keys]
-    unchanged = touched.alias("stored").join(changes.alias("changes"), same_key, "left_anti")
-    rewrite_partitions(unchanged.unionByName(changes), table, arrange)
-
-
-def _pending(table: str) -> str:
-    return f"{table}__pending"
-
-
 def _partition_clause(partition: Partition) -> str:
     values = (f"{quote_name(name)} = {quote_value(value)}" for name, value in partition.items())
     return f"PARTITION ({', '.join(values)})"
