@@ -90,6 +90,7 @@ def test_integers_keep_every_digit(spark):
 def test_anything_but_a_whole_number_in_range_becomes_null(spark):
     texts = [
         *("7.5", "7." + "0" * 60 + "1", "9223372036854775808", "1e19", "1e" + "9" * 400, "1e-999"),
+        *("0." + "9" * 40, "1e-999999999", "1e999999999"),
         *("inf", "NaN", "7d", "0x7", "1_000", "٧", "7\n", "\t7", "e2", ".", "+", "", None),
     ]
     assert_maps(spark, parse_integer, dict.fromkeys(texts))

@@ -221,7 +221,7 @@ def test_a_column_without_a_name_is_named_for_its_position(opened):
 def test_only_a_large_file_is_spread_over_tasks(spark, opened):
     files = opened("\n".join(["id", *["7"] * 200_000]))
     assert "Exchange" not in plan_of(read_records(spark, files))
-    spread = read_records(spark, files, bytes_per_task=100)
+    spread = read_records(spark, files, small_part_bytes=100)
     per_task = [row["count"] for row in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 200_000
     assert max(per_task) < 100_000

@@ -8,6 +8,7 @@ from tripflow.queries import cleaning, layouts, loads, profiles, quality, trips,
 STATED_IN_SQL = {
     cleaning.coerce_datetimes: cleaning.COERCE_DATETIMES_SQL,
     cleaning.coerce_integer_key: cleaning.COERCE_INTEGER_KEY_SQL,
+    cleaning.coercion_loss_report: cleaning.COERCION_LOSSES_SQL,
     cleaning.csv_null_tokens: cleaning.NULL_TOKENS_SQL,
     layouts.clustered_table: layouts.CLUSTERED_TABLE_SQL,
     layouts.distinct_count: layouts.DISTINCT_COUNT_SQL,
@@ -23,8 +24,11 @@ STATED_IN_SQL = {
     profiles.scan_size_comparison: profiles.SCAN_SIZE_COMPARISON_SQL,
     quality.reissue_diff: quality.REISSUE_DIFF_SQL,
     quality.repeated_trips: quality.REPEATED_TRIPS_SQL,
+    quality.reversal_matching: quality.REVERSALS_SQL,
     quality.stray_dated_rows: quality.STRAY_DATED_ROWS_SQL,
     quality.trip_quality_report: quality.TRIP_QUALITY_REPORT_SQL,
+    quality.unbalanced_totals: quality.UNBALANCED_TOTALS_SQL,
+    quality.vendor_reporting_gaps: quality.VENDOR_GAPS_SQL,
     trips.daily_max_distance: trips.DAILY_MAX_DISTANCE_SQL,
     trips.distinct_vendors: trips.DISTINCT_VENDORS_SQL,
     trips.longest_trip_day: trips.LONGEST_TRIP_DAY_SQL,
@@ -37,6 +41,7 @@ STATED_IN_SQL = {
     zones.top_tip_dropoff_zone: zones.TOP_TIP_DROPOFF_ZONE_SQL,
     zones.unmatched_zone_keys: zones.UNMATCHED_ZONE_KEYS_SQL,
     zones.zone_join: zones.ZONE_JOIN_SQL,
+    zones.zone_lookup_changes: zones.LOOKUP_CHANGES_SQL,
     zones.zone_pair_flows: zones.ZONE_PAIR_FLOWS_SQL,
     zones.zone_pair_join: zones.ZONE_PAIR_JOIN_SQL,
     zones.zone_revenue: zones.ZONE_REVENUE_SQL,

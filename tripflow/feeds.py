@@ -20,8 +20,7 @@ WHOLE_COLUMNS = (
     "payment_type",
     "trip_type",
 )
-DECIMAL_COLUMNS = (
-    "trip_distance",
+CHARGE_COLUMNS = (
     "fare_amount",
     "extra",
     "mta_tax",
@@ -29,10 +28,10 @@ DECIMAL_COLUMNS = (
     "tolls_amount",
     "ehail_fee",
     "improvement_surcharge",
-    "total_amount",
     "congestion_surcharge",
     "airport_fee",
 )
+DECIMAL_COLUMNS = ("trip_distance", *CHARGE_COLUMNS, "total_amount")
 
 
 @dataclass(frozen=True)
@@ -99,7 +98,8 @@ class FeedMonth:
 
 def months_between(feeds: Iterable[str], first: str | date, last: str | date) -> list[FeedMonth]:
     """Every month of every feed from ``first`` to ``last``, both included."""
-    start, end = (int(period[:4]) * 12 + int(period[4:]) for period in map(period_of, (first, last)))
+    bounds = (period_of(first), period_of(last))
+    start, end = (int(period[:4]) * 12 + int(period[4:]) for period in bounds)
     if start > end:
         raise ValueError(f"The first month, {first}, lies after the last, {last}")
     names = list(dict.fromkeys(feeds))

@@ -43,8 +43,6 @@ ISO_TIME = (
     r"(?:Z|[+-]\d\d:\d\d)? *\z"
 )
 
-_MAX_BIGINT_DIGITS = 19
-
 
 def null_if_missing(column: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """A text column with null where the whole cell is one of ``tokens``; case and spaces count."""
@@ -71,26 +69,19 @@ def wall_clock_from_micros(micros: Column) -> Column:
 def parse_integer(cell: Column | str) -> Column:
     """Read a decimal number with a whole value, such as ``7.0`` or ``1e2``, as a bigint.
 
-    The digits are shifted as text. A detour through double or decimal would round long ids.
+    The number is rounded, and kept if that changed none of its digits. So a long id stays exact,
+    and no fraction is too small to be noticed.
     """
     text = as_column(cell).cast("string")
-    sign, whole, fraction, exponent = (
-        F.regexp_extract(text, DECIMAL_NUMBER, group) for group in (1, 2, 3, 4)
-    )
-    zero = F.lit("0")
-    digits = F.ltrim(F.concat(whole, fraction), zero)
-    significant = F.rtrim(digits, zero)
-    trailing_zeros = (
-        F.coalesce(exponent.try_cast("double"), F.lit(0))
-        + (F.length(digits) - F.length(significant))
-        - F.length(fraction)
-    )
-    written_out = F.concat(sign, significant, F.repeat(zero, trailing_zeros.cast("int")))
+    digits = _significant_digits(text)
+    rounded = text.try_cast("decimal(38, 0)").cast("string")
     return (
         F.when(text.rlike(WHOLE_NUMBER), text)
         .when(~text.rlike(DECIMAL_NUMBER), None)
-        .when(digits == "", zero)
-        .when(trailing_zeros.between(0, _MAX_BIGINT_DIGITS), written_out)
+        .when(digits == "", "0")
+        # Rounding a number with a vast exponent would take as vast a time.
+        .when(~F.abs(text.try_cast("double")).between(1, 1e19), None)
+        .when(digits == _significant_digits(rounded), rounded)
         .try_cast("bigint")
     )
 
@@ -103,6 +94,10 @@ def finite_number(cell: Column | str) -> Column:
     return F.when(spelled & is_finite(number), number)
 
 
+def _significant_digits(number: Column) -> Column:
+    return F.regexp_extract(F.replace(number, F.lit(".")), r"\A *[+-]?0*+(\d*[1-9]|)", 1)
+
+
 def _parse_format(text: Column, pattern: str) -> Column:
     # Parsed as UTC, because the session's zone would move a time in a daylight-saving gap.
     instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{pattern} X"))

@@ -80,10 +80,12 @@ def has_form(value: Column, sql_type: Column) -> Column:
 def narrowest_type(value: Column) -> Column:
     """The place in ``VALUE_TYPES`` of the first type that a value spells; ``1.0`` is a double."""
     whole, decimal, time, text = range(len(VALUE_TYPES))
+    # Cheap tests come first, so that most values meet one pattern and single digits none.
     return (
-        F.when(~value.contains(".") & _matches(value, _DIGITS), whole)
+        F.when((F.octet_length(value) == 1) & value.between("0", "9"), whole)
+        .when(value.contains(":") & _matches(value, FORMS["timestamp_ntz"]), time)
+        .when(~value.contains(".") & _matches(value, _DIGITS), whole)
         .when(_matches(value, FORMS["double"]), decimal)
-        .when(_matches(value, FORMS["timestamp_ntz"]), time)
         .otherwise(text)
     )
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.feeds import PARQUET_SUFFIX, Feed
 from tripflow.functions.names import quote_name
-from tripflow.functions.periods import month_in_file_name, month_of
+from tripflow.functions.periods import day_of, month_in_file_name, month_of
 from tripflow.functions.predicates import is_zero
 from tripflow.operators.keys import KeySet
 from tripflow.operators.trips import IMPLAUSIBLE_MILES
@@ -52,6 +52,28 @@ def stray_dated_rows(trips: DataFrame, feed: Feed, suffix: str = PARQUET_SUFFIX)
     )
 
 
+def vendor_gaps(trips: DataFrame, feed: Feed) -> DataFrame:
+    """Each run of days on which a vendor sent no trips, between two days on which it did.
+
+    A month can load without a fault and still lack a vendor's upload. Gives ``vendorid``,
+    ``first_silent_day``, ``last_silent_day``, ``silent_days`` and the ``trips_before``, on the
+    vendor's last active day. Only one row per vendor and day is sorted.
+    """
+    active = (
+        trips.where(F.col(feed.pickup_time).isNotNull())
+        .groupBy("vendorid", day_of(feed.pickup_time).alias("day"))
+        .agg(F.count("*").alias("trips_before"))
+        .withColumn("next_day", F.lead("day").over(Window.partitionBy("vendorid").orderBy("day")))
+    )
+    return active.select(
+        "vendorid",
+        F.date_add("day", 1).alias("first_silent_day"),
+        F.date_sub("next_day", 1).alias("last_silent_day"),
+        (F.datediff("next_day", "day") - 1).cast("bigint").alias("silent_days"),
+        "trips_before",
+    ).where(F.col("silent_days") > 0)
+
+
 def repeated_trips(trips: DataFrame) -> DataFrame:
     """The trips delivered more than once, in any files, with ``first_file`` and ``copies``.
 

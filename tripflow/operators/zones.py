@@ -149,6 +149,30 @@ def unmatched_zone_keys(trips_by_feed: Mapping[str, DataFrame], zones: Zones) ->
     )
 
 
+def lookup_changes(trips: DataFrame, current: Zones, proposed: Zones) -> DataFrame:
+    """What replacing the lookup would do to reports by pickup zone.
+
+    One row per ``locationid`` and ``zone_name`` that the two editions list a different number of
+    times, ``old_rows`` and ``new_rows``. ``trip_change`` is how many trips from that location the
+    name would gain, or if negative lose.
+    """
+
+    def entries(zones: Zones, is_new: bool) -> DataFrame:
+        listed = zones.lookup.select(zones.id_column, zones.name_column, F.lit(is_new))
+        return listed.toDF("locationid", "zone_name", "is_new")
+
+    is_new, added = F.col("is_new"), F.col("new_rows") - F.col("old_rows")
+    changed = (
+        stack([entries(current, False), entries(proposed, True)])
+        .groupBy("locationid", "zone_name")
+        .agg(F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows"))
+        .where(added != 0)
+    )
+    pickups = trips.groupBy(F.col("pulocationid").alias("locationid")).count()
+    affected = changed.join(pickups, "locationid", "left")
+    return affected.withColumn("trip_change", added * F.zeroifnull("count")).drop("count")
+
+
 def _with_pickup_day(trips: DataFrame, feed: Feed) -> DataFrame:
     timed = trips.where(F.col(feed.pickup_time).isNotNull())
     return timed.withColumn("pickup_day", day_of(feed.pickup_time))

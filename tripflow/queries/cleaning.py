@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import GREEN
-from tripflow.functions.coercion import MISSING_TOKENS
+from tripflow.functions.coercion import MISSING_TOKENS, parse_integer, parse_timestamp
 from tripflow.operators import cleaning
+from tripflow.operators.zones import LOCATION_COLUMNS
 from tripflow.queries.inputs import read_table
 
 # How some meters write times, besides ISO 8601.
@@ -65,6 +68,32 @@ FROM green_trips_text
 
 def coerce_integer_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's location ids as 64-bit integers, ready to be joined with the lookup."""
-    locations = ("pulocationid", "dolocationid")
+    locations = LOCATION_COLUMNS.values()
     export = read_table(spark, data_dir, "green_trips_text")
     return cleaning.coerce_integers(export, *locations).select("row_no", *locations)
+
+
+_LOSSES_SQL = f"""
+SELECT '{{cell}}' AS column_name, count(*) AS filled_cells,
+       count(*) FILTER (parsed IS NULL) AS unreadable_cells,
+       min(cell) FILTER (parsed IS NULL) AS example
+FROM (SELECT {{cell}} AS cell, {{value}} AS parsed FROM green_trips_text)
+WHERE cell NOT IN {MISSING_TOKENS}
+"""
+COERCION_LOSSES_SQL = " UNION ALL ".join(
+    _LOSSES_SQL.format(cell=name, value=value.format(cell=name))
+    for name, value in {
+        "lpep_pickup_datetime": _METER_TIME_SQL,
+        "lpep_dropoff_datetime": _METER_TIME_SQL,
+        "pulocationid": INTEGER_SQL,
+        "dolocationid": INTEGER_SQL,
+    }.items()
+)
+
+
+def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the export's times and location ids are lost in turning them into values."""
+    parse_time = partial(parse_timestamp, extra_formats=METER_TIME_FORMATS)
+    parsers = {GREEN.pickup_time: parse_time, GREEN.dropoff_time: parse_time}
+    parsers |= dict.fromkeys(LOCATION_COLUMNS.values(), parse_integer)
+    return cleaning.coercion_losses(read_table(spark, data_dir, "green_trips_text"), parsers)

@@ -2,7 +2,8 @@
 
 The data folder holds ``yellow_trips`` (January to June 2024, with a ``source_file`` column),
 ``yellow_reissue`` (files that came later), ``green_trips`` (November 2025), ``green_trips_text``
-(an untyped export) and ``taxi_zones``, each as ``NAME.parquet``.
+(an untyped export), ``taxi_zones`` and ``zone_lookup_text`` (another edition of the lookup,
+untyped), each as ``NAME.parquet``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from tripflow.operators.zones import Zones
 
 GREEN_TABLE = "green_tripdata_2025_11"
 GREEN_QUESTIONS = MonthQuestions(GREEN, date(2025, 11, 18), "Quillmere North")
+# The half-open range of pickup times that the yellow files are meant to cover.
+YELLOW_MONTHS = ("2024-01-01", "2024-07-01")
 # A closed range of dropoff times: it ends at the midnight with which March 15 begins.
 EARLY_MARCH = ("2024-03-01", "2024-03-15")
 

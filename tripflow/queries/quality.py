@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import YELLOW
-from tripflow.operators import quality
-from tripflow.queries.inputs import read_table
+from tripflow.operators import billing, quality
+from tripflow.operators.trips import picked_up_in
+from tripflow.queries.inputs import YELLOW_MONTHS, read_table
 
 TRIP_QUALITY_REPORT_SQL = """
 SELECT source_file, vendorid, count(*) AS row_count,
@@ -86,3 +87,73 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that loading each reissued file would keep, remove and add."""
     stored = read_table(spark, data_dir, "yellow_trips")
     return quality.reissue_diff(stored, read_table(spark, data_dir, "yellow_reissue"))
+
+
+VENDOR_GAPS_SQL = """
+WITH active AS (
+    SELECT vendorid, tpep_pickup_datetime::DATE AS day, count(*) AS trips
+    FROM yellow_trips
+    WHERE day BETWEEN '2024-01-01' AND '2024-06-30'
+    GROUP BY ALL
+)
+SELECT vendorid, lag(day) OVER by_day + 1 AS first_silent_day, day - 1 AS last_silent_day,
+       day - first_silent_day AS silent_days, lag(trips) OVER by_day AS trips_before
+FROM active
+WINDOW by_day AS (PARTITION BY vendorid ORDER BY day)
+QUALIFY silent_days > 0
+"""
+
+
+def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days in the delivered months on which a vendor sent no trips."""
+    in_months = picked_up_in(read_table(spark, data_dir, "yellow_trips"), YELLOW, *YELLOW_MONTHS)
+    return quality.vendor_gaps(in_months, YELLOW)
+
+
+REVERSALS_SQL = """
+WITH bills AS (
+    SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,
+           total_amount::DECIMAL(38, 2) AS total
+    FROM yellow_trips
+    WHERE isfinite(total_amount)
+), reversals AS (
+    SELECT * REPLACE (-total AS total) FROM bills WHERE total < 0
+), matches AS (
+    FROM reversals INTERSECT ALL FROM bills
+)
+SELECT date_trunc('month', tpep_pickup_datetime)::DATE AS pickup_month, vendorid,
+       count(*) FILTER (NOT is_match) AS reversals, count(*) FILTER (is_match) AS matched,
+       sum(if(is_match, total, 0))::DOUBLE AS refunded_amount
+FROM (SELECT *, false AS is_match FROM reversals UNION ALL SELECT *, true FROM matches)
+GROUP BY ALL
+"""
+
+
+def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and vendor, the charges that were taken back and the reversals without a charge."""
+    return billing.match_reversals(read_table(spark, data_dir, "yellow_trips"), YELLOW)
+
+
+UNBALANCED_TOTALS_SQL = """
+WITH amounts AS (
+    SELECT source_file, vendorid,
+           try_cast(COLUMNS('amount|extra|tax|surcharge|fee') AS DECIMAL(38, 2))
+    FROM yellow_trips
+), gaps AS (
+    SELECT source_file, vendorid,
+           total_amount - list_sum([0, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+               improvement_surcharge, congestion_surcharge, airport_fee]) AS gap
+    FROM amounts
+)
+SELECT source_file, vendorid, count(gap) AS checked_trips,
+       count(*) FILTER (gap > 0) AS total_too_high, count(*) FILTER (gap < 0) AS total_too_low,
+       sum(gap)::DOUBLE AS unexplained_amount
+FROM gaps
+GROUP BY ALL
+"""
+
+
+def unbalanced_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly file and vendor, the trips whose total is not the sum of their charges."""
+    yellow = read_table(spark, data_dir, "yellow_trips")
+    return billing.unbalanced_totals(yellow, "source_file", "vendorid")

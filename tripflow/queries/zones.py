@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import FEEDS, GREEN, YELLOW
+from tripflow.functions.coercion import MISSING_TOKENS
 from tripflow.operators import zones
+from tripflow.operators.cleaning import coerce_integers, null_missing_tokens
+from tripflow.queries.cleaning import INTEGER_SQL
 from tripflow.queries.inputs import (
     GREEN_QUESTIONS,
     IN_NOVEMBER_SQL,
@@ -162,3 +165,34 @@ def unmatched_zone_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location ids of both feeds that the lookup lacks or lists more than once."""
     trips_by_feed = {feed: read_table(spark, data_dir, f"{feed}_trips") for feed in FEEDS}
     return zones.unmatched_zone_keys(trips_by_feed, read_zones(spark, data_dir))
+
+
+TYPED_LOOKUP_SQL = f"""
+SELECT {INTEGER_SQL.format(cell="locationid")} AS locationid,
+       CASE WHEN COLUMNS(* EXCLUDE (locationid)) NOT IN {MISSING_TOKENS}
+            THEN COLUMNS(* EXCLUDE (locationid)) END
+FROM zone_lookup_text
+"""
+LOOKUP_CHANGES_SQL = f"""
+WITH entries AS (
+    SELECT locationid, zone_name, count(*) FILTER (NOT is_new) AS old_rows,
+           count(*) FILTER (is_new) AS new_rows
+    FROM (
+        SELECT *, false AS is_new FROM taxi_zones
+        UNION ALL BY NAME SELECT *, true AS is_new FROM ({TYPED_LOOKUP_SQL})
+    )
+    GROUP BY ALL
+)
+SELECT entries.*, (new_rows - old_rows) * count(pulocationid) AS trip_change
+FROM entries LEFT JOIN yellow_trips ON pulocationid = locationid
+WHERE old_rows <> new_rows
+GROUP BY locationid, zone_name, old_rows, new_rows
+"""
+
+
+def zone_lookup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yellow trips that each zone name would gain or lose under the lookup's other edition."""
+    cells = null_missing_tokens(read_table(spark, data_dir, "zone_lookup_text"))
+    proposed = zones.Zones(coerce_integers(cells, "locationid"))
+    yellow = read_table(spark, data_dir, "yellow_trips")
+    return zones.lookup_changes(yellow, read_zones(spark, data_dir), proposed)

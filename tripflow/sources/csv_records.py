@@ -25,9 +25,9 @@ from tripflow.operators.joins import join_lookup
 from tripflow.session import small_frame
 from tripflow.storage import AnyPath, Location
 
-# A gzip file, like any file with quoted line breaks, can only be read from its start. Beyond this
-# size, one that would leave the cluster idle hands its records on to further tasks.
-BYTES_PER_TASK = 32 * 1024 * 1024
+# A part of at most this size is not worth a shuffle, however idle the cluster is.
+SMALL_PART_BYTES = 1024 * 1024
+_BYTES_PER_TASK = 32 * 1024 * 1024
 _RECORDS_PER_BLOCK = 4096
 
 # Spark hands over the text only of a record that it cannot parse, so it is given a schema that no
@@ -116,13 +116,17 @@ def open_csv_files(spark: SparkSession, paths: Mapping[int, AnyPath]) -> list[Cs
 
 
 def read_records(
-    spark: SparkSession, files: Sequence[CsvFile], bytes_per_task: int = BYTES_PER_TASK
+    spark: SparkSession, files: Sequence[CsvFile], small_part_bytes: int = SMALL_PART_BYTES
 ) -> DataFrame:
-    """``file_id`` and the exact text of each ``record``; header lines and blank lines are none."""
+    """``file_id`` and the exact text of each ``record``; header lines and blank lines are none.
+
+    A gzip file, like any file with quoted line breaks, can only be read from its start. One that
+    is large enough to leave the cluster idle hands its records on to further tasks.
+    """
     if not files:
         return small_frame(spark, [], "file_id bigint, record string")
     parallelism = spark.sparkContext.defaultParallelism
-    share = _fair_share(files, parallelism, bytes_per_task)
+    share = _fair_share(files, parallelism, small_part_bytes)
     groups = defaultdict(list)
     for file in files:
         groups[file.location.depth, file.part_bytes > share].append(file)
@@ -131,7 +135,7 @@ def read_records(
         records = _scan(spark, group)
         if group[0].part_bytes <= share:
             return records
-        task_count = math.ceil(_total_bytes(group) / bytes_per_task)
+        task_count = math.ceil(_total_bytes(group) / _BYTES_PER_TASK)
         # Blocks are numbered the same way when a task is retried, and equal records spread.
         block = F.floor(F.monotonically_increasing_id() / _RECORDS_PER_BLOCK)
         return records.repartition(max(task_count, parallelism), block)
