@@ -2,7 +2,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, write_gzip
+from tests.support import assert_same_rows, at, write_gzip
 from tripflow.cli import main
 
 
@@ -44,6 +44,22 @@ def test_monthly_commands_fail_while_a_month_is_missing(run, tmp_path, dataset):
     assert "|3|" in run("sql", f"SELECT sum(cnt) FROM ({' UNION ALL '.join(counts)})")[1]
 
 
+def test_drift_and_quarantine_go_by_month(run, spark, tmp_path, dataset):
+    # The broken records are made up for the test.
+    inbox, table = tmp_path / "inbox", f"{dataset}.quarantine"
+    write_gzip(inbox / "green_tripdata_2021-01.csv.gz", "VendorID\n1\none\n")
+    write_gzip(inbox / "green_tripdata_2021-02.csv.gz", "VendorID,extra\n1,2\n1,2,3\n")
+    months = ("2021-01", "2021-02", "--inbox", inbox)
+    assert "|green|202102|extra|added|NULL|bigint|" in run("drift", *months)[1]
+    assert run("quarantine", *months, "--table", table) == (0, "")
+    february = ("too_many_fields", None, "1,2,3", 1, "green", "202102")
+    january = ("bad_value", "vendorid", "one", 1, "green", "202101")
+    assert_same_rows(spark.table(table), [january, february])
+    write_gzip(inbox / "revision_2/green_tripdata_2021-01.csv.gz", "VendorID\n1\n1\n")
+    run("quarantine", "2021-01", "--inbox", inbox, "--table", table)
+    assert_same_rows(spark.table(table), [february])
+
+
 def test_from_parquet_files_to_a_warehouse(run, tmp_path, dataset):
     trips = pa.table({"VendorID": [6], "tpep_dropoff_datetime": [at("2024-03-02")]})
     pq.write_table(trips, tmp_path / "yellow_tripdata_2024-03.parquet")

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.feeds import FEEDS
+from tripflow.feeds import FEEDS, months_between
 from tripflow.operators.questions import MonthQuestions
 from tripflow.operators.zones import Zones
 from tripflow.plans import audits, ingest, monthly, warehouse
 from tripflow.plans.outcomes import IncompleteLoad, Outcome, Status, require_loaded
 from tripflow.session import build_session, persisted, small_frame
 from tripflow.sources.csv_checks import MAX_BAD_RECORDS
+from tripflow.sources.deliveries import Delivery, newest_deliveries
 from tripflow.sources.listing import uncompressed_sizes
 from tripflow.streaming.catchup import catch_up
 from tripflow.tables.database import Database
@@ -44,7 +45,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Replace a table by a .parquet or .csv.gz trip file."""
-    ingest.ingest_trips(spark, options.source, options.table, _database(options), options.time_format)
+    database = _database(options)
+    ingest.ingest_trips(spark, options.source, options.table, database, options.time_format)
 
 
 def _ingest_zones(spark: SparkSession, options: Namespace) -> None:
@@ -62,8 +64,8 @@ def _answer(spark: SparkSession, options: Namespace) -> None:
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Land and load one month of gzip CSV deliveries, or backfill a range of months."""
     tables = MonthlyTables(spark, options.warehouse)
-    months = (options.feed or FEEDS, options.first, options.last or options.first)
-    outcomes = monthly.backfill(tables, options.inbox, options.lake, *months, _rules(options))
+    places = (options.inbox, options.lake)
+    outcomes = monthly.backfill(tables, *places, *_month_range(options), _rules(options))
     _finish_load(tables, outcomes, options.dataset)
 
 
@@ -78,11 +80,21 @@ def _catch_up(spark: SparkSession, options: Namespace) -> None:
 
 def _verify(spark: SparkSession, options: Namespace) -> None:
     """Check the loaded months against the calendar and the deliveries."""
-    months = (options.feed or FEEDS, options.first, options.last or options.first)
     tables = MonthlyTables(spark, options.warehouse)
-    with persisted(audits.verify_loads(tables, options.inbox, *months)) as verification:
-        _show(verification.orderBy("feed", "period"))
-        audits.require_verified(verification)
+    with persisted(audits.verify_loads(tables, options.inbox, *_month_range(options))) as report:
+        _show(report.orderBy("feed", "period"))
+        audits.require_verified(report)
+
+
+def _drift(spark: SparkSession, options: Namespace) -> None:
+    """List the columns that were added, removed or retyped from one month to the next."""
+    drift = audits.schema_drift(spark, _deliveries(spark, options))
+    _show(drift.orderBy("feed", "period", "column_name"))
+
+
+def _quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Keep the months' bad records, each with its reason and original text, in a table."""
+    audits.quarantine_months(spark, _deliveries(spark, options), options.table)
 
 
 def _land(spark: SparkSession, options: Namespace) -> None:
@@ -93,14 +105,16 @@ def _land(spark: SparkSession, options: Namespace) -> None:
 
 def _build(spark: SparkSession, options: Namespace) -> None:
     """Land a feed's Parquet files and build its external, managed and partitioned tables."""
-    warehouse.build_warehouse(spark, options.source, options.lake, options.dataset, FEEDS[options.feed])
+    feed = FEEDS[options.feed]
+    warehouse.build_warehouse(spark, options.source, options.lake, options.dataset, feed)
 
 
 def _gzip_size(spark: SparkSession, options: Namespace) -> None:
     """Measure the uncompressed size of gzip files."""
     paths = dict(enumerate(dict.fromkeys(options.paths)))
     names = small_frame(spark, paths.items(), "file_id bigint, path string")
-    _show(names.join(uncompressed_sizes(spark, paths), "file_id").orderBy("file_id").drop("file_id"))
+    sizes = names.join(uncompressed_sizes(spark, paths), "file_id")
+    _show(sizes.orderBy("file_id").drop("file_id"))
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -112,6 +126,14 @@ def _database(options: Namespace) -> Database | None:
     return Database.from_environment() if options.database else None
 
 
+def _month_range(options: Namespace) -> tuple[Iterable[str], str, str]:
+    return options.feed or FEEDS, options.first, options.last or options.first
+
+
+def _deliveries(spark: SparkSession, options: Namespace) -> list[Delivery]:
+    return newest_deliveries(spark, options.inbox, months_between(*_month_range(options)))
+
+
 def _rules(options: Namespace) -> monthly.LoadRules:
     return monthly.LoadRules(options.max_bad_records, options.detect_types)
 
@@ -139,9 +161,11 @@ def _parser() -> ArgumentParser:
     add("ingest", _ingest, _file_options, _trip_file_options)
     add("ingest-zones", _ingest_zones, _file_options, _zone_file_options)
     add("answer", _answer, _question_options)
-    add("load", _load, _monthly_options, _range_options, _load_options)
-    add("catch-up", _catch_up, _monthly_options, _load_options, _checkpoint_options)
-    add("verify", _verify, _monthly_options, _range_options)
+    add("load", _load, _inbox_options, _range_options, _warehouse_options, _load_options)
+    add("catch-up", _catch_up, _inbox_options, _warehouse_options, _load_options, _stream_options)
+    add("verify", _verify, _inbox_options, _range_options, _warehouse_options)
+    add("drift", _drift, _inbox_options, _range_options)
+    add("quarantine", _quarantine, _inbox_options, _range_options, _quarantine_options)
     add("land", _land, _parquet_options, _landing_options)
     add("build", _build, _parquet_options, lambda options: options.add_argument("dataset"))
     add("gzip-size", _gzip_size, lambda options: options.add_argument("paths", nargs="+"))
@@ -178,12 +202,19 @@ def _question_options(options: ArgumentParser) -> None:
     options.add_argument("--zone-column", default="zone_name", help="the lookup's name column")
 
 
-def _monthly_options(options: ArgumentParser) -> None:
+def _inbox_options(options: ArgumentParser) -> None:
     options.add_argument("first", help="the first month, as YYYY-MM or a date in it")
     options.add_argument("--inbox", required=True, help="where deliveries arrive")
+
+
+def _warehouse_options(options: ArgumentParser) -> None:
     options.add_argument("--warehouse", required=True, help="where the monthly tables are")
 
 
+def _quarantine_options(options: ArgumentParser) -> None:
+    options.add_argument("--table", required=True, help="the catalog table for the bad records")
+
+
 def _range_options(options: ArgumentParser) -> None:
     options.add_argument("last", nargs="?", help="the last month; by default the first")
     options.add_argument("--feed", action="append", choices=FEEDS, help="by default all feeds")
@@ -196,7 +227,7 @@ def _load_options(options: ArgumentParser) -> None:
     options.add_argument("--detect-types", action="store_true", help="take types from the values")
 
 
-def _checkpoint_options(options: ArgumentParser) -> None:
+def _stream_options(options: ArgumentParser) -> None:
     options.add_argument("--checkpoint", required=True, help="where progress is kept between runs")
 
 

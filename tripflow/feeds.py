@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 CSV_SUFFIX = ".csv.gz"
 PARQUET_SUFFIX = ".parquet"
@@ -58,6 +59,11 @@ def declared_type(column: str) -> str:
     return "double" if name in DECIMAL_COLUMNS else "string"
 
 
+def declared_schema(columns: Iterable[str]) -> str:
+    """These trip columns with their declared types, as DDL."""
+    return ", ".join(f"{name} {declared_type(name)}" for name in columns)
+
+
 def period_of(month: str | date) -> str:
     """The ``YYYYMM`` of a date, or of text written ``YYYYMM``, ``YYYY-MM`` or ``YYYY-MM-DD``."""
     if isinstance(month, date):
@@ -68,8 +74,7 @@ def period_of(month: str | date) -> str:
     return match[1] + match[2]
 
 
-@dataclass(frozen=True, order=True)
-class FeedMonth:
+class FeedMonth(NamedTuple):
     """One feed's month: the unit in which trips arrive and are replaced."""
 
     feed: str

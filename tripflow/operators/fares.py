@@ -46,18 +46,18 @@ def fit_tariff(trips: DataFrame, feed: Feed) -> Tariff | None:
     ).first()
     if not moments.both_vary:
         return None
-    covariances = np.array(
-        [[moments.miles_miles, moments.miles_minutes], [moments.miles_minutes, moments.minutes_minutes]]
-    )
+    shared = moments.miles_minutes
+    covariances = np.array([[moments.miles_miles, shared], [shared, moments.minutes_minutes]])
     if np.linalg.det(covariances) <= _MIN_INDEPENDENCE * covariances.diagonal().prod():
         return None
-    per_mile, per_minute = np.linalg.solve(covariances, [moments.miles_fare, moments.minutes_fare]).tolist()
+    with_fare = [moments.miles_fare, moments.minutes_fare]
+    per_mile, per_minute = np.linalg.solve(covariances, with_fare).tolist()
     intercept = moments.fare - per_mile * moments.miles - per_minute * moments.minutes
     return Tariff(intercept, per_mile, per_minute)
 
 
 def estimate_zero_fares(trips: DataFrame, feed: Feed, tariff: Tariff | None) -> DataFrame:
-    """Per ``source_file``: its plausible ``zero_fare_trips``, their ``estimated_fares``, the tariff.
+    """Per ``source_file``: plausible ``zero_fare_trips``, their ``estimated_fares``, the tariff.
 
     Without a tariff, the estimate and the coefficients are null.
     """
@@ -84,5 +84,6 @@ def estimate_zero_fares(trips: DataFrame, feed: Feed, tariff: Tariff | None) ->
 def _with_measures(trips: DataFrame, feed: Feed) -> DataFrame:
     miles, minutes = F.col("trip_distance"), minutes_between(feed.pickup_time, feed.dropoff_time)
     measured = trips.withColumns({"miles": miles, "minutes": minutes, "fare": F.col("fare_amount")})
-    usable = f"miles > 0 AND miles < {IMPLAUSIBLE_MILES} AND minutes > 0 AND minutes <= {MAX_MINUTES}"
-    return measured.withColumn("usable", F.expr(usable))
+    plausible_distance = F.expr(f"miles > 0 AND miles < {IMPLAUSIBLE_MILES}")
+    plausible_duration = F.expr(f"minutes > 0 AND minutes <= {MAX_MINUTES}")
+    return measured.withColumn("usable", plausible_distance & plausible_duration)

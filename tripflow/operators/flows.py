@@ -74,7 +74,8 @@ def _rank_by_joins(
     count, with_pickups = locations.agg(F.count("*"), F.count_if(has_pickups)).first()
     ranked, moving = locations.withColumn("score", F.lit(1 / count)), with_pickups / count
     for _ in range(max_steps):
-        per_trip = ranked.where(has_pickups).selectExpr("locationid AS origin", "score / trips_out AS share")
+        origins = ranked.where(has_pickups)
+        per_trip = origins.selectExpr("locationid AS origin", "score / trips_out AS share")
         inflows = (
             join_lookup(routes, per_trip, "origin")
             .groupBy(F.col("destination").alias("locationid"))
@@ -87,7 +88,8 @@ def _rank_by_joins(
             .drop("inflow")
             .checkpoint()
         )
-        change, moving = ranked.agg(F.sum("change"), F.sum(F.when(has_pickups, F.col("score")))).first()
+        moving_score = F.when(has_pickups, F.col("score"))
+        change, moving = ranked.agg(F.sum("change"), F.sum(moving_score)).first()
         if change < tolerance:
             break
     return ranked.drop("change")

@@ -36,12 +36,12 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def select_or_null(trips: DataFrame, *columns: str) -> DataFrame:
-    """These columns of the trips; one that they lack is null, of the type that the feeds declare."""
+    """These columns of the trips; one that they lack is null, of its declared type."""
     present = {name.lower() for name in trips.columns}
 
     def selected(name: str) -> str:
-        source = quote_name(name) if name.lower() in present else f"CAST(NULL AS {declared_type(name)})"
-        return f"{source} AS {quote_name(name)}"
+        column, null = quote_name(name), f"CAST(NULL AS {declared_type(name)})"
+        return f"{column if name.lower() in present else null} AS {column}"
 
     return trips.selectExpr(*map(selected, columns))
 

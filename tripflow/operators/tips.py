@@ -40,7 +40,7 @@ class TipModel:
     def predict(self, trips: DataFrame, feed: Feed) -> DataFrame:
         """Add ``predicted_tip`` to card trips, from what is known before the rider tips."""
         share = F.get(F.lit(list(self.hourly_shares)), F.hour(feed.pickup_time))
-        return trips.withColumn("predicted_tip", F.least(share * _bill(trips), F.col("fare_amount")))
+        return trips.withColumn("predicted_tip", F.least(share * _bill(trips), "fare_amount"))
 
 
 def card_trips(trips: DataFrame, feed: Feed) -> DataFrame:
@@ -62,7 +62,7 @@ def fit_tip_model(training_trips: DataFrame, feed: Feed) -> TipModel | None:
         training_trips.groupBy(F.hour(feed.pickup_time).alias("hour"), share.alias("share"))
         .agg(F.count("*").alias("trips"))
         .rollup("hour")
-        .agg(F.percentile("share", 0.5, F.col("trips")).alias("share"), F.sum("trips").alias("trips"))
+        .agg(F.expr("percentile(share, 0.5, trips) AS share"), F.sum("trips").alias("trips"))
         .where(F.col("hour").isNull() | (F.col("trips") >= MIN_TRIPS_PER_HOUR))
     )
     shares = dict(medians.select("hour", "share").collect())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.feeds import Feed
@@ -96,7 +96,8 @@ def count_distinct_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame
     aggregate would instead copy every row once per column and group on all of them.
     """
 
-    def counted(column: str) -> list[Column]:
-        return [F.lit(column).alias("column_name"), F.count_distinct(column).alias("distinct_values")]
+    def counted(column: str) -> DataFrame:
+        name = F.lit(column).alias("column_name")
+        return frame.agg(name, F.count_distinct(column).alias("distinct_values"))
 
-    return stack([frame.agg(*counted(column)) for column in columns])
+    return stack([counted(column) for column in columns])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.feeds import FeedMonth, months_between
+from tripflow.operators.joins import join_lookup
 from tripflow.plans.outcomes import IncompleteLoad
 from tripflow.session import small_frame
 from tripflow.sources.csv_checks import bad_records, count_records
@@ -26,11 +27,11 @@ FAILED_STATUSES = ("missing", "refused")
 
 
 def landing_report(spark: SparkSession, landed: Sequence[Delivery]) -> DataFrame:
-    """For each landed file its names, ``revision`` and the ``record_count`` read back from the lake."""
+    """Each landed file's names, ``revision`` and ``record_count`` as read back from the lake."""
     names = small_frame(
         spark,
         [
-            (file_id, csv_lake_path(d.month), d.month.feed, d.month.period, d.month.table_name, d.revision)
+            (file_id, csv_lake_path(d.month), *d.month, d.month.table_name, d.revision)
             for file_id, d in enumerate(landed)
         ],
         f"file_id bigint, lake_path string, {MONTH_SCHEMA}, table_name string, revision bigint",
@@ -81,7 +82,7 @@ def schema_drift(spark: SparkSession, deliveries: Iterable[Delivery]) -> DataFra
     successions = small_frame(
         spark,
         [
-            (later.month.feed, later.month.period, position + is_new, is_new)
+            (*later.month, position + is_new, is_new)
             for position, (earlier, later) in enumerate(pairwise(months))
             if earlier.month.feed == later.month.feed
             for is_new in (False, True)
@@ -118,5 +119,15 @@ def quarantine_bad_records(spark: SparkSession, files: Sequence[CsvFile], table:
     replace_partitions(bad, table, [{"file_id": file.file_id} for file in files])
 
 
+def quarantine_months(spark: SparkSession, deliveries: Iterable[Delivery], table: str) -> None:
+    """Like ``quarantine_bad_records``, for each month's newest delivery and by feed and period."""
+    latest = newest(deliveries)
+    names = [(file_id, d.revision, *d.month) for file_id, d in enumerate(latest)]
+    named = small_frame(spark, names, f"file_id bigint, revision bigint, {MONTH_SCHEMA}")
+    bad = join_lookup(bad_records(spark, _open(spark, latest)), named, "file_id").drop("file_id")
+    create_table(spark, table, bad.schema, MONTH_KEY)
+    replace_partitions(bad, table, [delivery.month._asdict() for delivery in latest])
+
+
 def _open(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[CsvFile]:
     return open_csv_files(spark, dict(enumerate(delivery.location for delivery in deliveries)))

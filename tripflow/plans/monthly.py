@@ -8,33 +8,18 @@ is either replaced whole or left as it was, and a stopped load can simply be run
 from __future__ import annotations
 
 import logging
-import uuid
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
-from itertools import chain
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.feeds import months_between
-from tripflow.functions.csv_fields import is_well_quoted, split_fields
 from tripflow.plans.outcomes import Outcome, Status, require_loaded
-from tripflow.session import run_concurrently, small_frame
+from tripflow.session import small_frame
 from tripflow.sources.csv_checks import MAX_BAD_RECORDS
-from tripflow.sources.csv_inference import detect_layouts
-from tripflow.sources.csv_records import (
-    CsvFile,
-    Layout,
-    UnreadableFile,
-    group_by_layout,
-    open_csv_file,
-    read_records,
-)
+from tripflow.sources.csv_conversion import convert_to_parquet
+from tripflow.sources.csv_records import CsvFile, UnreadableFile, open_csv_file
 from tripflow.sources.deliveries import Delivery, newest, newest_deliveries
 from tripflow.storage import AnyPath, Location, staging_under
 from tripflow.tables.lake import csv_lake_path, land
@@ -54,14 +39,6 @@ class LoadRules:
 DEFAULT_RULES = LoadRules()
 
 
-@dataclass(frozen=True)
-class _StagedFile:
-    file: CsvFile
-    rows: Location
-    good_records: int
-    bad_records: int
-
-
 def run_month(
     tables: MonthlyTables,
     inbox: AnyPath,
@@ -70,7 +47,7 @@ def run_month(
     logical_date: str | date,
     rules: LoadRules = DEFAULT_RULES,
 ) -> Outcome:
-    """One scheduled run: land and load the month of ``logical_date``, or raise ``IncompleteLoad``."""
+    """A scheduled run: land and load the month of ``logical_date``, or raise ``IncompleteLoad``."""
     outcomes = backfill(tables, inbox, lake, [feed], logical_date, logical_date, rules)
     require_loaded(outcomes)
     return outcomes[0]
@@ -96,7 +73,9 @@ def backfill(
     return [outcomes.get(month) or _logged(Outcome(month, Status.MISSING)) for month in months]
 
 
-def land_deliveries(spark: SparkSession, deliveries: Iterable[Delivery], lake: AnyPath) -> list[Delivery]:
+def land_deliveries(
+    spark: SparkSession, deliveries: Iterable[Delivery], lake: AnyPath
+) -> list[Delivery]:
     """Copy each month's newest delivery to ``raw/{feed}/{year}/``; returns the landed copies."""
     by_lake_path = {csv_lake_path(delivery.month): delivery for delivery in newest(deliveries)}
     root = Location.of(spark, lake)
@@ -108,9 +87,11 @@ def load_deliveries(
     tables: MonthlyTables, deliveries: Sequence[Delivery], rules: LoadRules = DEFAULT_RULES
 ) -> list[Outcome]:
     """Replace each month by the good records of its highest revision that is within the budget."""
+    files = list(_open_readable(tables.spark, deliveries))
     with staging_under(tables.root) as staging:
-        staged = _stage_all(tables.spark, deliveries, staging.folder, rules)
-        accepted = [d for d, file in staged.items() if file.bad_records <= rules.max_bad_records]
+        converted = convert_to_parquet(tables.spark, files, staging.folder, rules.detect_types)
+        staged = {deliveries[result.file.file_id]: result for result in converted}
+        accepted = [d for d in staged if staged[d].bad_records <= rules.max_bad_records]
         for delivery in newest(accepted):
             held = HeldMonth(delivery.month, delivery.revision, staged[delivery].file.layout.schema)
             tables.publish(staging, staged[delivery].rows, held)
@@ -129,88 +110,26 @@ def outcome_report(tables: MonthlyTables, outcomes: Sequence[Outcome]) -> DataFr
     """Each outcome's ``status`` and counts, beside the totals of its month as it is stored now."""
     reported = small_frame(
         tables.spark,
-        [(o.month.feed, o.month.period, o.status.value, o.record_count, o.bad_records) for o in outcomes],
+        [(*o.month, o.status.value, o.record_count, o.bad_records) for o in outcomes],
         f"{MONTH_SCHEMA}, status string, record_count bigint, bad_records bigint",
     )
     return reported.join(tables.totals(sorted({o.month for o in outcomes})), MONTH_KEY)
 
 
-def _stage_all(
-    spark: SparkSession, deliveries: Sequence[Delivery], folder: Location, rules: LoadRules
-) -> dict[Delivery, _StagedFile]:
-    """Stage every delivery that can be read; files with one header share their jobs."""
-    files = []
-    for file_id, delivery in enumerate(deliveries):
+def _open_readable(spark: SparkSession, deliveries: Sequence[Delivery]) -> Iterator[CsvFile]:
+    """The deliveries that have a usable header; a file's id is its delivery's position."""
+    for position, delivery in enumerate(deliveries):
         try:
-            files.append(_open(spark, file_id, delivery))
-        except UnreadableFile as error:
-            log.error("%s", error)
-    stage = partial(_stage_readable, spark, folder, rules)
-    groups = run_concurrently(spark, stage, group_by_layout(files).values())
-    return {deliveries[staged.file.file_id]: staged for staged in chain.from_iterable(groups)}
-
-
-def _open(spark: SparkSession, file_id: int, delivery: Delivery) -> CsvFile:
-    file = open_csv_file(spark, file_id, delivery.location)
-    if reserved := set(file.layout.columns).intersection(MONTH_KEY):
-        raise UnreadableFile(f"{file.location} has columns that the warehouse adds: {reserved}")
-    return file
-
-
-def _stage_readable(
-    spark: SparkSession, folder: Location, rules: LoadRules, files: list[CsvFile]
-) -> list[_StagedFile]:
-    """Stage files together. If that fails, halve them until the broken ones stand alone."""
-    try:
-        typed = detect_layouts(spark, files) if rules.detect_types else files
-        groups = run_concurrently(spark, partial(_stage, spark, folder), group_by_layout(typed).values())
-    except (PySparkException, Py4JJavaError):
-        if len(files) == 1:
-            log.exception("Cannot load %s", files[0].location)
-            return []
-        halves = (files[: len(files) // 2], files[len(files) // 2 :])
-        groups = [_stage_readable(spark, folder, rules, half) for half in halves]
-    return list(chain.from_iterable(groups))
-
-
-def _stage(spark: SparkSession, folder: Location, files: list[CsvFile]) -> list[_StagedFile]:
-    """Write the records of files with one layout, apart by file and verdict, and count them."""
-    layout, target = files[0].layout, folder / uuid.uuid4().hex
-    records = read_records(spark, files).withColumn("verdict", _verdict(layout))
-    split = records.withColumn("fields", F.when(F.col("verdict"), split_fields("record")))
-    rows = split.selectExpr(*layout.values(), "file_id AS staged_file", "verdict AS is_good")
-    rows.write.partitionBy("staged_file", "is_good").parquet(str(target))
-
-    written = spark.read.schema("staged_file bigint, is_good boolean").parquet(target.pattern)
-    counted = written.groupBy("staged_file", "is_good").count().collect()
-    counts = Counter({(file_id, is_good): count for file_id, is_good, count in counted})
-    return [
-        _StagedFile(
-            file,
-            target / f"staged_file={file.file_id}/is_good=true",
-            counts[file.file_id, True],
-            counts[file.file_id, False],
-        )
-        for file in files
-    ]
-
-
-def _verdict(layout: Layout) -> Column:
-    """Whether a record is good.
-
-    A stray quote that runs on into further lines has swallowed their records. Skipping them as
-    one bad record would lose any number of trips within the budget, so it fails the file.
-    """
-    runs_on = F.col("record").contains("\n") & ~is_well_quoted("record")
-    return (
-        F.when(layout.is_good(), True)
-        .when(runs_on, F.raise_error("A stray quote runs on into the following records"))
-        .otherwise(False)
-    )
+            file = open_csv_file(spark, position, delivery.location)
+        except (UnreadableFile, FileNotFoundError) as error:
+            log.error("Cannot open %s: %r", delivery.location, error)
+            continue
+        if reserved := set(file.layout.columns).intersection(MONTH_KEY):
+            log.error("%s has columns that the warehouse adds: %s", file.location, reserved)
+        else:
+            yield file
 
 
 def _logged(outcome: Outcome) -> Outcome:
-    level = logging.INFO if outcome.status == Status.LOADED else logging.WARNING
-    counts = "" if outcome.record_count is None else f", {outcome.bad_records} of {outcome.record_count} records bad"
-    log.log(level, "%s: %s%s", outcome.month.table_name, outcome.status, counts)
+    log.log(logging.INFO if outcome.status == Status.LOADED else logging.WARNING, "%s", outcome)
     return outcome

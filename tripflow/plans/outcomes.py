@@ -26,6 +26,12 @@ class Outcome:
     record_count: int | None = None
     bad_records: int | None = None
 
+    def __str__(self) -> str:
+        summary = f"{self.month.table_name}: {self.status}"
+        if self.record_count is None:
+            return summary
+        return f"{summary}, {self.bad_records} of {self.record_count} records bad"
+
 
 class IncompleteLoad(RuntimeError):
     """Some months did not arrive where they should; all others did."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -29,10 +28,9 @@ def yearly_row_counts(tables: MonthlyTables, feeds: Iterable[str], year: int) ->
     A row belongs to the year of its file, whatever its own times say.
     """
     months = months_between(feeds, date(year, 1, 1), date(year, 12, 1))
-    return (
-        tables.totals(months)
-        .groupBy("feed")
-        .agg(F.sum("row_count").alias("total_rows"), F.count("held_revision").alias("months_loaded"))
+    per_feed = tables.totals(months).groupBy("feed")
+    return per_feed.agg(
+        F.sum("row_count").alias("total_rows"), F.count("held_revision").alias("months_loaded")
     )
 
 
@@ -43,7 +41,7 @@ def refresh_zone_revenue(
     trips = select_or_null(tables.read(months), *MONTH_KEY, "pulocationid", "total_amount")
     revenue = zone_revenue(trips, zones, *MONTH_KEY)
     catalog.create_table(tables.spark, table, revenue.schema, MONTH_KEY)
-    partitions.replace_partitions(revenue, table, [asdict(month) for month in months])
+    partitions.replace_partitions(revenue, table, [month._asdict() for month in months])
 
 
 def load_unified_feed(trips: DataFrame, feed: Feed, table: str) -> None:

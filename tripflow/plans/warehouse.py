@@ -8,13 +8,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.feeds import PARQUET_SUFFIX, YELLOW, Feed, FeedMonth, period_of
 from tripflow.functions.predicates import Moment, in_closed_range, is_zero
 from tripflow.operators.stacking import stack
 from tripflow.operators.trips import distinct_vendors
 from tripflow.plans.outcomes import IncompleteLoad, Status
-from tripflow.session import run_concurrently, small_frame
+from tripflow.session import small_frame
 from tripflow.storage import AnyPath, Location
 from tripflow.tables import catalog
 from tripflow.tables.day_table import DayTable
@@ -24,7 +25,7 @@ from tripflow.tables.lake import land, parquet_lake_path
 
 @dataclass(frozen=True)
 class Warehouse:
-    """One feed's three tables in a dataset, such as ``yellow_ext``, ``yellow``, ``yellow_part_clust``."""
+    """A feed's three tables, such as ``yellow_ext``, ``yellow`` and ``yellow_part_clust``."""
 
     spark: SparkSession
     dataset: str
@@ -68,7 +69,7 @@ class Warehouse:
         return stack([self._contents(table, start, end) for table in tables])
 
     def compare_reads(self, start: Moment, end: Moment) -> DataFrame:
-        """List the vendors of a closed dropoff range on each table, and report each ``ScanCost``."""
+        """The ``ScanCost`` of listing the vendors of a closed dropoff range, on each table."""
         sources = {
             self.external: self.spark.table(self.external),
             self.managed: self.spark.table(self.managed),
@@ -133,28 +134,38 @@ def land_parquet_months(
     afterwards, ``IncompleteLoad`` is raised.
     """
     numbers, folder = list(months), Location.of(spark, source)
-    files = {parquet_lake_path(m): folder / m.file_name(PARQUET_SUFFIX) for m in _months(feed, year, numbers)}
+    files = {
+        parquet_lake_path(month): folder / month.file_name(PARQUET_SUFFIX)
+        for month in _months(feed, year, numbers)
+    }
     land(spark, {path: file for path, file in files.items() if file.exists()}, lake)
     verification = verify_parquet_months(spark, lake, feed, year, numbers)
-    if absent := verification.where(~F.col("present")).collect():
-        raise IncompleteLoad({FeedMonth(feed, row.period): Status.MISSING for row in absent})
-    return verification
+    verified = verification.collect()
+    if absent := [FeedMonth(feed, row.period) for row in verified if not row.present]:
+        raise IncompleteLoad(dict.fromkeys(absent, Status.MISSING))
+    return small_frame(spark, verified, verification.schema.toDDL())
 
 
 def verify_parquet_months(
     spark: SparkSession, lake: AnyPath, feed: str, year: int, months: Iterable[int]
 ) -> DataFrame:
-    """Per ``period``: its ``lake_path``, whether it is ``present``, and the ``row_count`` there now."""
+    """Per ``period``: its ``lake_path``, whether it is ``present``, and its ``row_count`` there."""
     root = Location.of(spark, lake)
-
-    def verified(month: FeedMonth) -> tuple[str, str, bool, int]:
-        landed = root / parquet_lake_path(month)
-        present = landed.exists()
-        row_count = spark.read.parquet(landed.pattern).count() if present else 0
-        return month.period, parquet_lake_path(month), present, row_count
-
-    rows = run_concurrently(spark, verified, _months(feed, year, months))
-    return small_frame(spark, rows, "period string, lake_path string, present boolean, row_count bigint")
+    paths = {month.period: parquet_lake_path(month) for month in _months(feed, year, months)}
+    landed = {period: root / path for period, path in paths.items() if (root / path).exists()}
+    expected = small_frame(
+        spark,
+        [(period, path, period in landed) for period, path in paths.items()],
+        "period string, lake_path string, present boolean",
+    )
+    # No column is asked for, so only the footers are read.
+    rows = [
+        spark.read.schema(StructType()).parquet(file.pattern).withColumn("period", F.lit(period))
+        for period, file in landed.items()
+    ]
+    counts = stack([small_frame(spark, [], "period string"), *rows]).groupBy("period").count()
+    counted = expected.join(counts, "period", "left")
+    return counted.withColumn("row_count", F.zeroifnull("count")).drop("count")
 
 
 def _months(feed: str, year: int, numbers: Iterable[int]) -> list[FeedMonth]:

@@ -12,10 +12,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.feeds import GREEN
+from tripflow.feeds import GREEN, declared_schema
 from tripflow.operators.questions import MonthQuestions
 from tripflow.operators.zones import Zones
 
+_YELLOW_COLUMNS = """
+    source_file vendorid tpep_pickup_datetime tpep_dropoff_datetime passenger_count trip_distance
+    ratecodeid store_and_fwd_flag pulocationid dolocationid payment_type fare_amount extra mta_tax
+    tip_amount tolls_amount improvement_surcharge total_amount congestion_surcharge airport_fee
+"""
+_GREEN_COLUMNS = """
+    vendorid lpep_pickup_datetime lpep_dropoff_datetime store_and_fwd_flag ratecodeid pulocationid
+    dolocationid passenger_count trip_distance fare_amount extra mta_tax tip_amount tolls_amount
+    ehail_fee improvement_surcharge total_amount payment_type trip_type congestion_surcharge
+"""
+# The typed tables' schemas. Declaring one saves the job that would read it from a file.
+SCHEMAS = {
+    "yellow_trips": declared_schema(_YELLOW_COLUMNS.split()),
+    "yellow_reissue": declared_schema(_YELLOW_COLUMNS.split()),
+    "green_trips": declared_schema(_GREEN_COLUMNS.split()),
+    "taxi_zones": "locationid bigint, borough string, zone_name string, service_zone string",
+}
+
 GREEN_TABLE = "green_tripdata_2025_11"
 GREEN_QUESTIONS = MonthQuestions(GREEN, date(2025, 11, 18), "Quillmere North")
 # The half-open range of pickup times that the yellow files are meant to cover.
@@ -35,7 +53,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.load(table_path(data_dir, name), "parquet", SCHEMAS.get(name))
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> Zones:

@@ -129,7 +129,7 @@ def distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measured_scan_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files and bytes that the vendor query for early March reads from each of three layouts."""
+    """The files and bytes that the vendor query for early March reads from three layouts."""
     warehouse = Warehouse(spark, Workspace(spark).dataset)
     warehouse.build(table_path(data_dir, "yellow_trips"))
     return warehouse.compare_reads(*EARLY_MARCH)

@@ -26,6 +26,7 @@ def zero_fare_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card trips from June on, each with the tip that the earlier months predict for it."""
-    predicted = predict_later_tips(read_table(spark, data_dir, "yellow_trips"), YELLOW, LATEST_MONTH)
+    yellow = read_table(spark, data_dir, "yellow_trips")
+    predicted = predict_later_tips(yellow, YELLOW, LATEST_MONTH)
     trip = (YELLOW.pickup_time, "pulocationid", "dolocationid", "fare_amount", "tip_amount")
     return predicted.select(*trip, "predicted_tip")

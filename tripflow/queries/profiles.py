@@ -70,5 +70,5 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the extreme distance, fare and tip of each pickup location."""
-    yellow = read_table(spark, data_dir, "yellow_trips")
-    return sketches.quantiles(yellow, "pulocationid", ["trip_distance", "fare_amount", "tip_amount"])
+    measures = ["trip_distance", "fare_amount", "tip_amount"]
+    return sketches.quantiles(read_table(spark, data_dir, "yellow_trips"), "pulocationid", measures)

@@ -23,6 +23,12 @@ MAX_TASKS_PER_CORE = 32
 # The planner's estimate for a frame of unknown size is near 2**63.
 _UNKNOWN_SIZE = 2**56
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None,
@@ -31,15 +37,22 @@ def build_session(
 ) -> SparkSession:
     """Return a session for the jobs; ``master=None`` leaves the choice to ``spark-submit``.
 
-    No job depends on these settings, so any other session works too. With
+    No result depends on these settings, so any other session works too. With
     ``persistent_catalog``, table names live in the Hive metastore and outlast the process.
     """
-    builder = SparkSession.builder.appName("tripflow").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tripflow").config(map=_SETTINGS)
     if master:
         builder = builder.master(master)
     if persistent_catalog:
         builder = builder.enableHiveSupport()
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    if is_single_machine(spark):
+        _suit_one_machine(spark)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -93,3 +106,15 @@ def run_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def _suit_one_machine(spark: SparkSession) -> None:
+    """Replace defaults that are meant for a cluster, unless the user has set them."""
+    defaults = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        # A local disk lists this many folders sooner than a job for that can start.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+    }
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

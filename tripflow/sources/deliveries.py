@@ -1,7 +1,7 @@
 """The inbox in which the monthly gzip CSV files arrive.
 
 A file directly in the inbox is revision 1 of its month. A reissue has the same name in a folder
-``revision_2``, ``revision_3`` and so on. Any other name, such as an unfinished ``.tmp``, is ignored.
+``revision_2``, ``revision_3`` and so on. Other names, such as an unfinished ``.tmp``, are ignored.
 """
 
 from __future__ import annotations

@@ -35,5 +35,6 @@ def uncompressed_sizes(spark: SparkSession, paths: Mapping[int, AnyPath]) -> Dat
         partial(tasks.measure_gzip_files, file_ids=file_ids), schema
     )
     every_file = small_frame(spark, [(file_id, 0) for file_id in paths], schema)
-    sizes = parts.union(every_file).groupBy("file_id").agg(F.sum("size").alias("uncompressed_bytes"))
+    per_file = parts.union(every_file).groupBy("file_id")
+    sizes = per_file.agg(F.sum("size").alias("uncompressed_bytes"))
     return sizes.withColumn("mib", mebibytes("uncompressed_bytes"))

@@ -12,7 +12,7 @@ from tripflow.plans.monthly import DEFAULT_RULES, LoadRules, land_deliveries, lo
 from tripflow.plans.outcomes import Outcome, Status, require_loaded
 from tripflow.sources.deliveries import INBOX_ENTRY, Delivery, delivery_at
 from tripflow.storage import AnyPath, Location
-from tripflow.streaming.runner import catch_up_with, new_file_options
+from tripflow.streaming.runner import NEW_FILE_OPTIONS, catch_up_with
 from tripflow.tables.monthly import MonthlyTables
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -41,16 +41,17 @@ def catch_up(
 
     def load_batch(files: DataFrame, batch_id: int) -> None:
         arrived = [d for d in _deliveries_in(files, folder) if d.month.period >= first_period]
-        held = {entry.month: entry.revision for entry in tables.held({d.month for d in arrived})}
+        months = {delivery.month for delivery in arrived}
+        held = tables.revisions(months)
         if newer := [d for d in arrived if d.month not in held or d.revision > held[d.month]]:
             outcomes.extend(load_deliveries(tables, newer, rules))
         if lake is not None:
-            current = {(entry.month, entry.revision) for entry in tables.held({d.month for d in arrived})}
-            land_deliveries(spark, [d for d in arrived if (d.month, d.revision) in current], lake)
+            held = tables.revisions(months)
+            land_deliveries(spark, [d for d in arrived if d.revision == held.get(d.month)], lake)
         require_loaded(outcome for outcome in outcomes if outcome.status == Status.FAILED)
 
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**new_file_options())
-    catch_up_with(reader.load(folder.pattern).select("path"), checkpoint, load_batch)
+    files = spark.readStream.load(folder.pattern, "binaryFile", _FILE_SCHEMA, **NEW_FILE_OPTIONS)
+    catch_up_with(files.select("path"), checkpoint, load_batch)
     return outcomes
 
 

@@ -10,28 +10,26 @@ from pyspark.sql.types import StructType
 
 from tripflow.storage import AnyPath, Location
 
+# By default Spark ignores files stamped over a week before the newest that it has seen, and a
+# month that is delivered late often keeps its old stamp.
+NEW_FILE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def arriving_parquet(
-    spark: SparkSession, folder: AnyPath, schema: StructType | str, max_batch_bytes: int | None = None
+    spark: SparkSession,
+    folder: AnyPath,
+    schema: StructType | str,
+    max_batch_bytes: int | None = None,
 ) -> DataFrame:
     """The rows of the Parquet files that appear anywhere below ``folder``, as a stream."""
-    reader = spark.readStream.schema(schema).options(**new_file_options())
+    reader = spark.readStream.schema(schema).options(**NEW_FILE_OPTIONS)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(Location.of(spark, folder).pattern)
 
 
-def new_file_options() -> dict[str, str]:
-    """Options for a file stream that misses no file.
-
-    By default Spark ignores files stamped over a week before the newest that it has seen, and a
-    month that is delivered late often keeps its old stamp.
-    """
-    return {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-
-
 def catch_up_with(
     stream: DataFrame,
     checkpoint: AnyPath,

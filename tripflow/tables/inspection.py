@@ -46,7 +46,8 @@ def clustering_report(table: DayTable) -> DataFrame:
             F.max("_metadata.row_index").alias("last_row"),
         )
     )
-    lower_values_end = F.lag("last_row", 1, -1).over(Window.partitionBy(day, "file").orderBy("value"))
+    in_file = Window.partitionBy(day, "file").orderBy("value")
+    lower_values_end = F.lag("last_row", 1, -1).over(in_file)
     files = (
         runs.withColumn("in_order", lower_values_end < F.col("first_row"))
         .groupBy(day, "file")

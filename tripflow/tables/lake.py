@@ -58,7 +58,8 @@ def land(
 def _copy_and_check(spark: SparkSession, copies: Mapping[Location, Location]) -> None:
     targets = {source.uri: target.uri for source, target in copies.items()}
     copied = list_files(spark, copies).mapInArrow(
-        partial(tasks.copy_files, targets=targets), "path string, length bigint, copied_length bigint"
+        partial(tasks.copy_files, targets=targets),
+        "path string, length bigint, copied_length bigint",
     )
     differs = ~F.col("copied_length").eqNullSafe(F.col("length"))
     if incomplete := copied.where(differs).agg(F.min("path")).first()[0]:

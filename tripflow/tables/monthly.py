@@ -51,12 +51,20 @@ class MonthlyTables:
         if months is None:
             folders = self.root.glob("feed=*/period=*")
             months = (FeedMonth(_value(folder.parent), _value(folder)) for folder in folders)
-        notes = ((month, self.location(month) / LOAD_NOTE) for month in months)
-        return [HeldMonth(month, **json.loads(note.read_text())) for month, note in notes if note.exists()]
+        return [
+            HeldMonth(month, **json.loads(note.read_text()))
+            for month in months
+            if (note := self.location(month) / LOAD_NOTE).exists()
+        ]
+
+    def revisions(self, months: Iterable[FeedMonth]) -> dict[FeedMonth, int]:
+        """The revision that each of these months holds, if it is loaded."""
+        return {held.month: held.revision for held in self.held(months)}
 
     def publish(self, staging: Staging, rows: Location, held: HeldMonth) -> None:
         """Make a staged folder of Parquet files the month; if there is none, the month is empty."""
-        (rows / LOAD_NOTE).write_text(json.dumps({"revision": held.revision, "schema": held.schema}))
+        note = {"revision": held.revision, "schema": held.schema}
+        (rows / LOAD_NOTE).write_text(json.dumps(note))
         staging.publish(rows, self.location(held.month), held.month.table_name)
 
     def read(self, months: Iterable[FeedMonth] | None = None) -> DataFrame:
@@ -72,11 +80,13 @@ class MonthlyTables:
         revisions = {entry.month: entry.revision for entry in held}
         calendar = small_frame(
             self.spark,
-            [(month.feed, month.period, revisions.get(month)) for month in months],
+            [(*month, revisions.get(month)) for month in months],
             f"{MONTH_SCHEMA}, held_revision bigint",
         )
         amounts = select_or_null(self._read(held), *MONTH_KEY, "total_amount")
-        stored = totals_by(amounts.withColumn("total_amount", finite_number("total_amount")), *MONTH_KEY)
+        # Where types were detected, the amounts may be text.
+        numbers = amounts.withColumn("total_amount", finite_number("total_amount"))
+        stored = totals_by(numbers, *MONTH_KEY)
         return calendar.join(stored, MONTH_KEY, "left").fillna(0, "row_count")
 
     def register(self, dataset: str, months: Iterable[FeedMonth] | None = None) -> None:

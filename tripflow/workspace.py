@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from tripflow.session import is_single_machine
 from tripflow.storage import Location
 from tripflow.tables.catalog import create_dataset
 
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tripflow-")
     if not context.getCheckpointDir():
