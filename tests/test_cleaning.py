@@ -10,7 +10,12 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at
-from tripflow.functions.coercion import MISSING_TOKENS, finite_number, parse_integer, parse_timestamp
+from tripflow.functions.coercion import (
+    MISSING_TOKENS,
+    finite_number,
+    parse_integer,
+    parse_timestamp,
+)
 from tripflow.functions.periods import minutes_between, month_in_file_name
 from tripflow.functions.units import cents, mebibytes, sum_money
 from tripflow.operators import cleaning
@@ -104,7 +109,9 @@ def test_integers_agree_with_exact_arithmetic(spark):
         return int(value) if value.denominator == 1 and -(2**63) <= value < 2**63 else None
 
     generator = random.Random(7)
-    texts = {"".join(generator.choices("000159.e+- ", k=generator.randint(1, 6))) for _ in range(5000)}
+    texts = {
+        "".join(generator.choices("000159.e+- ", k=generator.randint(1, 6))) for _ in range(5000)
+    }
     assert_maps(spark, parse_integer, {text: exact(text) for text in texts})
 
 
@@ -121,14 +128,18 @@ def test_only_whole_missing_tokens_become_null(spark):
 
 
 def test_nan_becomes_null_and_other_values_and_types_pass(spark):
-    frame = spark.sql("SELECT double('nan') a, float('nan') b, double('inf') c, 'NaN' d, array(1) e")
+    frame = spark.sql(
+        "SELECT double('nan') a, float('nan') b, double('inf') c, 'NaN' d, array(1) e"
+    )
     cleaned = cleaning.null_nans(frame)
     assert cleaned.dtypes == frame.dtypes
     assert tuple(cleaned.first()) == (None, None, math.inf, "NaN", [1])
 
 
 def test_finite_numbers_from_text_and_doubles(spark):
-    assert_maps(spark, finite_number, {" 1.5": 1.5, "1e2": 100.0, "1d": None, "inf": None, "1e999": None})
+    assert_maps(
+        spark, finite_number, {" 1.5": 1.5, "1e2": 100.0, "1d": None, "inf": None, "1e999": None}
+    )
     assert_maps(spark, finite_number, {2.0: 2.0, math.inf: None, math.nan: None}, "double")
 
 
@@ -137,7 +148,9 @@ def test_amounts_go_to_the_nearest_cent_with_halves_away_from_zero(spark):
     amounts = [0.125, -0.125, 1.005, -2.675, 0.1 + 0.2, 1e15]
     amounts += [generator.randint(-(10**9), 10**9) / 1000 for _ in range(2000)]
     exact = {a: float((Decimal(repr(a)) * 100).quantize(1, ROUND_HALF_UP)) for a in amounts}
-    assert_maps(spark, cents, exact | dict.fromkeys([math.nan, math.inf, -math.inf, None]), "double")
+    assert_maps(
+        spark, cents, exact | dict.fromkeys([math.nan, math.inf, -math.inf, None]), "double"
+    )
 
 
 def test_a_sum_of_money_is_exact_however_it_is_split(spark):

@@ -168,8 +168,12 @@ def test_short_records_are_filled_by_their_own_header(spark, opened):
 
 
 def test_quoted_values_are_found_wherever_the_column_is(spark, opened):
-    files = opened('Remarks,vendorid\n" a,\nb ",junk\n"plain",1\n"c,d",1,2', 'id,remarks\n1,5"', 'id\n"a,b"')
-    assert_same_rows(csv_checks.quoted_values(spark, files, "remarks"), [(0, " a,\nb ", 2), (1, '5"', 1)])
+    files = opened(
+        'Remarks,vendorid\n" a,\nb ",junk\n"plain",1\n"c,d",1,2', 'id,remarks\n1,5"', 'id\n"a,b"'
+    )
+    assert_same_rows(
+        csv_checks.quoted_values(spark, files, "remarks"), [(0, " a,\nb ", 2), (1, '5"', 1)]
+    )
 
 
 def test_one_odd_value_widens_an_inferred_type(spark, opened):

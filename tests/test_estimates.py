@@ -40,7 +40,9 @@ def test_distinct_estimates_are_within_five_percent(spark):
            FROM yellow_trips GROUP BY ROLLUP (source_file)"""
     )
     expected = {name: counts for name, *counts in exact.fetchall()}
-    found = {name: counts for name, *counts in profiles.approx_distinct_counts(spark, folder).collect()}
+    found = {
+        name: counts for name, *counts in profiles.approx_distinct_counts(spark, folder).collect()
+    }
     assert found.keys() == expected.keys()
     for name, (row_count, *estimates) in found.items():
         assert row_count == expected[name][0]
@@ -52,7 +54,9 @@ def test_merged_sketches_count_shared_values_once_and_nulls_never(spark):
     frame = small_frame(spark, rows, f"file string, {ROUTE_SCHEMA}")
 
     def estimates(trips):
-        summaries = sketches.distinct_summaries(trips, "file", {"routes": ["pulocationid", "dolocationid"]})
+        summaries = sketches.distinct_summaries(
+            trips, "file", {"routes": ["pulocationid", "dolocationid"]}
+        )
         return sketches.distinct_estimates(summaries, "file")
 
     assert_same_rows(estimates(frame), [("a", 2, 2), ("b", 2, 1), ("c", 1, 0), (None, 5, 2)])
@@ -63,7 +67,8 @@ def test_quantiles_are_values_at_nearly_the_right_rank(spark):
     folder = data_dir("sf0.1")
     groups = duck(folder).sql(
         """SELECT pulocationid, measure, list(amount ORDER BY amount)
-           FROM yellow_trips UNPIVOT (amount FOR measure IN (trip_distance, fare_amount, tip_amount))
+           FROM yellow_trips
+           UNPIVOT (amount FOR measure IN (trip_distance, fare_amount, tip_amount))
            WHERE isfinite(amount) GROUP BY ALL"""
     )
     values = {(location, measure): ordered for location, measure, ordered in groups.fetchall()}
@@ -74,7 +79,8 @@ def test_quantiles_are_values_at_nearly_the_right_rank(spark):
         assert row.value_count == len(ordered)
         assert row.p50 <= row.p90 <= row.p99
         for name, level in sketches.QUANTILES.items():
-            first, last = bisect.bisect_left(ordered, row[name]) + 1, bisect.bisect(ordered, row[name])
+            first = bisect.bisect_left(ordered, row[name]) + 1
+            last = bisect.bisect_right(ordered, row[name])
             slack = 0.002 * len(ordered) + 1
             assert first <= last
             assert first - slack <= level * len(ordered) <= last + slack
@@ -82,7 +88,9 @@ def test_quantiles_are_values_at_nearly_the_right_rank(spark):
 
 def test_quantiles_skip_values_that_are_not_finite(spark):
     rows = [(None, -1.0), (None, math.inf), (None, math.nan), (1, None), (1, -math.inf)]
-    estimates = sketches.quantiles(small_frame(spark, rows, "id bigint, fare double"), "id", ["fare"])
+    estimates = sketches.quantiles(
+        small_frame(spark, rows, "id bigint, fare double"), "id", ["fare"]
+    )
     assert_same_rows(estimates, [(None, "fare", 1, -1.0, -1.0, -1.0)])
 
 
@@ -108,7 +116,7 @@ def test_scores_solve_their_equations(spark, max_routes_in_memory):
 
 def test_scores_of_the_sample_trips(spark):
     folder = data_dir("sf0.001")
-    routes = "SELECT pulocationid, dolocationid FROM yellow_trips WHERE COLUMNS('locationid') NOT NULL"
+    routes = "SELECT COLUMNS('locationid') FROM yellow_trips WHERE COLUMNS('locationid') NOT NULL"
     scores = dict(models.zone_flow_rank(spark, folder).select("locationid", "score").collect())
     assert scores == pytest.approx(solved_scores(duck(folder).sql(routes).fetchall()), abs=1e-12)
 
@@ -120,13 +128,18 @@ def test_no_routes_give_no_scores(spark):
 def fare_trips(spark, trips):
     """Trips from (file, miles, minutes, fare), starting just before a daylight-saving gap."""
     start = at("2024-03-10 01:55")
-    rows = [(file, miles, start, start + timedelta(minutes=m), fare) for file, miles, m, fare in trips]
+    rows = [
+        (file, miles, start, start + timedelta(minutes=m), fare) for file, miles, m, fare in trips
+    ]
     return small_frame(spark, rows, FARE_SCHEMA)
 
 
 def test_the_tariff_is_the_least_squares_fit_of_the_plausible_paid_trips(spark):
     generator = random.Random(11)
-    paid = [(generator.uniform(1, 20), generator.randint(4, 720) / 4, generator.uniform(3, 90)) for _ in range(300)]
+    paid = [
+        (generator.uniform(1, 20), generator.randint(4, 720) / 4, generator.uniform(3, 90))
+        for _ in range(300)
+    ]
     odd = [(100.0, 5, 9.0), (0.0, 5, 9.0), (math.nan, 5, 9.0), (1.0, 0, 9.0), (1.0, 180.01, 9.0)]
     odd += [(1.0, 5, fare) for fare in (math.nan, math.inf, -9.0, None)] + [(100.0, 5, 0.0)]
     unpaid = [("a", 2.0, 10, 0.0), ("a", 3.0, 180, -0.0)]
@@ -142,7 +155,12 @@ def test_the_tariff_is_the_least_squares_fit_of_the_plausible_paid_trips(spark):
 
 @pytest.mark.parametrize(
     "measures",
-    [[], [(1.0, 5), (2.0, 7)], [(0.1, n) for n in range(1, 30)], [(0.1 * n, 3 * n + 1) for n in range(1, 30)]],
+    [
+        [],
+        [(1.0, 5), (2.0, 7)],
+        [(0.1, n) for n in range(1, 30)],
+        [(0.1 * n, 3 * n + 1) for n in range(1, 30)],
+    ],
     ids=["no trips", "two trips", "one distance", "proportional"],
 )
 def test_a_fit_that_is_not_unique_gives_nulls(spark, measures):
@@ -158,19 +176,22 @@ def test_predicted_tips_beat_the_mean_on_the_held_out_month(spark, size):
         f"""SELECT avg(tip_amount) FILTER (tpep_pickup_datetime < '2024-06-01'),
                    count(*) FILTER (tpep_pickup_datetime >= '2024-06-01') {CARD_TRIPS}"""
     ).fetchall()
-    tips, predicted = np.array(models.tip_model(spark, folder)["tip_amount", "predicted_tip"].collect()).T
+    scored = models.tip_model(spark, folder).select("tip_amount", "predicted_tip")
+    tips, predicted = np.array(scored.collect()).T
     assert len(tips) == later_trips
     assert np.isfinite(predicted).all() and (predicted >= 0).all()
     assert np.abs(predicted - tips).mean() < 0.7 * np.abs(mean_tip - tips).mean()
 
 
 def test_predictions_do_not_see_the_tips_that_they_predict(spark):
-    trips = read_table(spark, data_dir("sf0.001"), "yellow_trips").where("tip_amount BETWEEN 0 AND fare_amount")
+    yellow = read_table(spark, data_dir("sf0.001"), "yellow_trips")
+    trips = yellow.where("tip_amount BETWEEN 0 AND fare_amount")
     is_later = F.col(YELLOW.pickup_time) >= "2024-06-01"
     hidden = trips.withColumn("tip_amount", F.when(is_later, 0.0).otherwise(F.col("tip_amount")))
 
     def predictions(frame):
-        return predict_later_tips(frame.drop("total_amount"), YELLOW, "2024-06-01").drop("tip_amount")
+        scored = predict_later_tips(frame.drop("total_amount"), YELLOW, "2024-06-01")
+        return scored.drop("tip_amount")
 
     assert_same_rows(predictions(hidden), predictions(trips))
     assert predictions(trips.where(is_later)).isEmpty()

@@ -42,7 +42,8 @@ def test_only_exact_names_are_monthly_files(name):
 def test_a_range_includes_both_ends_across_years():
     months = months_between(["yellow"], "2020-11", "2021-02")
     assert [month.period for month in months] == ["202011", "202012", "202101", "202102"]
-    assert months_between(["green", "green"], "2021-03", "2021-03") == [FeedMonth("green", "202103")]
+    named_twice = months_between(["green", "green"], "2021-03", "2021-03")
+    assert named_twice == [FeedMonth("green", "202103")]
 
 
 def test_a_range_must_ascend_and_name_known_feeds():

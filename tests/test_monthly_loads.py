@@ -108,7 +108,10 @@ def test_a_rerun_replaces_its_month_only_and_keeps_the_old_one_in_the_history(si
     for month in (JANUARY, FEBRUARY, GREEN_JANUARY):
         site.deliver(month, ["1,5"])
     site.backfill(feeds=["green", "yellow"])
-    files = {month: data_files(site.tables.location(month)) for month in (JANUARY, FEBRUARY, GREEN_JANUARY)}
+    files = {
+        month: data_files(site.tables.location(month))
+        for month in (JANUARY, FEBRUARY, GREEN_JANUARY)
+    }
     site.deliver(JANUARY, ["1,6", "1,7"], revision=2)
     site.backfill(last="2021-01")
     assert site.amounts(JANUARY) == [6, 7]
@@ -124,7 +127,9 @@ def test_a_file_without_records_empties_its_month(site):
     site.deliver(MARCH, [], revision=2)
     site.backfill()
     assert_same_rows(site.tables.totals([MARCH]), [("yellow", "202103", 2, 0, None)])
-    assert set(site.tables.read([MARCH]).columns) == {"feed", "period", "pulocationid", "total_amount"}
+    assert set(site.tables.read([MARCH]).columns) == {
+        "feed", "period", "pulocationid", "total_amount"
+    }
 
 
 def test_a_stop_while_publishing_loses_and_doubles_nothing(site, monkeypatch):
@@ -169,7 +174,8 @@ def test_detected_types_that_differ_between_months_are_reconciled(site):
 
 
 def test_counts_go_by_file_and_open_no_other_month(site):
-    for month, records in {JANUARY: ["1,5"], FEBRUARY: ["1,5"], MARCH: [], APRIL: OVER_BUDGET}.items():
+    delivered = {JANUARY: ["1,5"], FEBRUARY: ["1,5"], MARCH: [], APRIL: OVER_BUDGET}
+    for month, records in delivered.items():
         site.deliver(month, records)
     site.deliver(FeedMonth("yellow", "202012"), ["1,5"])
     site.backfill(first="2020-12")
@@ -235,7 +241,9 @@ def test_the_quarantine_holds_each_files_latest_bad_records_once(spark, site, da
 
     def quarantine(**records_by_file):
         paths = {
-            int(name[-1]): write_gzip(site.root / f"{name}.csv.gz", "\n".join(["vendorid", *records]))
+            int(name[-1]): write_gzip(
+                site.root / f"{name}.csv.gz", "\n".join(["vendorid", *records])
+            )
             for name, records in records_by_file.items()
         }
         audits.quarantine_bad_records(spark, open_csv_files(spark, paths), table)
@@ -270,7 +278,8 @@ def test_catch_up_keeps_the_highest_revision_within_the_budget(site):
     site.deliver(JANUARY, ["1,1"])
     site.deliver(FEBRUARY, ["1,2"], revision=2)
     assert [(outcome.month, outcome.revision) for outcome in site.catch_up()] == [(FEBRUARY, 2)]
-    assert [(held.month, held.revision) for held in site.tables.held()] == [(JANUARY, 2), (FEBRUARY, 2)]
+    revisions = [(held.month, held.revision) for held in site.tables.held()]
+    assert revisions == [(JANUARY, 2), (FEBRUARY, 2)]
     assert (site.lake / "raw/yellow/2021" / JANUARY.file_name()).read_bytes() == newer.read_bytes()
 
 

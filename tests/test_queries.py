@@ -68,7 +68,10 @@ def test_reclustering_covers_exactly_the_days_of_the_new_files(spark):
 
 
 def test_partitioning_cuts_the_bytes_that_a_range_query_reads(spark):
-    costs = {row.table_name: row for row in layouts.measured_scan_bytes(spark, data_dir("sf0.01")).collect()}
+    costs = {
+        row.table_name: row
+        for row in layouts.measured_scan_bytes(spark, data_dir("sf0.01")).collect()
+    }
     plain, partitioned = costs["yellow"], costs["yellow_part_clust"]
     assert {row.columns_read for row in costs.values()} == {2}
     assert all(0 < row.column_bytes < row.file_bytes for row in costs.values())

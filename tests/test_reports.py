@@ -49,7 +49,9 @@ def green(spark):
 
 @pytest.fixture
 def lookup(spark):
-    return zones.Zones(small_frame(spark, ZONES, "LocationID bigint, Zone string"), name_column="Zone")
+    return zones.Zones(
+        small_frame(spark, ZONES, "LocationID bigint, Zone string"), name_column="Zone"
+    )
 
 
 def test_the_four_questions_respect_their_bounds(green, lookup):
@@ -111,18 +113,24 @@ def test_negative_zero_is_a_zero_fare_even_where_parquet_skips_by_value(spark, t
 
 
 def test_a_lookup_beyond_the_limit_is_joined_salted_with_the_same_result(spark):
-    facts = spark.range(8000, numPartitions=16).selectExpr("IF(id % 4 = 0, nullif(id % 3, 0), 1) AS key")
+    facts = spark.range(8000, numPartitions=16).selectExpr(
+        "IF(id % 4 = 0, nullif(id % 3, 0), 1) AS key"
+    )
     names = small_frame(spark, [(1, "a"), (1, "b"), (None, "c")], "key bigint, name string")
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
         setting(spark, "spark.sql.adaptive.enabled", False),
     ):
         for how in ("inner", "left"):
-            broadcast, salted = (join_lookup(facts, names, "key", how, limit) for limit in (10**6, 0))
+            broadcast, salted = (
+                join_lookup(facts, names, "key", how, limit) for limit in (10**6, 0)
+            )
             assert "BroadcastHashJoin" in plan_of(broadcast)
             assert "Broadcast" not in plan_of(salted)
             assert_same_rows(salted, broadcast)
-        per_task = [row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
+        per_task = [
+            row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()
+        ]
     assert max(per_task) < sum(per_task) / 2
 
 
@@ -160,7 +168,9 @@ def test_quality_counts_treat_nan_as_missing_and_never_as_large(spark):
 
 def test_rows_are_placed_relative_to_their_files_month(spark):
     march = "yellow_tripdata_2024-03.parquet"
-    times = [at("2024-02-29 23:59"), at("2024-03-01"), at("2024-03-31 23:59"), at("2024-04-01"), None]
+    times = [
+        at("2024-02-29 23:59"), at("2024-03-01"), at("2024-03-31 23:59"), at("2024-04-01"), None
+    ]
     rows = [(march, time) for time in times] + [("other", times[1])]
     frame = small_frame(spark, rows, "source_file string, tpep_pickup_datetime timestamp_ntz")
     expected = [
@@ -174,7 +184,13 @@ def test_rows_are_placed_relative_to_their_files_month(spark):
 
 
 def test_copies_match_on_null_and_nan_across_files(spark):
-    rows = [("b", None, math.nan), ("a", None, math.nan), ("a", "N", 5.0), ("a", "N", -5.0), ("a", "n", 5.0)]
+    rows = [
+        ("b", None, math.nan),
+        ("a", None, math.nan),
+        ("a", "N", 5.0),
+        ("a", "N", -5.0),
+        ("a", "n", 5.0),
+    ]
     frame = small_frame(spark, rows, "source_file string, flag string, fare double")
     assert_same_rows(quality.repeated_trips(frame), [(None, math.nan, "a", 2)])
 
@@ -183,28 +199,41 @@ def test_a_reissue_is_compared_copy_by_copy(spark):
     schema = "source_file string, fare double"
     stored = [("mar", math.nan)] * 3 + [("mar", None), ("mar", 1.0), ("feb", 2.0)]
     reissued = [("mar", math.nan), ("mar", None), ("mar", None), ("mar", 2.0), ("jul", 1.0)]
-    diff = quality.reissue_diff(small_frame(spark, stored, schema), small_frame(spark, reissued, schema))
+    diff = quality.reissue_diff(
+        small_frame(spark, stored, schema), small_frame(spark, reissued, schema)
+    )
     assert_same_rows(diff, [("mar", 5, 4, 2, 3, 2), ("jul", 0, 1, 0, 0, 1)])
 
 
 def test_logical_sizes_count_values_and_text_bytes(spark):
     rows = [(at("2024-03-15 23:00"), math.nan, "é🚕", [1, 2]), (None, 1.0, None, None)]
-    frame = small_frame(spark, rows, "time timestamp_ntz, fare double, note string, stops array<int>")
+    frame = small_frame(
+        spark, rows, "time timestamp_ntz, fare double, note string, stops array<int>"
+    )
     day = date(2024, 3, 15)
     expected = [(day, "time", 1, 8), (day, "fare", 1, 8), (day, "note", 1, 6), (day, "stops", 1, 5)]
-    expected += [(None, "time", 0, 0), (None, "fare", 1, 8), (None, "note", 0, 0), (None, "stops", 0, 0)]
+    expected += [
+        (None, "time", 0, 0), (None, "fare", 1, 8), (None, "note", 0, 0), (None, "stops", 0, 0)
+    ]
     assert_same_rows(column_sizes(frame, "time"), expected)
-    scans = [Scan("none"), Scan("all", ["fare"]), Scan("range", ["fare"], ("2024-03-01", "2024-03-15"))]
-    assert_same_rows(compare_scans(frame, "time", scans).drop("mib"), [("none", 0), ("all", 16), ("range", 8)])
+    scans = [
+        Scan("none"), Scan("all", ["fare"]), Scan("range", ["fare"], ("2024-03-01", "2024-03-15"))
+    ]
+    assert_same_rows(
+        compare_scans(frame, "time", scans).drop("mib"), [("none", 0), ("all", 16), ("range", 8)]
+    )
 
 
 def test_a_count_reads_no_column(spark):
-    assert "ReadSchema: struct<>" in plan_of(trip_queries.total_row_count(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<>" in plan_of(
+        trip_queries.total_row_count(spark, data_dir("sf0.001"))
+    )
 
 
 def test_filters_and_columns_reach_the_scan_and_the_top_row_needs_no_sort(spark):
     plan = plan_of(zone_queries.top_revenue_zone(spark, data_dir("sf0.001")))
     assert "GreaterThanOrEqual(lpep_pickup_datetime,2025-11-18T00:00)" in plan
-    assert "struct<lpep_pickup_datetime:timestamp_ntz,pulocationid:bigint,total_amount:double>" in plan
+    columns = "lpep_pickup_datetime:timestamp_ntz,pulocationid:bigint,total_amount:double"
+    assert f"struct<{columns}>" in plan
     assert "BroadcastHashJoin" in plan
     assert "TakeOrderedAndProject" in plan

@@ -22,7 +22,9 @@ FIRST = [
     (at("2009-01-01"), 1, math.nan, math.nan, math.nan),
     (None, 1, 2.0, 0.0, 9.0),
 ]
-LATE = [(at("2025-11-02 08:00"), 2, 1.0, 0.0, 0.1), (at("2009-01-01"), 9, 3.0, None, 7.0), (None,) * 5]
+LATE = [
+    (at("2025-11-02 08:00"), 2, 1.0, 0.0, 0.1), (at("2009-01-01"), 9, 3.0, None, 7.0), (None,) * 5
+]
 
 
 @pytest.fixture
@@ -30,7 +32,8 @@ def arrive(spark, tmp_path):
     """Adds a file of rows to a folder, and returns the folder's stream."""
 
     def add_file(rows):
-        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in"), "append")
+        one_file = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+        one_file.write.parquet(str(tmp_path / "in"), "append")
         return arriving_parquet(spark, tmp_path / "in", SCHEMA)
 
     return add_file
@@ -54,7 +57,9 @@ def stop_after(monkeypatch):
     return run_and_stop
 
 
-def test_daily_stats_count_late_rows_and_a_repeated_batch_once(spark, tmp_path, dataset, arrive, stop_after):
+def test_daily_stats_count_late_rows_and_a_repeated_batch_once(
+    spark, tmp_path, dataset, arrive, stop_after
+):
     table = f"{dataset}.stats"
 
     def update(trips):
@@ -72,7 +77,9 @@ def test_daily_stats_count_late_rows_and_a_repeated_batch_once(spark, tmp_path,
 
 def test_daily_revenue_upserts_only_what_changed(spark, tmp_path, dataset, arrive):
     table, usual_partitions = f"{dataset}.revenue", spark.conf.get("spark.sql.shuffle.partitions")
-    zones = Zones(spark.createDataFrame([(1, "Harbor"), (2, None), (2, None)], ["locationid", "zone_name"]))
+    zones = Zones(
+        spark.createDataFrame([(1, "Harbor"), (2, None), (2, None)], ["locationid", "zone_name"])
+    )
     for rows in (FIRST, LATE):
         daily.update_daily_zone_revenue(arrive(rows), zones, GREEN, table, tmp_path / "checkpoint")
     expected = [
@@ -89,7 +96,9 @@ def test_arrivals_are_appended_exactly_once(spark, tmp_path, dataset, arrive, st
     append_arrivals(arrive(FIRST), table, tmp_path / "checkpoint")
     assert clustering_report(table).where("NOT is_clustered").isEmpty()
     trips = arrive(LATE)
-    stop_after(DayTable, "append_once", lambda: append_arrivals(trips, table, tmp_path / "checkpoint"))
+    stop_after(
+        DayTable, "append_once", lambda: append_arrivals(trips, table, tmp_path / "checkpoint")
+    )
     append_arrivals(trips, table, tmp_path / "checkpoint")
     assert_same_rows(table.read(), FIRST + LATE)
 

@@ -61,7 +61,9 @@ def test_an_external_table_never_takes_the_place_of_a_managed_one(spark, tmp_pat
 def test_a_table_is_replaced_with_its_schema_even_by_a_query_on_itself(spark, dataset):
     table = f"{dataset}.numbers"
     catalog.replace_table(spark.range(3), table)
-    catalog.replace_table(spark.table(table).where("id > 0").selectExpr("string(id) AS `a b`"), table)
+    catalog.replace_table(
+        spark.table(table).where("id > 0").selectExpr("string(id) AS `a b`"), table
+    )
     assert spark.table(table).dtypes == [("a b", "string")]
     assert_same_rows(spark.table(table), [("1",), ("2",)])
 
