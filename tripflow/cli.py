@@ -33,10 +33,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripflow").setLevel(logging.INFO)
-    # With this setting, SQL written for PostgreSQL keeps its "QuotedNames".
-    settings = {"spark.sql.ansi.doubleQuotedIdentifiers": "true"}
     try:
-        options.command(spark or build_session(settings=settings, persistent_catalog=True), options)
+        options.command(spark or _session(options.spark_log_level), options)
     except IncompleteLoad as error:
         log.error("Incomplete: %s", error)
         return 1
@@ -122,6 +120,14 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     _show(spark.sql(options.statement))
 
 
+def _session(log_level: str) -> SparkSession:
+    # With this setting, SQL written for PostgreSQL keeps its "QuotedNames".
+    settings = {"spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+    spark = build_session(settings=settings, persistent_catalog=True)
+    spark.sparkContext.setLogLevel(log_level)
+    return spark
+
+
 def _database(options: Namespace) -> Database | None:
     return Database.from_environment() if options.database else None
 
@@ -150,6 +156,7 @@ def _show(frame: DataFrame) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("tripflow", description=__doc__)
+    parser.add_argument("--spark-log-level", default="ERROR", help="for Spark's own messages")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *option_sets: Callable[[ArgumentParser], None]) -> None:

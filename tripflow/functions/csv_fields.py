@@ -66,9 +66,10 @@ def conforms(record: Column | str, sql_types: Sequence[str]) -> Column:
 
     One match over the whole text decides, which keeps the plan small however wide the file is.
     """
-    first, *others = map(_field_pattern, sql_types)
-    rest = "".join(rf"(?:,{pattern}|\z)" for pattern in others)
-    return as_column(record).rlike(rf"\A{first}{rest}\z")
+    *leading, last = map(_field_pattern, sql_types)
+    # Atomic groups, so that a bad field does not make the ones before it try again.
+    start = "".join(rf"(?>{pattern}(?:,|\z))" for pattern in leading)
+    return as_column(record).rlike(rf"\A{start}{last}\z")
 
 
 def has_form(value: Column, sql_type: Column) -> Column:

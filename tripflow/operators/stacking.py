@@ -31,7 +31,7 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     }
     return reduce(
         lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
-        (_as_text(frame, clashing) for frame in frames),
+        (_as_text(frame, clashing) for frame in frames) if clashing else frames,
     )
 
 

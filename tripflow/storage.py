@@ -175,7 +175,7 @@ class Staging:
 def staging_under(root: Location, keep_if_noted: str | None = None) -> Iterator[Staging]:
     """Open a new staging folder under ``root``; what is not published from it is discarded.
 
-    After an error, a folder that holds the file ``keep_if_noted`` stays for the next job to finish.
+    After an error, it stays for the next job to finish if a name in it matches ``keep_if_noted``.
     """
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid.uuid4().hex}"
     folder = root / STAGING_FOLDER / run
@@ -185,5 +185,5 @@ def staging_under(root: Location, keep_if_noted: str | None = None) -> Iterator[
         yield Staging(folder, root / HISTORY_FOLDER / run)
         finished = True
     finally:
-        if finished or not (keep_if_noted and (folder / keep_if_noted).exists()):
+        if finished or not (keep_if_noted and any(folder.glob(keep_if_noted))):
             folder._file_system.delete(folder._path, True)

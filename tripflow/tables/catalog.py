@@ -58,7 +58,8 @@ def define_external(
     if schema is None:
         schema = spark.read.parquet(pattern, mergeSchema=True).schema
     drop_table(spark, table)
-    spark.catalog.createTable(table, pattern, "parquet", schema)
+    # If told the pattern, a Hive metastore would create a folder of that very name.
+    spark.catalog.createTable(table, pattern, "parquet", schema, skipHiveMetadata="true")
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:

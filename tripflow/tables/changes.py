@@ -24,9 +24,11 @@ BATCH_NOTES_FOLDER = "_batches"
 # The folder name that Spark gives a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# In a staging folder: the new files, the note that they are complete, and the note that the
-# partitions which they replace are gone.
-_ROWS, _READY, _CLEARED = "rows", "ready.json", "cleared"
+# The note is renamed as the change goes on: the new files are complete, the partitions that they
+# replace are gone, and the new files are in place.
+_WRITTEN, _CLEARED, _DONE = "pending_written", "pending_cleared", "done"
+_PENDING = "pending_*"
+_ROWS = "rows"
 
 
 def rewrite_partitions(rows: DataFrame, table: str, values: Collection) -> None:
@@ -40,7 +42,7 @@ def rewrite_partitions(rows: DataFrame, table: str, values: Collection) -> None:
 def append_once(rows: DataFrame, table: str, batch_name: str) -> None:
     """Add rows as new files, unless a batch of that name was added before."""
     info = finish_changes(rows.sparkSession, table)
-    if not (info.location / BATCH_NOTES_FOLDER / batch_name).exists():
+    if not _batch_note(info, batch_name).exists():
         _stage_and_apply(rows, table, batch_name=batch_name)
 
 
@@ -62,7 +64,7 @@ def upsert(changes: DataFrame, table: str, keys: Sequence[str], partition_column
 def finish_changes(spark: SparkSession, table: str) -> TableInfo:
     """Complete a change that an earlier job left unfinished, if there is one."""
     info = describe(spark, table)
-    for note in (info.location / STAGING_FOLDER).glob(f"*/{_READY}"):
+    for note in (info.location / STAGING_FOLDER).glob(f"*/{_PENDING}"):
         _apply(spark, table, info, note.parent)
     return info
 
@@ -72,35 +74,51 @@ def _stage_and_apply(
 ) -> None:
     spark = rows.sparkSession
     info = describe(spark, table)
-    if not info.is_managed or len(info.partition_columns) != 1:
-        raise ValueError(f"{table} is not a managed table with one partition column")
-    with staging_under(info.location, keep_if_noted=_READY) as staging:
-        writer = in_table_order(rows, table).write.partitionBy(*info.partition_columns)
-        writer.parquet(str(staging.folder / _ROWS))
-        note = {"replaced": list(replaced), "batch_name": batch_name}
-        (staging.folder / _READY).write_text(json.dumps(note, default=str))
+    column = _partition_column(table, info)
+    with staging_under(info.location, keep_if_noted=_PENDING) as staging:
+        new_files = staging.folder / _ROWS
+        in_table_order(rows, table).write.parquet(str(new_files), partitionBy=column)
+        filled = [folder.name for folder in new_files.glob("*")]
+        note = {"replaced": list(replaced), "filled": filled, "batch_name": batch_name}
+        (staging.folder / _WRITTEN).write_text(json.dumps(note, default=str))
         _apply(spark, table, info, staging.folder)
 
 
 def _apply(spark: SparkSession, table: str, info: TableInfo, staged: Location) -> None:
-    """Do whatever remains to be done of a staged change; nothing, if it is complete."""
-    (column,) = info.partition_columns
-    note = json.loads((staged / _READY).read_text())
-    if not (staged / _CLEARED).exists():
-        partitions.drop_partitions(spark, table, [{column: value} for value in note["replaced"]])
-        (staged / _CLEARED).write_text("")
-    if note["batch_name"]:
-        added = info.location / BATCH_NOTES_FOLDER / note["batch_name"]
-        if not added.exists():
-            added.write_text("")
-    files = list((staged / _ROWS).glob("*=*/*"))
-    values = {_partition_value(file.parent) for file in files}
-    partitions.add_partitions(spark, table, [{column: value} for value in values])
-    for file in files:
-        file.move_to(info.location / file.parent.name / file.name)
+    """Do whatever remains to be done of a staged change."""
+    column = _partition_column(table, info)
+    if (staged / _WRITTEN).exists():
+        replaced = json.loads((staged / _WRITTEN).read_text())["replaced"]
+        partitions.drop_partitions(spark, table, [{column: value} for value in replaced])
+        (staged / _WRITTEN).move_to(staged / _CLEARED)
+    note = json.loads((staged / _CLEARED).read_text())
+    for folder in (staged / _ROWS).glob("*"):
+        _merge(folder, info.location / folder.name)
+    partitions.add_partitions(spark, table, [{column: _value(name)} for name in note["filled"]])
+    if note["batch_name"] and not _batch_note(info, note["batch_name"]).exists():
+        _batch_note(info, note["batch_name"]).write_text("")
+    (staged / _CLEARED).move_to(staged / _DONE)
     spark.catalog.refreshTable(table)
 
 
-def _partition_value(folder: Location) -> str | None:
-    value = unquote(folder.name.partition("=")[2])
+def _merge(folder: Location, target: Location) -> None:
+    if not target.exists():
+        folder.move_to(target)
+        return
+    for file in folder.glob("*"):
+        file.move_to(target / file.name)
+
+
+def _batch_note(info: TableInfo, batch_name: str) -> Location:
+    return info.location / BATCH_NOTES_FOLDER / batch_name
+
+
+def _partition_column(table: str, info: TableInfo) -> str:
+    if not info.is_managed or len(info.partition_columns) != 1:
+        raise ValueError(f"{table} is not a managed table with one partition column")
+    return info.partition_columns[0]
+
+
+def _value(folder_name: str) -> str | None:
+    value = unquote(folder_name.partition("=")[2])
     return None if value == NULL_PARTITION else value

@@ -19,7 +19,7 @@ from tripflow.tables import catalog, changes, partitions
 Day = date | None
 
 # In a write of at most this size no day needs splitting, which saves the pass that samples ranges.
-ONE_FILE_PER_DAY_BYTES = 16 * 1024 * 1024
+ONE_FILE_PER_DAY_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -69,9 +69,8 @@ class DayTable:
         return days
 
     def append_once(self, rows: DataFrame, batch_name: str) -> None:
-        """Add a batch, sorted within each file, unless a batch of that name was added before."""
-        by_day = self._spread_by_day(self._with_day(rows))
-        changes.append_once(by_day.sortWithinPartitions(*self._order), self.name, batch_name)
+        """Add a batch, clustered in itself, unless a batch of that name was added before."""
+        changes.append_once(self._clustered(self._with_day(rows)), self.name, batch_name)
 
     def recluster(self, days: Collection[Day]) -> None:
         """Rewrite these days clustered and in few files; their rows do not change."""
@@ -106,16 +105,11 @@ class DayTable:
     def _rows_of(self, days: Collection[Day]) -> DataFrame:
         return self.read(with_day=True).where(is_one_of(self.day_column, days))
 
-    def _spread_by_day(self, rows: DataFrame) -> DataFrame:
-        """Bring each day's rows together; a day that is too large for one file is split."""
-        if estimated_bytes(rows) <= ONE_FILE_PER_DAY_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
-        return rows.hint("rebalance", self.day_column)
-
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        if self.cluster_column is None or estimated_bytes(rows) <= ONE_FILE_PER_DAY_BYTES:
-            spread = self._spread_by_day(rows)
+        if estimated_bytes(rows) <= ONE_FILE_PER_DAY_BYTES:
+            spread = rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
         else:
             # With the input partition as the last key, one busy day and value can span many tasks.
+            # Unlike a row number, it is the same when a task that reads a shuffle is retried.
             spread = spread_by_range(rows, *self._order, F.spark_partition_id())
         return spread.sortWithinPartitions(*self._order)
