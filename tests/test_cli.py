@@ -4,6 +4,8 @@ import pytest
 
 from tests.support import assert_same_rows, at, write_gzip
 from tripflow.cli import main
+from tripflow.commands import CHECKS
+from tripflow.feeds import YELLOW
 
 
 @pytest.fixture
@@ -60,6 +62,26 @@ def test_drift_and_quarantine_go_by_month(run, spark, tmp_path, dataset):
     assert_same_rows(spark.table(table), [february])
 
 
+def test_parquet_files_are_checked_merged_and_followed(run, spark, tmp_path, dataset):
+    columns = dict.fromkeys((YELLOW.pickup_time, YELLOW.dropoff_time), [at("2024-03-02")] * 2)
+    columns |= dict.fromkeys(("VendorID", "PULocationID", "DOLocationID"), [1, 1])
+    columns |= dict.fromkeys(("trip_distance", "fare_amount", "total_amount"), [6.0, -6.0])
+    (tmp_path / "files").mkdir()
+    pq.write_table(pa.table(columns), tmp_path / "files/yellow_tripdata_2024-03.parquet")
+    source = ("--source", tmp_path / "files")
+    reports = {check: run("check", "yellow", check, *source) for check in CHECKS}
+    assert {status for status, _ in reports.values()} == {0}
+    assert "|2024-03-01|1|1|1|6.0|" in reports["reversals"][1]
+    assert run("merge", "yellow", f"{dataset}.merged", *source) == (0, "")
+    assert spark.table(f"{dataset}.merged").count() == 2
+
+    spark.sql("SELECT 1 AS locationid, 'Harbor' AS zone_name").write.saveAsTable(f"{dataset}.zones")
+    for kept, rows in {"trips": 2, "daily-counts": 1, "daily-revenue": 1}.items():
+        table, progress = f"{dataset}.{kept.replace('-', '_')}", ("--checkpoint", tmp_path / kept)
+        run("follow", "yellow", kept, table, *source, *progress, "--zone-table", f"{dataset}.zones")
+        assert spark.table(table).count() == rows
+
+
 def test_from_parquet_files_to_a_warehouse(run, tmp_path, dataset):
     trips = pa.table({"VendorID": [6], "tpep_dropoff_datetime": [at("2024-03-02")]})
     pq.write_table(trips, tmp_path / "yellow_tripdata_2024-03.parquet")

@@ -12,7 +12,12 @@ from tests.support import assert_same_rows, at, data_files
 from tripflow.feeds import GREEN, YELLOW, FeedMonth
 from tripflow.plans.outcomes import IncompleteLoad
 from tripflow.plans.reporting import load_unified_feed
-from tripflow.plans.warehouse import build_warehouse, land_parquet_months, verify_parquet_months
+from tripflow.plans.warehouse import (
+    build_warehouse,
+    land_parquet_months,
+    merge_files,
+    verify_parquet_months,
+)
 from tripflow.storage import Location
 from tripflow.tables import catalog, changes
 from tripflow.tables.day_table import DayTable
@@ -173,3 +178,30 @@ def test_a_stopped_warehouse_build_is_completed_by_running_it_again(spark, tmp_p
     write_trips(tmp_path / "lake/yellow/2024/later.parquet", 5)
     assert catalog.read_current(spark, warehouse.external).count() == 5
     assert catalog.read_current(spark, warehouse.managed).count() == 4
+
+
+def test_merged_files_replace_their_earlier_editions_and_bring_new_columns(
+    spark, tmp_path, dataset
+):
+    table = DayTable(spark, f"{dataset}.trips", YELLOW.dropoff_time, "vendorid")
+    january, february = (f"yellow_tripdata_2024-0{month}.parquet" for month in (1, 2))
+    write_trips(tmp_path / "first" / january, 1, 1)
+    write_trips(tmp_path / "first" / february, 2)
+    write_trips(tmp_path / "first/green_tripdata_2024-01.parquet", 9)
+    merge_files(table, tmp_path / "first", YELLOW)
+    write_file(
+        tmp_path / "later" / january,
+        vendorid=pa.array([3], pa.int32()),
+        tpep_dropoff_datetime=[at("2024-01-31")],
+        airport_fee=[1.5],
+    )
+    assert len(merge_files(table, tmp_path / "later", YELLOW)) == 2
+    stored = table.read().select("source_file", "vendorid", "airport_fee")
+    assert_same_rows(stored, [(january, 3, 1.5), (february, 2, None)])
+
+
+def test_files_are_not_merged_into_a_table_whose_rows_name_no_file(spark, tmp_path, dataset):
+    table = DayTable(spark, f"{dataset}.trips", YELLOW.dropoff_time)
+    table.replace(spark.read.parquet(str(write_trips(tmp_path / "trips.parquet", 1))))
+    with pytest.raises(ValueError, match="which file"):
+        merge_files(table, tmp_path, YELLOW)

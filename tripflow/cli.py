@@ -4,30 +4,22 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tripflow.feeds import FEEDS, months_between
-from tripflow.operators.questions import MonthQuestions
-from tripflow.operators.zones import Zones
-from tripflow.plans import audits, ingest, monthly, warehouse
-from tripflow.plans.outcomes import IncompleteLoad, Outcome, Status, require_loaded
-from tripflow.session import build_session, persisted, small_frame
+from tripflow import commands
+from tripflow.feeds import FEEDS
+from tripflow.plans import ingest
+from tripflow.plans.outcomes import IncompleteLoad
+from tripflow.session import build_session
 from tripflow.sources.csv_checks import MAX_BAD_RECORDS
-from tripflow.sources.deliveries import Delivery, newest_deliveries
-from tripflow.sources.listing import uncompressed_sizes
-from tripflow.streaming.catchup import catch_up
-from tripflow.tables.database import Database
-from tripflow.tables.monthly import MonthlyTables
 
 log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], None]
 
-SHOWN_ROWS = 1000
-
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     options = _parser().parse_args(arguments)
@@ -41,85 +33,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
-def _ingest(spark: SparkSession, options: Namespace) -> None:
-    """Replace a table by a .parquet or .csv.gz trip file."""
-    database = _database(options)
-    ingest.ingest_trips(spark, options.source, options.table, database, options.time_format)
-
-
-def _ingest_zones(spark: SparkSession, options: Namespace) -> None:
-    """Replace a table by the zone lookup CSV."""
-    ingest.ingest_zones(spark, options.source, options.table, _database(options))
-
-
-def _answer(spark: SparkSession, options: Namespace) -> None:
-    """Answer the four standard questions about a month of trips."""
-    questions = MonthQuestions(FEEDS[options.feed], options.revenue_day, options.tip_zone)
-    zones = Zones(spark.table(options.zone_table), name_column=options.zone_column)
-    _show(questions.answer_all(spark.table(options.table), zones))
-
-
-def _load(spark: SparkSession, options: Namespace) -> None:
-    """Land and load one month of gzip CSV deliveries, or backfill a range of months."""
-    tables = MonthlyTables(spark, options.warehouse)
-    places = (options.inbox, options.lake)
-    outcomes = monthly.backfill(tables, *places, *_month_range(options), _rules(options))
-    _finish_load(tables, outcomes, options.dataset)
-
-
-def _catch_up(spark: SparkSession, options: Namespace) -> None:
-    """Land and load whatever has been delivered since the last run."""
-    tables = MonthlyTables(spark, options.warehouse)
-    outcomes = catch_up(
-        tables, options.inbox, options.checkpoint, options.first, options.lake, _rules(options)
-    )
-    _finish_load(tables, outcomes, options.dataset)
-
-
-def _verify(spark: SparkSession, options: Namespace) -> None:
-    """Check the loaded months against the calendar and the deliveries."""
-    tables = MonthlyTables(spark, options.warehouse)
-    with persisted(audits.verify_loads(tables, options.inbox, *_month_range(options))) as report:
-        _show(report.orderBy("feed", "period"))
-        audits.require_verified(report)
-
-
-def _drift(spark: SparkSession, options: Namespace) -> None:
-    """List the columns that were added, removed or retyped from one month to the next."""
-    drift = audits.schema_drift(spark, _deliveries(spark, options))
-    _show(drift.orderBy("feed", "period", "column_name"))
-
-
-def _quarantine(spark: SparkSession, options: Namespace) -> None:
-    """Keep the months' bad records, each with its reason and original text, in a table."""
-    audits.quarantine_months(spark, _deliveries(spark, options), options.table)
-
-
-def _land(spark: SparkSession, options: Namespace) -> None:
-    """Land monthly Parquet files in the lake and verify them."""
-    months = (options.feed, options.year, options.months)
-    _show(warehouse.land_parquet_months(spark, options.source, options.lake, *months))
-
-
-def _build(spark: SparkSession, options: Namespace) -> None:
-    """Land a feed's Parquet files and build its external, managed and partitioned tables."""
-    feed = FEEDS[options.feed]
-    warehouse.build_warehouse(spark, options.source, options.lake, options.dataset, feed)
-
-
-def _gzip_size(spark: SparkSession, options: Namespace) -> None:
-    """Measure the uncompressed size of gzip files."""
-    paths = dict(enumerate(dict.fromkeys(options.paths)))
-    names = small_frame(spark, paths.items(), "file_id bigint, path string")
-    sizes = names.join(uncompressed_sizes(spark, paths), "file_id")
-    _show(sizes.orderBy("file_id").drop("file_id"))
-
-
-def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a SQL statement on the catalog's tables."""
-    _show(spark.sql(options.statement))
-
-
 def _session(log_level: str) -> SparkSession:
     # With this setting, SQL written for PostgreSQL keeps its "QuotedNames".
     settings = {"spark.sql.ansi.doubleQuotedIdentifiers": "true"}
@@ -128,59 +41,36 @@ def _session(log_level: str) -> SparkSession:
     return spark
 
 
-def _database(options: Namespace) -> Database | None:
-    return Database.from_environment() if options.database else None
-
-
-def _month_range(options: Namespace) -> tuple[Iterable[str], str, str]:
-    return options.feed or FEEDS, options.first, options.last or options.first
-
-
-def _deliveries(spark: SparkSession, options: Namespace) -> list[Delivery]:
-    return newest_deliveries(spark, options.inbox, months_between(*_month_range(options)))
-
-
-def _rules(options: Namespace) -> monthly.LoadRules:
-    return monthly.LoadRules(options.max_bad_records, options.detect_types)
-
-
-def _finish_load(tables: MonthlyTables, outcomes: Sequence[Outcome], dataset: str | None) -> None:
-    if dataset:
-        tables.register(dataset, {o.month for o in outcomes if o.status == Status.LOADED})
-    require_loaded(outcomes)
-
-
-def _show(frame: DataFrame) -> None:
-    frame.show(SHOWN_ROWS, truncate=False)
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("tripflow", description=__doc__)
     parser.add_argument("--spark-log-level", default="ERROR", help="for Spark's own messages")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *option_sets: Callable[[ArgumentParser], None]) -> None:
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         for add_options in option_sets:
             add_options(options)
 
-    add("ingest", _ingest, _file_options, _trip_file_options)
-    add("ingest-zones", _ingest_zones, _file_options, _zone_file_options)
-    add("answer", _answer, _question_options)
-    add("load", _load, _inbox_options, _range_options, _warehouse_options, _load_options)
-    add("catch-up", _catch_up, _inbox_options, _warehouse_options, _load_options, _stream_options)
-    add("verify", _verify, _inbox_options, _range_options, _warehouse_options)
-    add("drift", _drift, _inbox_options, _range_options)
-    add("quarantine", _quarantine, _inbox_options, _range_options, _quarantine_options)
-    add("land", _land, _parquet_options, _landing_options)
-    add("build", _build, _parquet_options, lambda options: options.add_argument("dataset"))
-    add("gzip-size", _gzip_size, lambda options: options.add_argument("paths", nargs="+"))
-    add("sql", _sql, lambda options: options.add_argument("statement"))
+    add("ingest", commands.ingest_trips, _file, _trip_file)
+    add("ingest-zones", commands.ingest_zones, _file, _zone_file)
+    add("answer", commands.answer, _question, _lookup)
+    add("load", commands.load, _inbox, _range, _warehouse, _load)
+    add("catch-up", commands.load_arrivals, _inbox, _warehouse, _load, _stream)
+    add("verify", commands.verify, _inbox, _range, _warehouse)
+    add("drift", commands.drift, _inbox, _range)
+    add("quarantine", commands.quarantine, _inbox, _range, _quarantine)
+    add("land", commands.land, _parquet, _lake, _landing)
+    add("build", commands.build, _parquet, _lake, _dataset)
+    add("check", commands.check, _parquet, _check)
+    add("merge", commands.merge, _parquet, lambda options: options.add_argument("table"))
+    add("follow", commands.follow, _parquet, _follow, _stream, _lookup)
+    add("gzip-size", commands.gzip_size, lambda options: options.add_argument("paths", nargs="+"))
+    add("sql", commands.sql, lambda options: options.add_argument("statement"))
     return parser
 
 
-def _file_options(options: ArgumentParser) -> None:
+def _file(options: ArgumentParser) -> None:
     options.add_argument("source", help="a file, or a folder of parts")
     options.add_argument(
         "--database",
@@ -189,61 +79,80 @@ def _file_options(options: ArgumentParser) -> None:
     )
 
 
-def _trip_file_options(options: ArgumentParser) -> None:
+def _trip_file(options: ArgumentParser) -> None:
     options.add_argument("table")
     options.add_argument(
         "--time-format", action="append", default=[], help="a pattern to accept besides ISO 8601"
     )
 
 
-def _zone_file_options(options: ArgumentParser) -> None:
+def _zone_file(options: ArgumentParser) -> None:
     options.add_argument("table", nargs="?", default=ingest.ZONE_TABLE)
 
 
-def _question_options(options: ArgumentParser) -> None:
+def _question(options: ArgumentParser) -> None:
     options.add_argument("feed", choices=FEEDS)
     options.add_argument("table")
     options.add_argument("--revenue-day", required=True, type=date.fromisoformat)
     options.add_argument("--tip-zone", required=True, help="the pickup zone whose tips to compare")
+
+
+def _lookup(options: ArgumentParser) -> None:
     options.add_argument("--zone-table", default=ingest.ZONE_TABLE)
     options.add_argument("--zone-column", default="zone_name", help="the lookup's name column")
 
 
-def _inbox_options(options: ArgumentParser) -> None:
+def _inbox(options: ArgumentParser) -> None:
     options.add_argument("first", help="the first month, as YYYY-MM or a date in it")
     options.add_argument("--inbox", required=True, help="where deliveries arrive")
 
 
-def _warehouse_options(options: ArgumentParser) -> None:
+def _warehouse(options: ArgumentParser) -> None:
     options.add_argument("--warehouse", required=True, help="where the monthly tables are")
 
 
-def _quarantine_options(options: ArgumentParser) -> None:
+def _quarantine(options: ArgumentParser) -> None:
     options.add_argument("--table", required=True, help="the catalog table for the bad records")
 
 
-def _range_options(options: ArgumentParser) -> None:
+def _range(options: ArgumentParser) -> None:
     options.add_argument("last", nargs="?", help="the last month; by default the first")
     options.add_argument("--feed", action="append", choices=FEEDS, help="by default all feeds")
 
 
-def _load_options(options: ArgumentParser) -> None:
-    options.add_argument("--lake", required=True, help="where deliveries are kept")
+def _load(options: ArgumentParser) -> None:
+    _lake(options)
     options.add_argument("--dataset", help="also name the loaded months in this catalog dataset")
     options.add_argument("--max-bad-records", type=int, default=MAX_BAD_RECORDS, help="per file")
     options.add_argument("--detect-types", action="store_true", help="take types from the values")
 
 
-def _stream_options(options: ArgumentParser) -> None:
+def _stream(options: ArgumentParser) -> None:
     options.add_argument("--checkpoint", required=True, help="where progress is kept between runs")
 
 
-def _parquet_options(options: ArgumentParser) -> None:
+def _parquet(options: ArgumentParser) -> None:
     options.add_argument("feed", choices=FEEDS)
-    options.add_argument("--source", required=True, help="the folder with the Parquet files")
-    options.add_argument("--lake", required=True)
+    options.add_argument("--source", required=True, help="the folder with the feed's Parquet files")
+
+
+def _lake(options: ArgumentParser) -> None:
+    options.add_argument("--lake", required=True, help="where delivered files are kept")
+
+
+def _dataset(options: ArgumentParser) -> None:
+    options.add_argument("dataset", help="the catalog namespace for the tables")
+
+
+def _check(options: ArgumentParser) -> None:
+    options.add_argument("check", choices=commands.CHECKS)
+
+
+def _follow(options: ArgumentParser) -> None:
+    options.add_argument("keep", choices=("trips", "daily-counts", "daily-revenue"))
+    options.add_argument("table")
 
 
-def _landing_options(options: ArgumentParser) -> None:
+def _landing(options: ArgumentParser) -> None:
     options.add_argument("year", type=int)
     options.add_argument("months", type=int, nargs="+", help="month numbers, such as 1 2 3")

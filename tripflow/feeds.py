@@ -37,15 +37,31 @@ DECIMAL_COLUMNS = ("trip_distance", *CHARGE_COLUMNS, "total_amount")
 
 @dataclass(frozen=True)
 class Feed:
-    """A fleet's stream of trips. Feeds differ in the names of their two time columns."""
+    """A fleet's stream of trips: the columns of its files, and which hold its two times."""
 
     name: str
     pickup_time: str
     dropoff_time: str
+    columns: str
 
-
-GREEN = Feed("green", "lpep_pickup_datetime", "lpep_dropoff_datetime")
-YELLOW = Feed("yellow", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+    @property
+    def schema(self) -> str:
+        """The columns with their declared types, as DDL."""
+        return ", ".join(f"{name} {declared_type(name)}" for name in self.columns.split())
+
+
+_GREEN_COLUMNS = """
+    vendorid lpep_pickup_datetime lpep_dropoff_datetime store_and_fwd_flag ratecodeid pulocationid
+    dolocationid passenger_count trip_distance fare_amount extra mta_tax tip_amount tolls_amount
+    ehail_fee improvement_surcharge total_amount payment_type trip_type congestion_surcharge
+"""
+_YELLOW_COLUMNS = """
+    vendorid tpep_pickup_datetime tpep_dropoff_datetime passenger_count trip_distance ratecodeid
+    store_and_fwd_flag pulocationid dolocationid payment_type fare_amount extra mta_tax tip_amount
+    tolls_amount improvement_surcharge total_amount congestion_surcharge airport_fee
+"""
+GREEN = Feed("green", "lpep_pickup_datetime", "lpep_dropoff_datetime", _GREEN_COLUMNS)
+YELLOW = Feed("yellow", "tpep_pickup_datetime", "tpep_dropoff_datetime", _YELLOW_COLUMNS)
 FEEDS = {feed.name: feed for feed in (GREEN, YELLOW)}
 
 
@@ -59,11 +75,6 @@ def declared_type(column: str) -> str:
     return "double" if name in DECIMAL_COLUMNS else "string"
 
 
-def declared_schema(columns: Iterable[str]) -> str:
-    """These trip columns with their declared types, as DDL."""
-    return ", ".join(f"{name} {declared_type(name)}" for name in columns)
-
-
 def period_of(month: str | date) -> str:
     """The ``YYYYMM`` of a date, or of text written ``YYYYMM``, ``YYYY-MM`` or ``YYYY-MM-DD``."""
     if isinstance(month, date):

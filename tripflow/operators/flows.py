@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import join_lookup
-from tripflow.workspace import shared_folder
+from tripflow.workspace import checkpointed
 
 DAMPING = 0.85
 TOLERANCE = 1e-13
@@ -33,12 +33,10 @@ def rank_locations(
     The trips are read once and reduced to one row per route. If the routes prove to be few, the
     steps run on arrays; otherwise each step is a join.
     """
-    shared_folder(trips.sparkSession)
-    routes = (
+    routes = checkpointed(
         trips.dropna(subset=["pulocationid", "dolocationid"])
         .groupBy(F.col("pulocationid").alias("origin"), F.col("dolocationid").alias("destination"))
         .agg(F.count("*").alias("trips"))
-        .checkpoint()
     )
     locations = (
         routes.selectExpr("stack(2, origin, trips, 0L, destination, 0L, trips)")
@@ -82,11 +80,10 @@ def _rank_by_joins(
             .agg(F.sum(F.col("share") * F.col("trips")).alias("inflow"))
         )
         score = damping * F.coalesce("inflow", F.lit(0.0)) + (1 - damping * moving) / count
-        ranked = (
+        ranked = checkpointed(
             ranked.join(inflows, "locationid", "left")
             .withColumns({"score": score, "change": F.abs(score - F.col("score"))})
             .drop("inflow")
-            .checkpoint()
         )
         moving_score = F.when(has_pickups, F.col("score"))
         change, moving = ranked.agg(F.sum("change"), F.sum(moving_score)).first()

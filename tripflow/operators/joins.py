@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.session import estimated_bytes
+from tripflow.sizing import estimated_bytes
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 SALT_BUCKETS = 32

@@ -12,20 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.feeds import Feed
+from tripflow.feeds import CHARGE_COLUMNS, Feed
 from tripflow.functions.predicates import Moment, wall_clock
 
 CARD_PAYMENT = 1
 MAX_FARE = 500
 # What the meter adds to the fare before the rider chooses a tip.
-SURCHARGES = (
-    "extra",
-    "mta_tax",
-    "tolls_amount",
-    "improvement_surcharge",
-    "congestion_surcharge",
-    "airport_fee",
-)
+SURCHARGES = set(CHARGE_COLUMNS) - {"fare_amount", "tip_amount"}
 # An hour with fewer trips takes the share of the whole day.
 MIN_TRIPS_PER_HOUR = 100
 _SHARE_STEPS = 1000

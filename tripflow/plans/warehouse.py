@@ -16,9 +16,10 @@ from tripflow.operators.stacking import stack
 from tripflow.operators.trips import distinct_vendors
 from tripflow.plans.outcomes import IncompleteLoad, Status
 from tripflow.session import small_frame
+from tripflow.sources.parquet_files import feed_files, read_feed_files
 from tripflow.storage import AnyPath, Location
 from tripflow.tables import catalog
-from tripflow.tables.day_table import DayTable
+from tripflow.tables.day_table import Day, DayTable
 from tripflow.tables.inspection import ScanCost, measure_range_query
 from tripflow.tables.lake import land, parquet_lake_path
 
@@ -112,19 +113,30 @@ def build_warehouse(
     ``{feed}/other/``; other feeds' monthly files are left out. Every step replaces what it
     writes, so after a stop, running the job again completes the build.
     """
-    sources = {}
-    for file in Location.of(spark, source).glob(f"*{PARQUET_SUFFIX}"):
-        month = FeedMonth.from_file_name(file.name, PARQUET_SUFFIX)
-        if month is None:
-            sources[f"{feed.name}/other/{file.name}"] = file
-        elif month.feed == feed.name:
-            sources[parquet_lake_path(month)] = file
+    sources = {
+        parquet_lake_path(month) if month else f"{feed.name}/other/{file.name}": file
+        for file, month in feed_files(spark, source, feed).items()
+    }
     land(spark, sources, lake)
     warehouse = Warehouse(spark, dataset, feed)
     warehouse.build(f"{Location.of(spark, lake).pattern}/{feed.name}/*/*{PARQUET_SUFFIX}")
     return warehouse
 
 
+def merge_files(table: DayTable, source: AnyPath, feed: Feed) -> set[Day]:
+    """Put the new and reissued Parquet files in ``source`` into a partitioned table.
+
+    The table remembers each row's ``source_file``, so a file replaces the rows of its earlier
+    edition. The table is created, or gains columns, as needed. Returns the days rewritten.
+    """
+    rows = read_feed_files(table.spark, source, feed)
+    table.create(rows.schema)
+    if "source_file" not in table.read().columns:
+        raise ValueError(f"{table.name} does not say which file each of its rows came from")
+    catalog.add_new_columns(table.spark, table.name, rows.schema)
+    return table.replace_by_key(rows, "source_file")
+
+
 def land_parquet_months(
     spark: SparkSession, source: AnyPath, lake: AnyPath, feed: str, year: int, months: Iterable[int]
 ) -> DataFrame:

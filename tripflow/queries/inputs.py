@@ -12,25 +12,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.feeds import GREEN, declared_schema
+from tripflow.feeds import GREEN, YELLOW
 from tripflow.operators.questions import MonthQuestions
 from tripflow.operators.zones import Zones
 
-_YELLOW_COLUMNS = """
-    source_file vendorid tpep_pickup_datetime tpep_dropoff_datetime passenger_count trip_distance
-    ratecodeid store_and_fwd_flag pulocationid dolocationid payment_type fare_amount extra mta_tax
-    tip_amount tolls_amount improvement_surcharge total_amount congestion_surcharge airport_fee
-"""
-_GREEN_COLUMNS = """
-    vendorid lpep_pickup_datetime lpep_dropoff_datetime store_and_fwd_flag ratecodeid pulocationid
-    dolocationid passenger_count trip_distance fare_amount extra mta_tax tip_amount tolls_amount
-    ehail_fee improvement_surcharge total_amount payment_type trip_type congestion_surcharge
-"""
 # The typed tables' schemas. Declaring one saves the job that would read it from a file.
 SCHEMAS = {
-    "yellow_trips": declared_schema(_YELLOW_COLUMNS.split()),
-    "yellow_reissue": declared_schema(_YELLOW_COLUMNS.split()),
-    "green_trips": declared_schema(_GREEN_COLUMNS.split()),
+    "yellow_trips": f"source_file string, {YELLOW.schema}",
+    "yellow_reissue": f"source_file string, {YELLOW.schema}",
+    "green_trips": GREEN.schema,
     "taxi_zones": "locationid bigint, borough string, zone_name string, service_zone string",
 }
 

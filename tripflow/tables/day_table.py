@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tripflow.functions.periods import day_of
 from tripflow.functions.predicates import Moment, in_closed_range, is_one_of, wall_clock
 from tripflow.operators.keys import KeySet
-from tripflow.session import estimated_bytes, spread_by_range
+from tripflow.sizing import estimated_bytes, spread_by_range
 from tripflow.tables import catalog, changes, partitions
 
 Day = date | None
