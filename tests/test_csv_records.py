@@ -13,7 +13,13 @@ from tests.support import assert_same_rows, at, plan_of, write_gzip
 from tripflow.functions.csv_fields import conforms
 from tripflow.sources import csv_checks, tasks
 from tripflow.sources.csv_inference import detect_layouts, infer_schemas
-from tripflow.sources.csv_records import UnreadableFile, open_csv_files, read_records, with_fields
+from tripflow.sources.csv_records import (
+    SPARE_FIELDS,
+    UnreadableFile,
+    open_csv_files,
+    read_records,
+    with_fields,
+)
 from tripflow.sources.listing import uncompressed_sizes
 
 HEADER = "VendorID,tpep_pickup_datetime,total_amount,remarks"
@@ -62,7 +68,8 @@ def as_record(fields):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_are_read_as_they_were_written(spark, opened, line_end):
+@pytest.mark.parametrize("verbatim", [False, True])
+def test_records_are_read_as_they_were_written(spark, opened, line_end, verbatim):
     generator = random.Random(2)
 
     def record():
@@ -72,7 +79,7 @@ def test_records_are_read_as_they_were_written(spark, opened, line_end):
     written = [[record() for _ in range(generator.randint(0, 8))] for _ in range(150)]
     files = opened(*(line_end.join(["a,b,c,d", *records]) for records in written))
     expected = [(file_id, record) for file_id, records in enumerate(written) for record in records]
-    assert_same_rows(read_records(spark, files), expected)
+    assert_same_rows(read_records(spark, files, verbatim), expected)
 
 
 def test_line_ends_may_change_within_a_file(spark, opened):
@@ -80,6 +87,14 @@ def test_line_ends_may_change_within_a_file(spark, opened):
     assert_same_rows(read_records(spark, files), [(0, "1,a"), (0, '2,"b\r"'), (0, "3")] * 50)
 
 
+def test_a_record_that_is_too_long_by_any_number_is_counted_and_kept_verbatim(spark, opened):
+    records = [f'"a"{"," * count}' for count in range(1, 3 * SPARE_FIELDS)]
+    files = opened("\n".join(["remarks", *records]))
+    assert_same_rows(csv_checks.check_budget(spark, files), [(0, len(records), len(records), True)])
+    expected = [(0, "too_many_fields", None, record) for record in records]
+    assert_same_rows(csv_checks.bad_records(spark, files), expected)
+
+
 def test_a_quote_that_never_closes_is_set_aside_with_all_that_it_swallowed(spark, opened):
     files = opened('id,remarks\n1,a\n2,"b\n3,c\n4,d')
     expected = [(0, "bad_quoting", None, '2,"b\n3,c\n4,d')]

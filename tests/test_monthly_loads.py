@@ -173,6 +173,20 @@ def test_detected_types_that_differ_between_months_are_reconciled(site):
     assert_same_rows(site.tables.read().select("size", "code"), [(1.0, "1")] * 20 + [(1.5, "a")])
 
 
+def test_an_empty_month_does_not_turn_the_detected_types_of_others_into_text(site):
+    site.deliver(JANUARY, ["1,1.5"])
+    site.deliver(FEBRUARY, [])
+    site.backfill(last="2021-02", rules=LoadRules(detect_types=True))
+    assert_same_rows(site.tables.read().select("pulocationid", "total_amount"), [(1, 1.5)])
+
+
+def test_a_quote_that_swallows_further_records_fails_its_file_only(site):
+    site.deliver(JANUARY, ["1,5", '1,"5', "1,6", "1,7"])
+    site.deliver(FEBRUARY, ["1,5", '1,"5"0'])
+    assert statuses(site.backfill(last="2021-02")) == ["failed", "loaded"]
+    assert [held.month for held in site.tables.held()] == [FEBRUARY]
+
+
 def test_counts_go_by_file_and_open_no_other_month(site):
     delivered = {JANUARY: ["1,5"], FEBRUARY: ["1,5"], MARCH: [], APRIL: OVER_BUDGET}
     for month, records in delivered.items():

@@ -57,8 +57,9 @@ def bad_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     values = F.expr(f"transform(fields, field -> {value_sql('field')})")
     first_broken = F.array_position(F.zip_with(values, types, has_form), False)
     column_name = F.when(F.col("reason") == "bad_value", F.get(names, first_broken - 1))
+    bad = read_records(spark, files, verbatim=True).where(~for_own_layout(files, Layout.is_good))
     return (
-        with_fields(read_records(spark, files).where(~for_own_layout(files, Layout.is_good)))
+        with_fields(bad)
         .withColumn("reason", reason)
         .withColumn("column_name", column_name)
         .selectExpr("file_id", "reason", "column_name", "record AS record_text")

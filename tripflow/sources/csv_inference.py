@@ -48,16 +48,19 @@ def detect_layouts(
 
     A few broken values do not turn a column into text: up to ``broken_share`` of them may miss
     the type, and a load then counts their records as bad. A fraction among whole numbers is not
-    broken; it makes the column a double. Repeats of the header line have no say.
+    broken; it makes the column a double. Repeats of the header line have no say. A column without
+    values keeps its declared type, so that it does not clash with the same column of other files.
     """
     header_line = for_own_layout(files, lambda layout: F.lit(",".join(layout.columns)))
     takes_part = (missing_fields(files) >= 0) & (F.lower("record") != header_line)
-    counts = _count_value_types(spark, files, takes_part)
+    counts = _count_value_types(spark, files, takes_part).where(F.col("filled_values") > 0)
     detected = counts.select("file_id", "column_name", _fitting_type(broken_share)).collect()
     types = {(file_id, name): sql_type for file_id, name, sql_type in detected}
 
     def detected_layout(file: CsvFile) -> Layout:
-        return replace(file.layout, types=tuple(types[file.file_id, name] for name in file.header))
+        declared = zip(file.header, file.layout.types, strict=True)
+        found = tuple(types.get((file.file_id, name), sql_type) for name, sql_type in declared)
+        return replace(file.layout, types=found)
 
     return [replace(file, layout=detected_layout(file)) for file in files]
 
@@ -70,10 +73,11 @@ def _count_value_types(
     def values_of(sql_type: str) -> Column:
         return F.count_if(F.col("type") == VALUE_TYPES.index(sql_type))
 
+    # A filter in place of this condition would be pushed below the split, and repeat it.
+    fields = F.when(takes_part, F.col("fields"))
     counts = (
         with_fields(read_records(spark, files))
-        .where(takes_part)
-        .select("file_id", F.posexplode("fields").alias("position", "field"))
+        .select("file_id", F.posexplode(fields).alias("position", "field"))
         .where(~F.col("field").isin("", '""'))
         .withColumn("value", F.expr(value_sql("field")))
         .withColumn("type", narrowest_type(F.col("value")))

@@ -30,13 +30,16 @@ SMALL_PART_BYTES = 1024 * 1024
 _BYTES_PER_TASK = 32 * 1024 * 1024
 _RECORDS_PER_BLOCK = 4096
 
-# Spark hands over the text only of a record that it cannot parse, so it is given a schema that no
-# record fits: a single date, in a format that no date is written in.
-_UNFIT_SCHEMA = "unfit date, original string"
-_READER_OPTIONS = {
+# Spark hands over the text only of a record that does not fit the schema. The usual schema is this
+# many fields wider than any header, so that only an absurdly long record can fit it.
+SPARE_FIELDS = 50
+# No record at all fits a single date in this format, but Spark takes twice as long to find out.
+_UNFIT_DATE = {
     "dateFormat": "'no record consists of just this text'",
     "enableDateTimeParsingFallback": False,
     "emptyValue": "empty",
+}
+_READER_OPTIONS = {
     "columnNameOfCorruptRecord": "original",
     "header": True,
     "multiLine": True,
@@ -116,10 +119,16 @@ def open_csv_files(spark: SparkSession, paths: Mapping[int, AnyPath]) -> list[Cs
 
 
 def read_records(
-    spark: SparkSession, files: Sequence[CsvFile], small_part_bytes: int = SMALL_PART_BYTES
+    spark: SparkSession,
+    files: Sequence[CsvFile],
+    verbatim: bool = False,
+    small_part_bytes: int = SMALL_PART_BYTES,
 ) -> DataFrame:
     """``file_id`` and the exact text of each ``record``; header lines and blank lines are none.
 
+    Unless ``verbatim``, which is slower, a record with just ``SPARE_FIELDS`` more fields than the
+    widest header comes with all of them emptied. It is too long either way.
+
     A gzip file, like any file with quoted line breaks, can only be read from its start. One that
     is large enough to leave the cluster idle hands its records on to further tasks.
     """
@@ -132,7 +141,7 @@ def read_records(
         groups[file.location.depth, file.part_bytes > share].append(file)
 
     def scan(group: list[CsvFile]) -> DataFrame:
-        records = _scan(spark, group)
+        records = _scan(spark, group, verbatim)
         if group[0].part_bytes <= share:
             return records
         task_count = math.ceil(_total_bytes(group) / _BYTES_PER_TASK)
@@ -203,13 +212,19 @@ def _fair_share(files: Sequence[CsvFile], parallelism: int, at_least: int) -> fl
     return max(at_least, 2 * _total_bytes(files) / parallelism)
 
 
-def _scan(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+def _scan(spark: SparkSession, files: Sequence[CsvFile], verbatim: bool) -> DataFrame:
     """One scan of files whose paths have the same depth."""
-    reader = spark.read.schema(_UNFIT_SCHEMA).options(**_READER_OPTIONS)
+    width = max(len(file.header) for file in files) + SPARE_FIELDS
+    reader = spark.read.options(**_READER_OPTIONS)
+    if verbatim:
+        reader = reader.schema("field_0 date, original string").options(**_UNFIT_DATE)
+    else:
+        fields = ", ".join(f"field_{position} string" for position in range(width))
+        reader = reader.schema(f"{fields}, original string")
     texts = reader.csv(sorted({file.location.pattern for file in files})).selectExpr(
         f"substring_index(_metadata.file_path, '/', {files[0].location.depth}) AS url",
-        # Spark refuses to read the original text alone.
-        "coalesce(original, string(unfit)) AS record",
+        # Spark refuses to read the original text alone, so a field is read and thrown away.
+        f"coalesce(original, string(nullif(field_0, field_0)), repeat(',', {width - 1})) AS record",
     )
     records = texts.where("record <> ''")
     if len(files) == 1:
