@@ -6,6 +6,8 @@ from tests.support import assert_same_rows, at, write_gzip
 from tripflow.cli import main
 from tripflow.commands import CHECKS
 from tripflow.feeds import YELLOW
+from tripflow.tables.day_table import DayTable
+from tripflow.tables.inspection import unclustered_days
 
 
 @pytest.fixture
@@ -82,6 +84,18 @@ def test_parquet_files_are_checked_merged_and_followed(run, spark, tmp_path, dat
         assert spark.table(table).count() == rows
 
 
+def test_recluster_finds_the_days_that_need_it(run, spark, dataset):
+    table = DayTable(spark, f"{dataset}.trips", YELLOW.dropoff_time, "vendorid")
+    rows = [(vendor, at("2024-03-02")) for vendor in (2, 1)]
+    trips = spark.createDataFrame(rows, f"vendorid bigint, {YELLOW.dropoff_time} timestamp_ntz")
+    table.replace(trips)
+    table.append(trips.coalesce(1))
+    assert unclustered_days(table)
+    assert run("recluster", "yellow", table.name) == (0, "")
+    assert not unclustered_days(table)
+    assert_same_rows(table.read(), rows * 2)
+
+
 def test_from_parquet_files_to_a_warehouse(run, tmp_path, dataset):
     trips = pa.table({"VendorID": [6], "tpep_dropoff_datetime": [at("2024-03-02")]})
     pq.write_table(trips, tmp_path / "yellow_tripdata_2024-03.parquet")

@@ -54,7 +54,7 @@ def _parser() -> ArgumentParser:
 
     add("ingest", commands.ingest_trips, _file, _trip_file)
     add("ingest-zones", commands.ingest_zones, _file, _zone_file)
-    add("answer", commands.answer, _question, _lookup)
+    add("answer", commands.answer, _feed, _table, _question, _lookup)
     add("load", commands.load, _inbox, _range, _warehouse, _load)
     add("catch-up", commands.load_arrivals, _inbox, _warehouse, _load, _stream)
     add("verify", commands.verify, _inbox, _range, _warehouse)
@@ -63,13 +63,22 @@ def _parser() -> ArgumentParser:
     add("land", commands.land, _parquet, _lake, _landing)
     add("build", commands.build, _parquet, _lake, _dataset)
     add("check", commands.check, _parquet, _check)
-    add("merge", commands.merge, _parquet, lambda options: options.add_argument("table"))
+    add("merge", commands.merge, _parquet, _table)
     add("follow", commands.follow, _parquet, _follow, _stream, _lookup)
+    add("recluster", commands.recluster, _feed, _table)
     add("gzip-size", commands.gzip_size, lambda options: options.add_argument("paths", nargs="+"))
     add("sql", commands.sql, lambda options: options.add_argument("statement"))
     return parser
 
 
+def _feed(options: ArgumentParser) -> None:
+    options.add_argument("feed", choices=FEEDS)
+
+
+def _table(options: ArgumentParser) -> None:
+    options.add_argument("table")
+
+
 def _file(options: ArgumentParser) -> None:
     options.add_argument("source", help="a file, or a folder of parts")
     options.add_argument(
@@ -80,7 +89,7 @@ def _file(options: ArgumentParser) -> None:
 
 
 def _trip_file(options: ArgumentParser) -> None:
-    options.add_argument("table")
+    _table(options)
     options.add_argument(
         "--time-format", action="append", default=[], help="a pattern to accept besides ISO 8601"
     )
@@ -91,8 +100,6 @@ def _zone_file(options: ArgumentParser) -> None:
 
 
 def _question(options: ArgumentParser) -> None:
-    options.add_argument("feed", choices=FEEDS)
-    options.add_argument("table")
     options.add_argument("--revenue-day", required=True, type=date.fromisoformat)
     options.add_argument("--tip-zone", required=True, help="the pickup zone whose tips to compare")
 
@@ -132,7 +139,7 @@ def _stream(options: ArgumentParser) -> None:
 
 
 def _parquet(options: ArgumentParser) -> None:
-    options.add_argument("feed", choices=FEEDS)
+    _feed(options)
     options.add_argument("--source", required=True, help="the folder with the feed's Parquet files")
 
 
@@ -150,7 +157,7 @@ def _check(options: ArgumentParser) -> None:
 
 def _follow(options: ArgumentParser) -> None:
     options.add_argument("keep", choices=("trips", "daily-counts", "daily-revenue"))
-    options.add_argument("table")
+    _table(options)
 
 
 def _landing(options: ArgumentParser) -> None:

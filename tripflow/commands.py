@@ -24,6 +24,7 @@ from tripflow.streaming.catchup import catch_up
 from tripflow.streaming.runner import arriving_parquet
 from tripflow.tables.database import Database
 from tripflow.tables.day_table import DayTable
+from tripflow.tables.inspection import unclustered_days
 from tripflow.tables.monthly import MonthlyTables
 
 log = logging.getLogger(__name__)
@@ -129,6 +130,14 @@ def follow(spark: SparkSession, options: Namespace) -> None:
             daily.update_daily_zone_revenue(trips, _zones(spark, options), feed, table, checkpoint)
 
 
+def recluster(spark: SparkSession, options: Namespace) -> None:
+    """Sort and merge the files of the days in a partitioned table that are no longer clustered."""
+    table = _day_table(spark, options)
+    days = unclustered_days(table)
+    table.recluster(days)
+    log.info("Rewrote %d days of %s", len(days), options.table)
+
+
 def gzip_size(spark: SparkSession, options: Namespace) -> None:
     """Measure the uncompressed size of gzip files."""
     paths = dict(enumerate(dict.fromkeys(options.paths)))

@@ -45,3 +45,8 @@ def require_loaded(outcomes: Iterable[Outcome]) -> None:
     """Raise ``IncompleteLoad`` unless every month was loaded."""
     if reasons := {o.month: o.status for o in outcomes if o.status != Status.LOADED}:
         raise IncompleteLoad(reasons)
+
+
+def require_readable(outcomes: Iterable[Outcome]) -> None:
+    """Raise ``IncompleteLoad`` for the files that could not be read, which a retry might load."""
+    require_loaded(outcome for outcome in outcomes if outcome.status == Status.FAILED)

@@ -22,8 +22,11 @@ def spread_by_range(frame: DataFrame, *keys: Column | str) -> DataFrame:
 
     For a frame of unknown size, Spark chooses the number of tasks once it has seen the rows.
     """
-    size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    spark, size = frame.sparkSession, estimated_bytes(frame)
     if size >= _UNKNOWN_SIZE:
         return frame.repartitionByRange(*keys)
-    by_size = min(math.ceil(size / TARGET_FILE_BYTES), MAX_TASKS_PER_CORE * cores)
+    cores = spark.sparkContext.defaultParallelism
+    # The estimate for a join can be far too high, and a cluster that scales up has few cores yet.
+    at_most = max(MAX_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    by_size = min(math.ceil(size / TARGET_FILE_BYTES), at_most)
     return frame.repartitionByRange(max(cores, by_size), *keys)

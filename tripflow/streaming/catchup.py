@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.feeds import period_of
 from tripflow.plans.monthly import DEFAULT_RULES, LoadRules, land_deliveries, load_deliveries
-from tripflow.plans.outcomes import Outcome, Status, require_loaded
+from tripflow.plans.outcomes import Outcome, require_readable
 from tripflow.sources.deliveries import INBOX_ENTRY, Delivery, delivery_at
 from tripflow.storage import AnyPath, Location
 from tripflow.streaming.runner import NEW_FILE_OPTIONS, catch_up_with
@@ -48,7 +48,7 @@ def catch_up(
         if lake is not None:
             held = tables.revisions(months)
             land_deliveries(spark, [d for d in arrived if d.revision == held.get(d.month)], lake)
-        require_loaded(outcome for outcome in outcomes if outcome.status == Status.FAILED)
+        require_readable(outcomes)
 
     files = spark.readStream.load(folder.pattern, "binaryFile", _FILE_SCHEMA, **NEW_FILE_OPTIONS)
     catch_up_with(files.select("path"), checkpoint, load_batch)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.predicates import Moment, in_closed_range
 from tripflow.sources import tasks
-from tripflow.tables.day_table import DayTable
+from tripflow.tables.day_table import Day, DayTable
+from tripflow.tables.partitions import values_of
 
 
 class ScanCost(NamedTuple):
@@ -70,6 +71,11 @@ def clustering_report(table: DayTable) -> DataFrame:
     )
 
 
+def unclustered_days(table: DayTable) -> set[Day]:
+    """The days that appends have left in need of ``DayTable.recluster``."""
+    return values_of(clustering_report(table).where(~F.col("is_clustered")), table.day_column)
+
+
 def measure_range_query(
     table: DataFrame,
     time_column: str,
