@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripflow.feeds import Feed, FeedMonth, months_between
 from tripflow.operators.cleaning import null_nans
-from tripflow.operators.stacking import select_or_null, with_common_names
+from tripflow.operators.stacking import with_common_names
 from tripflow.operators.trips import count_rows
 from tripflow.operators.zones import Zones, zone_revenue
 from tripflow.tables import catalog, partitions
@@ -38,7 +38,7 @@ def refresh_zone_revenue(
     tables: MonthlyTables, months: Sequence[FeedMonth], zones: Zones, table: str
 ) -> None:
     """Recompute these months in a table of trips and revenue per feed, month and pickup zone."""
-    trips = select_or_null(tables.read(months), *MONTH_KEY, "pulocationid", "total_amount")
+    trips = tables.read(months, ["pulocationid", "total_amount"])
     revenue = zone_revenue(trips, zones, *MONTH_KEY)
     catalog.create_table(tables.spark, table, revenue.schema, MONTH_KEY)
     partitions.replace_partitions(revenue, table, [month._asdict() for month in months])

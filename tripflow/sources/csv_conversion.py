@@ -23,6 +23,9 @@ from tripflow.storage import Location
 
 log = logging.getLogger(__name__)
 
+# A file, and the output folder of the job that wrote its records.
+_Written = tuple[CsvFile, Location]
+
 
 @dataclass(frozen=True)
 class ConvertedFile:
@@ -41,35 +44,43 @@ def convert_to_parquet(
 
     Files with the same header share their jobs, and the jobs of different headers run at once.
     """
-    convert = partial(_convert, spark, folder)
+    write = partial(_write, spark, folder)
 
-    def convert_readable(group: list[CsvFile]) -> list[ConvertedFile]:
+    def write_readable(group: list[CsvFile]) -> list[_Written]:
         try:
             typed = detect_layouts(spark, group) if detect_types else group
-            return _for_each_layout(spark, convert, typed)
+            return _for_each_layout(spark, write, typed)
         except (PySparkException, Py4JJavaError):
             if len(group) == 1:
                 log.exception("Cannot convert %s", group[0].location)
                 return []
         # Halve the group until the broken files stand alone.
         middle = len(group) // 2
-        return convert_readable(group[:middle]) + convert_readable(group[middle:])
+        return write_readable(group[:middle]) + write_readable(group[middle:])
 
-    return _for_each_layout(spark, convert_readable, files)
+    written = _for_each_layout(spark, write_readable, files)
+    counts = _count(spark, folder, {target for _, target in written})
+    return [
+        ConvertedFile(
+            file,
+            target / f"converted_file={file.file_id}/is_good=true",
+            counts[file.file_id, True],
+            counts[file.file_id, False],
+        )
+        for file, target in written
+    ]
 
 
 def _for_each_layout(
-    spark: SparkSession,
-    convert: Callable[[list[CsvFile]], list[ConvertedFile]],
-    files: Sequence[CsvFile],
-) -> list[ConvertedFile]:
+    spark: SparkSession, write: Callable[[list[CsvFile]], list[_Written]], files: Sequence[CsvFile]
+) -> list[_Written]:
     groups = group_by_layout(files).values()
-    return list(chain.from_iterable(run_concurrently(spark, convert, groups)))
+    return list(chain.from_iterable(run_concurrently(spark, write, groups)))
 
 
-def _convert(spark: SparkSession, folder: Location, files: list[CsvFile]) -> list[ConvertedFile]:
-    """Write the records of files with one layout, apart by file and verdict, and count them."""
-    layout, target = files[0].layout, folder / uuid.uuid4().hex
+def _write(spark: SparkSession, folder: Location, files: list[CsvFile]) -> list[_Written]:
+    """Write the records of files with one layout, apart by file and verdict; bad ones as nulls."""
+    layout, target = files[0].layout, folder / f"attempt={uuid.uuid4()}"
     (
         read_records(spark, files)
         .withColumn("verdict", _verdict(layout))
@@ -78,18 +89,17 @@ def _convert(spark: SparkSession, folder: Location, files: list[CsvFile]) -> lis
         .write.partitionBy("converted_file", "is_good")
         .parquet(str(target))
     )
-    written = spark.read.schema("converted_file bigint, is_good boolean").parquet(target.pattern)
-    counted = written.groupBy("converted_file", "is_good").count().collect()
-    counts = Counter({(file_id, is_good): count for file_id, is_good, count in counted})
-    return [
-        ConvertedFile(
-            file,
-            target / f"converted_file={file.file_id}/is_good=true",
-            counts[file.file_id, True],
-            counts[file.file_id, False],
-        )
-        for file in files
-    ]
+    return [(file, target) for file in files]
+
+
+def _count(spark: SparkSession, folder: Location, targets: set[Location]) -> Counter:
+    """The rows in the written files' footers, by file id and verdict."""
+    if not targets:
+        return Counter()
+    reader = spark.read.schema("attempt string, converted_file bigint, is_good boolean")
+    rows = reader.option("basePath", str(folder)).parquet(*(target.pattern for target in targets))
+    counted = rows.groupBy("converted_file", "is_good").count().collect()
+    return Counter({(file_id, is_good): count for file_id, is_good, count in counted})
 
 
 def _verdict(layout: Layout) -> Column:

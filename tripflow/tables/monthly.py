@@ -6,9 +6,10 @@ import json
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tripflow.feeds import FeedMonth
 from tripflow.functions.coercion import finite_number
@@ -67,12 +68,14 @@ class MonthlyTables:
         (rows / LOAD_NOTE).write_text(json.dumps(note))
         staging.publish(rows, self.location(held.month), held.month.table_name)
 
-    def read(self, months: Iterable[FeedMonth] | None = None) -> DataFrame:
-        """The loaded months stacked, with ``feed``, ``period`` and every column that any has.
+    def read(
+        self, months: Iterable[FeedMonth] | None = None, columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The loaded months stacked: ``feed``, ``period``, and ``columns`` or all that any has.
 
-        Only these months' files are opened. Months with equal columns share one scan.
+        Only these months' files are opened. Months that agree on the columns share one scan.
         """
-        return self._read(self.held(months))
+        return self._read(self.held(months), columns)
 
     def totals(self, months: Sequence[FeedMonth]) -> DataFrame:
         """``held_revision``, ``row_count`` and ``total_amount`` of each month, loaded or not."""
@@ -83,7 +86,7 @@ class MonthlyTables:
             [(*month, revisions.get(month)) for month in months],
             f"{MONTH_SCHEMA}, held_revision bigint",
         )
-        amounts = select_or_null(self._read(held), *MONTH_KEY, "total_amount")
+        amounts = self._read(held, ["total_amount"])
         # Where types were detected, the amounts may be text.
         numbers = amounts.withColumn("total_amount", finite_number("total_amount"))
         stored = totals_by(numbers, *MONTH_KEY)
@@ -96,15 +99,21 @@ class MonthlyTables:
             table, schema = f"{dataset}.{held.month.table_name}", StructType.fromDDL(held.schema)
             define_external(self.spark, table, self.location(held.month).pattern, schema)
 
-    def _read(self, held: Sequence[HeldMonth]) -> DataFrame:
+    def _read(self, held: Sequence[HeldMonth], columns: Sequence[str] | None) -> DataFrame:
+        @cache
+        def fields_to_read(schema: str) -> tuple[StructField, ...]:
+            fields = StructType.fromDDL(f"{schema}, {MONTH_SCHEMA}")
+            return tuple(f for f in fields if columns is None or f.name in (*columns, *MONTH_KEY))
+
         paths = defaultdict(list)
         for entry in held:
-            paths[f"{entry.schema}, {MONTH_SCHEMA}"].append(self.location(entry.month).pattern)
+            paths[fields_to_read(entry.schema)].append(self.location(entry.month).pattern)
         scans = [
-            self.spark.read.schema(schema).option("basePath", str(self.root)).parquet(*folders)
-            for schema, folders in paths.items()
+            self.spark.read.load(folders, "parquet", StructType([*fields]), basePath=str(self.root))
+            for fields, folders in paths.items()
         ]
-        return stack([small_frame(self.spark, [], MONTH_SCHEMA), *scans])
+        rows = stack([small_frame(self.spark, [], MONTH_SCHEMA), *scans])
+        return rows if columns is None else select_or_null(rows, *MONTH_KEY, *columns)
 
 
 def _value(partition_folder: Location) -> str:
