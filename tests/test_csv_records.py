@@ -7,6 +7,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, plan_of, write_gzip
@@ -21,6 +22,7 @@ from tripflow.sources.csv_records import (
     with_fields,
 )
 from tripflow.sources.listing import uncompressed_sizes
+from tripflow.storage import Location
 
 HEADER = "VendorID,tpep_pickup_datetime,total_amount,remarks"
 GOOD = [
@@ -220,6 +222,12 @@ def test_a_folder_of_parts_is_one_file_whatever_its_path(spark, tmp_path):
     assert_same_rows(read_records(spark, open_csv_files(spark, {9: folder})), [(9, "1"), (9, "2")])
 
 
+def test_records_that_cannot_be_traced_to_a_file_fail_the_job(spark, mixed_files, monkeypatch):
+    monkeypatch.setattr(Location, "url", "spelled:/otherwise")
+    with pytest.raises(PySparkException, match="Unexpected path"):
+        csv_checks.count_records(spark, mixed_files).collect()
+
+
 def test_parts_must_share_their_header(spark, tmp_path):
     write_gzip(tmp_path / "a.csv.gz", "a,b\n1,2")
     write_gzip(tmp_path / "b.csv.gz", "b,a\n2,1")

@@ -34,8 +34,7 @@ MISSING_TOKENS = (
 )
 
 WHOLE_NUMBER = r"\A *[+-]?\d+ *\z"
-# Groups: sign, digits before the point, digits after it, exponent.
-DECIMAL_NUMBER = r"\A *([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))? *\z"
+DECIMAL_NUMBER = r"\A *[+-]?(?=\.?\d)\d*+\.?\d*+(?:[eE][+-]?\d+)? *\z"
 INFINITY = r"\A *[+-]?(?i:inf|infinity) *\z"
 # Group 1 is the time without its zone offset.
 ISO_TIME = (

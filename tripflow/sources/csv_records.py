@@ -231,4 +231,6 @@ def _scan(spark: SparkSession, files: Sequence[CsvFile], verbatim: bool) -> Data
         return records.selectExpr(f"bigint({files[0].file_id}) AS file_id", "record")
     urls = [(file.location.url, file.file_id) for file in files]
     file_ids = small_frame(spark, urls, "url string, file_id bigint")
-    return join_lookup(records, file_ids, "url").select("file_id", "record")
+    # A path that is spelled in another way must fail the job, and not make its file look empty.
+    file_id = "coalesce(file_id, raise_error('Unexpected path: ' || url)) AS file_id"
+    return join_lookup(records, file_ids, "url", "left").selectExpr(file_id, "record")
