@@ -1,0 +1,63 @@
+"""Intermediate tables in the shared folder.
+
+A written table survives the loss of any executor, is read column by column, and has a size that
+the planner knows, on which the choice between a broadcast and a shuffle can rest.
+"""
+
+from __future__ import annotations
+
+import math
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripflow.sizing import estimated_bytes
+from tripflow.storage import Location, staging_under
+from tripflow.workspace import Workspace, shared_folder
+
+Save = Callable[[DataFrame], DataFrame]
+
+MAX_BROADCAST_FILE_BYTES = 4 * 1024 * 1024
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def saved(frame: DataFrame) -> DataFrame:
+    """The frame as a table that lasts until the application ends."""
+    return _written(frame, Workspace(frame.sparkSession).folder / "table")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Save]:
+    """Yield a function like ``saved`` whose tables are removed at the end of the block."""
+    with staging_under(shared_folder(spark)) as staging:
+        yield lambda frame: _written(frame, staging.folder / uuid.uuid4().hex)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A saved table as the side of a join, broadcast only if its files are small.
+
+    Otherwise both sides are shuffled for that join alone, which is the shape in which adaptive
+    execution splits a hot key over many tasks.
+    """
+    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_FILE_BYTES else table
+
+
+def spread(table: DataFrame, rows_per_task: int, *keys: str) -> DataFrame:
+    """Deal out a saved table whose rows are few for the work that each of them causes."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(max(cores, math.ceil(table.count() / rows_per_task)), *keys)
+
+
+def _written(frame: DataFrame, folder: Location) -> DataFrame:
+    spark = frame.sparkSession
+    usual = spark.conf.get(_DROP_SHUFFLE_FILES)
+    # Nothing reads the shuffles behind a written table again.
+    spark.conf.set(_DROP_SHUFFLE_FILES, True)
+    try:
+        frame.write.parquet(folder.uri)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, usual)
+    return spark.read.schema(frame.schema).parquet(folder.pattern)
