@@ -9,11 +9,16 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import language, line_dedup, mixing, packing, simhash, web
+from tripflow.llm import language, line_dedup, mixing, packing, pii, simhash, warc, web
+from tripflow.llm.identifiers import STANDARD_DETECTORS
+from tripflow.llm.quality_network import score_quality, train_network
+from tripflow.llm.quality_rules import apply_quality_rules, train_ngram_model
+from tripflow.llm.training import Sample, labelled_sample
 from tripflow.queries.inputs import read_table
+from tripflow.workspace import Workspace
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -39,6 +44,52 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, storing equal ones once, and list what reading the archives finds."""
+    folder = Workspace(spark).folder / "archives"
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    index = warc.page_index(warc.read_archives(spark, folder))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def network_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The byte network's score of every document; a third of the labels are held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, train_network(_training_sample(spark, data_dir)))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts, the n-gram model's probability and the verdict for every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train_ngram_model(_training_sample(spark, data_dir))
+    return apply_quality_rules(docs, model).drop("text").withColumn("held_out", _is_held_out())
+
+
+def sanitised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sanitised text, with its identifiers counted and its spans as ``kind:start:end``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(names, ",")
+
+    def counts(*kinds: str) -> list[Column]:
+        return [F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds]
+
+    identifiers = [detector.kind for detector in STANDARD_DETECTORS]
+    return pii.sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *counts(*identifiers),
+        F.sha2(listed(of_kinds(*identifiers)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        *counts(pii.GENERALISED, pii.REMOVED),
+        "text",
+    )
+
+
 def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page and every document, by a model of the documents.
 
@@ -75,3 +126,12 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, in hexadecimal, and its group of near-duplicates."""
     components = simhash.simhash_components(read_table(spark, data_dir, "documents"))
     return components.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def _training_sample(spark: SparkSession, data_dir: str) -> Sample:
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return labelled_sample(read_table(spark, data_dir, "documents"), labels)
