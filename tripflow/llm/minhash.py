@@ -132,9 +132,7 @@ def near_duplicate_classes(
     with scratch_tables(docs.sparkSession) as save:
         texts, members = _distinct_texts(rows, hasher, save)
         entries = _shared_buckets(texts, save)
-        wanted = save(texts.join(entries.select("node").distinct(), "node", "left_semi"))
-        candidates = rows.join(broadcast_if_small(wanted), "key").select("node", "bands", "text")
-        candidates = save(candidates.dropDuplicates(["node"]))
+        candidates = _candidates(rows, texts, entries, save)
         roots = connected_components(verified(_pivot_tiles(entries, block_bytes, save)))
         followers = with_roots(entries.where(F.col("node") != F.col("pivot")), roots)
         more_links = save(verified(_unsettled_tiles(followers, block_bytes, save)))
@@ -166,7 +164,15 @@ def _shared_buckets(texts: DataFrame, save: Save) -> DataFrame:
     entries = texts.select("node", "bytes", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     shared = save(buckets.where(F.col("n") > 1).drop("n"))
-    return save(entries.join(broadcast_if_small(shared), "bucket"))
+    return save(entries.join(shared, "bucket"))
+
+
+def _candidates(rows: DataFrame, texts: DataFrame, entries: DataFrame, save: Save) -> DataFrame:
+    """``text`` and ``bands`` of the nodes that share a bucket; no other text is moved again."""
+    nodes = entries.select("node").distinct()
+    wanted = save(texts.select("key", "node").join(nodes, "node", "left_semi"))
+    found = rows.join(broadcast_if_small(wanted), "key").drop("key").dropDuplicates(["node"])
+    return save(found.join(texts.select("node", "bands"), "node"))
 
 
 def _pivot_tiles(entries: DataFrame, block_bytes: int, save: Save) -> DataFrame:
