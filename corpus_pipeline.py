@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import language, line_dedup, mixing, packing, simhash
 from tripflow.llm.queries import END_OF_DOCUMENT, tokenizer_file
-from tripflow.llm.scratch import saved
 from tripflow.queries.inputs import read_table
+from tripflow.scratch import saved
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
