@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.scratch import broadcast_if_small, saved, scratch_tables
+from tripflow.scratch import broadcast_if_small, saved, scratch_tables
 
 LINKS = "node bigint, root bigint"
 LINKS_IN_MEMORY = 1_000_000

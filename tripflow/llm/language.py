@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.columns import boxed, let, unboxed
-from tripflow.llm.scratch import broadcast_if_small, saved, scratch_tables
 from tripflow.llm.text import buckets, kept_by_workers, map_texts, ngram_hashes, utf8_values
 from tripflow.llm.web import primary_language, registered_domain, suffix_language
+from tripflow.scratch import broadcast_if_small, saved, scratch_tables
 
 UNDETERMINED = "und"
 TRIGRAM_BITS = 16

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.columns import boxed, document_key, let, unboxed
-from tripflow.llm.scratch import Save, broadcast_if_small, saved, scratch_tables
+from tripflow.scratch import Save, broadcast_if_small, saved, scratch_tables
 
 CORE_CHARS = 24
 MAX_BLOCKS = 32

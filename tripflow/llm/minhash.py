@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.columns import boxed, document_key, let, text_or_empty, unboxed
 from tripflow.llm.components import LINKS, connected_components, with_class_ids, with_roots
-from tripflow.llm.scratch import Save, broadcast_if_small, saved, scratch_tables
 from tripflow.llm.text import map_texts, ngram_hashes, utf8_values, word_hashes
+from tripflow.scratch import Save, broadcast_if_small, saved, scratch_tables
 
 VALUE_BYTES = 4
 SHINGLES_AT_ONCE = 512

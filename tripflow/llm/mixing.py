@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.columns import boxed, let, running, text_or_empty, unboxed
-from tripflow.llm.scratch import broadcast_if_small, saved, scratch_tables
 from tripflow.llm.weights import named_weight, source_key
+from tripflow.scratch import broadcast_if_small, saved, scratch_tables
 
 # Counts further than this many standard deviations from the mean are rarer than one in 2**53.
 TAIL_DEVIATIONS = 9

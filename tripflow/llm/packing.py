@@ -22,10 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.scratch import Save, broadcast_if_small, saved, scratch_tables
 from tripflow.llm.text import kept_by_workers, map_texts
 from tripflow.llm.tokens import Encoder
 from tripflow.llm.weights import named_weight, source_key
+from tripflow.scratch import Save, broadcast_if_small, saved, scratch_tables
 from tripflow.session import small_frame
 
 # Quanta are multiples of this fraction of a token, which floating point adds up exactly.

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.columns import boxed, document_key, let, unboxed
 from tripflow.llm.identifiers import STANDARD_DETECTORS, Detector, identifier_spans
-from tripflow.llm.scratch import broadcast_if_small, saved, scratch_tables
 from tripflow.llm.spans import Cut, cutting, matches, outermost, replaced
+from tripflow.scratch import broadcast_if_small, saved, scratch_tables
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 GENERALISED, REMOVED = "generalised", "removed"

@@ -22,8 +22,8 @@ from xxhash import xxh64_intdigest
 
 from tripflow.llm.columns import boxed, document_key, unboxed
 from tripflow.llm.components import connected_components, with_class_ids, with_roots
-from tripflow.llm.scratch import broadcast_if_small, saved, scratch_tables, spread
 from tripflow.llm.text import map_texts
+from tripflow.scratch import broadcast_if_small, saved, scratch_tables, spread
 from tripflow.session import small_frame
 
 HASH_SEED = 42

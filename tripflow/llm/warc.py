@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripflow.llm.scratch import broadcast_if_small, saved, scratch_tables
 from tripflow.llm.warc_format import Entry, member, salvage, sha1_base32
+from tripflow.scratch import broadcast_if_small, saved, scratch_tables
 from tripflow.sources.listing import list_files
 from tripflow.sources.tasks import arrow_path
 from tripflow.storage import AnyPath, Location, staging_under
