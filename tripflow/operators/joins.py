@@ -14,11 +14,11 @@ SALT_BUCKETS = 32
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | list[str],
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join ``facts`` to ``lookup`` on their common column ``key``, as an inner or a left join.
+    """Join ``facts`` to ``lookup`` on their common ``key``, as an inner or a left join.
 
     A lookup of a checked size is broadcast, so the facts are not shuffled. A larger one is
     joined on a salted key, so that the facts of one busy key still go to many tasks. The salt
@@ -28,4 +28,5 @@ def join_lookup(
         return facts.join(F.broadcast(lookup), key, how)
     salted = facts.withColumn("_salt", F.spark_partition_id() % SALT_BUCKETS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    keys = [key] if isinstance(key, str) else key
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

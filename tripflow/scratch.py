@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.session import setting
 from tripflow.sizing import estimated_bytes
 from tripflow.storage import Location, staging_under
 from tripflow.workspace import Workspace, shared_folder
@@ -21,7 +22,6 @@ from tripflow.workspace import Workspace, shared_folder
 Save = Callable[[DataFrame], DataFrame]
 
 MAX_BROADCAST_FILE_BYTES = 4 * 1024 * 1024
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def saved(frame: DataFrame) -> DataFrame:
@@ -53,11 +53,7 @@ def spread(table: DataFrame, rows_per_task: int, *keys: str) -> DataFrame:
 
 def _written(frame: DataFrame, folder: Location) -> DataFrame:
     spark = frame.sparkSession
-    usual = spark.conf.get(_DROP_SHUFFLE_FILES)
     # Nothing reads the shuffles behind a written table again.
-    spark.conf.set(_DROP_SHUFFLE_FILES, True)
-    try:
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
         frame.write.parquet(folder.uri)
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, usual)
     return spark.read.schema(frame.schema).parquet(folder.pattern)

@@ -7,18 +7,21 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import cached_property
 from os import PathLike
+from os.path import commonprefix
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 STAGING_FOLDER = "_staging"
 HISTORY_FOLDER = "_history"
+MAX_CONCURRENT_CALLS = 16
 
 
 @dataclass(frozen=True)
@@ -78,13 +81,13 @@ class Location:
 
     def glob(self, pattern: str) -> Iterator[Location]:
         """Yield what matches ``pattern`` below this folder, but no name that Spark hides."""
-        return self._visible(self._matches(pattern))
+        return replace(self, uri=f"{self.pattern}/{pattern}").matches()
 
-    def first_and_last_entry(self) -> list[Location]:
-        """The first and the last by name of this folder's entries, however many lie between."""
-        entries = self._matches("*")
-        ends = (next(self._visible(order), None) for order in (entries, reversed(entries)))
-        return [entry for entry in dict.fromkeys(ends) if entry]
+    def matches(self) -> Iterator[Location]:
+        """Like ``glob``, with this path itself as the pattern."""
+        statuses = self._file_system.globStatus(self._path) or ()
+        found = (replace(self, uri=status.getPath().toString()) for status in statuses)
+        return (location for location in found if not location.name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
         if not self._file_system.mkdirs(self._path):
@@ -116,29 +119,10 @@ class Location:
             stream.write(text.encode())
         draft.move_to(self)
 
-    def first_line(self) -> bytes:
-        """The first line of this file, with its line end; a ``.gz`` file is decompressed."""
-        with closing(self._file_system.open(self._path)) as stream:
-            is_gzip = self.name.endswith(".gz")
-            content = self._new("java.util.zip.GZIPInputStream", stream) if is_gzip else stream
-            start = b""
-            while b"\n" not in start and (more := content.readNBytes(1024)):
-                start += more
-        line, line_end, _ = start.partition(b"\n")
-        return line + line_end
-
     @cached_property
     def _path(self) -> Any:
         return self._new("org.apache.hadoop.fs.Path", self.uri)
 
-    def _matches(self, pattern: str) -> Sequence[Any]:
-        wildcard = self._new("org.apache.hadoop.fs.Path", f"{self.pattern}/{pattern}")
-        return self._file_system.globStatus(wildcard) or ()
-
-    def _visible(self, statuses: Iterable[Any]) -> Iterator[Location]:
-        found = (replace(self, uri=status.getPath().toString()) for status in statuses)
-        return (location for location in found if not location.name.startswith(("_", ".")))
-
     def _new(self, java_class: str, *arguments: Any) -> Any:
         return getattr(self._jvm, java_class)(*arguments)
 
@@ -146,6 +130,24 @@ class Location:
 AnyPath = str | PathLike | Location
 
 
+def pattern_of(locations: Sequence[Location]) -> str:
+    """One pattern for Spark's readers that matches exactly these paths of one file system."""
+    patterns = [location.pattern for location in locations]
+    folder = commonprefix(patterns).rpartition("/")[0]
+    names = (pattern[len(folder) + 1 :].replace(",", r"\,") for pattern in patterns)
+    return f"{folder}/{{{','.join(names)}}}"
+
+
+def call_concurrently(call: Callable, items: Iterable) -> list:
+    """Make a storage call per item, many at once; on an object store, each is a long wait."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_CALLS) as pool:
+        return list(pool.map(call, items))
+
+
+def move_all(moves: Iterable[tuple[Location, Location]]) -> None:
+    call_concurrently(lambda move: Location.move_to(*move), moves)
+
+
 @dataclass(frozen=True)
 class Staging:
     """A private folder in which a job writes and checks its output before publishing it."""
