@@ -14,13 +14,7 @@ from tests.support import assert_same_rows, at, plan_of, write_gzip
 from tripflow.functions.csv_fields import conforms
 from tripflow.sources import csv_checks, tasks
 from tripflow.sources.csv_inference import detect_layouts, infer_schemas
-from tripflow.sources.csv_records import (
-    SPARE_FIELDS,
-    UnreadableFile,
-    open_csv_files,
-    read_records,
-    with_fields,
-)
+from tripflow.sources.csv_records import UnreadableFile, open_csv_files, read_records, with_fields
 from tripflow.sources.listing import uncompressed_sizes
 from tripflow.storage import Location
 
@@ -70,8 +64,8 @@ def as_record(fields):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("verbatim", [False, True])
-def test_records_are_read_as_they_were_written(spark, opened, line_end, verbatim):
+@pytest.mark.parametrize("overlong_text", [False, True])
+def test_records_are_read_as_they_were_written(spark, opened, line_end, overlong_text):
     generator = random.Random(2)
 
     def record():
@@ -81,7 +75,7 @@ def test_records_are_read_as_they_were_written(spark, opened, line_end, verbatim
     written = [[record() for _ in range(generator.randint(0, 8))] for _ in range(150)]
     files = opened(*(line_end.join(["a,b,c,d", *records]) for records in written))
     expected = [(file_id, record) for file_id, records in enumerate(written) for record in records]
-    assert_same_rows(read_records(spark, files, verbatim), expected)
+    assert_same_rows(read_records(spark, files, overlong_text), expected)
 
 
 def test_line_ends_may_change_within_a_file(spark, opened):
@@ -90,11 +84,20 @@ def test_line_ends_may_change_within_a_file(spark, opened):
 
 
 def test_a_record_that_is_too_long_by_any_number_is_counted_and_kept_verbatim(spark, opened):
-    records = [f'"a"{"," * count}' for count in range(1, 3 * SPARE_FIELDS)]
+    records = [f'"a"{"," * count}' for count in (*range(1, 150), 30_000)]
     files = opened("\n".join(["remarks", *records]))
     assert_same_rows(csv_checks.check_budget(spark, files), [(0, len(records), len(records), True)])
     expected = [(0, "too_many_fields", None, record) for record in records]
     assert_same_rows(csv_checks.bad_records(spark, files), expected)
+    assert_same_rows(read_records(spark, files), [(0, record) for record in records])
+
+
+def test_an_unreadable_file_does_not_decide_the_budget_of_others(spark, opened, tmp_path):
+    files = opened("id\n1", "\n".join(map(str, range(200_000))), "id\n" + "," * 2**21)
+    cut = tmp_path / "1.csv.gz"
+    cut.write_bytes(cut.read_bytes()[:-2000])
+    expected = [(0, 1, 0, True), (1, None, None, False), (2, None, None, False)]
+    assert_same_rows(csv_checks.check_budget(spark, files), expected)
 
 
 def test_a_quote_that_never_closes_is_set_aside_with_all_that_it_swallowed(spark, opened):
@@ -208,10 +211,12 @@ def test_one_odd_value_widens_an_inferred_type(spark, opened):
     assert_same_rows(infer_schemas(spark, files), expected)
 
 
-def test_detection_overlooks_a_few_broken_values_but_not_a_fraction(spark, opened):
-    records = ["1,1,2024-01-01 00:00:00,1"] * 40 + ["two,1.5,unset,1"] + ["1,1,,word"] * 10
-    (file,) = detect_layouts(spark, opened("\n".join(["a,b,c,d"] * 20 + records)))
-    assert file.layout.types == ("bigint", "double", "timestamp_ntz", "string")
+def test_detection_goes_by_most_values_but_never_overlooks_a_fraction(spark, opened):
+    usual, odd = "1,1,2024-01-01 00:00:00,word,1.0,junk", "two,1.5,unset,1,1.5,7"
+    records = ["a,b,c,d,vendorid,extra"] * 20 + [usual] * 6 + [odd] * 5
+    ((file, mostly_text),) = detect_layouts(spark, opened("\n".join(records)))
+    assert file.layout.types == ("bigint", "double", "timestamp_ntz", "string", "bigint", "double")
+    assert mostly_text == {"d", "extra"}
 
 
 def test_a_folder_of_parts_is_one_file_whatever_its_path(spark, tmp_path):
@@ -228,9 +233,10 @@ def test_records_that_cannot_be_traced_to_a_file_fail_the_job(spark, mixed_files
         csv_checks.count_records(spark, mixed_files).collect()
 
 
-def test_parts_must_share_their_header(spark, tmp_path):
-    write_gzip(tmp_path / "a.csv.gz", "a,b\n1,2")
-    write_gzip(tmp_path / "b.csv.gz", "b,a\n2,1")
+@pytest.mark.parametrize("reordered", "abc")
+def test_all_parts_must_share_their_header(spark, tmp_path, reordered):
+    for part in "abc":
+        write_gzip(tmp_path / f"{part}.csv.gz", "b,a\n2,1" if part == reordered else "a,b\n1,2")
     with pytest.raises(UnreadableFile, match="one header"):
         read_records(spark, open_csv_files(spark, {0: tmp_path})).count()
 
@@ -254,6 +260,13 @@ def test_only_a_large_file_is_spread_over_tasks(spark, opened):
     assert max(per_task) < 100_000
 
 
+def test_a_large_part_is_spread_wherever_it_lies_in_its_folder(spark, tmp_path):
+    for part, records in {"a": 1, "b": 50_000, "c": 1}.items():
+        write_gzip(tmp_path / f"{part}.csv.gz", "\n".join(["id", *map(str, range(records))]))
+    files = open_csv_files(spark, {0: tmp_path})
+    assert "Exchange" in plan_of(read_records(spark, files, small_part_bytes=100))
+
+
 def test_no_files_give_no_rows(spark):
     for report in (csv_checks.check_budget, csv_checks.bad_records, infer_schemas):
         assert report(spark, []).isEmpty()

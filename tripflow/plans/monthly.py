@@ -8,18 +8,20 @@ is either replaced whole or left as it was, and a stopped load can simply be run
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.feeds import months_between
+from tripflow.feeds import FeedMonth, months_between
 from tripflow.plans.outcomes import Outcome, Status, require_loaded
 from tripflow.session import small_frame
 from tripflow.sources.csv_checks import MAX_BAD_RECORDS
 from tripflow.sources.csv_conversion import convert_to_parquet
-from tripflow.sources.csv_records import CsvFile, UnreadableFile, open_csv_file
+from tripflow.sources.csv_inference import Detection, detect_layouts
+from tripflow.sources.csv_records import CsvFile, Layout, open_csv_files, skipping_unreadable
 from tripflow.sources.deliveries import Delivery, newest, newest_deliveries
 from tripflow.storage import AnyPath, Location, staging_under
 from tripflow.tables.lake import csv_lake_path, land
@@ -86,12 +88,20 @@ def land_deliveries(
 def load_deliveries(
     tables: MonthlyTables, deliveries: Sequence[Delivery], rules: LoadRules = DEFAULT_RULES
 ) -> list[Outcome]:
-    """Replace each month by the good records of its highest revision that is within the budget."""
-    files = list(_open_readable(tables.spark, deliveries))
+    """Replace each month by the good records of its highest revision that is within the budget.
+
+    When types are detected, a file is also refused if it has mostly text in a column that most of
+    the feed's other months have typed.
+    """
+    files, spoiled = list(_open_readable(tables.spark, deliveries)), set()
+    if rules.detect_types:
+        detections = skipping_unreadable(partial(detect_layouts, tables.spark), files)
+        files = [detection.file for detection in detections]
+        spoiled = _spoiled(tables, {deliveries[found.file.file_id]: found for found in detections})
     with staging_under(tables.root) as staging:
-        converted = convert_to_parquet(tables.spark, files, staging.folder, rules.detect_types)
+        converted = convert_to_parquet(tables.spark, files, staging.folder)
         staged = {deliveries[result.file.file_id]: result for result in converted}
-        accepted = [d for d in staged if staged[d].bad_records <= rules.max_bad_records]
+        accepted = {d for d in staged if staged[d].bad_records <= rules.max_bad_records} - spoiled
         for delivery in newest(accepted):
             held = HeldMonth(delivery.month, delivery.revision, staged[delivery].file.layout.schema)
             tables.publish(staging, staged[delivery].rows, held)
@@ -118,18 +128,34 @@ def outcome_report(tables: MonthlyTables, outcomes: Sequence[Outcome]) -> DataFr
 
 def _open_readable(spark: SparkSession, deliveries: Sequence[Delivery]) -> Iterator[CsvFile]:
     """The deliveries that have a usable header; a file's id is its delivery's position."""
-    for position, delivery in enumerate(deliveries):
-        try:
-            file = open_csv_file(spark, position, delivery.location)
-        except (UnreadableFile, FileNotFoundError) as error:
-            log.error("Cannot open %s: %r", delivery.location, error)
-            continue
+    paths = dict(enumerate(delivery.location for delivery in deliveries))
+    for file in open_csv_files(spark, paths, partial(log.error, "Cannot open a delivery: %r")):
         if reserved := set(file.layout.columns).intersection(MONTH_KEY):
             log.error("%s has columns that the warehouse adds: %s", file.location, reserved)
         else:
             yield file
 
 
+def _spoiled(tables: MonthlyTables, detections: Mapping[Delivery, Detection]) -> set[Delivery]:
+    """The deliveries with mostly text where the feed's other months, held or new, have a type."""
+    layouts = {delivery.month: detections[delivery].file.layout for delivery in sorted(detections)}
+    layouts |= {held.month: Layout.from_schema(held.schema) for held in tables.held()}
+
+    def is_typed_elsewhere(column: str, own: FeedMonth) -> bool:
+        types = [
+            layout.types[layout.columns.index(column)]
+            for month, layout in layouts.items()
+            if month.feed == own.feed and month != own and column in layout.columns
+        ]
+        return 2 * types.count("string") < len(types)
+
+    return {
+        delivery
+        for delivery, detection in detections.items()
+        if any(is_typed_elsewhere(column, delivery.month) for column in detection.mostly_text)
+    }
+
+
 def _logged(outcome: Outcome) -> Outcome:
     log.log(logging.INFO if outcome.status == Status.LOADED else logging.WARNING, "%s", outcome)
     return outcome

@@ -12,7 +12,7 @@ from tripflow.feeds import FeedMonth
 class Status(StrEnum):
     LOADED = "loaded"
     MISSING = "missing"  # No file was delivered.
-    REFUSED = "refused"  # The file has too many bad records.
+    REFUSED = "refused"  # The file has too many bad records, or a column of junk.
     FAILED = "failed"  # The file could not be read.
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.feeds import declared_type
@@ -21,6 +21,7 @@ from tripflow.sources.csv_records import (
     for_own_layout,
     missing_fields,
     read_records,
+    skipping_unreadable,
     with_fields,
 )
 
@@ -35,10 +36,23 @@ def count_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
 def check_budget(
     spark: SparkSession, files: Sequence[CsvFile], max_bad_records: int = MAX_BAD_RECORDS
 ) -> DataFrame:
-    """Per ``file_id``: ``record_count``, ``bad_records`` and whether that many are ``accepted``."""
-    is_bad = ~for_own_layout(files, Layout.is_good)
-    counts = _count_per_file(spark, files, record_count=F.lit(True), bad_records=is_bad)
-    return counts.withColumn("accepted", F.col("bad_records") <= max_bad_records)
+    """Per ``file_id``: ``record_count``, ``bad_records`` and whether that many are ``accepted``.
+
+    A file that cannot be read to its end has null counts and is not accepted.
+    """
+
+    def counted(readable: list[CsvFile]) -> list[Row]:
+        counts = {"records": F.lit(True), "bad": ~for_own_layout(readable, Layout.is_good)}
+        return _count_per_file(spark, readable, **counts).collect()
+
+    outcomes = {file.file_id: (None, None, False) for file in files}
+    for file_id, records, bad in skipping_unreadable(counted, files):
+        outcomes[file_id] = (records, bad, bad <= max_bad_records)
+    return small_frame(
+        spark,
+        [(file_id, *outcome) for file_id, outcome in outcomes.items()],
+        "file_id bigint, record_count bigint, bad_records bigint, accepted boolean",
+    )
 
 
 def bad_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
@@ -57,7 +71,7 @@ def bad_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     values = F.expr(f"transform(fields, field -> {value_sql('field')})")
     first_broken = F.array_position(F.zip_with(values, types, has_form), False)
     column_name = F.when(F.col("reason") == "bad_value", F.get(names, first_broken - 1))
-    bad = read_records(spark, files, verbatim=True).where(~for_own_layout(files, Layout.is_good))
+    bad = read_records(spark, files).where(~for_own_layout(files, Layout.is_good))
     return (
         with_fields(bad)
         .withColumn("reason", reason)
@@ -77,7 +91,7 @@ def short_records(
     fields = (_field_of(files, name).alias(name) for name in columns)
     values = {name: F.expr(value_sql(quote_name(name), declared_type(name))) for name in columns}
     return (
-        with_fields(read_records(spark, files))
+        with_fields(read_records(spark, files, overlong_text=False))
         .where((missing > 0) & for_own_layout(files, Layout.is_good))
         .select("file_id", missing.alias("missing_fields"), *fields)
         .withColumns(values)
@@ -91,9 +105,10 @@ def quoted_values(spark: SparkSession, files: Sequence[CsvFile], column: str) ->
     Records with too many fields are left out, since their fields cannot be assigned.
     """
     value = F.expr(value_sql("field"))
+    records = read_records(spark, files, overlong_text=False)
     line_count = (F.regexp_count(value, F.lit("\n")) + 1).cast("bigint")
     return (
-        with_fields(read_records(spark, files).where(F.col("record").contains('"')))
+        with_fields(records.where(F.col("record").contains('"')))
         .withColumn("field", _field_of(files, column))
         .where(value.rlike('[,"\n]') & (missing_fields(files) >= 0))
         .select("file_id", value.alias(column), line_count.alias("line_count"))
@@ -107,7 +122,7 @@ def _field_of(files: Sequence[CsvFile], column: str) -> Column:
 
 def _count_per_file(spark: SparkSession, files: Sequence[CsvFile], **counted: Column) -> DataFrame:
     counts = [F.count_if(condition).alias(name) for name, condition in counted.items()]
-    found = read_records(spark, files).groupBy("file_id").agg(*counts)
+    found = read_records(spark, files, overlong_text=False).groupBy("file_id").agg(*counts)
     every_file = small_frame(spark, [(file.file_id,) for file in files], "file_id bigint")
     return every_file.join(found, "file_id", "left").fillna(0, list(counted))
 

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.csv_fields import is_well_quoted, split_fields
 from tripflow.session import run_concurrently
-from tripflow.sources.csv_inference import detect_layouts
-from tripflow.sources.csv_records import CsvFile, Layout, group_by_layout, read_records
+from tripflow.sources.csv_records import (
+    CsvFile,
+    Layout,
+    fail_file,
+    group_by_layout,
+    read_records,
+    skipping_unreadable,
+)
 from tripflow.storage import Location
 
-log = logging.getLogger(__name__)
-
 # A file, and the output folder of the job that wrote its records.
 _Written = tuple[CsvFile, Location]
 
@@ -38,27 +39,16 @@ class ConvertedFile:
 
 
 def convert_to_parquet(
-    spark: SparkSession, files: Sequence[CsvFile], folder: Location, detect_types: bool = False
+    spark: SparkSession, files: Sequence[CsvFile], folder: Location
 ) -> list[ConvertedFile]:
     """Convert files into new folders below ``folder``; one that cannot be read is left out.
 
-    Files with the same header share their jobs, and the jobs of different headers run at once.
+    Files with the same layout share a job, and the jobs of different layouts run at once. An
+    error that is no file's fault, such as a full disk, is raised.
     """
-    write = partial(_write, spark, folder)
-
-    def write_readable(group: list[CsvFile]) -> list[_Written]:
-        try:
-            typed = detect_layouts(spark, group) if detect_types else group
-            return _for_each_layout(spark, write, typed)
-        except (PySparkException, Py4JJavaError):
-            if len(group) == 1:
-                log.exception("Cannot convert %s", group[0].location)
-                return []
-        # Halve the group until the broken files stand alone.
-        middle = len(group) // 2
-        return write_readable(group[:middle]) + write_readable(group[middle:])
-
-    written = _for_each_layout(spark, write_readable, files)
+    write = partial(skipping_unreadable, partial(_write, spark, folder))
+    groups = group_by_layout(files).values()
+    written = list(chain.from_iterable(run_concurrently(spark, write, groups)))
     counts = _count(spark, folder, {target for _, target in written})
     return [
         ConvertedFile(
@@ -71,18 +61,11 @@ def convert_to_parquet(
     ]
 
 
-def _for_each_layout(
-    spark: SparkSession, write: Callable[[list[CsvFile]], list[_Written]], files: Sequence[CsvFile]
-) -> list[_Written]:
-    groups = group_by_layout(files).values()
-    return list(chain.from_iterable(run_concurrently(spark, write, groups)))
-
-
 def _write(spark: SparkSession, folder: Location, files: list[CsvFile]) -> list[_Written]:
     """Write the records of files with one layout, apart by file and verdict; bad ones as nulls."""
     layout, target = files[0].layout, folder / f"attempt={uuid.uuid4()}"
     (
-        read_records(spark, files)
+        read_records(spark, files, overlong_text=False)
         .withColumn("verdict", _verdict(layout))
         .withColumn("fields", F.when(F.col("verdict"), split_fields("record")))
         .selectExpr(*layout.values(), "file_id AS converted_file", "verdict AS is_good")
@@ -111,6 +94,6 @@ def _verdict(layout: Layout) -> Column:
     runs_on = F.col("record").contains("\n") & ~is_well_quoted("record")
     return (
         F.when(layout.is_good(), True)
-        .when(runs_on, F.raise_error("A stray quote runs on into the following records"))
+        .when(runs_on, fail_file("a stray quote runs on into the following records"))
         .otherwise(False)
     )

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.csv_fields import VALUE_TYPES, narrowest_type, value_sql
@@ -19,9 +20,6 @@ from tripflow.sources.csv_records import (
     with_fields,
 )
 
-# The share of a column's values that may be broken before detection calls the column text.
-BROKEN_VALUE_SHARE = 0.1
-
 
 def infer_schemas(
     spark: SparkSession, files: Sequence[CsvFile], good_records_only: bool = False
@@ -36,33 +34,60 @@ def infer_schemas(
         takes_part = for_own_layout(files, Layout.is_good)
     else:
         takes_part = missing_fields(files) >= 0
-    inferred = F.replace(_fitting_type(0), F.lit("_ntz")).alias("inferred_type")
-    counts = _count_value_types(spark, files, takes_part)
-    return counts.select("file_id", "ordinal", "column_name", inferred, "filled_values")
+    filled, wholes = F.col("filled_values"), F.col("wholes")
+    inferred = (
+        F.when(filled == 0, "string")
+        .when(wholes == filled, "bigint")
+        .when(wholes + F.col("fractions") == filled, "double")
+        .when(F.col("times") == filled, "timestamp")
+        .otherwise("string")
+    )
+    counts = _count_value_types(spark, files, takes_part).withColumn("inferred_type", inferred)
+    return counts.select("file_id", "ordinal", "column_name", "inferred_type", "filled_values")
+
 
+class Detection(NamedTuple):
+    """A file with its detected layout, and its columns in which most values are just text."""
 
-def detect_layouts(
-    spark: SparkSession, files: Sequence[CsvFile], broken_share: float = BROKEN_VALUE_SHARE
-) -> list[CsvFile]:
-    """The same files, with types detected from their values in place of the declared ones.
+    file: CsvFile
+    mostly_text: frozenset[str]
 
-    A few broken values do not turn a column into text: up to ``broken_share`` of them may miss
-    the type, and a load then counts their records as bad. A fraction among whole numbers is not
-    broken; it makes the column a double. Repeats of the header line have no say. A column without
-    values keeps its declared type, so that it does not clash with the same column of other files.
+
+def detect_layouts(spark: SparkSession, files: Sequence[CsvFile]) -> list[Detection]:
+    """Give each column the kind that most of its values have: number, time or text.
+
+    A load then counts every misfit as a bad record, however many there are. A fraction among
+    whole numbers is no misfit but makes the column a double, unless the column is known to hold
+    ids or counts. A column without values, or with mostly text, keeps its declared type, which is
+    text for an unknown column. Repeats of the header line have no say.
     """
     header_line = for_own_layout(files, lambda layout: F.lit(",".join(layout.columns)))
     takes_part = (missing_fields(files) >= 0) & (F.lower("record") != header_line)
-    counts = _count_value_types(spark, files, takes_part).where(F.col("filled_values") > 0)
-    detected = counts.select("file_id", "column_name", _fitting_type(broken_share)).collect()
-    types = {(file_id, name): sql_type for file_id, name, sql_type in detected}
+    counts = {row[:2]: row for row in _count_value_types(spark, files, takes_part).collect()}
+
+    def detection(file: CsvFile) -> Detection:
+        names = file.layout.columns
+        columns = [counts[file.file_id, ordinal] for ordinal in range(1, len(names) + 1)]
+        layout = Layout(names, tuple(map(_usual_type, columns, file.layout.types)))
+        text = frozenset(column.column_name.lower() for column in columns if _is_text(column))
+        return Detection(replace(file, layout=layout), text)
+
+    return list(map(detection, files))
 
-    def detected_layout(file: CsvFile) -> Layout:
-        declared = zip(file.header, file.layout.types, strict=True)
-        found = tuple(types.get((file.file_id, name), sql_type) for name, sql_type in declared)
-        return replace(file.layout, types=found)
 
-    return [replace(file, layout=detected_layout(file)) for file in files]
+def _is_text(column: Row) -> bool:
+    numbers = column.wholes + column.fractions
+    return column.filled_values - numbers - column.times > max(numbers, column.times)
+
+
+def _usual_type(column: Row, declared: str) -> str:
+    numbers = column.wholes + column.fractions
+    if not column.filled_values or _is_text(column):
+        return declared
+    if column.times > numbers:
+        return "timestamp_ntz"
+    stays_whole = declared == "bigint" and 2 * (column.wholes + column.point_zeros) >= numbers
+    return "bigint" if stays_whole or not column.fractions else "double"
 
 
 def _count_value_types(
@@ -76,7 +101,7 @@ def _count_value_types(
     # A filter in place of this condition would be pushed below the split, and repeat it.
     fields = F.when(takes_part, F.col("fields"))
     counts = (
-        with_fields(read_records(spark, files))
+        with_fields(read_records(spark, files, overlong_text=False))
         .select("file_id", F.posexplode(fields).alias("position", "field"))
         .where(~F.col("field").isin("", '""'))
         .withColumn("value", F.expr(value_sql("field")))
@@ -86,6 +111,7 @@ def _count_value_types(
             F.count("*").alias("filled_values"),
             values_of("bigint").alias("wholes"),
             values_of("double").alias("fractions"),
+            F.count_if(F.col("value").endswith(".0")).alias("point_zeros"),
             values_of("timestamp_ntz").alias("times"),
         )
     )
@@ -95,17 +121,3 @@ def _count_value_types(
         "file_id bigint, ordinal bigint, column_name string",
     )
     return headers.join(counts, ["file_id", "ordinal"], "left").fillna(0)
-
-
-def _fitting_type(broken_share: float) -> Column:
-    filled, fractions = F.col("filled_values"), F.col("fractions")
-
-    def fit(values: Column) -> Column:
-        return (values > 0) & (filled - values <= filled * broken_share)
-
-    return (
-        F.when(fit(F.col("wholes")) & (fractions == 0), "bigint")
-        .when(fit(F.col("wholes") + fractions), "double")
-        .when(fit(F.col("times")), "timestamp_ntz")
-        .otherwise("string")
-    )

@@ -8,32 +8,39 @@ and each file's ``Layout`` says what the fields in that text mean.
 from __future__ import annotations
 
 import csv
+import logging
 import math
+import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.feeds import declared_type
 from tripflow.functions.csv_fields import conforms, is_well_quoted, split_fields, value_sql
 from tripflow.functions.names import quote_name
 from tripflow.operators.joins import join_lookup
 from tripflow.session import small_frame
+from tripflow.sources import tasks
+from tripflow.sources.listing import list_files
 from tripflow.storage import AnyPath, Location
 
+log = logging.getLogger(__name__)
+
 # A part of at most this size is not worth a shuffle, however idle the cluster is.
 SMALL_PART_BYTES = 1024 * 1024
 _BYTES_PER_TASK = 32 * 1024 * 1024
 _RECORDS_PER_BLOCK = 4096
 
-# Spark hands over the text only of a record that does not fit the schema. The usual schema is this
-# many fields wider than any header, so that only an absurdly long record can fit it.
-SPARE_FIELDS = 50
-# No record at all fits a single date in this format, but Spark takes twice as long to find out.
+# Spark hands over the text only of a record that does not fit the schema, and none fits a single
+# date in this format.
 _UNFIT_DATE = {
     "dateFormat": "'no record consists of just this text'",
     "enableDateTimeParsingFallback": False,
@@ -47,7 +54,11 @@ _READER_OPTIONS = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "recursiveFileLookup": True,
+    # The parser needs a bound, and reserves a slot for each field.
+    "maxColumns": 2**20,
 }
+_FAILED_READ = re.compile(r"\[FAILED_READ_FILE\S* Encountered error while reading file (\S+)\.\s")
+_FILE_FAULT = "CSV file %d is unreadable:"
 
 
 class UnreadableFile(ValueError):
@@ -61,6 +72,11 @@ class Layout:
     columns: tuple[str, ...]
     types: tuple[str, ...]
 
+    @classmethod
+    def from_schema(cls, schema: str) -> Layout:
+        fields = StructType.fromDDL(schema)
+        return cls(tuple(fields.names), tuple(field.dataType.simpleString() for field in fields))
+
     @property
     def schema(self) -> str:
         pairs = zip(self.columns, self.types, strict=True)
@@ -68,7 +84,7 @@ class Layout:
 
     def is_good(self) -> Column:
         """Whether ``record`` fits this layout; being short is no fault."""
-        return conforms("record", self.types)
+        return F.col("record").isNotNull() & conforms("record", self.types)
 
     def field(self, column: str) -> str:
         """SQL for a column's item of ``fields``; null if the record or the layout lacks it."""
@@ -92,42 +108,59 @@ class CsvFile:
     header: tuple[str, ...]
     layout: Layout
     part_bytes: int
+    total_bytes: int
 
 
 def open_csv_file(spark: SparkSession, file_id: int, path: AnyPath) -> CsvFile:
-    """Read a file's header, and give its columns lower-case names and the declared types.
-
-    A name that ends in ``.gz`` means gzip. Of a folder, the first and the last part are opened.
-    """
-    location = Location.of(spark, path)
-    parts = location.first_and_last_entry() if location.is_folder() else [location]
-    lines = set(map(_header_line, parts))
-    if len(lines) != 1:
-        raise UnreadableFile(f"{location} does not hold parts with one header")
-    names = next(csv.reader(lines))
-    header = tuple(name or f"_c{position}" for position, name in enumerate(names))
-    columns = tuple(name.lower() for name in header)
-    if not columns or len(set(columns)) < len(columns):
-        raise UnreadableFile(f"{location} does not start with distinct column names")
-    layout = Layout(columns, tuple(map(declared_type, columns)))
-    return CsvFile(file_id, location, header, layout, max(map(Location.size, parts)))
+    return open_csv_files(spark, {file_id: path})[0]
 
 
-def open_csv_files(spark: SparkSession, paths: Mapping[int, AnyPath]) -> list[CsvFile]:
-    """Open files that are given by an id of the caller's choice."""
-    return [open_csv_file(spark, file_id, path) for file_id, path in paths.items()]
+def open_csv_files(
+    spark: SparkSession,
+    paths: Mapping[int, AnyPath],
+    on_error: Callable[[Exception], None] | None = None,
+) -> list[CsvFile]:
+    """Read the files' headers, and give their columns lower-case names and the declared types.
+
+    The ids are the caller's choice, and a name that ends in ``.gz`` means gzip. Executors open
+    every part of a folder, and all must have the same header. The error of a missing or
+    unreadable file is raised, or passed to ``on_error`` while the file is left out.
+    """
+    locations = {file_id: Location.of(spark, path) for file_id, path in paths.items()}
+    present = {location.uri: location for location in locations.values() if location.exists()}
+    parts = list_files(spark, present.values()).mapInArrow(
+        partial(tasks.read_first_lines, entries=set(present)),
+        "entry string, line string, error string, length bigint",
+    )
+    summaries = parts.groupBy("entry").agg(
+        F.when(F.min("line") == F.max("line"), F.min("line")).alias("line"),
+        F.min("error").alias("error"),
+        F.max("length").alias("part_bytes"),
+        F.sum("length").alias("total_bytes"),
+    )
+    by_uri, files = {summary.entry: summary for summary in summaries.collect()}, []
+    for file_id, location in locations.items():
+        try:
+            if location.uri not in present:
+                raise FileNotFoundError(location.uri)
+            files.append(_described(file_id, location, by_uri.get(location.uri)))
+        except (UnreadableFile, FileNotFoundError) as error:
+            if on_error is None:
+                raise
+            on_error(error)
+    return files
 
 
 def read_records(
     spark: SparkSession,
     files: Sequence[CsvFile],
-    verbatim: bool = False,
+    overlong_text: bool = True,
     small_part_bytes: int = SMALL_PART_BYTES,
 ) -> DataFrame:
     """``file_id`` and the exact text of each ``record``; header lines and blank lines are none.
 
-    Unless ``verbatim``, which is slower, a record with just ``SPARE_FIELDS`` more fields than the
-    widest header comes with all of them emptied. It is too long either way.
+    A caller that only skips or counts the records with too many fields can do without their
+    ``overlong_text``. It may then be null, and the scan takes half as long.
 
     A gzip file, like any file with quoted line breaks, can only be read from its start. One that
     is large enough to leave the cluster idle hands its records on to further tasks.
@@ -135,13 +168,14 @@ def read_records(
     if not files:
         return small_frame(spark, [], "file_id bigint, record string")
     parallelism = spark.sparkContext.defaultParallelism
-    share = _fair_share(files, parallelism, small_part_bytes)
+    # Up to this size, a part keeps its task no longer than the other tasks are kept.
+    share = max(small_part_bytes, 2 * _total_bytes(files) / parallelism)
     groups = defaultdict(list)
     for file in files:
         groups[file.location.depth, file.part_bytes > share].append(file)
 
     def scan(group: list[CsvFile]) -> DataFrame:
-        records = _scan(spark, group, verbatim)
+        records = _scan(spark, group, overlong_text)
         if group[0].part_bytes <= share:
             return records
         task_count = math.ceil(_total_bytes(group) / _BYTES_PER_TASK)
@@ -152,6 +186,29 @@ def read_records(
     return reduce(DataFrame.union, map(scan, groups.values()))
 
 
+def skipping_unreadable(job: Callable[[list[CsvFile]], list], files: Sequence[CsvFile]) -> list:
+    """The results of ``job`` on those of the files that prove readable; the others are logged.
+
+    Only an error that names one of the files counts against it. Any other is raised at once.
+    """
+    remaining = list(files)
+    while remaining:
+        try:
+            return job(remaining)
+        except (PySparkException, Py4JJavaError) as error:
+            blamed = next(filter(partial(_is_blamed, report=str(error)), remaining), None)
+            if blamed is None:
+                raise
+            log.exception("Cannot read %s", blamed.location)
+            remaining.remove(blamed)
+    return []
+
+
+def fail_file(reason: str) -> Column:
+    """An error that ``skipping_unreadable`` holds against the file of the record."""
+    return F.raise_error(F.format_string(f"{_FILE_FAULT} {reason}", "file_id"))
+
+
 def with_fields(records: DataFrame) -> DataFrame:
     """Add ``fields``: the record, split once for all expressions that need its parts."""
     return records.withColumn("fields", split_fields("record"))
@@ -164,9 +221,10 @@ def read_cells(spark: SparkSession, file: CsvFile) -> DataFrame:
     """
     as_text = Layout(file.header, ("string",) * len(file.header))
     is_clear = (F.size("fields") <= len(file.header)) & is_well_quoted("record")
-    error = F.raise_error(F.concat(F.lit(f"Malformed record in {file.location}: "), "record"))
-    checked = F.when(is_clear, F.col("fields")).otherwise(error).alias("fields")
-    return with_fields(read_records(spark, [file])).select(checked).selectExpr(*as_text.values())
+    message = F.concat_ws(": ", F.lit(f"Malformed record in {file.location}"), "record")
+    checked = F.when(is_clear, F.col("fields")).otherwise(F.raise_error(message)).alias("fields")
+    records = read_records(spark, [file], overlong_text=False)
+    return with_fields(records).select(checked).selectExpr(*as_text.values())
 
 
 def group_by_layout(files: Sequence[CsvFile]) -> dict[Layout, list[CsvFile]]:
@@ -192,41 +250,46 @@ def missing_fields(files: Sequence[CsvFile]) -> Column:
     return for_own_layout(files, lambda layout: F.lit(len(layout.columns))) - F.size("fields")
 
 
-def _header_line(part: Location) -> str:
-    try:
-        return part.first_line().decode("utf-8-sig", errors="replace").rstrip("\r\n")
-    except Py4JJavaError as error:
-        if not part.exists():
-            raise FileNotFoundError(part.uri) from error
-        raise UnreadableFile(f"Cannot read {part}: {error.java_exception}") from error
+def _described(file_id: int, location: Location, parts: Row | None) -> CsvFile:
+    if parts and parts.error:
+        raise UnreadableFile(parts.error)
+    if not parts or parts.line is None:
+        raise UnreadableFile(f"{location} does not hold parts with one header")
+    names = next(csv.reader([parts.line]))
+    header = tuple(name or f"_c{position}" for position, name in enumerate(names))
+    columns = tuple(name.lower() for name in header)
+    if not columns or len(set(columns)) < len(columns):
+        raise UnreadableFile(f"{location} does not start with distinct column names")
+    layout = Layout(columns, tuple(map(declared_type, columns)))
+    return CsvFile(file_id, location, header, layout, parts.part_bytes, parts.total_bytes)
 
 
-def _total_bytes(files: Sequence[CsvFile]) -> int:
-    return sum(file.location.size() for file in files)
+def _is_blamed(file: CsvFile, report: str) -> bool:
+    own = f"{urlsplit(file.location.url).path}/"
+    unread = (f"{urlsplit(url).path}/" for url in _FAILED_READ.findall(report))
+    return _FILE_FAULT % file.file_id in report or any(path.startswith(own) for path in unread)
 
 
-def _fair_share(files: Sequence[CsvFile], parallelism: int, at_least: int) -> float:
-    """The size up to which a part keeps its task no longer than the other tasks are kept."""
-    if all(file.part_bytes <= at_least for file in files):
-        return at_least
-    return max(at_least, 2 * _total_bytes(files) / parallelism)
+def _total_bytes(files: Sequence[CsvFile]) -> int:
+    return sum(file.total_bytes for file in files)
 
 
-def _scan(spark: SparkSession, files: Sequence[CsvFile], verbatim: bool) -> DataFrame:
+def _scan(spark: SparkSession, files: Sequence[CsvFile], overlong_text: bool) -> DataFrame:
     """One scan of files whose paths have the same depth."""
-    width = max(len(file.header) for file in files) + SPARE_FIELDS
     reader = spark.read.options(**_READER_OPTIONS)
-    if verbatim:
+    if overlong_text:
         reader = reader.schema("field_0 date, original string").options(**_UNFIT_DATE)
     else:
+        # Spark sees a misfit in width sooner, and only an overlong record can have this one.
+        width = max(len(file.header) for file in files) + 1
         fields = ", ".join(f"field_{position} string" for position in range(width))
         reader = reader.schema(f"{fields}, original string")
     texts = reader.csv(sorted({file.location.pattern for file in files})).selectExpr(
         f"substring_index(_metadata.file_path, '/', {files[0].location.depth}) AS url",
         # Spark refuses to read the original text alone, so a field is read and thrown away.
-        f"coalesce(original, string(nullif(field_0, field_0)), repeat(',', {width - 1})) AS record",
+        "coalesce(original, string(nullif(field_0, field_0))) AS record",
     )
-    records = texts.where("record <> ''")
+    records = texts.where("record IS DISTINCT FROM ''")
     if len(files) == 1:
         return records.selectExpr(f"bigint({files[0].file_id}) AS file_id", "record")
     urls = [(file.location.url, file.file_id) for file in files]

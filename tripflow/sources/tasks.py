@@ -7,13 +7,13 @@ imports nothing else from the package.
 
 from __future__ import annotations
 
+import io
 import posixpath
 import shutil
 import sys
 import uuid
-from collections.abc import Container, Iterator, Mapping, Sequence
-from datetime import datetime
-from urllib.parse import quote, unquote
+from collections.abc import Container, Iterator, Mapping
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 Batches = Iterator[pa.RecordBatch]
 
 CHUNK_BYTES = 8 * 1024 * 1024
+_FIRST_LINES = pa.schema(dict.fromkeys(("entry", "line", "error"), pa.string()))
 
 
 def arrow_path(hadoop_path: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -37,14 +38,18 @@ def arrow_path(hadoop_path: str) -> tuple[arrow_fs.FileSystem, str]:
 def copy_files(listing: Batches, targets: Mapping[str, str]) -> Batches:
     """Copy each listed file, byte for byte, to the target of its own path or its folder's.
 
-    A copy gets its name only when it is complete, so a task can be lost or run twice.
+    A copy gets its name only when it is complete, so a task can be lost or run twice. Each gives
+    a row with its ``source`` and any ``fault``: another size, or a broken Parquet footer.
     """
     for batch in listing:
-        sizes = []
-        for path in batch["path"].to_pylist():
+        for path, length in zip(*batch.to_pydict().values(), strict=True):
             source = _enclosing(path, targets)
-            sizes.append(_copy_file(path, targets[source] + path.removeprefix(source)))
-        yield batch.append_column("copied_length", pa.array(sizes, pa.int64()))
+            copy, fault = targets[source] + path.removeprefix(source), None
+            if _copy_file(path, copy) != length:
+                fault = "its copy differs in size"
+            elif source.endswith(".parquet"):
+                fault = _footer_fault(copy)
+            yield pa.record_batch({"source": [source], "fault": pa.array([fault], pa.string())})
 
 
 def measure_gzip_files(listing: Batches, file_ids: Mapping[str, int]) -> Batches:
@@ -58,22 +63,34 @@ def measure_gzip_files(listing: Batches, file_ids: Mapping[str, int]) -> Batches
             yield pa.record_batch({"file_id": [file_id], "size": [size]})
 
 
-def measure_column_chunks(
-    listing: Batches, columns: Sequence[str], time_column: str, start: datetime, end: datetime
-) -> Batches:
-    """The stored size of ``columns`` in the Parquet row groups that a time range cannot skip."""
+def read_first_lines(listing: Batches, entries: Container[str]) -> Batches:
+    """For each listed file, the entry that it is or lies in, and its first line or an error."""
     for batch in listing:
-        size = 0
-        for url in batch["file_path"].to_pylist():
-            file_system, name = arrow_path(unquote(url))
-            footer = pq.read_metadata(name, filesystem=file_system)
-            for group in map(footer.row_group, range(footer.num_row_groups)):
-                chunks = map(group.column, range(group.num_columns))
-                by_name = {chunk.path_in_schema.lower(): chunk for chunk in chunks}
-                times = by_name[time_column].statistics
-                if not (times and times.has_min_max and (times.max < start or times.min > end)):
-                    size += sum(by_name[c].total_compressed_size for c in columns if c in by_name)
-        yield pa.record_batch({"size": [size]})
+        rows = []
+        for path in batch["path"].to_pylist():
+            try:
+                found = {"line": _first_line(path)}
+            except OSError as error:
+                found = {"error": f"Cannot read {path}: {error}"}
+            rows.append({"entry": _enclosing(path, entries), **found})
+        lines = pa.RecordBatch.from_pylist(rows, _FIRST_LINES)
+        yield lines.append_column("length", batch["length"])
+
+
+def _first_line(path: str) -> str:
+    file_system, name = arrow_path(path)
+    with file_system.open_input_stream(name, "gzip" if name.endswith(".gz") else None) as content:
+        line = io.BufferedReader(content).readline()
+    return line.decode("utf-8-sig", errors="replace").rstrip("\r\n")
+
+
+def _footer_fault(path: str) -> str | None:
+    file_system, name = arrow_path(path)
+    try:
+        pq.read_metadata(name, filesystem=file_system)
+    except (pa.ArrowInvalid, OSError) as error:
+        return str(error)
+    return None
 
 
 def _copy_file(source: str, target: str) -> int:
