@@ -23,7 +23,7 @@ from tripflow.tables.lake import csv_lake_path
 from tripflow.tables.monthly import MONTH_KEY, MONTH_SCHEMA, MonthlyTables
 from tripflow.tables.partitions import replace_partitions
 
-FAILED_STATUSES = ("missing", "refused")
+FAILED_STATUSES = ("missing", "refused", "stale")
 
 
 def landing_report(spark: SparkSession, landed: Sequence[Delivery]) -> DataFrame:
@@ -44,8 +44,9 @@ def verify_loads(
 ) -> DataFrame:
     """Compare every month of a range with its newest delivery, counting each side afresh.
 
-    ``status`` is ``missing`` without a delivery, ``refused`` if the month is not loaded, ``empty``
-    if it has no rows, else ``ok``. ``lost_records`` is ``source_records`` less ``loaded_rows``.
+    ``status`` is ``missing`` without a delivery, ``refused`` if the month is not loaded, ``stale``
+    if it holds an older revision, ``empty`` if it has no rows, else ``ok``. ``lost_records`` is
+    ``source_records`` less ``loaded_rows``.
     """
     months = months_between(feeds, first, last)
     delivered = landing_report(tables.spark, newest_deliveries(tables.spark, inbox, months))
@@ -53,6 +54,7 @@ def verify_loads(
     status = (
         F.when(F.col("revision").isNull(), "missing")
         .when(F.col("held_revision").isNull(), "refused")
+        .when(F.col("held_revision") < F.col("revision"), "stale")
         .when(loaded_rows == 0, "empty")
         .otherwise("ok")
     )
@@ -66,7 +68,7 @@ def verify_loads(
 
 
 def require_verified(verification: DataFrame) -> None:
-    """Raise ``IncompleteLoad`` if ``verify_loads`` found a missing or refused month."""
+    """Raise ``IncompleteLoad`` if ``verify_loads`` found a missing, refused or stale month."""
     failed = verification.where(F.col("status").isin(*FAILED_STATUSES)).select(*MONTH_KEY, "status")
     if rows := sorted(failed.collect()):
         raise IncompleteLoad({FeedMonth(feed, period): status for feed, period, status in rows})

@@ -13,9 +13,6 @@ from tripflow.sources import tasks
 from tripflow.sources.listing import list_files
 from tripflow.storage import AnyPath, Location, staging_under
 
-# A single Parquet file beyond this size is landed by many tasks, as a folder of parts.
-MAX_COPY_BYTES = 1024**3
-
 
 def csv_lake_path(month: FeedMonth) -> str:
     return f"raw/{month.feed}/{month.year}/{month.file_name()}"
@@ -25,42 +22,31 @@ def parquet_lake_path(month: FeedMonth) -> str:
     return f"{month.feed}/{month.year}/{month.file_name(PARQUET_SUFFIX)}"
 
 
-def land(
-    spark: SparkSession,
-    sources: Mapping[str, Location],
-    lake: AnyPath,
-    max_copy_bytes: int = MAX_COPY_BYTES,
-) -> None:
+def land(spark: SparkSession, sources: Mapping[str, Location], lake: AnyPath) -> None:
     """Copy files, or folders of parts, to the paths in the lake under which they are given.
 
-    Executors copy all parts at once, without decoding them. The copies are checked before any of
-    them takes the place of an older one, so a failure leaves the lake as it was.
+    Executors copy all parts at once, without decoding them. Every copy's size, and the footer of
+    every Parquet file, is checked before any takes the place of an older one. So a failure, or an
+    empty or cut-off Parquet file, raises ``OSError`` and leaves the lake as it was.
     """
     root = Location.of(spark, lake)
     with staging_under(root) as staging:
-        copies = {}
-        for lake_path, source in sources.items():
-            staged = staging.folder / lake_path
-            if source.is_folder():
-                staged.make_folder()
-            elif source.name.endswith(PARQUET_SUFFIX) and source.size() > max_copy_bytes:
-                spark.read.parquet(source.pattern).write.parquet(str(staged))
-                continue
-            elif source.size() == 0:
-                # Spark lists no empty files.
+        copies = {source: staging.folder / lake_path for lake_path, source in sources.items()}
+        faults = _copy(spark, copies)
+        for source, staged in copies.items():
+            # Spark lists no empty files, so no task has copied those.
+            is_empty = source.uri not in faults
+            if faults.get(source.uri) or (is_empty and source.name.endswith(PARQUET_SUFFIX)):
+                raise OSError(f"Cannot land {source}: {faults.get(source.uri, 'it is empty')}")
+            if is_empty:
                 staged.write_text("")
-            copies[source] = staged
-        _copy_and_check(spark, copies)
         for lake_path in sources:
             staging.publish(staging.folder / lake_path, root / lake_path, lake_path)
 
 
-def _copy_and_check(spark: SparkSession, copies: Mapping[Location, Location]) -> None:
+def _copy(spark: SparkSession, copies: Mapping[Location, Location]) -> dict[str, str | None]:
+    """Returns what is wrong, if anything, with each source that has any bytes."""
     targets = {source.uri: target.uri for source, target in copies.items()}
-    copied = list_files(spark, copies).mapInArrow(
-        partial(tasks.copy_files, targets=targets),
-        "path string, length bigint, copied_length bigint",
-    )
-    differs = ~F.col("copied_length").eqNullSafe(F.col("length"))
-    if incomplete := copied.where(differs).agg(F.min("path")).first()[0]:
-        raise OSError(f"The copy of {incomplete} differs from it in size")
+    copy = partial(tasks.copy_files, targets=targets)
+    copied = list_files(spark, copies).mapInArrow(copy, "source string, fault string")
+    return dict(copied.groupBy("source").agg(F.min("fault")).collect())
