@@ -1,6 +1,7 @@
 """Catalog tables, the Parquet lake and the warehouse built from it."""
 
 import math
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,10 +19,8 @@ from tripflow.plans.warehouse import (
     merge_files,
     verify_parquet_months,
 )
-from tripflow.storage import Location
 from tripflow.tables import catalog, changes
 from tripflow.tables.day_table import DayTable
-from tripflow.tables.lake import land
 
 
 def write_file(path, **columns):
@@ -83,6 +82,49 @@ def test_a_failed_replacement_leaves_only_the_old_table(spark, dataset):
     assert [entry.name for entry in spark.catalog.listTables(dataset)] == ["numbers"]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+@pytest.mark.parametrize("killed", [False, True])
+def test_a_failure_at_any_step_of_a_swap_leaves_one_whole_table(
+    spark, dataset, monkeypatch, partition_by, killed
+):
+    table, sql = f"{dataset}.numbers", spark.sql
+
+    def edition(number):
+        return spark.range(2, numPartitions=1).selectExpr(f"{number} AS edition", "id AS part")
+
+    # The steps are: create, set aside, rename, and drop the old table.
+    for step, survivor in enumerate([1, 1, 1, 2]):
+        catalog.replace_table(edition(1), table, partition_by)
+        steps = []
+
+        def failing(statement, step=step, steps=steps):
+            is_step = re.match("CREATE|ALTER|DROP.*__replaced", statement)
+            steps.extend([statement] if is_step else [])
+            if len(steps) > step and killed or is_step and len(steps) == step + 1:
+                raise KeyboardInterrupt
+            return sql(statement)
+
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(spark, "sql", failing)
+            catalog.replace_table(edition(2), table, partition_by)
+        if killed:
+            catalog.create_table(spark, table, edition(0).schema, partition_by)
+        assert_same_rows(spark.table(table), edition(survivor))
+    catalog.replace_table(edition(3), table, partition_by)
+    assert_same_rows(spark.table(table), edition(3))
+    assert [entry.name for entry in spark.catalog.listTables(dataset)] == ["numbers"]
+
+
+def test_an_append_never_narrows_a_value(spark, dataset):
+    table = f"{dataset}.amounts"
+    catalog.replace_table(spark.sql("SELECT 1L AS whole, 0.5D AS fraction"), table)
+    catalog.append_rows(spark.sql("SELECT 2.0D AS whole, 3 AS fraction"), table)
+    for lossy in ("1.75D AS whole", "double('NaN') AS whole", f"{2**53 + 1} AS fraction"):
+        with pytest.raises(PySparkException, match="cannot hold"):
+            catalog.append_rows(spark.sql(f"SELECT {lossy}"), table)
+    assert_same_rows(spark.table(table), [(1, 0.5), (2, 3.0)])
+
+
 def test_appends_match_columns_by_name_and_leave_earlier_files_alone(spark, dataset):
     table, rows = f"{dataset}.pairs", spark.sql("SELECT 1 AS a, 2 AS b")
     catalog.replace_table(spark.range(5), table)
@@ -150,12 +192,37 @@ def test_landing_does_not_report_success_while_a_month_is_absent(spark, tmp_path
     assert_same_rows(verification.drop("lake_path"), [("202401", True, 1), ("202402", True, 3)])
 
 
-def test_a_large_parquet_file_is_landed_as_a_folder_of_parts(spark, tmp_path):
-    source = Location.of(spark, write_file(tmp_path / "big.parquet", id=[1, 1, None]))
-    land(spark, {"kept/big.parquet": source}, tmp_path / "lake", max_copy_bytes=1)
-    landed = tmp_path / "lake/kept/big.parquet"
-    assert landed.is_dir()
-    assert_same_rows(spark.read.parquet(str(landed)), [(1,), (1,), (None,)])
+@pytest.mark.parametrize("kept_bytes", [0, 4, -9])
+def test_an_empty_or_cut_off_file_never_replaces_a_good_one(spark, tmp_path, kept_bytes):
+    source, lake = write_trips(tmp_path / "yellow_tripdata_2024-01.parquet", 1), tmp_path / "lake"
+    land_parquet_months(spark, tmp_path, lake, "yellow", 2024, [1])
+    good = source.read_bytes()
+    source.write_bytes(good[:kept_bytes])
+    with pytest.raises(OSError, match="Cannot land"):
+        land_parquet_months(spark, tmp_path, lake, "yellow", 2024, [1])
+    assert (lake / "yellow/2024" / source.name).read_bytes() == good
+
+
+def test_a_month_without_rows_is_not_present(spark, tmp_path):
+    write_file(tmp_path / "yellow_tripdata_2024-01.parquet", id=pa.array([], pa.int64()))
+    with pytest.raises(IncompleteLoad, match="202401: missing"):
+        land_parquet_months(spark, tmp_path, tmp_path / "lake", "yellow", 2024, [1])
+
+
+def test_a_warehouse_is_built_from_months_whose_types_drift(spark, tmp_path, dataset):
+    source, time = tmp_path / "source", at("2024-03-15")
+
+    def build(name, **columns):
+        columns |= {"VendorID": [1], YELLOW.dropoff_time: [time]}
+        write_file(source / f"{name}.parquet", **columns)
+        return build_warehouse(spark, source, tmp_path / "a, [lake]", dataset)
+
+    build("yellow_tripdata_2023-12", passenger_count=[2])
+    build("yellow_tripdata_2024-01", Passenger_count=[1.5], fee=[0.5])
+    warehouse = build("late, fixed", passenger_count=[3])
+    for table in (warehouse.external, warehouse.managed, warehouse.optimized.name):
+        rows = spark.table(table).select("passenger_count", "fee")
+        assert_same_rows(rows, [(2.0, None), (1.5, 0.5), (3.0, None)])
 
 
 def test_a_stopped_warehouse_build_is_completed_by_running_it_again(spark, tmp_path, monkeypatch):
@@ -200,6 +267,23 @@ def test_merged_files_replace_their_earlier_editions_and_bring_new_columns(
     assert_same_rows(stored, [(january, 3, 1.5), (february, 2, None)])
 
 
+def test_a_merge_cuts_no_fraction_and_an_empty_reissue_removes_its_rows(spark, tmp_path, dataset):
+    table = DayTable(spark, f"{dataset}.trips", YELLOW.dropoff_time)
+
+    def merge(name, fees, fee_type):
+        times = pa.array([at("2024-01-31")] * len(fees), pa.timestamp("us"))
+        path = tmp_path / f"{name} {len(fees)}" / f"{name}.parquet"
+        write_file(path, tpep_dropoff_datetime=times, airport_fee=pa.array(fees, fee_type))
+        merge_files(table, path.parent, YELLOW)
+
+    merge("a", [1], pa.int64())
+    merge("b+ 5%", [2], pa.int64())
+    with pytest.raises(PySparkException, match="cannot hold 1.75"):
+        merge("c", [1.75], pa.float64())
+    merge("a", [], pa.int64())
+    assert_same_rows(table.read().select("source_file", "airport_fee"), [("b+ 5%.parquet", 2)])
+
+
 def test_files_are_not_merged_into_a_table_whose_rows_name_no_file(spark, tmp_path, dataset):
     table = DayTable(spark, f"{dataset}.trips", YELLOW.dropoff_time)
     table.replace(spark.read.parquet(str(write_trips(tmp_path / "trips.parquet", 1))))

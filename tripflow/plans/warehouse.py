@@ -127,14 +127,17 @@ def merge_files(table: DayTable, source: AnyPath, feed: Feed) -> set[Day]:
     """Put the new and reissued Parquet files in ``source`` into a partitioned table.
 
     The table remembers each row's ``source_file``, so a file replaces the rows of its earlier
-    edition. The table is created, or gains columns, as needed. Returns the days rewritten.
+    edition, even if it has none itself. The table is created, or gains columns, as needed, and a
+    value that a stored column's type cannot hold fails the merge. Returns the days rewritten.
     """
     rows = read_feed_files(table.spark, source, feed)
     table.create(rows.schema)
     if "source_file" not in table.read().columns:
         raise ValueError(f"{table.name} does not say which file each of its rows came from")
     catalog.add_new_columns(table.spark, table.name, rows.schema)
-    return table.replace_by_key(rows, "source_file")
+    names = [(file.name,) for file in feed_files(table.spark, source, feed)]
+    replaced = small_frame(table.spark, names, "source_file string")
+    return table.replace_by_key(rows, "source_file", replaced)
 
 
 def land_parquet_months(
@@ -161,15 +164,11 @@ def land_parquet_months(
 def verify_parquet_months(
     spark: SparkSession, lake: AnyPath, feed: str, year: int, months: Iterable[int]
 ) -> DataFrame:
-    """Per ``period``: its ``lake_path``, whether it is ``present``, and its ``row_count`` there."""
+    """Per ``period``: its ``lake_path``, whether rows are ``present``, and their ``row_count``."""
     root = Location.of(spark, lake)
     paths = {month.period: parquet_lake_path(month) for month in _months(feed, year, months)}
     landed = {period: root / path for period, path in paths.items() if (root / path).exists()}
-    expected = small_frame(
-        spark,
-        [(period, path, period in landed) for period, path in paths.items()],
-        "period string, lake_path string, present boolean",
-    )
+    expected = small_frame(spark, paths.items(), "period string, lake_path string")
     # No column is asked for, so only the footers are read.
     rows = [
         spark.read.schema(StructType()).parquet(file.pattern).withColumn("period", F.lit(period))
@@ -177,7 +176,8 @@ def verify_parquet_months(
     ]
     counts = stack([small_frame(spark, [], "period string"), *rows]).groupBy("period").count()
     counted = expected.join(counts, "period", "left")
-    return counted.withColumn("row_count", F.zeroifnull("count")).drop("count")
+    found = {"present": F.col("count").isNotNull(), "row_count": F.zeroifnull("count")}
+    return counted.withColumns(found).drop("count")
 
 
 def _months(feed: str, year: int, numbers: Iterable[int]) -> list[FeedMonth]:

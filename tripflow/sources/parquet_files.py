@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+from itertools import starmap
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.feeds import PARQUET_SUFFIX, Feed, FeedMonth
 from tripflow.operators.stacking import stack
+from tripflow.session import run_concurrently
 from tripflow.storage import AnyPath, Location
 
 
@@ -28,7 +36,34 @@ def read_feed_files(spark: SparkSession, folder: AnyPath, feed: Feed) -> DataFra
     if not files:
         raise FileNotFoundError(f"{folder} holds no Parquet files of the {feed.name} feed")
 
-    def read(file: Location) -> DataFrame:
-        return spark.read.parquet(file.pattern).withColumn("source_file", F.lit(file.name))
+    def read(schema: StructType, group: list[Location]) -> DataFrame:
+        rows = spark.read.schema(schema).parquet(*(file.pattern for file in group))
+        return rows.withColumn("source_file", name)
+
+    # The path is a URL, in which a plus sign stands for itself.
+    entry = F.split("_metadata.file_path", "/")[next(iter(files)).depth - 1]
+    name = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
+    return stack(list(starmap(read, group_by_schema(spark, files).items())))
+
+
+def merged_schema(spark: SparkSession, pattern: str) -> StructType | None:
+    """Every column of the matching files, or None if they disagree on the type of one."""
+    try:
+        return spark.read.parquet(pattern, mergeSchema=True).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" in str(error):
+            return None
+        raise
+
 
-    return stack([read(file) for file in files])
+def group_by_schema(
+    spark: SparkSession, files: Iterable[Location]
+) -> dict[StructType, list[Location]]:
+    """Files, or folders of parts, that can share a scan; a folder of mixed parts is split up."""
+    groups, pending = defaultdict(list), list(files)
+    while pending:
+        schemas = run_concurrently(spark, lambda file: merged_schema(spark, file.pattern), pending)
+        for file, schema in zip(pending, schemas, strict=True):
+            groups[schema].append(file)
+        pending = [part for folder in groups.pop(None, ()) for part in folder.glob("*")]
+    return dict(groups)

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import json
 import re
-import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripflow.functions.casts import cast_exactly
 from tripflow.functions.names import quote_name, quote_value
-from tripflow.storage import AnyPath, Location
+from tripflow.operators.stacking import stack
+from tripflow.sources.parquet_files import group_by_schema, merged_schema
+from tripflow.storage import AnyPath, Location, pattern_of
+
+_STAGED, _SET_ASIDE = "__staged", "__replaced"
 
 
 @dataclass(frozen=True)
@@ -20,6 +25,7 @@ class TableInfo:
     location: Location
     is_managed: bool
     partition_columns: tuple[str, ...]
+    properties: Mapping[str, str]
 
 
 def checked_name(name: str) -> str:
@@ -36,9 +42,16 @@ def describe(spark: SparkSession, table: str) -> TableInfo:
         Location.of(spark, details["location"]),
         details["type"] == "MANAGED",
         tuple(details.get("partition_columns", ())),
+        details.get("table_properties", {}),
     )
 
 
+def kind_of(spark: SparkSession, table: str) -> str | None:
+    """``MANAGED``, ``EXTERNAL``, ``VIEW`` or ``TEMPORARY``; None if the name is free."""
+    name = ".".join(map(quote_name, checked_name(table).split(".")))
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
 def create_dataset(spark: SparkSession, dataset: str, location: AnyPath | None = None) -> None:
     """Create a namespace for tables unless it exists, by default in Spark's warehouse folder."""
     place = "" if location is None else f"LOCATION {quote_value(Location.of(spark, location))}"
@@ -52,11 +65,20 @@ def define_external(
 
     Without a ``schema`` the table gets every column that any of the files has. Dropping or
     replacing the table leaves the files alone.
+
+    No Parquet table can read a column that is whole in one file and fractional in another. If
+    the files' types disagree, the name is a view that widens them as ``stack`` does. Such a view
+    takes in later files only when it is defined again.
     """
-    if spark.catalog.tableExists(table) and describe(spark, table).is_managed:
+    if kind_of(spark, table) == "MANAGED":
         raise ValueError(f"{table} is a managed table, and replacing it would discard its rows")
     if schema is None:
-        schema = spark.read.parquet(pattern, mergeSchema=True).schema
+        schema = merged_schema(spark, pattern)
+    if schema is None:
+        query = _stacking_sql(spark, group_by_schema(spark, Location.of(spark, pattern).matches()))
+        drop_table(spark, table)
+        spark.sql(f"CREATE VIEW {table} AS {query}")
+        return
     drop_table(spark, table)
     # If told the pattern, a Hive metastore would create a folder of that very name.
     spark.catalog.createTable(table, pattern, "parquet", schema, skipHiveMetadata="true")
@@ -69,13 +91,20 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
 
 
 def create_table(
-    spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    properties: Mapping[str, str] | None = None,
 ) -> None:
     """Create an empty managed table unless the name is taken."""
+    settle_swap(spark, table)
     names = ", ".join(map(quote_name, partition_by))
+    pairs = ", ".join(" = ".join(map(quote_value, pair)) for pair in (properties or {}).items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {checked_name(table)} ({schema.toNullable().toDDL()})"
         f" USING parquet {f'PARTITIONED BY ({names})' if names else ''}"
+        f" {f'TBLPROPERTIES ({pairs})' if pairs else ''}"
     )
 
 
@@ -85,26 +114,45 @@ def replace_with_empty(spark: SparkSession, table: str, schema: StructType) -> N
     create_table(spark, table, schema)
 
 
-def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+def replace_table(
+    rows: DataFrame,
+    table: str,
+    partition_by: Sequence[str] = (),
+    properties: Mapping[str, str] | None = None,
+) -> None:
     """Create or replace a managed table, schema and rows together.
 
-    The rows go into a new table that takes over the name once it is complete. So a failed write
-    leaves the old table whole, and ``rows`` may be a query on the table itself. Taking over the
-    name is not atomic: a reader, or a stop, at that moment finds the rows under the staged name.
+    The rows go into a staged table, so ``rows`` may be a query on the table itself. The old table
+    is then set aside, and dropped only once the new one has its name. After an error at any step,
+    the name has either all old or all new rows. A reader may miss the table between the renames.
     """
-    spark = rows.sparkSession
-    staged = f"{table}__staged_{uuid.uuid4().hex[:12]}"
-    create_table(spark, staged, rows.schema, partition_by)
+    spark, staged = rows.sparkSession, f"{table}{_STAGED}"
+    settle_swap(spark, table)
+    drop_table(spark, staged)
     try:
+        create_table(spark, staged, rows.schema, partition_by, properties)
         append_rows(rows, staged)
-    except BaseException:
+        if kind_of(spark, table):
+            _rename(spark, table, f"{table}{_SET_ASIDE}")
+        _rename(spark, staged, table)
+        _repair_partitions(spark, table)
+    finally:
+        settle_swap(spark, table)
         drop_table(spark, staged)
-        raise
-    drop_table(spark, table)
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
-    if partition_by:
-        # Some catalogs keep the partitions' old paths when a table is renamed.
-        spark.catalog.recoverPartitions(table)
+
+
+def settle_swap(spark: SparkSession, table: str) -> None:
+    """If a replacement, even a killed one, set a table aside: restore it or, if done, drop it."""
+    old = f"{table}{_SET_ASIDE}"
+    if not kind_of(spark, old):
+        return
+    if kind_of(spark, table):
+        # Dropped with stale paths, it would take the new table's folders with it.
+        _repair_partitions(spark, old)
+    else:
+        _rename(spark, old, table)
+    _repair_partitions(spark, table)
+    drop_table(spark, old)
 
 
 def append_rows(rows: DataFrame, table: str) -> None:
@@ -120,12 +168,52 @@ def add_new_columns(spark: SparkSession, table: str, schema: StructType) -> None
 
 
 def in_table_order(rows: DataFrame, table: str) -> DataFrame:
-    """Line rows up with a table by column name. Missing columns are null; surplus ones an error."""
+    """Line rows up with a table by column name. Missing columns are null; surplus ones an error.
+
+    A value that its column's type would change, such as 1.75 in a bigint, fails the write.
+    """
     schema = rows.sparkSession.table(table).schema
-    if surplus := set(map(str.lower, rows.columns)) - set(map(str.lower, schema.names)):
+    stored = {field.name.lower(): field.dataType for field in schema}
+    if surplus := set(map(str.lower, rows.columns)) - set(stored):
         raise ValueError(f"{table} has no columns {sorted(surplus)}")
-    return rows.to(schema)
+    converted = {
+        field.name: cast_exactly(field, stored[field.name.lower()])
+        for field in rows.schema
+        if field.dataType.simpleString() not in ("void", stored[field.name.lower()].simpleString())
+    }
+    return (rows.withColumns(converted) if converted else rows).to(schema)
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {checked_name(table)}")
+    """Drop the table or view of that name, if there is one."""
+    spark.sql(f"DROP {_keyword(spark, table)} IF EXISTS {table}")
+
+
+def _keyword(spark: SparkSession, table: str) -> str:
+    return "VIEW" if kind_of(spark, table) == "VIEW" else "TABLE"
+
+
+def _rename(spark: SparkSession, table: str, new_name: str) -> None:
+    spark.sql(f"ALTER {_keyword(spark, table)} {table} RENAME TO {new_name}")
+
+
+def _repair_partitions(spark: SparkSession, table: str) -> None:
+    """Some catalogs keep the partitions' old paths when a managed table is renamed."""
+    if kind_of(spark, table) == "MANAGED" and describe(spark, table).partition_columns:
+        spark.catalog.recoverPartitions(table)
+
+
+def _stacking_sql(spark: SparkSession, groups: Mapping[StructType, Sequence[Location]]) -> str:
+    """A query for the rows of all these Parquet files, with a scan for each schema."""
+    widened = stack([spark.createDataFrame([], schema) for schema in groups]).schema
+
+    def scan(schema: StructType, files: Sequence[Location]) -> str:
+        own = {name.lower(): quote_name(name) for name in schema.names}
+        columns = (
+            f"CAST({own.get(field.name.lower(), 'NULL')} AS {field.dataType.simpleString()})"
+            f" AS {quote_name(field.name)}"
+            for field in widened
+        )
+        return f"SELECT {', '.join(columns)} FROM parquet.{quote_name(pattern_of(files))}"
+
+    return " UNION ALL ".join(starmap(scan, groups.items()))

@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Sequence
+from functools import partial
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.predicates import is_one_of
-from tripflow.storage import STAGING_FOLDER, Location, staging_under
+from tripflow.storage import STAGING_FOLDER, Location, call_concurrently, move_all, staging_under
 from tripflow.tables import partitions
-from tripflow.tables.catalog import TableInfo, describe, in_table_order, read_current
+from tripflow.tables.catalog import TableInfo, describe, in_table_order, read_current, settle_swap
 
 BATCH_NOTES_FOLDER = "_batches"
 # The folder name that Spark gives a null partition value.
@@ -63,6 +65,7 @@ def upsert(changes: DataFrame, table: str, keys: Sequence[str], partition_column
 
 def finish_changes(spark: SparkSession, table: str) -> TableInfo:
     """Complete a change that an earlier job left unfinished, if there is one."""
+    settle_swap(spark, table)
     info = describe(spark, table)
     for note in (info.location / STAGING_FOLDER).glob(f"*/{_PENDING}"):
         _apply(spark, table, info, note.parent)
@@ -92,8 +95,8 @@ def _apply(spark: SparkSession, table: str, info: TableInfo, staged: Location) -
         partitions.drop_partitions(spark, table, [{column: value} for value in replaced])
         (staged / _WRITTEN).move_to(staged / _CLEARED)
     note = json.loads((staged / _CLEARED).read_text())
-    for folder in (staged / _ROWS).glob("*"):
-        _merge(folder, info.location / folder.name)
+    moves = call_concurrently(partial(_moves, info.location), (staged / _ROWS).glob("*"))
+    move_all(chain.from_iterable(moves))
     partitions.add_partitions(spark, table, [{column: _value(name)} for name in note["filled"]])
     if note["batch_name"] and not _batch_note(info, note["batch_name"]).exists():
         _batch_note(info, note["batch_name"]).write_text("")
@@ -101,12 +104,12 @@ def _apply(spark: SparkSession, table: str, info: TableInfo, staged: Location) -
     spark.catalog.refreshTable(table)
 
 
-def _merge(folder: Location, target: Location) -> None:
+def _moves(table_folder: Location, folder: Location) -> list[tuple[Location, Location]]:
+    """A new partition moves as a whole, and files join an existing one singly."""
+    target = table_folder / folder.name
     if not target.exists():
-        folder.move_to(target)
-        return
-    for file in folder.glob("*"):
-        file.move_to(target / file.name)
+        return [(folder, target)]
+    return [(file, target / file.name) for file in folder.glob("*")]
 
 
 def _batch_note(info: TableInfo, batch_name: str) -> Location:

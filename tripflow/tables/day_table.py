@@ -13,13 +13,12 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tripflow.functions.periods import day_of
 from tripflow.functions.predicates import Moment, in_closed_range, is_one_of, wall_clock
 from tripflow.operators.keys import KeySet
-from tripflow.sizing import estimated_bytes, spread_by_range
+from tripflow.sizing import spread_by_range
 from tripflow.tables import catalog, changes, partitions
 
 Day = date | None
 
-# In a write of at most this size no day needs splitting, which saves the pass that samples ranges.
-ONE_FILE_PER_DAY_BYTES = 8 * 1024 * 1024
+TIME_COLUMN_PROPERTY = "tripflow.time_column"
 
 
 @dataclass(frozen=True)
@@ -37,6 +36,15 @@ class DayTable:
     cluster_column: str | None = None
     day_column: str = "dropoff_day"
 
+    @classmethod
+    def find(cls, spark: SparkSession, name: str) -> DayTable | None:
+        """The table of that name, for reading, if it was written as a ``DayTable``."""
+        if catalog.kind_of(spark, name) != "MANAGED":
+            return None
+        info = catalog.describe(spark, name)
+        time_column = info.properties.get(TIME_COLUMN_PROPERTY)
+        return time_column and cls(spark, name, time_column, None, *info.partition_columns)
+
     def read(self, with_day: bool = False) -> DataFrame:
         """All rows, by default with exactly the columns that were stored."""
         stored = self.spark.table(self.name)
@@ -54,11 +62,12 @@ class DayTable:
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         with_day = StructType([*schema, StructField(self.day_column, DateType())])
-        catalog.create_table(self.spark, self.name, with_day, [self.day_column])
+        catalog.create_table(self.spark, self.name, with_day, [self.day_column], self._properties)
 
     def replace(self, rows: DataFrame) -> None:
         """Create or replace the whole table; a failed write leaves the old one."""
-        catalog.replace_table(self._clustered(self._with_day(rows)), self.name, [self.day_column])
+        clustered = self._clustered(self._with_day(rows))
+        catalog.replace_table(clustered, self.name, [self.day_column], self._properties)
 
     def append(self, rows: DataFrame) -> set[Day]:
         """Add rows as they are, without a shuffle. Returns the days to ``recluster`` later."""
@@ -78,14 +87,17 @@ class DayTable:
         if days:
             changes.rewrite_partitions(self._clustered(self._rows_of(days)), self.name, days)
 
-    def replace_by_key(self, rows: DataFrame, key_column: str) -> set[Day]:
-        """For each value of ``key_column`` in ``rows``, swap all its stored rows for the new ones.
+    def replace_by_key(
+        self, rows: DataFrame, key_column: str, replaced: DataFrame | None = None
+    ) -> set[Day]:
+        """For each value of ``key_column``, swap all its stored rows for those in ``rows``.
 
-        Only the days that hold old or new rows of those keys are rewritten, and a day left without
+        The values are those in ``replaced``, so that one can lose all its rows, or else those in
+        ``rows``. Only the days that hold old or new rows are rewritten, and a day left without
         rows disappears. Returns those days. Running it again, also after a stop, changes nothing.
         """
         changes.finish_changes(self.spark, self.name)
-        keys = KeySet(rows, key_column)
+        keys = KeySet(rows if replaced is None else replaced, key_column)
         new = catalog.in_table_order(self._with_day(rows), self.name)
         old = keys.rows_in(self.read(with_day=True))
         if days := partitions.values_of(old.union(new), self.day_column):
@@ -93,6 +105,10 @@ class DayTable:
             changes.rewrite_partitions(self._clustered(merged), self.name, days)
         return days
 
+    @property
+    def _properties(self) -> dict[str, str]:
+        return {TIME_COLUMN_PROPERTY: self.time_column}
+
     @property
     def _order(self) -> list[str]:
         return [self.day_column, self.cluster_column] if self.cluster_column else [self.day_column]
@@ -106,10 +122,7 @@ class DayTable:
         return self.read(with_day=True).where(is_one_of(self.day_column, days))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        if estimated_bytes(rows) <= ONE_FILE_PER_DAY_BYTES:
-            spread = rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
-        else:
-            # With the input partition as the last key, one busy day and value can span many tasks.
-            # Unlike a row number, it is the same when a task that reads a shuffle is retried.
-            spread = spread_by_range(rows, *self._order, F.spark_partition_id())
+        # With the input partition as the last key, one busy day and value can span many tasks.
+        # Unlike a row number, it is the same when a task that reads a shuffle is retried.
+        spread = spread_by_range(rows, *self._order, F.spark_partition_id())
         return spread.sortWithinPartitions(*self._order)
