@@ -6,15 +6,18 @@ import math
 
 from pyspark.sql import Column, DataFrame
 
+from tripflow.query_plans import Node, items
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-MAX_TASKS_PER_CORE = 32
+# An idle core is not worth a further file of less than this.
+MIN_TASK_BYTES = 128 * 1024
 # The planner's estimate for a frame of unknown size is near 2**63.
 _UNKNOWN_SIZE = 2**56
 
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's size estimate, from file sizes; it is huge when the size is not known."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return _size(frame._jdf.queryExecution().optimizedPlan())
 
 
 def spread_by_range(frame: DataFrame, *keys: Column | str) -> DataFrame:
@@ -22,11 +25,14 @@ def spread_by_range(frame: DataFrame, *keys: Column | str) -> DataFrame:
 
     For a frame of unknown size, Spark chooses the number of tasks once it has seen the rows.
     """
-    spark, size = frame.sparkSession, estimated_bytes(frame)
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    # The estimate for a join is the product of its sides, which says nothing about its result.
+    size = min(_size(plan), sum(map(_size, items(plan.collectLeaves()))))
     if size >= _UNKNOWN_SIZE:
         return frame.repartitionByRange(*keys)
-    cores = spark.sparkContext.defaultParallelism
-    # The estimate for a join can be far too high, and a cluster that scales up has few cores yet.
-    at_most = max(MAX_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    by_size = min(math.ceil(size / TARGET_FILE_BYTES), at_most)
-    return frame.repartitionByRange(max(cores, by_size), *keys)
+    cores = min(frame.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES + 1)
+    return frame.repartitionByRange(max(cores, math.ceil(size / TARGET_FILE_BYTES)), *keys)
+
+
+def _size(plan: Node) -> int:
+    return int(plan.stats().sizeInBytes())

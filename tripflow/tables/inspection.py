@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
-from datetime import datetime
-from functools import partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.predicates import Moment, in_closed_range
-from tripflow.sources import tasks
+from tripflow.query_plans import file_scans, metric_total
+from tripflow.session import setting
 from tripflow.tables.day_table import Day, DayTable
 from tripflow.tables.partitions import values_of
 
@@ -22,7 +22,7 @@ class ScanCost(NamedTuple):
     files_read: int
     file_bytes: int
     columns_read: int
-    column_bytes: int
+    bytes_read: int
     rows_scanned: int
 
 
@@ -85,31 +85,31 @@ def measure_range_query(
 ) -> ScanCost:
     """Run ``query`` on a closed time range of a Parquet table, and report what the scan read.
 
-    ``files_read``, their whole size ``file_bytes``, and ``rows_scanned`` are the scan's own
-    metrics. Spark has none for the part of a file that it fetches, so ``column_bytes`` comes from
-    the footers: the stored size of the columns read, in the row groups that the range reaches.
+    All figures are metrics of that run. ``file_bytes`` is the whole size of the files that were
+    opened, and ``bytes_read`` is what the tasks fetched from them, footers included.
     """
-    scan = _executed_scan(query(table.where(in_closed_range(time_column, start, end))))
+    result = query(table.where(in_closed_range(time_column, start, end)))
+    bytes_read = _run_and_count_bytes(result)
+    scans = file_scans(result)
     files_read, file_bytes, rows_scanned = (
-        scan.metrics().apply(name).value() for name in ("numFiles", "filesSize", "numOutputRows")
+        metric_total(scans, name) for name in ("numFiles", "filesSize", "numOutputRows")
     )
-    columns = [name.lower() for name in scan.requiredSchema().fieldNames()]
-    measure = partial(
-        tasks.measure_column_chunks,
-        columns=columns,
-        time_column=time_column.lower(),
-        start=datetime.fromisoformat(str(start)),
-        end=datetime.fromisoformat(str(end)),
-    )
-    chunks = table.select("_metadata.file_path").distinct().mapInArrow(measure, "size bigint")
-    column_bytes = chunks.agg(F.sum("size")).first()[0] or 0
-    return ScanCost(files_read, file_bytes, len(columns), column_bytes, rows_scanned)
-
-
-def _executed_scan(query: DataFrame) -> Any:
-    execution = query._jdf.queryExecution()
-    plan = execution.executedPlan()
-    if plan.nodeName() == "AdaptiveSparkPlan":
-        plan = plan.inputPlan()
-    execution.toRdd().count()
-    return plan.collectLeaves().head()
+    columns = {name.lower() for scan in scans for name in scan.requiredSchema().fieldNames()}
+    return ScanCost(files_read, file_bytes, len(columns), bytes_read, rows_scanned)
+
+
+def _run_and_count_bytes(query: DataFrame) -> int:
+    spark, tag = query.sparkSession, f"measured_{uuid.uuid4().hex}"
+    context = spark._jsc.sc()
+    context.addJobTag(tag)
+    try:
+        # Vectored reads happen in other threads, whose bytes no task counts.
+        with setting(spark, "parquet.hadoop.vectored.io.enabled", False):
+            query._jdf.queryExecution().toRdd().count()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds()}
+    return sum(context.statusStore().lastStageAttempt(stage).inputBytes() for stage in stages)
