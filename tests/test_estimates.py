@@ -104,11 +104,10 @@ def solved_scores(routes):
     return dict(zip(ids, np.linalg.solve(system, np.full(len(ids), 0.15 / len(ids))), strict=True))
 
 
-@pytest.mark.parametrize("max_routes_in_memory", [0, 1000])
-def test_scores_solve_their_equations(spark, max_routes_in_memory):
+def test_scores_solve_their_equations(spark):
     routes = [(1, 1), (1, 2), (1, 2), (1, 2**62), (2, 1), (2, 2), (2, 2**62), (-5, 1), (-5, 2)]
     trips = small_frame(spark, [*routes, (None, 7), (8, None)], ROUTE_SCHEMA)
-    ranked = rank_locations(trips, max_routes_in_memory=max_routes_in_memory)
+    ranked = rank_locations(trips)
     assert_same_rows(ranked.drop("score"), [(1, 4, 3), (2, 3, 4), (2**62, 0, 2), (-5, 2, 0)])
     scores = dict(ranked.select("locationid", "score").collect())
     assert scores == pytest.approx(solved_scores(routes), abs=1e-12)

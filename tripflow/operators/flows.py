@@ -2,27 +2,19 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import join_lookup
-from tripflow.workspace import checkpointed
+from tripflow.scratch import saved, scratch_tables
+from tripflow.session import persisted, small_frame
 
 DAMPING = 0.85
-TOLERANCE = 1e-13
-# Up to this many routes (24 MB) are ranked in memory. A city of 1,000 locations cannot have more.
-MAX_ROUTES_IN_MEMORY = 1_000_000
+TOLERANCE = 1e-12
+STEPS_PER_SAVE = 6
 
 
 def rank_locations(
-    trips: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = TOLERANCE,
-    max_routes_in_memory: int = MAX_ROUTES_IN_MEMORY,
+    trips: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Per ``locationid``: ``trips_out``, ``trips_in`` and its ``score``; the scores add up to 1.
 
@@ -30,63 +22,65 @@ def rank_locations(
     trip from wherever it is with probability ``damping``, and otherwise, or at a location without
     pickups, starts afresh anywhere. Steps repeat until the scores move by less than ``tolerance``.
 
-    The trips are read once and reduced to one row per route. If the routes prove to be few, the
-    steps run on arrays; otherwise each step is a join.
+    The trips are read once and reduced to one row per route, and the routes stay partitioned by
+    origin. So a step shuffles only the scores, which are saved and tested every few steps.
     """
-    routes = checkpointed(
-        trips.dropna(subset=["pulocationid", "dolocationid"])
-        .groupBy(F.col("pulocationid").alias("origin"), F.col("dolocationid").alias("destination"))
-        .agg(F.count("*").alias("trips"))
-    )
-    locations = (
-        routes.selectExpr("stack(2, origin, trips, 0L, destination, 0L, trips)")
-        .toDF("locationid", "leaving", "arriving")
-        .groupBy("locationid")
-        .agg(F.sum("leaving").alias("trips_out"), F.sum("arriving").alias("trips_in"))
-    )
-    # Each step shrinks the error by at least the damping factor.
-    max_steps = math.ceil(math.log(tolerance / 2, damping))
-    if routes.count() > max_routes_in_memory:
-        return _rank_by_joins(routes, locations, damping, tolerance, max_steps)
-    scores = _scores_from_arrays(routes.toArrow(), damping, max_steps)
-    return locations.join(trips.sparkSession.createDataFrame(scores), "locationid")
+    if not (0 <= damping < 1 and tolerance >= 1e-14):
+        raise ValueError("damping must be below 1, and tolerance within the reach of doubles")
+    with scratch_tables(trips.sparkSession) as save:
+        routes = save(
+            trips.dropna(subset=["pulocationid", "dolocationid"])
+            .groupBy(F.col("pulocationid").alias("locationid"), "dolocationid")
+            .agg(F.count("*").alias("trips"))
+        )
+        locations = save(
+            routes.selectExpr("stack(2, locationid, trips, 0L, dolocationid, 0L, trips)")
+            .toDF("locationid", "leaving", "arriving")
+            .groupBy("locationid")
+            .agg(F.sum("leaving").alias("trips_out"), F.sum("arriving").alias("trips_in"))
+        )
+        with persisted(_moves(routes, locations, damping).repartition("place")) as moves:
+            # All cabs start at the depot; this is where they are, and what changed, a step later.
+            shares = moves.where("place.id IS NULL").selectExpr(
+                "next AS place", "chance AS share", "chance - int(next.id IS NULL) AS change"
+            )
+            change = 1.0
+            while change >= tolerance:
+                for _ in range(STEPS_PER_SAVE):
+                    shares = _step(shares, moves)
+                shares = save(shares)
+                change, on_the_road = shares.selectExpr(
+                    "sum(abs(change))", "sum(share) FILTER (WHERE place.id IS NOT NULL)"
+                ).first()
+        score = F.col("share") / F.lit(on_the_road)
+        scores = shares.select(F.col("place.id").alias("locationid"), score.alias("score"))
+        return saved(locations.join(scores, "locationid"))
 
 
-def _scores_from_arrays(routes: pa.Table, damping: float, steps: int) -> pa.Table:
-    ends = np.stack([routes["origin"].to_numpy(), routes["destination"].to_numpy()])
-    ids, positions = np.unique(ends, return_inverse=True)
-    origin, destination = positions.reshape(ends.shape)
-    trips, count = routes["trips"].to_numpy(), len(ids)
-    weight = damping * trips / np.bincount(origin, trips, count)[origin]
-    score = np.ones(count) / count
-    for _ in range(steps if count else 0):
-        inflow = np.bincount(destination, score[origin] * weight, count)
-        score = inflow + (1 - inflow.sum()) / count
-    return pa.table({"locationid": ids, "score": score})
+def _moves(routes: DataFrame, locations: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of going from each ``place`` to the ``next``.
 
+    A fresh start passes through a depot, the place with a null id, so that no step needs a sum
+    over all locations. Half of the cabs there wait a step, which keeps the walk from swinging
+    back and forth. Neither changes the locations' shares among each other.
+    """
 
-def _rank_by_joins(
-    routes: DataFrame, locations: DataFrame, damping: float, tolerance: float, max_steps: int
-) -> DataFrame:
-    has_pickups = F.col("trips_out") > 0
-    count, with_pickups = locations.agg(F.count("*"), F.count_if(has_pickups)).first()
-    ranked, moving = locations.withColumn("score", F.lit(1 / count)), with_pickups / count
-    for _ in range(max_steps):
-        origins = ranked.where(has_pickups)
-        per_trip = origins.selectExpr("locationid AS origin", "score / trips_out AS share")
-        inflows = (
-            join_lookup(routes, per_trip, "origin")
-            .groupBy(F.col("destination").alias("locationid"))
-            .agg(F.sum(F.col("share") * F.col("trips")).alias("inflow"))
-        )
-        score = damping * F.coalesce("inflow", F.lit(0.0)) + (1 - damping * moving) / count
-        ranked = checkpointed(
-            ranked.join(inflows, "locationid", "left")
-            .withColumns({"score": score, "change": F.abs(score - F.col("score"))})
-            .drop("inflow")
-        )
-        moving_score = F.when(has_pickups, F.col("score"))
-        change, moving = ranked.agg(F.sum("change"), F.sum(moving_score)).first()
-        if change < tolerance:
-            break
-    return ranked.drop("change")
+    def move(frame: DataFrame, place: str, following: str, chance: str) -> DataFrame:
+        ends = (f"struct(bigint({end}) AS id)" for end in (place, following))
+        return frame.selectExpr(*ends, chance).toDF("place", "next", "chance")
+
+    driven = routes.join(locations, "locationid")
+    depot = small_frame(routes.sparkSession, [(None,)], "id bigint")
+    return (
+        move(driven, "locationid", "dolocationid", f"{damping}D * trips / trips_out")
+        .union(move(locations, "locationid", "NULL", f"1 - {damping}D * int(trips_out > 0)"))
+        .union(move(locations, "NULL", "locationid", f"0.5D / {locations.count() or 1}"))
+        .union(move(depot, "id", "id", "0.5D"))
+    )
+
+
+def _step(shares: DataFrame, moves: DataFrame) -> DataFrame:
+    """A step is linear, so the last change takes the same moves to become the next change."""
+    moved = (F.sum(F.col(name) * F.col("chance")).alias(name) for name in ("share", "change"))
+    joined = moves.join(shares.hint("shuffle_hash"), "place")
+    return joined.groupBy(F.col("next").alias("place")).agg(*moved)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tripflow.session import is_single_machine
 from tripflow.storage import Location
@@ -22,18 +22,12 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tripflow-")
+        folder = Location.of(spark, tempfile.gettempdir()).make_scratch_folder("tripflow").uri
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return Location.of(spark, folder)
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """The frame, saved in the shared folder, so that no lost executor makes it start over."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
 class Workspace:
     """A new folder in the shared folder and, on first use, a new dataset stored in it."""
 
