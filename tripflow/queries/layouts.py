@@ -10,6 +10,7 @@ from tripflow.functions.predicates import is_one_of
 from tripflow.operators.keys import KeySet
 from tripflow.operators.stacking import stack
 from tripflow.operators.trips import count_distinct_values, distinct_vendors, totals_by
+from tripflow.plans.statements import write_result
 from tripflow.plans.warehouse import Warehouse
 from tripflow.queries.inputs import (
     EARLY_MARCH,
@@ -18,6 +19,7 @@ from tripflow.queries.inputs import (
     read_table,
     table_path,
 )
+from tripflow.session import small_frame
 from tripflow.tables.day_table import DayTable
 from tripflow.tables.inspection import clustering_report
 from tripflow.workspace import Workspace
@@ -71,6 +73,37 @@ def distinct_vendors_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_vendors(pruned_range_scan(spark, data_dir))
 
 
+STATEMENTS = {
+    "vendors": f"SELECT DISTINCT VendorID FROM {{table}} WHERE {IN_EARLY_MARCH_SQL}",
+    "from_june": "SELECT * FROM {table} WHERE tpep_dropoff_datetime >= '2024-06-01'",
+    "range_or_zero": f"SELECT * FROM {{table}} WHERE {IN_EARLY_MARCH_SQL} OR fare_amount = 0",
+}
+STATEMENT_RESULTS_SQL = """
+WITH days AS (SELECT DISTINCT tpep_dropoff_datetime::DATE AS day FROM yellow_trips),
+names AS (SELECT string_agg(column_name, ',') FROM (DESCRIBE yellow_trips))
+SELECT 'vendors' AS statement_name, (SELECT count(*) FROM ({vendors})) AS row_count,
+       'vendorid' AS column_names, count(*) AS days_read
+FROM days WHERE day BETWEEN '2024-03-01' AND '2024-03-15'
+UNION ALL SELECT 'from_june', (SELECT count(*) FROM ({from_june})), (FROM names), count(*)
+FROM days WHERE day >= '2024-06-01'
+UNION ALL SELECT 'range_or_zero', (SELECT count(*) FROM ({range_or_zero})), (FROM names), count(*)
+FROM days
+""".format(**STATEMENTS).format(table="yellow_trips")
+
+
+def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run SQL that knows nothing of the partitions; returns what each text wrote and read."""
+    table, folder = _stored_by_day(spark, data_dir), Workspace(spark).folder
+
+    def executed(name: str) -> tuple:
+        days_read = write_result(spark, STATEMENTS[name].format(table=table.name), folder / name)
+        written = spark.read.parquet((folder / name).pattern)
+        return name, written.count(), ",".join(written.columns).lower(), days_read
+
+    schema = "statement_name string, row_count bigint, column_names string, days_read bigint"
+    return small_frame(spark, map(executed, STATEMENTS), schema)
+
+
 OPTIMIZED_TABLE_REFRESH_SQL = f"""
 SELECT tpep_dropoff_datetime::DATE AS dropoff_day, source_file, count(*) AS row_count,
        {TOTAL_AMOUNT_SQL} AS total_amount
