@@ -6,13 +6,15 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, data_files, write_gzip
 from tripflow.feeds import FeedMonth
 from tripflow.operators.zones import Zones
-from tripflow.plans import audits, monthly, reporting
+from tripflow.plans import audits, monthly, repairs, reporting
 from tripflow.plans.monthly import LoadRules
 from tripflow.plans.outcomes import IncompleteLoad, Outcome, Status
+from tripflow.sources import csv_conversion
 from tripflow.sources.csv_records import open_csv_files
 from tripflow.sources.deliveries import inbox_path, list_deliveries
 from tripflow.storage import Location
@@ -166,11 +168,49 @@ def test_months_keep_their_own_columns_and_stack_by_name(spark, site, dataset):
 
 def test_detected_types_that_differ_between_months_are_reconciled(site):
     site.deliver(JANUARY, ["1,1"] * 20 + ["?,1"], header="size,code")
-    site.deliver(FEBRUARY, ["1.5,a"], header="size,code")
+    site.deliver(FEBRUARY, ["1.5,2021-02-01 00:00:00"], header="size,code")
     outcomes = site.backfill(last="2021-02", rules=LoadRules(detect_types=True))
     assert [outcome.bad_records for outcome in outcomes] == [1, 0]
     assert dict(site.tables.read([JANUARY]).dtypes)["size"] == "bigint"
-    assert_same_rows(site.tables.read().select("size", "code"), [(1.0, "1")] * 20 + [(1.5, "a")])
+    expected = [(1.0, "1")] * 20 + [(1.5, "2021-02-01 00:00:00")]
+    assert_same_rows(site.tables.read().select("size", "code"), expected)
+
+
+def test_only_the_budget_decides_how_many_values_may_miss_a_detected_type(site):
+    site.deliver(JANUARY, ["1.5"] * 8000 + ["oops"] * 2000, header="price")
+    site.deliver(FEBRUARY, ["1.5"] * 7 + ["oops"], header="price")
+    outcomes = site.backfill(last="2021-02", rules=LoadRules(detect_types=True))
+    assert [(o.status, o.bad_records) for o in outcomes] == [("refused", 2000), ("loaded", 1)]
+
+
+def test_a_column_of_junk_does_not_turn_the_other_months_into_text(site):
+    site.deliver(JANUARY, ["1.5,a"], header="price,note")
+    site.backfill(last="2021-01", rules=LoadRules(detect_types=True))
+    site.deliver(FEBRUARY, ["oops,b", "oops,c", "2,d"], header="price,note")
+    outcomes = site.backfill("2021-02", "2021-02", rules=LoadRules(detect_types=True))
+    assert statuses(outcomes) == ["refused"]
+    assert_same_rows(site.tables.read().select("price"), [(1.5,)])
+
+
+def test_a_folder_with_a_reordered_middle_part_is_not_loaded(site):
+    for part, header in {"a": "extra,mta_tax", "b": "mta_tax,extra", "c": "extra,mta_tax"}.items():
+        write_gzip(site.inbox / JANUARY.file_name() / f"{part}.csv.gz", f"{header}\n1,2")
+    assert statuses(site.backfill(last="2021-01")) == ["failed"]
+
+
+def test_a_write_error_is_raised_after_one_attempt(spark, site, monkeypatch):
+    attempts = []
+
+    def fail_to_write(*arguments):
+        attempts.append(arguments)
+        spark.sql("SELECT raise_error('The disk is full') FROM range(1)").collect()
+
+    for month in (JANUARY, FEBRUARY, MARCH):
+        site.deliver(month, ["1,5"])
+    monkeypatch.setattr(csv_conversion, "_write", fail_to_write)
+    with pytest.raises(PySparkException, match="disk is full"):
+        site.backfill()
+    assert len(attempts) == 1
 
 
 def test_an_empty_month_does_not_turn_the_detected_types_of_others_into_text(site):
@@ -218,6 +258,15 @@ def test_verification_counts_both_sides_and_names_the_failures(site):
     assert raised.value.reasons == {MARCH: "refused", APRIL: "missing"}
 
 
+def test_a_month_whose_newest_revision_was_refused_fails_verification(site):
+    for revision, records in {1: ["1,5"], 2: OVER_BUDGET}.items():
+        site.deliver(JANUARY, records, revision)
+        site.backfill()
+    report = audits.verify_loads(site.tables, site.inbox, ["yellow"], "2021-01", "2021-01")
+    with pytest.raises(IncompleteLoad, match="202101: stale"):
+        audits.require_verified(report)
+
+
 def test_landing_replaces_a_folder_of_parts_as_a_whole(spark, site):
     for part in "abc":
         write_gzip(site.inbox / MARCH.file_name() / f"{part}.csv.gz", 'remarks\n"1\n2"\n\n')
@@ -268,6 +317,40 @@ def test_the_quarantine_holds_each_files_latest_bad_records_once(spark, site, da
     assert_same_rows(quarantine(file1=["x", "x"], file2=["7"]), [(1, "x"), (1, "x"), (3, "z")])
 
 
+def test_repairs_are_replayed_once_whatever_stops_or_repeats(spark, site, dataset, monkeypatch):
+    table, header = f"{dataset}.quarantine", "total_amount,remarks"
+    site.deliver(JANUARY, ["1", "two", "two", "three", "Two"], header=header)
+    site.deliver(FEBRUARY, ["7,4", "7,five"], revision=2)
+    site.deliver(MARCH, ["two"] * 5, header=header)
+    site.backfill(rules=LoadRules(max_bad_records=4))
+    loaded = data_files(site.tables.location(JANUARY))
+    unusable = [None, "", "x", "3,a,b", '3,"open', '3,"a"b', "3,a\nb"]
+    offers = [
+        *((*JANUARY, 1, "three", text) for text in unusable),
+        *((*JANUARY, 1, "two", text) for text in ("still bad", '2,"a\nb"', "22")),
+        (*JANUARY, 1, "1", "11"),
+        (*FEBRUARY, 1, "7,five", "7,55"),
+        (*FEBRUARY, 2, "7,five", "7,5"),
+        (*MARCH, 1, "two", "2"),
+    ]
+    names = ["repair_id", "feed", "period", "revision", "record_text", "repaired_text"]
+    offered = spark.createDataFrame([(n, *offer) for n, offer in enumerate(offers)], names)
+
+    def stop(*arguments):
+        raise KeyboardInterrupt
+
+    for _ in range(2):
+        audits.quarantine_months(spark, list_deliveries(spark, site.inbox), table)
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(repairs, "replace_partitions", stop)
+            repairs.replay_repairs(site.tables, table, offered)
+        repairs.replay_repairs(site.tables, table, offered)
+        assert [site.amounts(month) for month in (JANUARY, FEBRUARY)] == [[1, 2, 2], [4, 5]]
+        left = [("202101", "three"), ("202101", "Two"), *[("202103", "two")] * 5]
+        assert_same_rows(spark.table(table).select("period", "record_text"), left)
+    assert loaded < data_files(site.tables.location(JANUARY))
+
+
 def test_refreshing_zone_revenue_replaces_only_the_given_months(spark, site, dataset):
     table = f"{dataset}.revenue"
     zones = Zones(spark.createDataFrame([(1, "Harbor")], ["locationid", "zone_name"]))

@@ -61,6 +61,12 @@ def is_well_quoted(record: Column | str) -> Column:
     return ~text.contains('"') | text.rlike(rf"\A{_TEXT_FIELD}(?:,{_TEXT_FIELD})*+\z")
 
 
+def is_one_record(record: Column | str) -> Column:
+    """Whether a text is neither empty nor has a line break outside a closed, quoted field."""
+    field = rf'(?:(?!")[^,\r\n]*|{_QUOTED_FIELD})'
+    return as_column(record).rlike(rf"\A(?!\z){field}(?:,{field})*+\z")
+
+
 def conforms(record: Column | str, sql_types: Sequence[str]) -> Column:
     """Whether a record's text has no more fields than there are types, each in its type's form.
 

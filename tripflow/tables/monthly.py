@@ -16,12 +16,15 @@ from tripflow.functions.coercion import finite_number
 from tripflow.operators.stacking import select_or_null, stack
 from tripflow.operators.trips import totals_by
 from tripflow.session import small_frame
-from tripflow.storage import AnyPath, Location, Staging
+from tripflow.storage import AnyPath, Location, Staging, move_all, staging_under
 from tripflow.tables.catalog import create_dataset, define_external
 
 MONTH_KEY = ["feed", "period"]
 MONTH_SCHEMA = "feed string, period string"
 LOAD_NOTE = "_load.json"
+# Files of repaired rows have this further column, which no month's schema shows.
+REPAIR_OF = "_repair_of"
+_REPAIRED_PREFIX = "repaired-"
 
 
 @dataclass(frozen=True)
@@ -50,8 +53,7 @@ class MonthlyTables:
     def held(self, months: Iterable[FeedMonth] | None = None) -> list[HeldMonth]:
         """The months that are loaded, even if with no rows: all, or those among ``months``."""
         if months is None:
-            folders = self.root.glob("feed=*/period=*")
-            months = (FeedMonth(_value(folder.parent), _value(folder)) for folder in folders)
+            months = map(_month_at, self.root.glob("feed=*/period=*"))
         return [
             HeldMonth(month, **json.loads(note.read_text()))
             for month in months
@@ -68,6 +70,25 @@ class MonthlyTables:
         (rows / LOAD_NOTE).write_text(json.dumps(note))
         staging.publish(rows, self.location(held.month), held.month.table_name)
 
+    def add_repaired(self, rows: DataFrame) -> None:
+        """Add rows with ``feed``, ``period`` and ``REPAIR_OF`` to loaded months, as new files."""
+        with staging_under(self.root) as staging:
+            staged = staging.folder / "rows"
+            rows.hint("rebalance", *MONTH_KEY).write.parquet(str(staged), partitionBy=MONTH_KEY)
+            move_all(
+                (file, self.location(_month_at(file.parent)) / f"{_REPAIRED_PREFIX}{file.name}")
+                for file in staged.glob("*/*/*.parquet")
+            )
+
+    def repaired_records(self, held: Sequence[HeldMonth]) -> DataFrame:
+        """``feed``, ``period`` and ``REPAIR_OF`` of each row that ``add_repaired`` gave them."""
+        schema = f"{REPAIR_OF} string, {MONTH_SCHEMA}"
+        folders = (self.location(entry.month) for entry in held)
+        files = [file.pattern for folder in folders for file in folder.glob(f"{_REPAIRED_PREFIX}*")]
+        if not files:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.load(files, "parquet", schema, basePath=str(self.root))
+
     def read(
         self, months: Iterable[FeedMonth] | None = None, columns: Sequence[str] | None = None
     ) -> DataFrame:
@@ -116,5 +137,5 @@ class MonthlyTables:
         return rows if columns is None else select_or_null(rows, *MONTH_KEY, *columns)
 
 
-def _value(partition_folder: Location) -> str:
-    return partition_folder.name.partition("=")[2]
+def _month_at(folder: Location) -> FeedMonth:
+    return FeedMonth(*(level.name.partition("=")[2] for level in (folder.parent, folder)))
