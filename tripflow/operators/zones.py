@@ -25,15 +25,20 @@ from tripflow.operators.stacking import stack
 LOCATION_COLUMNS = {"pickup": "pulocationid", "dropoff": "dolocationid"}
 
 
-@dataclass(frozen=True)
+@dataclass
 class Zones:
-    """The zone lookup, and the names that its columns have."""
+    """The zone lookup and its columns. Unless told, names are in ``zone_name`` or ``Zone``."""
 
     lookup: DataFrame
     id_column: str = "locationid"
-    name_column: str = "zone_name"
+    name_column: str | None = None
     borough_column: str = "borough"
 
+    def __post_init__(self) -> None:
+        if self.name_column is None:
+            has_zone_name = "zone_name" in map(str.lower, self.lookup.columns)
+            self.name_column = "zone_name" if has_zone_name else "zone"
+
     def named(self, zone: str) -> Zones:
         """Only the locations that have exactly this name."""
         return replace(self, lookup=self.lookup.where(F.col(self.name_column) == zone))
@@ -128,16 +133,17 @@ def unmatched_zone_keys(trips_by_feed: Mapping[str, DataFrame], zones: Zones) ->
     One row per ``feed``, ``trip_end`` and ``locationid`` in use whose number of ``lookup_rows``
     is not one, with the trips' own ``trip_count`` and ``total_amount``.
     """
+    ends = F.map_from_arrays(F.lit(list(LOCATION_COLUMNS)), F.array(*LOCATION_COLUMNS.values()))
     used = stack(
         [
-            trips.groupBy(F.col(location).alias("locationid")).agg(
+            trips.select(F.explode(ends).alias("trip_end", "locationid"), "total_amount")
+            .groupBy("trip_end", "locationid")
+            .agg(
                 F.lit(feed).alias("feed"),
-                F.lit(trip_end).alias("trip_end"),
                 F.count("*").alias("trip_count"),
                 sum_money("total_amount").alias("total_amount"),
             )
             for feed, trips in trips_by_feed.items()
-            for trip_end, location in LOCATION_COLUMNS.items()
         ]
     )
     listed = zones.lookup.groupBy(F.col(zones.id_column).alias("locationid")).count()
