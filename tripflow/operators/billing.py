@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tripflow.feeds import CHARGE_COLUMNS, Feed
 from tripflow.functions.periods import month_of
 from tripflow.functions.units import cents
+from tripflow.operators.joins import MAX_BROADCAST_BYTES
+from tripflow.scratch import saved
+from tripflow.sizing import estimated_bytes
 
 
 def match_reversals(trips: DataFrame, feed: Feed) -> DataFrame:
@@ -16,13 +19,18 @@ def match_reversals(trips: DataFrame, feed: Feed) -> DataFrame:
     A vendor takes a charge back by sending its trip again with a negative total, so one trip that
     earned nothing counts as two. A reversal is ``matched`` by one charge of the same amount,
     vendor, times and locations, in any file; ``refunded_amount`` sums those charges. Both kinds
-    are counted in one aggregation, so a much repeated trip costs no more than any other.
+    are counted in one aggregation, so a much repeated trip costs no more than any other. If the
+    reversals' hashes prove few enough to broadcast, no other trip is shuffled.
     """
     total = F.col("total_cents")
     trip = ("vendorid", feed.pickup_time, feed.dropoff_time, "pulocationid", "dolocationid")
+    billed = trips.withColumn("total_cents", cents("total_amount"))
+    billed = billed.withColumn("bill_hash", F.xxhash64(*trip, F.abs(total)))
+    reversed_bills = saved(billed.where(total < 0).select("bill_hash").distinct())
+    if estimated_bytes(reversed_bills) <= MAX_BROADCAST_BYTES:
+        billed = billed.join(F.broadcast(reversed_bills), "bill_hash", "left_semi")
     bills = (
-        trips.withColumn("total_cents", cents("total_amount"))
-        .groupBy(*trip, F.abs(total).alias("bill"))
+        billed.groupBy(*trip, F.abs(total).alias("bill"))
         .agg(F.count_if(total > 0).alias("charged"), F.count_if(total < 0).alias("reversed"))
         .where(F.col("reversed") > 0)
     )
