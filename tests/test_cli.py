@@ -6,6 +6,7 @@ from tests.support import assert_same_rows, at, write_gzip
 from tripflow.cli import main
 from tripflow.commands import CHECKS
 from tripflow.feeds import YELLOW
+from tripflow.tables.database import Database, EmbeddedDatabase
 from tripflow.tables.day_table import DayTable
 from tripflow.tables.inspection import unclustered_days
 
@@ -27,13 +28,47 @@ def test_from_files_to_answers(run, tmp_path, dataset):
     (tmp_path / "zones.csv").write_text("LocationID,Zone\n1,Harbor\n")
     assert run("ingest", trips, f"{dataset}.trips", "--time-format", "dd.MM.yyyy") == (0, "")
     assert run("ingest-zones", tmp_path / "zones.csv", f"{dataset}.zones") == (0, "")
-    lookup = ("--zone-table", f"{dataset}.zones", "--zone-column", "Zone")
+    lookup = ("--zone-table", f"{dataset}.zones")
     questions = ("--revenue-day", "2025-11-18", "--tip-zone", "Harbor")
     _, answers = run("answer", "green", f"{dataset}.trips", *lookup, *questions)
     assert "|1|2025-11-18|0.5|Harbor|9.5|Harbor|2|" in answers
     assert "|110|0.0|" in run("gzip-size", trips)[1]
 
 
+def test_from_files_to_answers_in_a_database(run, spark, tmp_path, monkeypatch):
+    database = EmbeddedDatabase.create(spark, tmp_path / "database")
+    monkeypatch.setattr(Database, "from_environment", lambda: database)
+    header = "lpep_pickup_datetime,PULocationID,DOLocationID,trip_distance,tip_amount,total_amount"
+    records = ["2025-11-18,1,1,0.5,2,9.5", "2025-11-18,2,2,7,8,9"]
+    trips = write_gzip(tmp_path / "trips.csv.gz", "\n".join([header, *records]))
+    (tmp_path / "zones.csv").write_text("LocationID,Zone\n1,Harbor\n2,Harbor \n")
+    run("ingest", trips, "trips", "--database")
+    run("ingest-zones", tmp_path / "zones.csv", "--database")
+    questions = ("--revenue-day", "2025-11-18", "--tip-zone", "Harbor")
+    _, answers = run("answer", "green", "trips", "--database", *questions)
+    assert "|1|2025-11-18|7.0|Harbor|9.5|Harbor|2.0|" in answers
+
+
+def test_results_are_printed_or_written_whole(run, spark, tmp_path):
+    statement = "SELECT id FROM range(2500)"
+    assert run("sql", statement)[1].split() == [f"|{cell}|" for cell in ("id", *range(2500))]
+    assert run("sql", statement, "--output", tmp_path / "ids") == (0, "")
+    assert spark.read.parquet(str(tmp_path / "ids")).count() == 2500
+    pq.write_table(pa.table({"VendorID": [*range(1500)] * 2}), tmp_path / "trips.parquet")
+    run("check", "yellow", "repeats", "--source", tmp_path, "--output", tmp_path / "repeats")
+    assert spark.read.parquet(str(tmp_path / "repeats")).count() == 1500
+
+
+def test_follow_takes_a_backlog_in_bounded_batches(run, spark, tmp_path, dataset):
+    (tmp_path / "files").mkdir()
+    for vendor in range(3):
+        pq.write_table(pa.table({"VendorID": [vendor]}), tmp_path / f"files/{vendor}.parquet")
+    places = ("--source", tmp_path / "files", "--checkpoint", tmp_path / "progress")
+    run("follow", "yellow", "trips", f"{dataset}.trips", *places, "--max-batch-bytes", 1)
+    assert len(list(tmp_path.glob("progress/commits/[0-9]"))) == 3
+    assert_same_rows(spark.table(f"{dataset}.trips").select("vendorid"), [(0,), (1,), (2,)])
+
+
 def test_monthly_commands_fail_while_a_month_is_missing(run, tmp_path, dataset):
     places = ("--inbox", tmp_path / "inbox", "--warehouse", tmp_path / "warehouse")
     loading = (*places, "--lake", tmp_path / "lake", "--dataset", dataset)

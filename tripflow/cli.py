@@ -15,6 +15,7 @@ from tripflow.plans import ingest
 from tripflow.plans.outcomes import IncompleteLoad
 from tripflow.session import build_session
 from tripflow.sources.csv_checks import MAX_BAD_RECORDS
+from tripflow.streaming.runner import MAX_BATCH_BYTES
 
 log = logging.getLogger(__name__)
 
@@ -54,20 +55,21 @@ def _parser() -> ArgumentParser:
 
     add("ingest", commands.ingest_trips, _file, _trip_file)
     add("ingest-zones", commands.ingest_zones, _file, _zone_file)
-    add("answer", commands.answer, _feed, _table, _question, _lookup)
+    add("answer", commands.answer, _feed, _table, _database, _question, _lookup, _output)
     add("load", commands.load, _inbox, _range, _warehouse, _load)
     add("catch-up", commands.load_arrivals, _inbox, _warehouse, _load, _stream)
-    add("verify", commands.verify, _inbox, _range, _warehouse)
-    add("drift", commands.drift, _inbox, _range)
+    add("verify", commands.verify, _inbox, _range, _warehouse, _output)
+    add("drift", commands.drift, _inbox, _range, _output)
     add("quarantine", commands.quarantine, _inbox, _range, _quarantine)
-    add("land", commands.land, _parquet, _lake, _landing)
+    add("replay", commands.replay, _warehouse, _quarantine, _repairs)
+    add("land", commands.land, _parquet, _lake, _landing, _output)
     add("build", commands.build, _parquet, _lake, _dataset)
-    add("check", commands.check, _parquet, _check)
+    add("check", commands.check, _parquet, _check, _output)
     add("merge", commands.merge, _parquet, _table)
     add("follow", commands.follow, _parquet, _follow, _stream, _lookup)
     add("recluster", commands.recluster, _feed, _table)
-    add("gzip-size", commands.gzip_size, lambda options: options.add_argument("paths", nargs="+"))
-    add("sql", commands.sql, lambda options: options.add_argument("statement"))
+    add("gzip-size", commands.gzip_size, _paths, _output)
+    add("sql", commands.sql, _statement, _output)
     return parser
 
 
@@ -81,10 +83,14 @@ def _table(options: ArgumentParser) -> None:
 
 def _file(options: ArgumentParser) -> None:
     options.add_argument("source", help="a file, or a folder of parts")
+    _database(options)
+
+
+def _database(options: ArgumentParser) -> None:
     options.add_argument(
         "--database",
         action="store_true",
-        help="load into the database named by PGHOST, PGPORT, PGDATABASE, PGUSER and PGPASSWORD",
+        help="use the database named by PGHOST, PGPORT, PGDATABASE, PGUSER and PGPASSWORD",
     )
 
 
@@ -106,7 +112,7 @@ def _question(options: ArgumentParser) -> None:
 
 def _lookup(options: ArgumentParser) -> None:
     options.add_argument("--zone-table", default=ingest.ZONE_TABLE)
-    options.add_argument("--zone-column", default="zone_name", help="the lookup's name column")
+    options.add_argument("--zone-column", help="the name column, if not zone_name or Zone")
 
 
 def _inbox(options: ArgumentParser) -> None:
@@ -158,8 +164,26 @@ def _check(options: ArgumentParser) -> None:
 def _follow(options: ArgumentParser) -> None:
     options.add_argument("keep", choices=("trips", "daily-counts", "daily-revenue"))
     _table(options)
+    options.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES)
 
 
 def _landing(options: ArgumentParser) -> None:
     options.add_argument("year", type=int)
     options.add_argument("months", type=int, nargs="+", help="month numbers, such as 1 2 3")
+
+
+def _repairs(options: ArgumentParser) -> None:
+    columns = "repair_id, feed, period, revision, record_text and repaired_text"
+    options.add_argument("repairs", help=f"a Parquet file or folder with {columns}")
+
+
+def _paths(options: ArgumentParser) -> None:
+    options.add_argument("paths", nargs="+")
+
+
+def _statement(options: ArgumentParser) -> None:
+    options.add_argument("statement")
+
+
+def _output(options: ArgumentParser) -> None:
+    options.add_argument("--output", help="write the result as Parquet into this new folder")

@@ -5,15 +5,18 @@ from __future__ import annotations
 import logging
 from argparse import Namespace
 from collections.abc import Iterable, Sequence
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.feeds import FEEDS, months_between
 from tripflow.operators import billing, quality
 from tripflow.operators.questions import MonthQuestions
 from tripflow.operators.zones import Zones
-from tripflow.plans import audits, ingest, monthly, warehouse
+from tripflow.plans import audits, ingest, monthly, statements, warehouse
 from tripflow.plans.outcomes import Outcome, Status, require_loaded
+from tripflow.plans.repairs import replay_repairs
 from tripflow.session import persisted, small_frame
 from tripflow.sources.deliveries import Delivery, newest_deliveries
 from tripflow.sources.listing import uncompressed_sizes
@@ -29,7 +32,7 @@ from tripflow.tables.monthly import MonthlyTables
 
 log = logging.getLogger(__name__)
 
-SHOWN_ROWS = 1000
+PAGE_ROWS = 1000
 CHECKS = {
     "values": quality.quality_report,
     "dates": quality.stray_dated_rows,
@@ -54,7 +57,11 @@ def ingest_zones(spark: SparkSession, options: Namespace) -> None:
 def answer(spark: SparkSession, options: Namespace) -> None:
     """Answer the four standard questions about a month of trips."""
     questions = MonthQuestions(FEEDS[options.feed], options.revenue_day, options.tip_zone)
-    _show(questions.answer_all(spark.table(options.table), _zones(spark, options)))
+    if database := _database(options):
+        tables = (options.table, options.zone_table, options.zone_column)
+        _report(ingest.answer_from_database(spark, database, questions, *tables), options)
+    else:
+        _report(questions.answer_all(spark.table(options.table), _zones(spark, options)), options)
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
@@ -78,14 +85,14 @@ def verify(spark: SparkSession, options: Namespace) -> None:
     """Check the loaded months against the calendar and the deliveries."""
     tables = MonthlyTables(spark, options.warehouse)
     with persisted(audits.verify_loads(tables, options.inbox, *_month_range(options))) as report:
-        _show(report.orderBy("feed", "period"))
+        _report(report.orderBy("feed", "period"), options)
         audits.require_verified(report)
 
 
 def drift(spark: SparkSession, options: Namespace) -> None:
     """List the columns that were added, removed or retyped from one month to the next."""
     changes = audits.schema_drift(spark, _deliveries(spark, options))
-    _show(changes.orderBy("feed", "period", "column_name"))
+    _report(changes.orderBy("feed", "period", "column_name"), options)
 
 
 def quarantine(spark: SparkSession, options: Namespace) -> None:
@@ -93,10 +100,16 @@ def quarantine(spark: SparkSession, options: Namespace) -> None:
     audits.quarantine_months(spark, _deliveries(spark, options), options.table)
 
 
+def replay(spark: SparkSession, options: Namespace) -> None:
+    """Move the quarantined records that have a usable repair into their months."""
+    repairs = spark.read.parquet(options.repairs)
+    replay_repairs(MonthlyTables(spark, options.warehouse), options.table, repairs)
+
+
 def land(spark: SparkSession, options: Namespace) -> None:
     """Land monthly Parquet files in the lake and verify them."""
     months = (options.feed, options.year, options.months)
-    _show(warehouse.land_parquet_months(spark, options.source, options.lake, *months))
+    _report(warehouse.land_parquet_months(spark, options.source, options.lake, *months), options)
 
 
 def build(spark: SparkSession, options: Namespace) -> None:
@@ -108,7 +121,7 @@ def build(spark: SparkSession, options: Namespace) -> None:
 def check(spark: SparkSession, options: Namespace) -> None:
     """Report one kind of fault in a feed's Parquet files."""
     feed = FEEDS[options.feed]
-    _show(CHECKS[options.check](read_feed_files(spark, options.source, feed), feed))
+    _report(CHECKS[options.check](read_feed_files(spark, options.source, feed), feed), options)
 
 
 def merge(spark: SparkSession, options: Namespace) -> None:
@@ -120,7 +133,7 @@ def merge(spark: SparkSession, options: Namespace) -> None:
 def follow(spark: SparkSession, options: Namespace) -> None:
     """Bring a table up to date with the Parquet files that have arrived since the last run."""
     feed, table, checkpoint = FEEDS[options.feed], options.table, options.checkpoint
-    trips = arriving_parquet(spark, options.source, feed.schema)
+    trips = arriving_parquet(spark, options.source, feed.schema, options.max_batch_bytes)
     match options.keep:
         case "trips":
             append_arrivals(trips, _day_table(spark, options), checkpoint)
@@ -143,12 +156,16 @@ def gzip_size(spark: SparkSession, options: Namespace) -> None:
     paths = dict(enumerate(dict.fromkeys(options.paths)))
     names = small_frame(spark, paths.items(), "file_id bigint, path string")
     sizes = names.join(uncompressed_sizes(spark, paths), "file_id")
-    _show(sizes.orderBy("file_id").drop("file_id"))
+    _report(sizes.orderBy("file_id").drop("file_id"), options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a SQL statement on the catalog's tables."""
-    _show(spark.sql(options.statement))
+    """Run a SQL statement on the catalog's tables, reading only the days that it can need."""
+    if options.output:
+        opened = statements.write_result(spark, options.statement, options.output)
+        log.info("Wrote %s from %d partitions", options.output, opened)
+    else:
+        _report(statements.run_statement(spark, options.statement), options)
 
 
 def _database(options: Namespace) -> Database | None:
@@ -181,5 +198,15 @@ def _finish_load(tables: MonthlyTables, outcomes: Sequence[Outcome], dataset: st
     require_loaded(outcomes)
 
 
-def _show(frame: DataFrame) -> None:
-    frame.show(SHOWN_ROWS, truncate=False)
+def _report(frame: DataFrame, options: Namespace) -> None:
+    """Write the whole result to ``--output``, or print all of it, a page at a time."""
+    if options.output:
+        frame.write.parquet(options.output)
+        return
+    numbered = frame.toDF(*map(str, range(len(frame.columns))))
+    texts = numbered.select(*(F.col(name).cast("string") for name in numbered.columns))
+    lines = chain([frame.columns], texts.fillna("NULL").toLocalIterator())
+    while frame.columns and (page := list(islice(lines, PAGE_ROWS))):
+        widths = [max(map(len, column)) for column in zip(*page, strict=True)]
+        for line in page:
+            print("", *map(str.ljust, line, widths), "", sep="|")

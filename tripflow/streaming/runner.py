@@ -8,12 +8,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripflow.session import setting
 from tripflow.storage import AnyPath, Location
 
 # By default Spark ignores files stamped over a week before the newest that it has seen, and a
 # month that is delivered late often keeps its old stamp.
 NEW_FILE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+MAX_BATCH_BYTES = 64 * 1024**3
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -21,12 +24,14 @@ def arriving_parquet(
     spark: SparkSession,
     folder: AnyPath,
     schema: StructType | str,
-    max_batch_bytes: int | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere below ``folder``, as a stream."""
+    """The rows of the Parquet files that appear anywhere below ``folder``, as a stream.
+
+    A backlog comes in batches of ``max_batch_bytes``; a larger file is a batch of its own.
+    """
     reader = spark.readStream.schema(schema).options(**NEW_FILE_OPTIONS)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(Location.of(spark, folder).pattern)
 
 
@@ -59,12 +64,9 @@ def catch_up_with(
         .foreachBatch(write_or_note_error)
     )
     # A query copies the session's settings as it starts.
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
-    try:
+    partitions = state_partitions or spark.conf.get(_SHUFFLE_PARTITIONS)
+    with setting(spark, _SHUFFLE_PARTITIONS, partitions):
         query = writer.start()
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
     try:
         query.awaitTermination()
     except StreamingQueryException:
