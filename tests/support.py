@@ -6,15 +6,14 @@ import gzip
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 TABLES = (
     "yellow_trips",
@@ -23,6 +22,7 @@ TABLES = (
     "green_trips_text",
     "csv_files",
     "csv_records",
+    "csv_repairs",
     "taxi_zones",
     "zone_lookup_text",
 )
@@ -80,15 +80,5 @@ def plan_of(frame: DataFrame) -> str:
     )
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    usual = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, usual)
-
-
 def _is_nan(value: object) -> bool:
     return isinstance(value, float) and math.isnan(value)

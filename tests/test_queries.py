@@ -16,6 +16,8 @@ STATED_IN_SQL = {
     layouts.optimized_table_refresh: layouts.OPTIMIZED_TABLE_REFRESH_SQL,
     layouts.partitioned_table: layouts.PARTITIONED_TABLE_SQL,
     layouts.pruned_range_scan: layouts.PRUNED_RANGE_SCAN_SQL,
+    layouts.warehouse_sql: layouts.STATEMENT_RESULTS_SQL,
+    loads.answer_from_database: loads.STANDARD_ANSWERS_SQL,
     loads.ingest_parquet_trips: loads.INGESTED_GREEN_TRIPS_SQL,
     loads.ingest_to_database: loads.INGESTED_GREEN_TRIPS_SQL,
     loads.table_create_append: loads.TABLE_CREATE_APPEND_SQL,
@@ -70,11 +72,13 @@ def test_reclustering_covers_exactly_the_days_of_the_new_files(spark):
 def test_partitioning_cuts_the_bytes_that_a_range_query_reads(spark):
     costs = {
         row.table_name: row
-        for row in layouts.measured_scan_bytes(spark, data_dir("sf0.01")).collect()
+        for row in layouts.measured_scan_bytes(spark, data_dir("sf0.1")).collect()
     }
     plain, partitioned = costs["yellow"], costs["yellow_part_clust"]
     assert {row.columns_read for row in costs.values()} == {2}
-    assert all(0 < row.column_bytes < row.file_bytes for row in costs.values())
-    assert partitioned.files_read == 15
-    assert partitioned.column_bytes * 10 < plain.column_bytes
+    assert 0 < plain.bytes_read < plain.file_bytes
+    # A day has two files where the range of one task ends inside it.
+    assert 15 <= partitioned.files_read < 15 + spark.sparkContext.defaultParallelism
+    # These days are smaller than one read buffer, so each is fetched with all its columns.
+    assert 0 < partitioned.bytes_read * 2 < plain.bytes_read
     assert 0 < partitioned.rows_scanned * 10 < plain.rows_scanned

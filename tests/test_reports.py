@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, data_dir, plan_of, setting
+from tests.support import assert_same_rows, at, data_dir, plan_of
 from tripflow.feeds import GREEN, YELLOW
 from tripflow.operators import quality, trips, zones
 from tripflow.operators.joins import join_lookup
@@ -17,7 +17,7 @@ from tripflow.operators.sizes import Scan, column_sizes, compare_scans
 from tripflow.operators.stacking import stack
 from tripflow.queries import trips as trip_queries
 from tripflow.queries import zones as zone_queries
-from tripflow.session import small_frame
+from tripflow.session import setting, small_frame
 
 QUESTIONS = MonthQuestions(GREEN, date(2025, 11, 18), "North")
 TRIP_SCHEMA = (

@@ -2,8 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import plan_of, setting
+from tests.support import plan_of
 from tripflow import scratch
+from tripflow.session import setting
 from tripflow.storage import Location, staging_under
 from tripflow.tables import catalog
 from tripflow.workspace import Workspace, shared_folder
