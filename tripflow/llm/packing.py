@@ -22,11 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.text import kept_by_workers, map_texts
+from tripflow.llm.text import kept_by_workers, map_texts, sliced
 from tripflow.llm.tokens import Encoder
 from tripflow.llm.weights import named_weight, source_key
 from tripflow.scratch import Save, broadcast_if_small, saved, scratch_tables
-from tripflow.session import small_frame
+from tripflow.session import setting, small_frame
 
 # Quanta are multiples of this fraction of a token, which floating point adds up exactly.
 LEAST_QUANTUM = 2.0**-24
@@ -34,6 +34,8 @@ WINDOWS_PER_TASK = 100_000
 # Documents meet the turns that serve them in stretches of a queue of 2**10 tokens.
 STRETCH_BITS = 10
 ID_BYTES = 4
+# Small batches leave a worker's memory to the words that it remembers.
+TEXT_BATCH_BYTES = 2 * 1024 * 1024
 
 
 def pack_documents(
@@ -63,7 +65,8 @@ def pack_documents(
     if window_tokens < 1 or max_queues < 1:
         raise ValueError("window_tokens and max_queues must be positive")
     encoder = Encoder(tokenizer_file, end_id)
-    tokens = saved(_tokenized(docs, encoder))
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES):
+        tokens = saved(_tokenized(docs, encoder))
     queued, scheduler = _into_queues(tokens.drop("ids"), weights, max_queues, window_tokens)
     with scratch_tables(docs.sparkSession) as save:
         cuts = saved(_cuts(_lined_up(queued, seed, save), scheduler))
@@ -232,7 +235,7 @@ def _cuts(docs: DataFrame, scheduler: DeficitRoundRobin) -> DataFrame:
 
 def _cut(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[pa.RecordBatch]:
     """Pieces follow each other without gaps, so cutting only draws new borders in the ids."""
-    for batch in batches:
+    for batch in sliced(batches):
         pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
         owners = batch.drop_columns(["pieces", "ids"]).take(pc.list_parent_indices(batch["pieces"]))
         ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), dtype).astype("<u4")

@@ -48,6 +48,11 @@ class _WithItsCode:
         return pickle.loads, (cloudpickle.dumps(self.value),)
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in small views, for work that makes several copies of each text."""
+    return (b.slice(start, rows) for b in batches for start in range(0, b.num_rows, rows))
+
+
 def utf8_values(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     """The texts as bytes, whose ``split`` and ``lower`` know only ASCII spaces and letters."""
     return (value.as_py() or b"" for value in texts.cast(pa.large_binary()))

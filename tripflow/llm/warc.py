@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripflow.llm.text import sliced
 from tripflow.llm.warc_format import Entry, member, salvage, sha1_base32
 from tripflow.scratch import broadcast_if_small, saved, scratch_tables
 from tripflow.sources.listing import list_files
@@ -131,8 +132,7 @@ def page_index(entries: DataFrame) -> DataFrame:
 def _write_archive(
     batches: Iterator[pa.RecordBatch], folder: str, date: str
 ) -> Iterator[pa.RecordBatch]:
-    slices = (b.slice(start, 256) for b in batches for start in range(0, b.num_rows, 256))
-    rows = chain.from_iterable(piece.to_pylist() for piece in slices)
+    rows = chain.from_iterable(batch.to_pylist() for batch in sliced(batches))
     if (first := next(rows, None)) is None:
         return
     file_system, name = arrow_path(f"{folder}/part-{TaskContext.get().partitionId():06d}.warc.gz")
