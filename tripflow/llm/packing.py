@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tripflow.llm.text import kept_by_workers, map_texts, sliced
 from tripflow.llm.tokens import Encoder
 from tripflow.llm.weights import named_weight, source_key
-from tripflow.scratch import Save, broadcast_if_small, saved, scratch_tables
+from tripflow.scratch import Save, saved, scratch_tables
 from tripflow.session import setting, small_frame
 
 # Quanta are multiples of this fraction of a token, which floating point adds up exactly.
@@ -71,7 +71,7 @@ def pack_documents(
     with scratch_tables(docs.sparkSession) as save:
         cuts = saved(_cuts(_lined_up(queued, seed, save), scheduler))
     document = ("doc_id", "source", "copy_no", "doc_tokens")
-    planned = tokens.join(broadcast_if_small(cuts), "row_no").select(*document, "pieces", "ids")
+    planned = tokens.join(cuts.hint("shuffle_hash"), "row_no").select(*document, "pieces", "ids")
     shape = planned.select(*document, F.inline("pieces"), F.col("ids").alias("token_ids"))
     return planned.mapInArrow(partial(_cut, dtype=encoder.dtype), shape.schema)
 
