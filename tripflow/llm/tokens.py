@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from functools import cached_property
+from itertools import accumulate, pairwise
 from os import PathLike
 from pathlib import Path
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 CACHE_BYTES = 80 * 1024 * 1024
 # What a dictionary entry and its two bytes objects take beside their contents.
@@ -27,14 +29,43 @@ class Encoder:
         largest_id = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if largest_id < 2**16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
+        self._known: dict[bytes, bytes] = {}
+        self._room = CACHE_BYTES
 
     def encode(self, text: bytes) -> bytes:
-        if self._ignores_spacing:
-            return b"".join(map(self._words.__getitem__, text.split())) + self._end
-        return self._ids(text) + self._end
+        if not self._ignores_spacing:
+            return self._packed(self._encoding(text.decode(errors="replace"))) + self._end
+        return self._by_words(text.split()) + self._end
+
+    def _by_words(self, words: list[bytes]) -> bytes:
+        parts = list(map(self._known.get, words))
+        if gaps := [place for place, ids in enumerate(parts) if ids is None]:
+            learned = self._learn(list({words[place] for place in gaps}))
+            for place in gaps:
+                parts[place] = learned[words[place]]
+        return b"".join(parts)
+
+    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Encode new words in one call, and remember them while there is room.
+
+        The frequent words have come up long before the room is used up.
+        """
+        spelled = [f" {word.decode(errors='replace')}" for word in words]
+        encoding = self._encoding("".join(spelled))
+        starts, word_ends = [start for start, _ in encoding.offsets], accumulate(map(len, spelled))
+        borders = [0, *(bisect_left(starts, end) * self.dtype.itemsize for end in word_ends)]
+        ids = self._packed(encoding)
+        learned = {word: ids[a:b] for word, (a, b) in zip(words, pairwise(borders), strict=True)}
+        size = sum(map(len, words)) + len(ids) + ENTRY_BYTES * len(words)
+        if size <= self._room:
+            self._known |= learned
+            self._room -= size
+        return learned
+
+    def _encoding(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
 
-    def _ids(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+    def _packed(self, encoding: Encoding) -> bytes:
         return np.array(encoding.ids, self.dtype).tobytes()
 
     @cached_property
@@ -47,24 +78,5 @@ class Encoder:
     @cached_property
     def _ignores_spacing(self) -> bool:
         """Whether a text's ids are those of its words, which are far quicker to look up."""
-        probe = _SPACING_PROBE.encode()
-        return self._ids(probe) == b"".join(map(self._ids, probe.split()))
-
-    @cached_property
-    def _words(self) -> _WordCache:
-        return _WordCache(self._ids)
-
-
-class _WordCache(dict):
-    """Remembers words until it is full; the frequent ones have come up long before that."""
-
-    def __init__(self, encode) -> None:
-        self._encode, self._room = encode, CACHE_BYTES
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        size = len(word) + len(ids) + ENTRY_BYTES
-        if size <= self._room:
-            self[word] = ids
-            self._room -= size
-        return ids
+        one_by_one = [i for word in _SPACING_PROBE.split() for i in self._encoding(word).ids]
+        return self._encoding(_SPACING_PROBE).ids == one_by_one
