@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,15 +21,14 @@ def items(collection: Any) -> Iterator:
 def walk(plan: Node, parent: Node = None) -> Iterator[tuple[Node, Node]]:
     """Every operator of a plan and of its subqueries, with the one that reads from it."""
     yield plan, parent
-    is_adaptive = plan.nodeName() == "AdaptiveSparkPlan"
-    for child in [plan.inputPlan()] if is_adaptive else items(plan.children()):
+    for child in _inputs(plan):
         yield from walk(child, plan)
     for subquery in items(plan.subqueries()):
         yield from walk(subquery)
 
 
 def file_scans(query: DataFrame) -> list[Node]:
-    """The operators that read files when the query's own plan is run."""
+    """The operators that read files when the query's own plan is run, some repeatedly."""
     operators = (node for node, _ in walk(query._jdf.queryExecution().executedPlan()))
     return [node for node in operators if node.productPrefix() == "FileSourceScanExec"]
 
@@ -38,3 +37,10 @@ def metric_total(operators: list[Node], name: str) -> int:
     """The sum of a metric over those of the operators that have it, each counted once."""
     metrics = (metric for node in operators for metric in items(node.metrics().get(name)))
     return sum({metric.id(): metric.value() for metric in metrics}.values())
+
+
+def _inputs(plan: Node) -> Iterable[Node]:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        # While it runs, such a plan replaces some operators and drops others that have run.
+        return plan.inputPlan(), plan.executedPlan()
+    return [plan.plan()] if plan.nodeName().endswith("QueryStage") else items(plan.children())
