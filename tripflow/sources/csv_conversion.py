@@ -13,7 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.csv_fields import is_well_quoted, split_fields
-from tripflow.session import run_concurrently
+from tripflow.session import run_concurrently, setting
 from tripflow.sources.csv_records import (
     CsvFile,
     Layout,
@@ -24,6 +24,9 @@ from tripflow.sources.csv_records import (
 )
 from tripflow.storage import Location
 
+# A task that meets no more files and verdicts than this writes its rows without sorting them.
+OPEN_FILES_PER_TASK = 8
+
 # A file, and the output folder of the job that wrote its records.
 _Written = tuple[CsvFile, Location]
 
@@ -48,7 +51,8 @@ def convert_to_parquet(
     """
     write = partial(skipping_unreadable, partial(_write, spark, folder))
     groups = group_by_layout(files).values()
-    written = list(chain.from_iterable(run_concurrently(spark, write, groups)))
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES_PER_TASK):
+        written = list(chain.from_iterable(run_concurrently(spark, write, groups)))
     counts = _count(spark, folder, {target for _, target in written})
     return [
         ConvertedFile(
