@@ -7,6 +7,7 @@
 - ``plans``: end-to-end jobs that a scheduler calls
 - ``streaming``: jobs that pick up files as they arrive
 - ``queries``: ready-made reports over a folder of trip tables
+- ``llm`` (optional): operators that prepare text corpora for training
 - ``cli`` and ``commands``: the jobs as ``python -m tripflow COMMAND``
 """
 

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators.joins import join_lookup
 from tripflow.session import setting
 from tripflow.sizing import estimated_bytes
 from tripflow.storage import Location, staging_under
@@ -45,6 +46,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_FILE_BYTES else table
 
 
+def join_on_hot_key(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join wide rows, many of which may share a key, to a saved table: broadcast or salted."""
+    return join_lookup(rows, table, key, how, MAX_BROADCAST_FILE_BYTES)
+
+
 def spread(table: DataFrame, rows_per_task: int, *keys: str) -> DataFrame:
     """Deal out a saved table whose rows are few for the work that each of them causes."""
     cores = table.sparkSession.sparkContext.defaultParallelism
@@ -53,7 +59,11 @@ def spread(table: DataFrame, rows_per_task: int, *keys: str) -> DataFrame:
 
 def _written(frame: DataFrame, folder: Location) -> DataFrame:
     spark = frame.sparkSession
-    # Nothing reads the shuffles behind a written table again.
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+    with (
+        # Nothing reads the shuffles behind a written table again.
+        setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True),
+        # A hot key is split even if a grouping on that key follows the join.
+        setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", True),
+    ):
         frame.write.parquet(folder.uri)
     return spark.read.schema(frame.schema).parquet(folder.pattern)
