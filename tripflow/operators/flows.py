@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.scratch import saved, scratch_tables
-from tripflow.session import persisted, small_frame
+from tripflow.scratch import Save, saved, scratch_tables
+from tripflow.session import persisted, setting, small_frame
+from tripflow.sizing import estimated_bytes, task_count
 
 DAMPING = 0.85
 TOLERANCE = 1e-12
-STEPS_PER_SAVE = 6
+STEPS_PER_SAVE = 8
 
 
 def rank_locations(
@@ -27,7 +28,8 @@ def rank_locations(
     """
     if not (0 <= damping < 1 and tolerance >= 1e-14):
         raise ValueError("damping must be below 1, and tolerance within the reach of doubles")
-    with scratch_tables(trips.sparkSession) as save:
+    spark = trips.sparkSession
+    with scratch_tables(spark) as save:
         routes = save(
             trips.dropna(subset=["pulocationid", "dolocationid"])
             .groupBy(F.col("pulocationid").alias("locationid"), "dolocationid")
@@ -39,24 +41,34 @@ def rank_locations(
             .groupBy("locationid")
             .agg(F.sum("leaving").alias("trips_out"), F.sum("arriving").alias("trips_in"))
         )
-        with persisted(_moves(routes, locations, damping).repartition("place")) as moves:
-            # All cabs start at the depot; this is where they are, and what changed, a step later.
-            shares = moves.where("place.id IS NULL").selectExpr(
-                "next AS place", "chance AS share", "chance - int(next.id IS NULL) AS change"
-            )
-            change = 1.0
-            while change >= tolerance:
-                for _ in range(STEPS_PER_SAVE):
-                    shares = _step(shares, moves)
-                shares = save(shares)
-                change, on_the_road = shares.selectExpr(
-                    "sum(abs(change))", "sum(share) FILTER (WHERE place.id IS NOT NULL)"
-                ).first()
-        score = F.col("share") / F.lit(on_the_road)
-        scores = shares.select(F.col("place.id").alias("locationid"), score.alias("score"))
+        tasks = task_count(spark, estimated_bytes(routes))
+        # Adaptive execution would plan every step anew, only to keep this one partitioning.
+        with (
+            setting(spark, "spark.sql.adaptive.enabled", False),
+            setting(spark, "spark.sql.shuffle.partitions", tasks),
+            persisted(_moves(routes, locations, damping).repartition("place")) as moves,
+        ):
+            scores = _settled_scores(moves, tolerance, save)
         return saved(locations.join(scores, "locationid"))
 
 
+def _settled_scores(moves: DataFrame, tolerance: float, save: Save) -> DataFrame:
+    # All cabs start at the depot; this is where they are, and what has changed, a step later.
+    shares = moves.where("place.id IS NULL").selectExpr(
+        "next AS place", "chance AS share", "chance - int(next.id IS NULL) AS change"
+    )
+    while True:
+        for _ in range(STEPS_PER_SAVE):
+            shares = _step(shares, moves)
+        shares = save(shares)
+        change, on_the_road = shares.selectExpr(
+            "sum(abs(change))", "sum(share) FILTER (WHERE place.id IS NOT NULL)"
+        ).first()
+        if change < tolerance or on_the_road is None:
+            score = F.col("share") / F.lit(on_the_road)
+            return shares.select(F.col("place.id").alias("locationid"), score.alias("score"))
+
+
 def _moves(routes: DataFrame, locations: DataFrame, damping: float) -> DataFrame:
     """The ``chance`` of going from each ``place`` to the ``next``.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tripflow.query_plans import Node, items
 
@@ -30,8 +30,13 @@ def spread_by_range(frame: DataFrame, *keys: Column | str) -> DataFrame:
     size = min(_size(plan), sum(map(_size, items(plan.collectLeaves()))))
     if size >= _UNKNOWN_SIZE:
         return frame.repartitionByRange(*keys)
-    cores = min(frame.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES + 1)
-    return frame.repartitionByRange(max(cores, math.ceil(size / TARGET_FILE_BYTES)), *keys)
+    return frame.repartitionByRange(task_count(frame.sparkSession, size), *keys)
+
+
+def task_count(spark: SparkSession, size: int) -> int:
+    """The tasks for rows that take ``size`` bytes in files."""
+    cores = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES + 1)
+    return max(cores, math.ceil(size / TARGET_FILE_BYTES))
 
 
 def _size(plan: Node) -> int:
