@@ -23,11 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     two roots. Stars are also formed before the shuffle, so a node with any number of links sends
     only one of them from each batch. A node that is linked only to itself is left out.
     """
-    links = links.toDF("node", "root")
     with scratch_tables(links.sparkSession) as save:
+        links = save(links)
         while True:
-            by_node = links.mapInArrow(_stars, LINKS).repartition("node")
-            stars = save(by_node.sortWithinPartitions("node").mapInArrow(_stars, LINKS))
+            stars = save(_as_stars(_as_stars(links).repartition("node")))
             claims = stars.select(F.explode(F.array("node", "root")).alias("node"), "root")
             extremes = F.min("root").alias("least"), F.max("root").alias("most")
             roots = save(claims.groupBy("node").agg(*extremes))
@@ -52,6 +51,11 @@ def with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "node"))
 
 
+def _as_stars(links: DataFrame) -> DataFrame:
+    """Sorted first, so that a task that is run again sends the same stars into the shuffle."""
+    return links.toDF("node", "root").sortWithinPartitions("node", "root").mapInArrow(_stars, LINKS)
+
+
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:
