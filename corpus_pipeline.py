@@ -3,6 +3,9 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. Its result is written as Parquet and read again, so a lost executor never repeats an
 earlier stage. All stages but the last return the columns of ``documents``.
+
+Every stage reads whole texts, takes nulls in any column, ignores and drops columns that
+``documents`` does not have, and turns no rows into no rows.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from tripflow.llm import language, line_dedup, mixing, packing, simhash
 from tripflow.llm.queries import END_OF_DOCUMENT, tokenizer_file
 from tripflow.queries.inputs import read_table
-from tripflow.scratch import saved
+from tripflow.scratch import saved, scratch_tables
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -22,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the texts that are clearly in one of the corpus's languages, and set ``lang`` to it.
 
     Null texts and texts without letters go. If no row has a ``lang`` to learn from, all go.
+    Repeated rows stay or go together.
     """
     model = language.train_language_model(docs)
     found = language.identify_languages(docs.select(DOCUMENT_COLUMNS), model, host="source")
@@ -29,24 +33,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier line, and documents that had nothing else."""
+    """Remove lines within one edit of an earlier line, and documents that had nothing else.
+
+    Null and empty texts stay as they are, and repeated rows count as one document.
+    """
     cleaned = line_dedup.dedup_lines(docs.select(DOCUMENT_COLUMNS))
     kept = cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes are linked by two bits or fewer."""
+    """Keep the first document of each group whose SimHashes are linked by two bits or fewer.
+
+    Null and blank texts form one group, null ids come last, and one of repeated rows stays.
+    """
     return simhash.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat small sources and thin out large ones; the copies of a document keep its id."""
+    """Repeat small sources and thin out large ones; the copies of a document keep its id.
+
+    Null is a source, a null text counts as empty, and repeated rows each get their copies.
+    """
     return mixing.mix_sources(docs.select(DOCUMENT_COLUMNS)).select(DOCUMENT_COLUMNS)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into the pieces, with their ids, of windows that each have the corpus's mix."""
+    """Cut every row into the pieces, with their ids, of windows that each have the corpus's mix.
+
+    A null or empty text is just the end id. Repeated rows are told apart by ``copy_no``.
+    """
     return packing.pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT)
 
 
@@ -62,6 +78,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; ``packing.assemble_windows`` joins the pieces up."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with scratch_tables(spark) as save:
+        for _, stage in earlier:
+            docs = save(stage(spark, docs, sf_dir))
+        return saved(last(spark, docs, sf_dir))
