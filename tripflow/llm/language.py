@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tripflow.llm.columns import boxed, let, unboxed
 from tripflow.llm.text import buckets, kept_by_workers, map_texts, ngram_hashes, utf8_values
 from tripflow.llm.web import primary_language, registered_domain, suffix_language
-from tripflow.scratch import broadcast_if_small, saved, scratch_tables
+from tripflow.scratch import broadcast_if_small, join_on_hot_key, saved, scratch_tables
 
 UNDETERMINED = "und"
 TRIGRAM_BITS = 16
@@ -127,8 +127,7 @@ def identify_languages(
     joint = F.col("vote")
     for factor in factors:
         joint = F.zip_with(joint, factor, lambda a, b: a * b)
-    fused = rows.join(broadcast_if_small(hosts), "host", "left")
-    fused = fused.withColumn("posterior", _normalised(joint))
+    fused = join_on_hot_key(rows, hosts, "host", "left").withColumn("posterior", _normalised(joint))
 
     def likeliest(shares: str) -> Column:
         best = F.array_position(shares, F.array_max(shares)).cast("int")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.columns import boxed, let, running, text_or_empty, unboxed
 from tripflow.llm.weights import named_weight, source_key
-from tripflow.scratch import broadcast_if_small, saved, scratch_tables
+from tripflow.scratch import join_on_hot_key, saved, scratch_tables
 
 # Counts further than this many standard deviations from the mean are rarer than one in 2**53.
 TAIL_DEVIATIONS = 9
@@ -45,7 +45,7 @@ def mix_sources(
     uniform = F.shiftrightunsigned("draw", 11) / 2.0**53
     quantile = F.col("least_count") + F.size(F.filter("cumulative", lambda p: p <= uniform))
     copies = (
-        rows.join(broadcast_if_small(rates), "source_key")
+        join_on_hot_key(rows, rates, "source_key")
         .withColumn("copies", quantile)
         .withColumn("copy_no", F.explode(F.expr("if(copies > 0, sequence(0, copies - 1), NULL)")))
         .withColumn("shuffle_key", F.xxhash64("draw", "copy_no"))

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tripflow.llm.text import sliced
 from tripflow.llm.warc_format import Entry, member, salvage, sha1_base32
-from tripflow.scratch import broadcast_if_small, saved, scratch_tables
+from tripflow.scratch import broadcast_if_small, join_on_hot_key, saved, scratch_tables
 from tripflow.sources.listing import list_files
 from tripflow.sources.tasks import arrow_path
 from tripflow.storage import AnyPath, Location, staging_under
@@ -77,7 +77,7 @@ def write_archives(
         staged = staging.folder / target.name
         staged.make_folder()
         write = partial(_write_archive, folder=staged.uri, date=stamp)
-        planned = rows.join(broadcast_if_small(repeated), "content", "left").drop("content")
+        planned = join_on_hot_key(rows, repeated, "content", "left").drop("content")
         planned.mapInArrow(write, "records bigint").write.format("noop").mode("overwrite").save()
         staged.move_to(target)
 
