@@ -6,6 +6,7 @@ from tests.support import assert_same_rows, at, write_gzip
 from tripflow.cli import main
 from tripflow.commands import CHECKS
 from tripflow.feeds import YELLOW
+from tripflow.tables.catalog import read_current
 from tripflow.tables.database import Database, EmbeddedDatabase
 from tripflow.tables.day_table import DayTable
 from tripflow.tables.inspection import unclustered_days
@@ -99,6 +100,21 @@ def test_drift_and_quarantine_go_by_month(run, spark, tmp_path, dataset):
     assert_same_rows(spark.table(table), [february])
 
 
+def test_a_repaired_record_joins_its_month(run, spark, tmp_path, dataset):
+    # The broken record is made up for the test.
+    write_gzip(tmp_path / "inbox/green_tripdata_2021-01.csv.gz", "VendorID\n1\ntwo\n")
+    repair = {"repair_id": 1, "feed": "green", "period": "202101", "revision": 1}
+    repair |= {"record_text": "two", "repaired_text": "2"}
+    pq.write_table(pa.Table.from_pylist([repair]), tmp_path / "repairs.parquet")
+    month, table = ("2021-01", "--inbox", tmp_path / "inbox"), ("--table", f"{dataset}.quarantine")
+    warehouse = ("--warehouse", tmp_path / "warehouse")
+    run("load", *month, *warehouse, "--lake", tmp_path / "lake", "--dataset", dataset)
+    run("quarantine", *month, *table)
+    assert run("replay", tmp_path / "repairs.parquet", *warehouse, *table) == (0, "")
+    assert_same_rows(read_current(spark, f"{dataset}.green_tripdata_202101"), [(1,), (2,)])
+    assert spark.table(f"{dataset}.quarantine").isEmpty()
+
+
 def test_parquet_files_are_checked_merged_and_followed(run, spark, tmp_path, dataset):
     columns = dict.fromkeys((YELLOW.pickup_time, YELLOW.dropoff_time), [at("2024-03-02")] * 2)
     columns |= dict.fromkeys(("VendorID", "PULocationID", "DOLocationID"), [1, 1])

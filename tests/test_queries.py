@@ -17,7 +17,6 @@ STATED_IN_SQL = {
     layouts.partitioned_table: layouts.PARTITIONED_TABLE_SQL,
     layouts.pruned_range_scan: layouts.PRUNED_RANGE_SCAN_SQL,
     layouts.warehouse_sql: layouts.STATEMENT_RESULTS_SQL,
-    loads.answer_from_database: loads.STANDARD_ANSWERS_SQL,
     loads.ingest_parquet_trips: loads.INGESTED_GREEN_TRIPS_SQL,
     loads.ingest_to_database: loads.INGESTED_GREEN_TRIPS_SQL,
     loads.table_create_append: loads.TABLE_CREATE_APPEND_SQL,
