@@ -1,8 +1,10 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -109,11 +111,17 @@ def test_odd_rows_make_the_round_trip_through_windows(spark, ids_of):
     assert unpacked(last.token_ids)[last.n_tokens :] == [7] * (100 - last.n_tokens)
 
 
-def test_a_tokenizer_that_keeps_spaces_gets_whole_texts():
-    file = queries.tokenizer_file().with_name("byte_bpe_50k.json")
-    encoder, text = Encoder(file, 70_000), "Two  spaces\nand a line"
-    expected = [*Tokenizer.from_file(str(file)).encode(text).ids, 70_000]
-    assert np.frombuffer(encoder.encode(text.encode()), encoder.dtype).tolist() == expected
+@pytest.mark.parametrize(("name", "end_id"), [("word_bpe_49k", END), ("byte_bpe_50k", 70_000)])
+def test_the_encoder_gives_exactly_the_tokenizers_ids(name, end_id):
+    file, generator = queries.tokenizer_file().with_stem(name), random.Random(0)
+    parts = [*"aaEJ's..,!*|  \t\n1İΣé\xa0\u0301\u030c\u0344🙂\x1c\0", "<|endoftext|>"]
+    contents = ["".join(generator.choices(parts, k=12)) for _ in range(5000)] + ODD_TEXTS
+    encoder, tokenizer = Encoder(file, end_id), Tokenizer.from_file(str(file))
+    for batch in (pa.array(contents)[100:], pa.array(contents), pa.array([], pa.string())):
+        packed = encoder.encode(batch).tolist()
+        found = [np.frombuffer(ids, encoder.dtype).tolist() for ids in packed]
+        assert found == [[*tokenizer.encode(text or "").ids, end_id] for text in batch.tolist()]
+    assert bool(encoder._known) == (name == "word_bpe_49k")
 
 
 def test_no_rows_give_no_rows(spark):

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.text import kept_by_workers, map_texts, sliced
+from tripflow.llm.text import kept_by_workers, sliced
 from tripflow.llm.tokens import Encoder
 from tripflow.llm.weights import named_weight, source_key
 from tripflow.scratch import Save, saved, scratch_tables
@@ -143,7 +143,7 @@ class DeficitRoundRobin:
 
 
 def _tokenized(docs: DataFrame, encoder: Encoder) -> DataFrame:
-    ids = map_texts(kept_by_workers(docs.sparkSession, encoder.encode), "text", "binary")
+    ids = F.arrow_udf(kept_by_workers(docs.sparkSession, encoder.encode), "binary")("text")
     return docs.select("doc_id", "source", ids.alias("ids")).withColumns(
         {
             "row_no": F.monotonically_increasing_id(),

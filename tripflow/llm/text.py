@@ -15,27 +15,24 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
-TextFunction = Callable[[bytes], object]
-
 # 2**64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def map_texts(function: TextFunction, text: Column | str, result_type: str) -> Column:
+def map_texts(function: Callable[[bytes], object], text: Column | str, result_type: str) -> Column:
     """Apply ``function`` to each text's UTF-8 bytes, in Arrow batches; null counts as empty."""
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    def on_batch(texts):
+    def on_batch(texts: pa.Array) -> pa.Array:
         return pa.array([function(content) for content in utf8_values(texts)], arrow_type)
 
-    return F.arrow_udf(on_batch, spark_type)(text)
+    return F.arrow_udf(on_batch, result_type)(text)
 
 
-def kept_by_workers(spark: SparkSession, function: TextFunction) -> TextFunction:
+def kept_by_workers(spark: SparkSession, function: Callable) -> Callable:
     """Broadcast a method of a fixed-size model, so that a worker loads it once for all tasks."""
     shared = spark.sparkContext.broadcast(_WithItsCode(function))
-    return lambda text: shared.value(text)
+    return lambda argument: shared.value(argument)
 
 
 @dataclass(frozen=True)
@@ -48,6 +45,12 @@ class _WithItsCode:
         return pickle.loads, (cloudpickle.dumps(self.value),)
 
 
+def per_distinct(function: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    """``function(values)``, worked out once for each distinct value; none may be null."""
+    coded = values.dictionary_encode()
+    return function(coded.dictionary).take(coded.indices)
+
+
 def sliced(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """The batches in small views, for work that makes several copies of each text."""
     return (b.slice(start, rows) for b in batches for start in range(0, b.num_rows, rows))

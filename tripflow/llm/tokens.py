@@ -9,19 +9,32 @@ from os import PathLike
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Encoding, Tokenizer
 
+from tripflow.llm.text import per_distinct
+
 CACHE_BYTES = 80 * 1024 * 1024
-# What a dictionary entry and its two bytes objects take beside their contents.
+# What a dictionary entry and its key and value take beside their contents.
 ENTRY_BYTES = 130
-_SPACING_PROBE = "One  two,\nit's 42\t(three) four"
+UNITS_PER_CALL = 100
+
+_PUNCTUATION = b".,;:!?#$%&*"
+_NO_PUNCTUATION = bytes(byte for byte in range(256) if byte not in _PUNCTUATION)
+# A text, and the units that a tokenizer must keep apart for units to be looked up singly.
+_PROBE = "One  TWO,\nthree\ta. b; c: d! e? f# g$ h% i& j*"
+_PROBE_UNITS = "one two , three a . b ; c : d ! e ? f # g $ h % i & j *".split()
 
 
 class Encoder:
-    """Turns a text into its packed ids, followed by ``end_id``.
+    """Turns texts into their packed ids, each followed by ``end_id``.
+
+    Many tokenizers ignore case and spacing, and never merge a word with the punctuation after it.
+    For those, each such unit is tokenized once and then looked up, which is ten times as fast.
 
-    It holds the vocabulary itself, so executors need not see the file. A worker that keeps it
-    from one task to the next also keeps the words that it has learned.
+    The encoder holds the vocabulary itself, so executors need not see the file. A worker that
+    keeps it from one task to the next also keeps the units that it has learned.
     """
 
     def __init__(self, tokenizer_file: str | PathLike, end_id: int) -> None:
@@ -32,35 +45,52 @@ class Encoder:
         self._known: dict[bytes, bytes] = {}
         self._room = CACHE_BYTES
 
-    def encode(self, text: bytes) -> bytes:
-        if not self._ignores_spacing:
-            return self._packed(self._encoding(text.decode(errors="replace"))) + self._end
-        return self._by_words(text.split()) + self._end
-
-    def _by_words(self, words: list[bytes]) -> bytes:
-        parts = list(map(self._known.get, words))
-        if gaps := [place for place, ids in enumerate(parts) if ids is None]:
-            learned = self._learn(list({words[place] for place in gaps}))
-            for place in gaps:
-                parts[place] = learned[words[place]]
-        return b"".join(parts)
-
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Encode new words in one call, and remember them while there is room.
-
-        The frequent words have come up long before the room is used up.
+    def encode(self, texts: pa.Array) -> pa.Array:
+        texts = texts.cast(pa.string()).fill_null("")
+        if self._keeps_units_apart:
+            words = pc.ascii_split_whitespace(texts)
+            by_word = per_distinct(self._of_words, words.values)
+            ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, by_word), b"")
+        else:
+            ids = pa.array(map(self._packed, map(self._encoding, texts.to_pylist())), pa.binary())
+        return pc.binary_join_element_wise(ids, self._end, b"")
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        stems, tails = pc.ascii_rtrim(words, _PUNCTUATION), pc.ascii_ltrim(words, _NO_PUNCTUATION)
+        divides = pc.and_(
+            pc.equal(pc.add(*map(pc.binary_length, (stems, tails))), pc.binary_length(words)),
+            pc.ascii_is_alpha(pc.binary_slice(stems.view(pa.binary()), -1).view(pa.string())),
+        )
+        stems, tails = pc.if_else(divides, stems, words), pc.if_else(divides, tails, "")
+        stems = pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems)
+        ids = (per_distinct(self._of_units, units) for units in (stems, tails))
+        return pc.binary_join_element_wise(*ids, b"")
+
+    def _of_units(self, distinct: pa.Array) -> pa.Array:
+        units = distinct.view(pa.binary()).to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, units), object, len(units))
+        unknown = np.flatnonzero(np.equal(ids, None))
+        for first in range(0, len(unknown), UNITS_PER_CALL):
+            places = unknown[first : first + UNITS_PER_CALL]
+            ids[places] = np.array(self._learn(units[places].tolist()), object)
+        return pa.array(ids, pa.binary())
+
+    def _learn(self, units: list[bytes]) -> list[bytes]:
+        """Tokenize new units in one call, and remember them while there is room.
+
+        The frequent ones have come up long before the room is used up.
         """
-        spelled = [f" {word.decode(errors='replace')}" for word in words]
+        spelled = [f" {unit.decode(errors='replace')}" for unit in units]
         encoding = self._encoding("".join(spelled))
-        starts, word_ends = [start for start, _ in encoding.offsets], accumulate(map(len, spelled))
-        borders = [0, *(bisect_left(starts, end) * self.dtype.itemsize for end in word_ends)]
-        ids = self._packed(encoding)
-        learned = {word: ids[a:b] for word, (a, b) in zip(words, pairwise(borders), strict=True)}
-        size = sum(map(len, words)) + len(ids) + ENTRY_BYTES * len(words)
+        starts, unit_ends = [start for start, _ in encoding.offsets], accumulate(map(len, spelled))
+        borders = [0, *(bisect_left(starts, end) * self.dtype.itemsize for end in unit_ends)]
+        packed = self._packed(encoding)
+        ids = [packed[start:end] for start, end in pairwise(borders)]
+        size = sum(map(len, units)) + len(packed) + ENTRY_BYTES * len(units)
         if size <= self._room:
-            self._known |= learned
+            self._known.update(zip(units, ids, strict=True))
             self._room -= size
-        return learned
+        return ids
 
     def _encoding(self, text: str) -> Encoding:
         return self._tokenizer.encode(text, add_special_tokens=False)
@@ -76,7 +106,9 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _ignores_spacing(self) -> bool:
-        """Whether a text's ids are those of its words, which are far quicker to look up."""
-        one_by_one = [i for word in _SPACING_PROBE.split() for i in self._encoding(word).ids]
-        return self._encoding(_SPACING_PROBE).ids == one_by_one
+    def _keeps_units_apart(self) -> bool:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return False
+        pieces = splitter.pre_tokenize_str(normalizer.normalize_str(_PROBE))
+        return [piece for piece, _ in pieces] == _PROBE_UNITS
