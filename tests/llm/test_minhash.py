@@ -70,8 +70,8 @@ def test_no_rows_give_no_rows(spark):
 def test_a_signature_is_the_minimum_under_each_permutation(spark):
     hasher, text = MinHasher(bands=2, band_values=2), prose(5, 1500)
     keys = [int(shingle) >> 32 for shingle in hasher.shingles(text.encode())]
-    permutations = zip(*hasher._permutations[:, :, 0].tolist(), strict=True)
-    least = [min((a * key + b) % 2**64 >> 32 for key in keys) for a, b in permutations]
+    permutations = zip(*(terms.ravel().tolist() for terms in hasher._permutations), strict=True)
+    least = [min((a * key + b) % 2**32 for key in keys) for a, b in permutations]
     (row,) = fingerprint_texts(texts(spark, [(1, text)]), hasher=hasher).collect()
     assert row.fingerprint == "".join(f"{value:08x}" for value in least)
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.columns import boxed, document_key, let, text_or_empty, unboxed
 from tripflow.llm.components import LINKS, connected_components, with_class_ids, with_roots
-from tripflow.llm.text import map_texts, ngram_hashes, utf8_values, word_hashes
+from tripflow.llm.text import map_texts, ngram_hashes, per_distinct, utf8_values, word_hashes
 from tripflow.scratch import Save, broadcast_if_small, saved, scratch_tables
 
 VALUE_BYTES = 4
-SHINGLES_AT_ONCE = 512
+SHINGLES_AT_ONCE = 1024
 # What a candidate weighs beside its text, so that a block of tiny texts is bounded too.
 ROW_BYTES = 512
 
@@ -47,27 +47,40 @@ class MinHasher:
         """The least value of the text's shingles under each permutation, as bytes."""
         return map_texts(self._signature, text, "binary")
 
+    def signatures(self, texts: Column) -> Column:
+        """The same for an array of texts; one that recurs in a batch of rows is hashed once."""
+
+        def of_distinct(distinct: pa.Array) -> pa.Array:
+            return pa.array(map(self._signature, utf8_values(distinct)), pa.binary())
+
+        def on_batch(lists: pa.Array) -> pa.Array:
+            signed = per_distinct(of_distinct, lists.values.fill_null(""))
+            return pa.ListArray.from_arrays(lists.offsets, signed)
+
+        return F.arrow_udf(on_batch, "array<binary>")(texts)
+
     def band_keys(self, signature: Column) -> Column:
         width = self.band_values * VALUE_BYTES
         parts = (F.substring(signature, band * width + 1, width) for band in range(self.bands))
         return F.array(*(F.xxhash64(F.lit(band), part) for band, part in enumerate(parts)))
 
     def _signature(self, text: bytes) -> bytes:
-        """Permutes by multiply-add-shift, a strongly universal family on 32-bit keys."""
-        keys = self.shingles(text) >> np.uint64(32)
+        """Permutes 32-bit keys by the universal hashes ``a * x + b`` with an odd ``a``."""
+        keys = (self.shingles(text) >> np.uint64(32)).astype(np.uint32)
         factors, addends = self._permutations
-        least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
+        least = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
         for first in range(0, len(keys), SHINGLES_AT_ONCE):
             permuted = factors * keys[first : first + SHINGLES_AT_ONCE]
             permuted += addends
             np.minimum(least, permuted.min(axis=1), out=least)
-        return (least >> np.uint64(32)).astype(">u4").tobytes()
+        return least.astype(">u4").tobytes()
 
     @cached_property
-    def _permutations(self) -> np.ndarray:
+    def _permutations(self) -> tuple[np.ndarray, np.ndarray]:
         """Drawn by hashing, so that stored signatures outlive changes of a random generator."""
         names = [f"{self.seed}:{n}".encode() for n in range(2 * self.bands * self.band_values)]
-        return word_hashes(names).reshape(2, -1, 1)
+        factors, addends = word_hashes(names).astype(np.uint32).reshape(2, -1, 1)
+        return factors | 1, addends
 
 
 def estimated_similarity(first: Column, second: Column) -> Column:
@@ -96,7 +109,7 @@ def fingerprint_texts(
     results replace columns of their names, and no rows give no rows.
     """
     others = dict(compare or {})
-    rows = boxed(docs, signatures=F.array(*map(hasher.signature, ["text", *others.values()])))
+    rows = boxed(docs, signatures=hasher.signatures(F.array("text", *others.values())))
     signatures = F.col("signatures")
     results = {"fingerprint": F.lower(F.hex(signatures[0]))}
     for position, name in enumerate(others, start=1):
