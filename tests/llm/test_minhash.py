@@ -52,7 +52,7 @@ def test_classes_match_brute_force(spark, rows):
 def test_no_link_is_lost_when_buckets_are_split_into_tiles(spark, rows, nothing_is_small):
     # With one value per band, most texts that share anything crowd into the same buckets.
     loose = MinHasher(bands=8, band_values=1)
-    found = near_duplicate_classes(texts(spark, rows[:-2]), hasher=loose, block_bytes=8000)
+    found = near_duplicate_classes(texts(spark, rows[:-2]), hasher=loose, block_bytes=50_000)
     assert_same_rows(found, plain_classes(rows[:-2]))
 
 

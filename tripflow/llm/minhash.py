@@ -19,7 +19,7 @@ from tripflow.scratch import Save, broadcast_if_small, saved, scratch_tables
 VALUE_BYTES = 4
 SHINGLES_AT_ONCE = 1024
 # What a candidate weighs beside its text, so that a block of tiny texts is bounded too.
-ROW_BYTES = 512
+ROW_BYTES = 8192
 
 
 @dataclass(frozen=True)
