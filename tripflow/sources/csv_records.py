@@ -55,7 +55,7 @@ _READER_OPTIONS = {
     "charToEscapeQuoteEscaping": '"',
     "recursiveFileLookup": True,
     # The parser needs a bound, and reserves a slot for each field.
-    "maxColumns": 2**20,
+    "maxColumns": 2**18,
 }
 _FAILED_READ = re.compile(r"\[FAILED_READ_FILE\S* Encountered error while reading file (\S+)\.\s")
 _FILE_FAULT = "CSV file %d is unreadable:"
