@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from tripflow.workspace import Workspace, shared_folder
 Save = Callable[[DataFrame], DataFrame]
 
 MAX_BROADCAST_FILE_BYTES = 4 * 1024 * 1024
+ARROW_BATCH_BYTES = 2 * 1024 * 1024
 
 
 def saved(frame: DataFrame) -> DataFrame:
@@ -57,6 +58,11 @@ def spread(table: DataFrame, rows_per_task: int, *keys: str) -> DataFrame:
     return table.repartition(max(cores, math.ceil(table.count() / rows_per_task)), *keys)
 
 
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager:
+    """Bound the batches that go to Python workers by their bytes, for rows as wide as texts."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 def _written(frame: DataFrame, folder: Location) -> DataFrame:
     spark = frame.sparkSession
     with (
@@ -64,6 +70,7 @@ def _written(frame: DataFrame, folder: Location) -> DataFrame:
         setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True),
         # A hot key is split even if a grouping on that key follows the join.
         setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", True),
+        small_arrow_batches(spark),
     ):
         frame.write.parquet(folder.uri)
     return spark.read.schema(frame.schema).parquet(folder.pattern)
