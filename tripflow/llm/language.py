@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from tripflow.llm.columns import boxed, let, unboxed
 from tripflow.llm.text import buckets, kept_by_workers, map_texts, ngram_hashes, utf8_values
 from tripflow.llm.web import primary_language, registered_domain, suffix_language
-from tripflow.scratch import broadcast_if_small, join_on_hot_key, saved, scratch_tables
+from tripflow.scratch import (
+    broadcast_if_small,
+    join_on_hot_key,
+    saved,
+    scratch_tables,
+    small_arrow_batches,
+)
 
 UNDETERMINED = "und"
 TRIGRAM_BITS = 16
@@ -63,14 +69,11 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     languages = [row.lang for row in names.collect()]
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages")
-    totals = (
-        known.mapInArrow(
-            partial(_count_trigrams, languages=languages), "language long, trigram long, n long"
-        )
-        .groupBy("language", "trigram")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
+    per_task = known.mapInArrow(
+        partial(_count_trigrams, languages=languages), "language long, trigram long, n long"
     )
+    with small_arrow_batches(labelled.sparkSession):
+        totals = per_task.groupBy("language", "trigram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages) + 1, 2**TRIGRAM_BITS))
     counts[totals["language"].to_numpy(), totals["trigram"].to_numpy()] = totals["n"].to_numpy()
     counts[-1] = 1

@@ -15,7 +15,7 @@ from tokenizers import Encoding, Tokenizer
 
 from tripflow.llm.text import per_distinct
 
-CACHE_BYTES = 80 * 1024 * 1024
+CACHE_BYTES = 56 * 1024 * 1024
 # What a dictionary entry and its key and value take beside their contents.
 ENTRY_BYTES = 130
 UNITS_PER_CALL = 100
@@ -53,6 +53,8 @@ class Encoder:
             ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, by_word), b"")
         else:
             ids = pa.array(map(self._packed, map(self._encoding, texts.to_pylist())), pa.binary())
+        # An idle worker would otherwise hold on to this batch's temporary buffers.
+        pa.default_memory_pool().release_unused()
         return pc.binary_join_element_wise(ids, self._end, b"")
 
     def _of_words(self, words: pa.Array) -> pa.Array:
