@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.columns import text_or_empty
 from tripflow.llm.text import utf8_values
+from tripflow.scratch import scratch_tables
 
 
 @dataclass(frozen=True)
@@ -39,17 +40,21 @@ def labelled_sample(
         .orderBy(*rank)
         .limit(max_rows)
     )
-    size = F.octet_length("text")
-    rows = (
+    candidates = (
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
-        .where(size <= max_bytes)
-        .withColumn("bytes_so_far", F.sum(size).over(Window.orderBy(*rank)))
-        .where(F.col("bytes_so_far") <= max_bytes)
-        .toArrow()
+        .withColumns({"size": F.octet_length("text"), "rank": rank[0]})
+        .where(F.col("size") <= max_bytes)
     )
+    with scratch_tables(docs.sparkSession) as save:
+        candidates = save(candidates)
+        # Only the sizes meet in one task; all the texts could weigh far more than ``max_bytes``.
+        so_far = F.sum("size").over(Window.orderBy(*rank)).alias("so_far")
+        fitting = candidates.select("doc_id", so_far).where(F.col("so_far") <= max_bytes)
+        rows = candidates.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow()
+    rows = rows.sort_by([("rank", "ascending"), ("doc_id", "ascending")])
     return Sample(list(utf8_values(rows["text"])), rows["label"].to_numpy())
 
 
