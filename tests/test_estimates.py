@@ -120,6 +120,11 @@ def test_scores_of_the_sample_trips(spark):
     assert scores == pytest.approx(solved_scores(duck(folder).sql(routes).fetchall()), abs=1e-12)
 
 
+def test_without_damping_all_locations_score_alike(spark):
+    ranked = rank_locations(small_frame(spark, [(1, 2), (1, 2), (3, 4)], ROUTE_SCHEMA), damping=0)
+    assert [row.score for row in ranked.collect()] == pytest.approx([0.25] * 4)
+
+
 def test_no_routes_give_no_scores(spark):
     assert rank_locations(small_frame(spark, [(1, None)], ROUTE_SCHEMA)).isEmpty()
 

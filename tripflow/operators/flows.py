@@ -46,6 +46,8 @@ def rank_locations(
         with (
             setting(spark, "spark.sql.adaptive.enabled", False),
             setting(spark, "spark.sql.shuffle.partitions", tasks),
+            # The steps' generated code differs only in its name, and is then compiled once.
+            setting(spark, "spark.sql.codegen.useIdInClassName", False),
             persisted(_moves(routes, locations, damping).repartition("place")) as moves,
         ):
             scores = _settled_scores(moves, tolerance, save)
@@ -73,9 +75,11 @@ def _moves(routes: DataFrame, locations: DataFrame, damping: float) -> DataFrame
     """The ``chance`` of going from each ``place`` to the ``next``.
 
     A fresh start passes through a depot, the place with a null id, so that no step needs a sum
-    over all locations. Half of the cabs there wait a step, which keeps the walk from swinging
-    back and forth. Neither changes the locations' shares among each other.
+    over all locations. Cabs leave it as readily as they take a trip elsewhere, so its share
+    settles at once instead of swinging. Neither changes the locations' shares among each other.
     """
+    # Without any damping, no cab would ever leave.
+    leaving = max(damping, 0.5)
 
     def move(frame: DataFrame, place: str, following: str, chance: str) -> DataFrame:
         ends = (f"struct(bigint({end}) AS id)" for end in (place, following))
@@ -86,8 +90,8 @@ def _moves(routes: DataFrame, locations: DataFrame, damping: float) -> DataFrame
     return (
         move(driven, "locationid", "dolocationid", f"{damping}D * trips / trips_out")
         .union(move(locations, "locationid", "NULL", f"1 - {damping}D * int(trips_out > 0)"))
-        .union(move(locations, "NULL", "locationid", f"0.5D / {locations.count() or 1}"))
-        .union(move(depot, "id", "id", "0.5D"))
+        .union(move(locations, "NULL", "locationid", f"{leaving}D / {locations.count() or 1}"))
+        .union(move(depot, "id", "id", f"1 - {leaving}D"))
     )
 
 
