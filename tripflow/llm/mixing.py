@@ -70,7 +70,7 @@ def repetition_rates(
         flattened = F.pow(F.col("size") / (largest or 1), 1 / temperature)
         weight = flattened if weights is None else named_weight(F.col("source_key.source"), weights)
         weighted = sizes.withColumn("weight", weight).where(F.col("weight") > 0)
-        target = F.col("weight") / (weighted.agg(F.sum("weight")).first()[0] or 1)
+        target = _share_of_weights(weighted)
         rate = target * epochs * (total_size or 0) / F.col("size")
         reach = TAIL_DEVIATIONS * F.sqrt(rate) + TAIL_MARGIN
         least, most = F.greatest(F.floor(rate - reach), F.lit(0)), F.ceil(rate + reach)
@@ -85,6 +85,13 @@ def repetition_rates(
         )
 
 
+def _share_of_weights(sources: DataFrame) -> Column:
+    """Summed as decimals, because a sum of doubles would depend on the order of the rows."""
+    relative = F.col("weight") / (sources.agg(F.max("weight")).first()[0] or 1)
+    total = sources.agg(F.sum(relative.cast("decimal(28, 18)"))).first()[0]
+    return relative / float(total or 1)
+
+
 def _poisson_cumulative(rate: Column, counts: Column) -> Column:
     """Built from p(k) / p(k - 1) = rate / k, because exp(-rate) underflows for a large rate."""
     log_ratios = F.transform(counts, lambda k, i: F.when(i == 0, 0.0).otherwise(F.log(rate / k)))
