@@ -21,11 +21,14 @@ def within(first, second, edits):
 
 
 def plain_repeats(rows, edits, min_chars=10):
+    def near(old, line):
+        return within(old, line, edits if min(len(old), len(line)) >= min_chars else 0)
+
     seen = []
     for doc_id, text in sorted(rows):
         for line_no, line in enumerate(text.split("\n")):
-            if len(line) >= min_chars and line.strip():
-                if earliest := next((at for at, old in seen if within(old, line, edits)), None):
+            if line.strip():
+                if earliest := next((at for at, old in seen if near(old, line)), None):
                     yield doc_id, line_no, *earliest
                 seen.append(((doc_id, line_no), line))
 
@@ -54,12 +57,19 @@ def test_repeats_match_brute_force(spark, edits, lengths, nothing_is_small):
     assert_same_rows(found, plain_repeats(rows, edits, min_chars=2))
 
 
+@pytest.mark.parametrize("edits", [0, 1, 2])
+def test_short_lines_go_only_as_exact_repeats(spark, edits):
+    rows = [(1, "Home\n\nx\nHome\n123456789"), (2, "Hose\n\nHome\nx\ny\n1234567890")]
+    expected = [(1, "Home\n\nx\n123456789", 1), (2, "Hose\n\ny\n1234567890", 2)]
+    assert_same_rows(dedup_lines(texts(spark, rows), edits), expected)
+
+
 def test_odd_rows_and_clashing_columns(spark, assert_native):
-    long, exempt = prose(1, 30_000), "short\n\n           \n"
+    long, sparse = prose(1, 30_000), "short\n\n           \n"
     rows_and_results = [
         ((None, "read our newsletter"), "read our newsletter", 0),
-        ((1, f"Read our newsletter\n{exempt}"), exempt, 1),
-        ((2, exempt), exempt, 0),
+        ((1, f"Read our newsletter\n{sparse}"), sparse, 1),
+        ((2, sparse), sparse.removeprefix("short\n"), 1),
         *[((3, "twice in a row\ntwice in a row"), "twice in a row", 1)] * 2,
         ((4, "twice in a rowx"), "", 1),
         ((5, "twice in a rwo"), "twice in a rwo", 0),

@@ -51,8 +51,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10) ->
 
     The columns are ``doc_id``, ``line_no`` (from 0), ``earliest_doc_id`` and ``earliest_line_no``.
     Lines end at ``\\n`` and are ordered by ``doc_id`` (null first), then by a hash of the text,
-    then by number. The earlier line may itself be a repeat. Blank lines and those of fewer than
-    ``min_chars`` characters, which agree by chance, take no part; null texts have no lines.
+    then by number. The earlier line may itself be a repeat. A line of fewer than ``min_chars``
+    characters matches only its exact copies, because an edit joins short lines by chance. Blank
+    lines take no part, and null texts have no lines.
 
     With one edit, lines may have any length. Beyond that nothing is narrowed, and a line of ``n``
     characters has about ``n ** max_edits`` variants, so larger bounds suit short lines only.
@@ -72,8 +73,9 @@ def _repeats(docs: DataFrame, max_edits: int, min_chars: int, save: Save) -> Dat
     """The ``place`` of every repeat, and that of the ``earliest`` line that it repeats."""
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
-    lines = _lines(docs, min_chars).withColumn("digest", F.unhex(F.md5("line")))
-    occurrences = save(lines.select("place", "digest", _end_keys().alias("ends")))
+    lines = _lines(docs).withColumn("digest", F.unhex(F.md5("line")))
+    is_long = F.length("line") >= min_chars
+    occurrences = save(lines.select("place", "digest", F.when(is_long, _end_keys()).alias("ends")))
     distinct = save(
         occurrences.groupBy("digest").agg(
             F.min("place").alias("place"), F.count("*").alias("n"), F.first("ends").alias("ends")
@@ -82,7 +84,8 @@ def _repeats(docs: DataFrame, max_edits: int, min_chars: int, save: Save) -> Dat
     matches = distinct.where(F.col("n") > 1).select("digest", F.col("place").alias("earliest"))
     if max_edits:
         candidates = _sharing_an_end(distinct, save) if max_edits == 1 else distinct
-        cores = lines.join(broadcast_if_small(candidates), "place", "left_semi").select(
+        long_lines = lines.where(is_long)
+        cores = long_lines.join(broadcast_if_small(candidates), "place", "left_semi").select(
             "digest", "place", F.lit(0).cast("bigint").alias("context"), F.col("line").alias("core")
         )
         cores = _narrowed(cores, save) if max_edits == 1 else save(cores)
@@ -92,10 +95,10 @@ def _repeats(docs: DataFrame, max_edits: int, min_chars: int, save: Save) -> Dat
     return repeats.where(F.col("place") != F.col("earliest"))
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select(document_key().alias("key"), "text")
     lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where((F.length("line") >= min_chars) & F.col("line").rlike(r"\S")).select(
+    return lines.where(F.col("line").rlike(r"\S")).select(
         F.struct("key", "line_no").alias("place"), "line"
     )
 
