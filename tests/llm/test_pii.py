@@ -69,38 +69,51 @@ def test_identifiers_match_the_plain_patterns(spark):
 def test_revealing_terms_are_generalised_or_removed_everywhere(spark, nothing_is_small):
     mentions = [f"the Kelimstone zyxwv of ann@example.org {prose(n, 5, 40)}" for n in range(6)]
     clean = [*filler(200), "the list of all"] * 2
-    rows = sanitised(spark, ["🙂 ask Zyxwv at kelimstone.", *mentions, *clean, *["of"] * 50])
+    common = ["of" + "." * n for n in range(50)]
+    rows = sanitised(spark, ["🙂 ask Zyxwv at kelimstone.", *mentions, *clean, *common])
     assert rows[0].text == "🙂 ask [REMOVED] at kel*."
     assert rows[0].spans == [("generalised", 15, 25), ("removed", 6, 11)]
     assert rows[1].text.startswith("the kel* [REMOVED] of [EMAIL] ")
     assert [(row.text, row.spans) for row in rows[7:-50]] == [(text, []) for text in clean]
 
 
-def test_disclosure_matches_brute_force(spark):
+def test_a_name_in_the_heading_discloses_the_address_in_the_signature(spark):
+    letters = [f"Quillmere\n{prose(n, 400, 40)}\nann@example.org" for n in range(3)]
+    for row in sanitised(spark, [*letters, *filler(100)])[:3]:
+        assert row.text == f"[REMOVED]\n{prose(row.doc_id, 400, 40)}\n[EMAIL]"
+
+
+def test_copies_are_no_evidence_for_or_against_disclosure(spark):
+    letters = ["the zyxwv bob@b.example", "bob@b.example zyxwv", "zyxwv bob@b.example"]
+    contents = [*["Quillmere ann@example.org"] * 5, *letters, *["zyxwv"] * 9, *filler(100)]
+    rows = sanitised(spark, contents)
+    assert (rows[0].text, rows[7].text) == ("Quillmere [EMAIL]", "[REMOVED] [EMAIL]")
+
+
+@pytest.mark.parametrize("max_bits_left", [9, 1])
+def test_disclosure_matches_brute_force(spark, max_bits_left):
     generator = random.Random(1)
     contents = [
         f"{prose(n, 9, 300)} {generator.choice(['', '', 'a@x.io', 'b@x.io'])} {prose(-n, 9, 300)}"
         for n in range(1, 150)
     ]
+    contents += [f"{prose(n, 60, 300)} c{n % 4}@x.io d{n % 3}@x.io" for n in range(200, 212)]
     with_entity, with_term, with_both = Counter(), Counter(), Counter()
     for text in contents:
-        terms = list(re.finditer(r"\w+", text))
-        with_term.update({term[0] for term in terms})
+        terms = set(re.findall(r"\w+", text))
+        with_term.update(terms)
         for _, start, end in plain_spans(text):
-            near = (t for t in terms if start - 20 <= t.start() and t.end() <= end + 20)
-            outside = {t[0] for t in near if t.end() <= start or t.start() >= end}
             with_entity[text[start:end]] += 1
-            with_both.update((text[start:end], term) for term in outside)
+            with_both.update((text[start:end], term) for term in terms)
     expected = {}
     for (entity, term), both in with_both.items():
         share = with_entity[entity] / len(contents)
         disclosure = math.log(both / with_term[term] / share) / -math.log(share)
-        if both >= 2 and disclosure >= 0.1:
+        if both >= 2 and disclosure >= 0.1 and with_term[term] <= 2**max_bits_left * both:
             expected[term] = max(disclosure, expected.get(term, 0))
     policy = Policy(
-        context_chars=20,
         min_disclosure=0.1,
-        max_bits_left=9,
+        max_bits_left=max_bits_left,
         generalise=lambda term: F.lit(None).cast("string"),
     )
     found = disclosing_terms(texts(spark, enumerate(contents)), policy).collect()
@@ -114,6 +127,7 @@ def test_named_entities_and_a_taxonomy(spark):
         generalise=lambda term: F.when(term.isin("lunazol", "aspirin"), "medicine"),
     )
     contents = [*["Moonpox needs lunazol"] * 3, *["it needs aspirin"] * 40, *filler(40)]
+    contents = [text + "." * n for n, text in enumerate(contents)]
     assert sanitised(spark, contents, policy)[0].text == "[ILLNESS] needs medicine"
 
 

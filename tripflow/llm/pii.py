@@ -1,7 +1,7 @@
 """Personal data, and the terms that give it away, removed in Spark SQL alone.
 
 Masking an address is not enough if a rare word that stays occurs only beside that address. With
-probabilities counted over all documents, a protected entity ``e`` holds ``-log2 p(e)`` bits of
+probabilities counted over distinct texts, a protected entity ``e`` holds ``-log2 p(e)`` bits of
 information, and a term ``t`` reveals ``log2(p(e | t) / p(e))`` of them: their pointwise mutual
 information. A term that reveals too much is exchanged for a more general one, or removed if that
 would reveal too much as well. This is the C-sanitisation of Sánchez and Batet (2016).
@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.columns import boxed, document_key, let, unboxed
+from tripflow.llm.columns import boxed, document_key, let, text_or_empty, unboxed
 from tripflow.llm.identifiers import STANDARD_DETECTORS, Detector, identifier_spans
-from tripflow.llm.spans import Cut, cutting, matches, outermost, replaced
+from tripflow.llm.spans import matches, outermost, replaced
 from tripflow.scratch import broadcast_if_small, saved, scratch_tables
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -33,15 +33,14 @@ def stem(term: Column) -> Column:
 class Policy:
     """What is protected, and when a term discloses it.
 
-    A term and an entity occur together in a document if the term lies within ``context_chars``
-    of a mention. That must happen in ``min_support`` documents to count as evidence. The term
+    A term and an entity occur together if one text holds both, however far apart. That must
+    happen in ``min_support`` different texts to count as evidence; copies alone are none. The term
     then discloses the entity if it reveals the share ``min_disclosure`` of the entity's bits
     and leaves at most ``max_bits_left`` to guess. ``generalise`` gives a lower-case term's more
     general form, or null; it can be a lookup in a taxonomy.
     """
 
     detectors: tuple[Detector, ...] = STANDARD_DETECTORS
-    context_chars: int = 200
     min_support: int = 2
     min_disclosure: float = 0.8
     max_bits_left: float = 0.5
@@ -57,8 +56,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     code points, and they are sorted so. Identifiers of different kinds may overlap, and all are
     listed; a term inside an identifier is not.
 
-    A null text stays null, with no spans. Long texts are searched whole. Repeated rows each count
-    as a document and get the same result, and ids may be null. Other columns are passed on,
+    A null text stays null, with no spans. Long texts are searched whole. Identical texts count
+    once and get the same result, and ids may be null. Other columns are passed on,
     except that one named ``spans`` is replaced. No rows give no rows.
     """
     terms = _term_spans(docs, disclosing_terms(docs, policy))
@@ -94,31 +93,54 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
         return F.explode(let(_terms(text), with_general_forms)).alias("term")
 
+    def may_disclose(with_entity: str) -> Column:
+        """No pair is more frequent than its entity, so a commoner term leaves too many bits."""
+        return F.log2(F.col("with_term") / F.col(with_entity)) <= policy.max_bits_left
+
+    texts = docs.select(F.unhex(F.md5(text_or_empty())).alias("digest"), "text")
+
+    def terms_of(chosen: DataFrame) -> DataFrame:
+        once = texts.join(broadcast_if_small(chosen), "digest").distinct()
+        return once.select(*chosen.columns, features(F.col("text")))
+
     supported = F.col("count") >= policy.min_support
-    documents = F.count_distinct("row_no").alias("count")
     with scratch_tables(docs.sparkSession) as save:
-        mentions = save(_mentions(docs, policy))
-        entities = mentions.groupBy("entity").agg(documents).where(supported)
+        copies = save(texts.groupBy("digest").count())
+        # Surplus copies are subtracted, which spares grouping the whole corpus by its texts.
+        surplus = save(copies.where(F.col("count") > 1).withColumn("count", 1 - F.col("count")))
+        frequencies = save(
+            texts.select(F.lit(1).alias("count"), features(F.col("text")))
+            .unionByName(terms_of(surplus).drop("digest"))
+            .groupBy("term")
+            .agg(F.sum("count").alias("count"))
+            .where(supported)
+            .withColumnRenamed("count", "with_term")
+        )
+        mentions = save(_mentions(texts, policy))
+        entities = mentions.groupBy("entity").count().where(supported)
         entities = save(entities.withColumnRenamed("count", "with_entity"))
-        together = save(
-            mentions.join(broadcast_if_small(entities), "entity")
-            .select("row_no", "entity", "with_entity", features(F.col("context")))
-            .groupBy("entity", "with_entity", "term")
-            .agg(documents)
+        mentions = save(mentions.join(broadcast_if_small(entities), "entity"))
+        mentioning = save(mentions.groupBy("digest").agg(F.max("with_entity").alias("commonest")))
+        candidates = save(
+            terms_of(mentioning)
+            .join(broadcast_if_small(frequencies), "term")
+            .where(may_disclose("commonest"))
+        )
+        together = (
+            candidates.join(broadcast_if_small(mentions), "digest")
+            .where(may_disclose("with_entity"))
+            .groupBy("entity", "with_entity", "term", "with_term")
+            .count()
             .where(supported)
-            .select("term", "with_entity", F.col("count").alias("with_both"))
+            .withColumnRenamed("count", "with_both")
         )
-        frequencies = docs.select(features(F.col("text"))).groupBy("term").count().where(supported)
-        frequencies = save(frequencies.withColumnRenamed("count", "with_term"))
 
-        entity_bits = F.log2(docs.count() / F.col("with_entity"))
+        entity_bits = F.log2(copies.count() / F.col("with_entity"))
         bits_left = F.log2(F.col("with_term") / F.col("with_both"))
         disclosure = F.try_divide(entity_bits - bits_left, entity_bits)
+        discloses = (disclosure >= policy.min_disclosure) & (bits_left <= policy.max_bits_left)
         risky = save(
-            together.join(frequencies, "term")
-            .where((disclosure >= policy.min_disclosure) & (bits_left <= policy.max_bits_left))
-            .groupBy("term")
-            .agg(F.max(disclosure).alias("disclosure"))
+            together.where(discloses).groupBy("term").agg(F.max(disclosure).alias("disclosure"))
         )
         unsafe = risky.select(F.col("term").alias("general"), F.lit(True).alias("unsafe"))
         judged = risky.withColumn("general", policy.generalise(F.col("term")))
@@ -131,33 +153,14 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
 
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """A row per mention: its document's ``row_no``, a digest of the ``entity``, its ``context``.
-
-    A context is bounded, so pairs of entity and term grow with the mentions, not their square.
-    """
-    # One character more shows whether the edge cuts a term, which is then left out with it.
-    reach = policy.context_chars + 1
-
-    def mention(cut: Cut, span: Column) -> Column:
-        before = cut(F.greatest(span.start - reach, F.lit(0)), span.start)
-        after = F.reverse(cut(span.end, span.end + reach))
-        before, after = (
-            F.regexp_replace(side, rf"(?s)^(?=.{{{reach}}})(?:{TERM}|.)", "")
-            for side in (before, after)
-        )
-        return F.struct(
-            F.unhex(F.md5(F.concat_ws(":", span.kind, span.entity))).alias("entity"),
-            F.concat_ws(" ", before, F.reverse(after)).alias("context"),
-        )
+def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
+    """A row per ``digest`` of a text and digest of an ``entity`` that the text mentions."""
 
-    def mentions(spans: Column) -> Column:
-        found = cutting(F.col("text"), lambda cut: F.transform(spans, lambda s: mention(cut, s)))
-        return F.when(F.size(spans) > 0, found)
+    def entity(span: Column) -> Column:
+        return F.unhex(F.md5(F.concat_ws(":", span.kind, span.entity)))
 
-    numbered = docs.select("text", F.monotonically_increasing_id().alias("row_no"))
-    spans = identifier_spans(F.col("text"), policy.detectors)
-    return numbered.select("row_no", F.inline(let(spans, mentions)))
+    entities = F.transform(identifier_spans(F.col("text"), policy.detectors), entity)
+    return texts.select("digest", F.explode(entities).alias("entity")).distinct()
 
 
 def _term_spans(docs: DataFrame, disclosing: DataFrame) -> DataFrame:
