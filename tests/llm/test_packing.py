@@ -10,10 +10,11 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, SOURCED_TEXTS, prose, texts, with_columns_named
 from tests.support import assert_same_rows, data_dir
-from tripflow.llm import queries
+from tripflow.llm import queries, queue_table
 from tripflow.llm.packing import DeficitRoundRobin, assemble_windows, pack_documents
 from tripflow.llm.tokens import Encoder
 from tripflow.queries.inputs import read_table
+from tripflow.scratch import saved
 
 END = 2
 
@@ -91,6 +92,49 @@ def test_windows_keep_the_target_mix_until_a_source_runs_dry(spark, nothing_is_s
     assert_same_rows(pack(docs.repartition(7), 128, weights=weights), pieces)
 
 
+def test_every_one_of_many_sources_keeps_its_share(spark, nothing_is_small):
+    weights = {None: 300, **{f"host{n}": 1 + n % 3 for n in range(400)}}
+    rows = [(n, prose(n, 20 if n % 50 else 400), f"host{n}") for n in range(400)]
+    rows += [(400, prose(400, 3000), None), (401, prose(401, 500), "unweighted")]
+    docs = texts(spark, rows, SOURCED_TEXTS)
+    pieces = pack(docs, 128, weights=weights).collect()
+    assert_full_windows(pieces, 128)
+    taken, windows, so_far = defaultdict(Counter), defaultdict(list), Counter()
+    for piece in pieces:
+        taken[piece.sequence_id][piece.source] += piece.length
+        windows[piece.source].append(piece.sequence_id)
+    dry = [max(windows[name]) for name in weights]
+    assert min(windows["unweighted"]) >= max(dry) > min(dry) > 50
+    shares = {name: 128 * weight / sum(weights.values()) for name, weight in weights.items()}
+    for window in range(min(dry)):
+        so_far += taken[window]
+        for name, share in shares.items():
+            assert abs(taken[window][name] - share) <= 2
+            assert abs(so_far[name] - share * (window + 1)) <= 2
+    assert_same_rows(pack(docs.repartition(7), 128, weights=weights), pieces)
+
+
+@pytest.mark.parametrize("epoch_tokens", [7, 10_000])
+def test_a_table_of_queues_is_served_as_in_a_sequential_run(spark, monkeypatch, epoch_tokens):
+    monkeypatch.setattr(queue_table, "EPOCH_TOKENS", epoch_tokens)
+    rows = [(0, 50, 1.0), (1, 400, 0.3), (2, 1, 0.3), (3, 333, 1e-12), (4, 40, 0.0), (5, 9, 0.0)]
+    order = sorted(
+        (not weight, (place + 1 - queue * queue_table.GOLDEN_RATIO % 1) / (weight or 1), queue)
+        for queue, size, weight in rows
+        for place in range(size)
+    )
+    expected, sent = [], Counter()
+    for window, start in enumerate(range(0, len(order), 32)):
+        queues = sorted(queue for *_, queue in order[start : start + 32])
+        for queue, count in Counter(queues).items():
+            expected.append((window, queue, queues.index(queue), sent[queue], sent[queue] + count))
+        sent.update(queues)
+    table = texts(spark, rows, "queue bigint, size bigint, weight double")
+    found = queue_table.turns(table, 32, saved)
+    columns = ("sequence_id", "queue", "turn_offset", "turn_start", "turn_end")
+    assert_same_rows(found.select(*columns), expected)
+
+
 def test_odd_rows_make_the_round_trip_through_windows(spark, ids_of):
     contents = [*ODD_TEXTS, "it's <|endoftext|> e\u0301 ΟΔΟΣ", prose(1, 20_000)]
     rows = [(i, text, f"s{i}") for i, text in enumerate(contents)]

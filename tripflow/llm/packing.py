@@ -7,6 +7,7 @@ carries the rest as its deficit. The served tokens fill one window after another
 Deficits are never reset, so after ``r`` rounds a queue has sent ``floor(r * quantum)`` tokens, or
 all that it has. A task can thus work out the deficits with which any window starts, and the
 windows of all partitions are exactly those of a single scheduler that ran from the beginning.
+Queues that are too many for every task to hold are served from a table, by ``queue_table``.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.llm import queue_table
 from tripflow.llm.text import kept_by_workers, sliced
 from tripflow.llm.tokens import Encoder
 from tripflow.llm.weights import named_weight, source_key
-from tripflow.scratch import Save, saved, scratch_tables
+from tripflow.scratch import Save, broadcast_if_small, saved, scratch_tables
 from tripflow.session import small_frame
 
 # Quanta are multiples of this fraction of a token, which floating point adds up exactly.
@@ -53,8 +55,12 @@ def pack_documents(
 
     Until a source runs dry, its tokens in every window are within two of its share of
     ``weights``; then the others share its room. Sources without a weight come last. The default
-    is the sources' own sizes, the one mix that lasts to the end. Beyond the ``max_queues``
-    heaviest sources, the others share a queue. ``seed`` shuffles each queue.
+    is the sources' own sizes, the one mix that lasts to the end. ``seed`` shuffles each queue.
+
+    Every source has its own queue, quantum and deficit. Up to ``max_queues`` of them are scheduled
+    in memory, and more than that from a table. Among many sources each stays within a token of
+    what it has earned, but their roundings add up, so a heavy one can miss its share of a window
+    by more than two.
 
     A null or empty text is just ``end_id``, and a long one spans many windows. Null ids are kept,
     and the null source is named ``None`` in ``weights``. Repeated rows are each packed, at
@@ -64,9 +70,9 @@ def pack_documents(
         raise ValueError("window_tokens and max_queues must be positive")
     encoder = Encoder(tokenizer_file, end_id)
     tokens = saved(_tokenized(docs, encoder))
-    queued, scheduler = _into_queues(tokens.drop("ids"), weights, max_queues, window_tokens)
     with scratch_tables(docs.sparkSession) as save:
-        cuts = saved(_cuts(_lined_up(queued, seed, save), scheduler))
+        queued, turns = _scheduled(tokens.drop("ids"), weights, max_queues, window_tokens, save)
+        cuts = saved(_cuts(_lined_up(queued, seed, save), turns))
     document = ("doc_id", "source", "copy_no", "doc_tokens")
     planned = tokens.join(cuts.hint("shuffle_hash"), "row_no").select(*document, "pieces", "ids")
     shape = planned.select(*document, F.inline("pieces"), F.col("ids").alias("token_ids"))
@@ -150,25 +156,36 @@ def _tokenized(docs: DataFrame, encoder: Encoder) -> DataFrame:
     )
 
 
-def _into_queues(
-    docs: DataFrame, weights: Mapping[str | None, float] | None, max_queues: int, window_tokens: int
-) -> tuple[DataFrame, DeficitRoundRobin]:
-    """Give each document its ``queue``; the last one is for all sources that have none."""
-    keyed = docs.withColumn("source_key", source_key())
+def _scheduled(
+    docs: DataFrame,
+    weights: Mapping[str | None, float] | None,
+    max_queues: int,
+    window_tokens: int,
+    save: Save,
+) -> tuple[DataFrame, DataFrame]:
+    """The documents, each with its source's ``queue``, and the turns of all queues."""
+    spark, keyed = docs.sparkSession, docs.withColumn("source_key", source_key())
     size = F.sum("doc_tokens")
     weight = size if weights is None else named_weight(F.col("source_key.source"), weights)
-    sources = keyed.groupBy("source_key").agg(size.alias("size"), weight.alias("weight"))
-    own = sources.orderBy(F.desc("weight"), "source_key").limit(max_queues).collect()
-    all_size, all_weight = sources.agg(F.sum("size"), F.sum("weight")).fillna(0).first()
-    sizes, shares = [row.size for row in own], [row.weight for row in own]
-    scheduler = DeficitRoundRobin.of(
-        [*sizes, all_size - sum(sizes)], [*shares, all_weight - sum(shares)], window_tokens
-    )
-    names = [(row.source_key.source, queue) for queue, row in enumerate(own)]
-    queues = small_frame(docs.sparkSession, names, "source string, queue bigint")
+    sources = save(keyed.groupBy("source_key").agg(size.alias("size"), weight.alias("weight")))
+    heaviest_first = sources.orderBy(F.desc("weight"), "source_key")
+    if sources.count() > max_queues:
+        queues = queue_table.numbered(heaviest_first, save)
+        queued = keyed.join(broadcast_if_small(queues), "source_key")
+        return queued, queue_table.turns(queues, window_tokens, save)
+
+    held = heaviest_first.collect()
+    sizes, shares = [row.size for row in held], [row.weight for row in held]
+    scheduler = DeficitRoundRobin.of(sizes or [0], shares or [0], window_tokens)
+    names = [(row.source_key.source, queue) for queue, row in enumerate(held)]
+    queues = small_frame(spark, names, "source string, queue bigint")
     queues = queues.select(source_key().alias("source_key"), "queue")
-    queued = keyed.join(F.broadcast(queues), "source_key", "left").fillna(len(own), ["queue"])
-    return queued, scheduler
+    tasks = max(spark.sparkContext.defaultParallelism, scheduler.windows // WINDOWS_PER_TASK)
+    turns = spark.range(0, scheduler.windows, 1, tasks).mapInArrow(
+        scheduler.turns,
+        "sequence_id bigint, queue bigint, turn_offset bigint, turn_start bigint, turn_end bigint",
+    )
+    return keyed.join(F.broadcast(queues), "source_key"), turns
 
 
 def _lined_up(queued: DataFrame, seed: int, save: Save) -> DataFrame:
@@ -198,14 +215,8 @@ def _lined_up(queued: DataFrame, seed: int, save: Save) -> DataFrame:
     return blocked.join(starts, block).withColumn("doc_start", F.col("block_start") + in_block)
 
 
-def _cuts(docs: DataFrame, scheduler: DeficitRoundRobin) -> DataFrame:
+def _cuts(docs: DataFrame, turns: DataFrame) -> DataFrame:
     """Each document's ``pieces``: where its place in the queue overlaps the queue's turns."""
-    spark = docs.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, scheduler.windows // WINDOWS_PER_TASK)
-    turns = spark.range(0, scheduler.windows, 1, tasks).mapInArrow(
-        scheduler.turns,
-        "sequence_id bigint, queue bigint, turn_offset bigint, turn_start bigint, turn_end bigint",
-    )
 
     def by_stretch(frame: DataFrame, start: Column, end: Column) -> DataFrame:
         first, last = F.shiftright(start, STRETCH_BITS), F.shiftright(end - 1, STRETCH_BITS)
