@@ -127,6 +127,23 @@ def test_cut_oversized_foreign_and_mixed_members():
     assert outline(b"") == []
 
 
+@pytest.mark.parametrize("read_bytes", [100, 700, 10**6])
+def test_the_bound_holds_for_each_record_of_a_single_gzip_stream(read_bytes, monkeypatch):
+    monkeypatch.setattr(warc_format, "READ_BYTES", read_bytes)
+    monkeypatch.setattr(warc_format, "STEP_BYTES", 64)
+    parts = records(60, packed=False)
+    assert outline(gzip.compress(b"".join(parts)) * 2, limit=2000) == [*range(60)] * 2
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": 20, "WARC-Date": "2024-01-01T00:00:00Z"}
+    parts[20] = gzip.decompress(warc_format.member(fields, bytes(2001)))
+    parts[40] = parts[40][:-20]
+    expected = [*range(20), "too_large", *range(21, 40), "wrong_length", *range(41, 60)]
+    content = b"".join(parts)
+    assert outline(gzip.compress(content), limit=2000) == expected
+    inside = salvaged(gzip.compress(content), limit=2000)
+    plain = [(e.offset, e.length, e.block) for e in salvaged(content, limit=2000)]
+    assert [(e.inner_offset, e.inner_length, e.block) for e in inside] == plain
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     warc.write_archives(texts(spark, [], PAGES), tmp_path / "out")
     assert warc.page_index(warc.read_archives(spark, tmp_path / "out")).isEmpty()

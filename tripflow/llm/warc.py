@@ -90,7 +90,7 @@ def read_archives(
     A record is returned only if it passes all checks: gzip CRC, version line, required fields,
     content length and block digest. After a failure the reader looks for the next valid member
     or version line, and the bytes in between become one row whose ``damage`` names the failed
-    check. A record, or a gzip member's content, above ``max_record_bytes`` is such a gap too.
+    check. A record above ``max_record_bytes`` is such a gap too; a gzip member may have any size.
 
     ``payload_digest`` is the base-32 SHA-1 of the payload as read or, for a revisit, as stated.
     Fields that a record lacks are null. An empty file or folder gives no rows.

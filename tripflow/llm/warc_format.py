@@ -8,12 +8,15 @@ byte of a file belongs either to a verified record or to a reported gap.
 from __future__ import annotations
 
 import base64
+import copy
 import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import chain, islice
 
 import pyarrow as pa
 
@@ -70,17 +73,78 @@ def member(fields: Mapping[str, str], block: bytes, level: int = 3) -> bytes:
 
 
 def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Entry]:
-    """The records and gaps of an open archive, in order, holding one member at a time."""
+    """The records and gaps of an open archive, in order, holding one record at a time."""
     return _Scanner(file, max_record_bytes).scan(_ANY_START, _Scanner.member_or_record)
 
 
+class _Inflater:
+    """A place in a gzip member: ``position`` in the file, and ``produced`` bytes of content."""
+
+    def __init__(self, read: Callable[[int, int], bytes], position: int) -> None:
+        self._read, self._zlib = read, zlib.decompressobj(16 + zlib.MAX_WBITS)
+        self.position, self.produced = position, 0
+
+    def copy(self) -> _Inflater:
+        twin = copy.copy(self)
+        twin._zlib = self._zlib.copy()
+        return twin
+
+    def read(self, length: int) -> bytes:
+        """The next bytes, fewer only at the end, where zlib checks the member's CRC and size."""
+        parts, end = [], self.produced + length
+        while self.produced < end and not self._zlib.eof:
+            stored = self._read(self.position, STEP_BYTES)
+            if not stored:
+                raise Damage("truncated")
+            try:
+                parts.append(self._zlib.decompress(stored, end - self.produced))
+            except zlib.error as error:
+                raise Damage("bad_gzip") from error
+            unread = self._zlib.unused_data if self._zlib.eof else self._zlib.unconsumed_tail
+            self.position += len(stored) - len(unread)
+            self.produced += len(parts[-1])
+        return b"".join(parts)
+
+
+class _Member:
+    """The content of a verified gzip member, as a file.
+
+    Only its beginning is held. The rest is inflated a second time as it is read, because no record
+    may be returned before the CRC at the member's end has been checked.
+    """
+
+    def __init__(self, read: Callable[[int, int], bytes], offset: int) -> None:
+        self._read, self._offset = read, offset
+        inflater = _Inflater(read, offset)
+        self._head = inflater.read(READ_BYTES)
+        while inflater.read(READ_BYTES):
+            pass
+        self.stored_length, self._size = inflater.position - offset, inflater.produced
+        # Where the latest reads began: after damage, the scan steps back by a few reads at most.
+        self._marks: deque[_Inflater] = deque(maxlen=8)
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, length: int, offset: int) -> bytes:
+        if offset + length <= len(self._head):
+            return self._head[offset : offset + length]
+        while self._marks and self._marks[-1].produced > offset:
+            self._marks.pop()
+        inflater = self._marks[-1].copy() if self._marks else _Inflater(self._read, self._offset)
+        while inflater.read(min(offset - inflater.produced, READ_BYTES)):
+            pass
+        self._marks.append(inflater.copy())
+        return inflater.read(length)
+
+
 class _Scanner:
-    def __init__(self, file: pa.NativeFile, max_record_bytes: int) -> None:
+    def __init__(self, file: pa.NativeFile | _Member, max_record_bytes: int) -> None:
         self._file, self._size, self._limit = file, file.size(), max_record_bytes
         self._buffer, self._buffered_at = b"", 0
 
     def scan(
-        self, start: re.Pattern, parse: Callable[[_Scanner, int], list[Entry]]
+        self, start: re.Pattern, parse: Callable[[_Scanner, int], Iterable[Entry]]
     ) -> Iterator[Entry]:
         offset, gap = 0, None
         while offset < self._size:
@@ -92,22 +156,26 @@ class _Scanner:
                 continue
             if gap:
                 yield replace(gap, length=offset - gap.offset)
-            yield from entries
-            offset, gap = offset + entries[0].length, None
+            for entry in entries:
+                yield entry
+            offset, gap = offset + entry.length, None
         if gap:
             yield replace(gap, length=self._size - gap.offset)
 
-    def member_or_record(self, offset: int) -> list[Entry]:
+    def member_or_record(self, offset: int) -> Iterable[Entry]:
         if self._read(offset, len(_GZIP_SIGNATURE)) != _GZIP_SIGNATURE:
             return self.record(offset)
-        content, length = self._inflate(offset)
-        inner = _Scanner(pa.BufferReader(content), self._limit)
-        entries = list(inner.scan(_VERSION_LINE, _Scanner.record))
-        if all(entry.damage for entry in entries):
-            raise Damage(entries[0].damage if entries else "no_version_line")
-        return [
-            Entry(offset, length, e.fields, e.block, e.damage, e.offset, e.length) for e in entries
-        ]
+        content = _Member(self._read, offset)
+        entries = _Scanner(content, self._limit).scan(_VERSION_LINE, _Scanner.record)
+        # Gaps never follow each other, so if there is a record, one of the first two entries is.
+        leading = list(islice(entries, 2))
+        if all(entry.damage for entry in leading):
+            damage = leading[0].damage if leading else "no_version_line"
+            raise Damage("too_large" if content.size() > self._limit else damage)
+        return (
+            Entry(offset, content.stored_length, e.fields, e.block, e.damage, e.offset, e.length)
+            for e in chain(leading, entries)
+        )
 
     def record(self, offset: int) -> list[Entry]:
         fields, header_length = self._header(offset)
@@ -145,22 +213,6 @@ class _Scanner:
             raise Damage("bad_header")
         return fields, len(header) + len(BLANK_LINE)
 
-    def _inflate(self, offset: int) -> tuple[bytes, int]:
-        """A gzip member's content and stored length; zlib checks its CRC and size."""
-        inflater, content, position = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray(), offset
-        while not inflater.eof:
-            stored = self._read(position, STEP_BYTES)
-            if not stored:
-                raise Damage("truncated")
-            try:
-                content += inflater.decompress(stored)
-            except zlib.error as error:
-                raise Damage("bad_gzip") from error
-            if len(content) > self._limit:
-                raise Damage("too_large")
-            position += len(stored)
-        return content, position - len(inflater.unused_data) - offset
-
     def _find(self, start: re.Pattern, offset: int) -> int:
         for position in range(offset, self._size, STEP_BYTES):
             if found := start.search(self._read(position, STEP_BYTES + _LONGEST_START)):
