@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
+from tripflow.functions.names import quote_name
 from tripflow.query_plans import Node, items
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -14,23 +18,59 @@ MIN_TASK_BYTES = 128 * 1024
 # The planner's estimate for a frame of unknown size is near 2**63.
 _UNKNOWN_SIZE = 2**56
 
+# What one task is given to sort, counted as the rows lie in memory.
+TARGET_SORT_BYTES = 128 * 1024 * 1024
+# A sort holds a header and a pointer for each row, and a word for each field.
+_ROW_BYTES, _FIELD_BYTES = 32, 8
+_VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType, VariantType)
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's size estimate, from file sizes; it is huge when the size is not known."""
     return _size(frame._jdf.queryExecution().optimizedPlan())
 
 
-def spread_by_range(frame: DataFrame, *keys: Column | str) -> DataFrame:
+def memory_bytes(frame: DataFrame) -> int:
+    """About what the rows take in a sort, by a pass over the columns of varying length."""
+    lengths = (
+        F.zeroifnull(F.octet_length(F.col(quote_name(field.name)).cast("string")))
+        for field in frame.schema
+        if isinstance(field.dataType, _VARYING_TYPES)
+    )
+    fixed = F.lit(_ROW_BYTES + _FIELD_BYTES * len(frame.schema)).cast("bigint")
+    return frame.agg(F.sum(sum(lengths, fixed))).first()[0] or 0
+
+
+def spread_for_sorting(
+    frame: DataFrame, *keys: Column | str, tie_breakers: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``spread_by_range``, with ranges so small that a task can sort one in memory.
+
+    The rows are measured for that, since they may take ten or a thousand times their files' size.
+    If they are too many for one task, ``tie_breakers`` may part the rows that share all keys.
+    """
+    tasks = math.ceil(memory_bytes(frame) / TARGET_SORT_BYTES)
+    if tasks <= 1:
+        return spread_by_range(frame, *keys)
+    return spread_by_range(frame, *keys, *tie_breakers, min_tasks=tasks)
+
+
+def spread_by_range(frame: DataFrame, *keys: Column | str, min_tasks: int = 1) -> DataFrame:
     """Give each task one range of the keys, with enough tasks for all cores and handy files.
 
-    For a frame of unknown size, Spark chooses the number of tasks once it has seen the rows.
+    For a frame of unknown size that one task could take, Spark chooses the number of tasks once
+    it has seen the rows.
     """
-    plan = frame._jdf.queryExecution().optimizedPlan()
+    spark, plan = frame.sparkSession, frame._jdf.queryExecution().optimizedPlan()
     # The estimate for a join is the product of its sides, which says nothing about its result.
     size = min(_size(plan), sum(map(_size, items(plan.collectLeaves()))))
-    if size >= _UNKNOWN_SIZE:
+    if size < _UNKNOWN_SIZE:
+        tasks = task_count(spark, size)
+    elif min_tasks > 1:
+        tasks = spark.sparkContext.defaultParallelism
+    else:
         return frame.repartitionByRange(*keys)
-    return frame.repartitionByRange(task_count(frame.sparkSession, size), *keys)
+    return frame.repartitionByRange(max(tasks, min_tasks), *keys)
 
 
 def task_count(spark: SparkSession, size: int) -> int:

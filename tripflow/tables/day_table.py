@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tripflow.functions.periods import day_of
 from tripflow.functions.predicates import Moment, in_closed_range, is_one_of, wall_clock
 from tripflow.operators.keys import KeySet
-from tripflow.sizing import spread_by_range
+from tripflow.sizing import spread_for_sorting
 from tripflow.tables import catalog, changes, partitions
 
 Day = date | None
@@ -124,5 +124,6 @@ class DayTable:
     def _clustered(self, rows: DataFrame) -> DataFrame:
         # With the input partition as the last key, one busy day and value can span many tasks.
         # Unlike a row number, it is the same when a task that reads a shuffle is retried.
-        spread = spread_by_range(rows, *self._order, F.spark_partition_id())
+        keys = [*self._order, F.spark_partition_id()]
+        spread = spread_for_sorting(rows, *keys, tie_breakers=[self.time_column])
         return spread.sortWithinPartitions(*self._order)
