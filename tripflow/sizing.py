@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from tripflow.functions.names import quote_name
 from tripflow.query_plans import Node, items
+from tripflow.session import setting
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # An idle core is not worth a further file of less than this.
@@ -24,6 +27,10 @@ TARGET_SORT_BYTES = 128 * 1024 * 1024
 _ROW_BYTES, _FIELD_BYTES = 32, 8
 _VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType, VariantType)
 
+# How much of the files one task reads, if it may have to hold all those rows in memory.
+SMALL_READ_BYTES = 16 * 1024 * 1024
+_READ_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's size estimate, from file sizes; it is huge when the size is not known."""
@@ -41,6 +48,19 @@ def memory_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(sum(lengths, fixed))).first()[0] or 0
 
 
+@contextmanager
+def small_reads(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task reads ``SMALL_READ_BYTES`` of files, or less if the session says so.
+
+    Spark's usual 128 MiB of Parquet are gigabytes of rows for a task that sorts or buffers them.
+    A Parquet row group is read whole, however large it is.
+    """
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_READ_SETTING).lower()).groups()
+    usual = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    with setting(spark, _READ_SETTING, min(usual, SMALL_READ_BYTES)):
+        yield
+
+
 def spread_for_sorting(
     frame: DataFrame, *keys: Column | str, tie_breakers: Sequence[str] = ()
 ) -> DataFrame:
