@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from tripflow.sizing import small_reads
 from tripflow.storage import AnyPath, Location
 from tripflow.streaming.runner import catch_up_with
 from tripflow.tables.day_table import DayTable
@@ -27,4 +28,6 @@ def append_arrivals(trips: DataFrame, table: DayTable, checkpoint: AnyPath) -> N
         replace(table, spark=batch.sparkSession).append_once(batch, f"{query_id}_{batch_id}")
         table.spark.catalog.refreshTable(table.name)
 
-    catch_up_with(trips, progress, append_batch)
+    # A batch comes with its reading tasks already planned, so the table cannot make them smaller.
+    with small_reads(trips.sparkSession):
+        catch_up_with(trips, progress, append_batch)
