@@ -61,18 +61,24 @@ def small_reads(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
 def spread_for_sorting(
     frame: DataFrame, *keys: Column | str, tie_breakers: Sequence[str] = ()
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """Like ``spread_by_range``, with ranges so small that a task can sort one in memory.
 
     The rows are measured for that, since they may take ten or a thousand times their files' size.
     If they are too many for one task, ``tie_breakers`` may part the rows that share all keys.
+
+    Write the result within the block, where reads are small too: a task that shuffles into many
+    ranges holds all the rows that it has read.
     """
     tasks = math.ceil(memory_bytes(frame) / TARGET_SORT_BYTES)
     if tasks <= 1:
-        return spread_by_range(frame, *keys)
-    return spread_by_range(frame, *keys, *tie_breakers, min_tasks=tasks)
+        yield spread_by_range(frame, *keys)
+        return
+    with small_reads(frame.sparkSession):
+        yield spread_by_range(frame, *keys, *tie_breakers, min_tasks=tasks)
 
 
 def spread_by_range(frame: DataFrame, *keys: Column | str, min_tasks: int = 1) -> DataFrame:

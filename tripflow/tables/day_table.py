@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -66,8 +67,8 @@ class DayTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Create or replace the whole table; a failed write leaves the old one."""
-        clustered = self._clustered(self._with_day(rows))
-        catalog.replace_table(clustered, self.name, [self.day_column], self._properties)
+        with self._clustered(self._with_day(rows)) as clustered:
+            catalog.replace_table(clustered, self.name, [self.day_column], self._properties)
 
     def append(self, rows: DataFrame) -> set[Day]:
         """Add rows as they are, without a shuffle. Returns the days to ``recluster`` later."""
@@ -79,13 +80,15 @@ class DayTable:
 
     def append_once(self, rows: DataFrame, batch_name: str) -> None:
         """Add a batch, clustered in itself, unless a batch of that name was added before."""
-        changes.append_once(self._clustered(self._with_day(rows)), self.name, batch_name)
+        with self._clustered(self._with_day(rows)) as clustered:
+            changes.append_once(clustered, self.name, batch_name)
 
     def recluster(self, days: Collection[Day]) -> None:
         """Rewrite these days clustered and in few files; their rows do not change."""
         changes.finish_changes(self.spark, self.name)
         if days:
-            changes.rewrite_partitions(self._clustered(self._rows_of(days)), self.name, days)
+            with self._clustered(self._rows_of(days)) as clustered:
+                changes.rewrite_partitions(clustered, self.name, days)
 
     def replace_by_key(
         self, rows: DataFrame, key_column: str, replaced: DataFrame | None = None
@@ -102,7 +105,8 @@ class DayTable:
         old = keys.rows_in(self.read(with_day=True))
         if days := partitions.values_of(old.union(new), self.day_column):
             merged = keys.rows_not_in(self._rows_of(days)).union(new)
-            changes.rewrite_partitions(self._clustered(merged), self.name, days)
+            with self._clustered(merged) as clustered:
+                changes.rewrite_partitions(clustered, self.name, days)
         return days
 
     @property
@@ -121,9 +125,10 @@ class DayTable:
     def _rows_of(self, days: Collection[Day]) -> DataFrame:
         return self.read(with_day=True).where(is_one_of(self.day_column, days))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    @contextmanager
+    def _clustered(self, rows: DataFrame) -> Iterator[DataFrame]:
         # With the input partition as the last key, one busy day and value can span many tasks.
         # Unlike a row number, it is the same when a task that reads a shuffle is retried.
         keys = [*self._order, F.spark_partition_id()]
-        spread = spread_for_sorting(rows, *keys, tie_breakers=[self.time_column])
-        return spread.sortWithinPartitions(*self._order)
+        with spread_for_sorting(rows, *keys, tie_breakers=[self.time_column]) as spread:
+            yield spread.sortWithinPartitions(*self._order)
