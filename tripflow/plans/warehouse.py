@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripflow import sizing
 from tripflow.feeds import PARQUET_SUFFIX, YELLOW, Feed, FeedMonth, period_of
 from tripflow.functions.predicates import Moment, in_closed_range, is_zero
 from tripflow.operators.stacking import stack
 from tripflow.operators.trips import distinct_vendors
 from tripflow.plans.outcomes import IncompleteLoad, Status
-from tripflow.session import small_frame
+from tripflow.session import setting, small_frame
 from tripflow.sources.parquet_files import feed_files, read_feed_files
 from tripflow.storage import AnyPath, Location
 from tripflow.tables import catalog
@@ -52,8 +53,12 @@ class Warehouse:
         catalog.define_external(self.spark, self.external, pattern)
 
     def materialize(self) -> None:
-        """Copy what the external table holds now into the managed table."""
-        catalog.replace_table(catalog.read_current(self.spark, self.external), self.managed)
+        """Copy what the external table holds now into the managed table.
+
+        Its row groups are small, so that a sort of the table can share each file among tasks.
+        """
+        with setting(self.spark, "parquet.block.size", sizing.SMALL_READ_BYTES):
+            catalog.replace_table(catalog.read_current(self.spark, self.external), self.managed)
 
     def build(self, pattern: str) -> None:
         """Create or replace all three tables, each from the one before."""
